@@ -7,6 +7,7 @@ zone, and nothing here depends on the session's.
 from __future__ import annotations
 
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ def calendar_fields(ts: Column) -> dict[str, Column]:
     return {"hour": F.hour(ts), "day": F.dayofweek(ts), "month": F.month(ts)}
 
 
-def slot_fields(slot: Column, bounds: Bounds) -> dict[str, Column]:
+def slot_fields(slot_col: str, bounds: Bounds) -> dict[str, Column]:
     """Hour, day and month of a slot. Numbers beyond the last slot wrap around."""
     fields, stride = {}, 1
     for name, (low, high) in bounds.ranges.items():
         size = high - low + 1
-        fields[name] = (F.floor(slot / stride) % size + low).cast("int")
+        fields[name] = F.expr(f"int({slot_col} DIV {stride} % {size} + {low})")
         stride *= size
     return fields
 
@@ -43,14 +44,20 @@ def lookup_key() -> Column:
     return F.expr("concat(hour, '-', day, '-', month, '-', region)")
 
 
-def key_parts(key: Column, bounds: Bounds) -> Column:
-    """A key's hour, day, month and region as strings. The region may be empty or hold hyphens.
+def key_region(key: Column, bounds: Bounds) -> Column:
+    """What follows a key's ``hour-day-month-``; it may be empty or hold hyphens.
 
     Null unless the key starts with three unpadded numbers within ``bounds``, each with its hyphen.
     """
-    choices = ("|".join(map(str, range(low, high + 1))) for low, high in bounds.ranges.values())
-    prefix = r"\A" + "".join(f"(?:{numbers})-" for numbers in choices)
-    return F.when(key.rlike(prefix), F.split(key, "-", 4))
+    numbers = "".join(f"(?:{_numbers_pattern(*span)})-" for span in bounds.ranges.values())
+    rest = F.substr(key, F.length(F.substring_index(key, "-", 3)) + 2)
+    return F.when(key.rlike(rf"\A{numbers}"), rest)
+
+
+def _numbers_pattern(low: int, high: int) -> str:
+    """A pattern for the numbers of a range, one alternative for each ten: ``[89]|1[012]``."""
+    decades = groupby(map(str, range(low, high + 1)), lambda number: number[:-1])
+    return "|".join(f"{tens}[{''.join(n[-1] for n in numbers)}]" for tens, numbers in decades)
 
 
 def moment(value: date) -> Column:

@@ -24,14 +24,14 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
-def computed_once(columns: Mapping[str, Column]) -> Column:
+def computed_once(*columns: Column | str) -> Column:
     """Select ``columns`` so that a later filter reads their values instead of recomputing them.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which
     would repeat a costly parse for every mention. A one-row generator stops that for these columns
     while filters on all other columns still reach the scan.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return F.inline(F.array(F.struct(*columns)))

@@ -20,6 +20,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadcast.functions.expressions import let
 from loadcast.functions.numbers import finite_or_null
 
 STRING, NUMBER, BOOLEAN, NESTED = "string", "number", "boolean", "nested"
@@ -29,6 +30,7 @@ _SEAL = '"_seal":"intact"}'
 _ESCAPED_I = rf"\u{ord('I'):04x}"
 
 _SPACE = r"[ \t\r\n]*"
+_UP_TO_FINAL_BRACE = rf"(?s)\A{_SPACE}(\{{.*)\}}{_SPACE}\z"
 _STRING_REST = r'[^"\\]*(?:\\.[^"\\]*)*+"'
 _NEXT_STRING_VALUE = rf'(?s)\G((?:[^"]*"{_STRING_REST}{_SPACE}:)*+[^"]*")({_STRING_REST})'
 
@@ -52,12 +54,14 @@ def parse_object(text: Column, members: str = "") -> Column:
 
     A member declared as STRING holds a marked value of whichever type was written.
     """
-    opened = mark_strings(F.regexp_replace(text, rf"\}}{_SPACE}\z", ","))
-    for lax in ("+I", "-INF"):
-        opened = F.replace(opened, F.lit(lax), F.lit(lax.replace("I", _ESCAPED_I)))
-    sealed = F.when(text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"), "{" + _SEAL).when(
-        text.rlike(rf"(?s)\A{_SPACE}\{{.*\}}{_SPACE}\z"), F.concat(opened, F.lit(_SEAL))
-    )
+
+    def seal(unclosed: Column) -> Column:
+        marked = mark_strings(_spoil_lax_numbers(unclosed))
+        return F.when(unclosed.rlike(rf"\A\{{{_SPACE}\z"), "{" + _SEAL).when(
+            unclosed != "", F.concat(marked, F.lit("," + _SEAL))
+        )
+
+    sealed = let(F.regexp_extract(text, _UP_TO_FINAL_BRACE, 1), seal)
     schema = ", ".join(filter(None, [members, "_seal STRING, _corrupt STRING"]))
     return F.from_json(sealed, schema, _OPTIONS)
 
@@ -105,3 +109,10 @@ def as_array(value: Column) -> Column:
 def as_map(value: Column) -> Column:
     """The marked members of a marked object, in order and with repeats; null for other types."""
     return F.from_json(F.when(value.startswith("{"), value), "MAP<STRING, STRING>", _OPTIONS)
+
+
+def _spoil_lax_numbers(text: Column) -> Column:
+    spoiled = text
+    for lax in ("+I", "-INF"):
+        spoiled = F.replace(spoiled, F.lit(lax), F.lit(lax.replace("I", _ESCAPED_I)))
+    return F.when(text.contains("+I") | text.contains("INF"), spoiled).otherwise(text)

@@ -122,10 +122,11 @@ class TreeEnsemble:
     def staged_scores(self) -> Column:
         """The scores with the first tree, the first two trees, and so on."""
 
-        def running_totals(outputs: Column) -> Column:
-            return F.transform(outputs, lambda _, last: _total(F.slice(outputs, 1, last + 1)))
+        def extend(totals: Column, output: Column) -> Column:
+            so_far = F.coalesce(F.try_element_at(totals, F.lit(-1)), F.lit(0.0))
+            return F.array_append(totals, so_far + output)
 
-        return let(self.tree_outputs(), running_totals)
+        return F.aggregate(self.tree_outputs(), F.array().cast("ARRAY<DOUBLE>"), extend)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", self.score())

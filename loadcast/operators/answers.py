@@ -24,13 +24,9 @@ OUTCOME = ("status", "prediction", "error")
 
 def settle(rows: DataFrame) -> DataFrame:
     """Give rows with a validation ``error`` or a looked-up ``prediction`` their final outcome."""
-    rejected, missed = F.col("error").isNotNull(), F.col("prediction").isNull()
-    return rows.withColumns(
-        {
-            "status": F.when(rejected, REJECTED).when(missed, MISSED).otherwise(OK),
-            "error": F.coalesce("error", F.when(missed, NO_PREDICTION)),
-        }
-    )
+    status = F.expr(f"if(error IS NOT NULL, {REJECTED}, if(prediction IS NULL, {MISSED}, {OK}))")
+    error = F.coalesce("error", F.when(F.isnull("prediction"), NO_PREDICTION))
+    return rows.withColumns({"status": status, "error": error})
 
 
 def predict_lookup(requests: DataFrame, lookup: Lookup) -> DataFrame:

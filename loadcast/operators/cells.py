@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.execution import join_side
-from loadcast.functions.cells import key_parts, slot_fields, slot_number
+from loadcast.functions.cells import key_region, slot_fields, slot_number
 from loadcast.functions.expressions import computed_once, constant
 from loadcast.grid import CALENDAR, CELL, DEFAULT_BOUNDS, Bounds, Grid
 
@@ -16,23 +16,25 @@ _CELLS_PER_TASK = 3000
 
 
 def calendar_slots(spark: SparkSession, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """One row per (hour, day, month), with its ``slot`` number."""
-    slots = spark.range(bounds.slot_count, numPartitions=1).selectExpr("int(id) AS slot")
-    return slots.withColumns(slot_fields(F.col("slot"), bounds))
-
-
-def cell_at(position: Column, grid: Grid) -> dict[str, Column]:
-    """The cell at a place in grid order, which is by region name, then month, day and hour."""
-    region_no = F.floor(position / grid.bounds.slot_count).cast("int")
-    return {
-        **slot_fields(position, grid.bounds),
-        "region_index": F.get(constant(grid.indexes, "ARRAY<INT>"), region_no),
-        "region": F.get(constant(grid.names, "ARRAY<STRING>"), region_no),
-    }
+    """One row per (hour, day, month)."""
+    slots = spark.range(bounds.slot_count, numPartitions=1)
+    return slots.withColumns(slot_fields("id", bounds)).drop("id")
+
+
+def with_cells(positions: DataFrame, grid: Grid) -> DataFrame:
+    """Add the cell and region_index at ``grid_position``: by region name, then month, day and hour."""
+    region_no = F.expr(f"int(grid_position DIV {grid.bounds.slot_count})")
+    return positions.withColumns(
+        {
+            **slot_fields("grid_position", grid.bounds),
+            "region_index": F.get(constant(grid.indexes, "ARRAY<INT>"), region_no),
+            "region": F.get(constant(grid.names, "ARRAY<STRING>"), region_no),
+        }
+    )
 
 
 def grid_position(grid: Grid) -> Column:
-    """The place of the row's cell in grid order: the inverse of ``cell_at``."""
+    """The place of the row's cell in grid order: the inverse of ``with_cells``."""
     region_no = F.array_position(constant(grid.names, "ARRAY<STRING>"), F.col("region")) - 1
     return region_no * grid.bounds.slot_count + slot_number(grid.bounds)
 
@@ -41,16 +43,19 @@ def feature_grid(spark: SparkSession, grid: Grid) -> DataFrame:
     """Every cell with its region_index and ``grid_position``, counted off one range: no join."""
     tasks = min(math.ceil(grid.cell_count / _CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
     positions = spark.range(grid.cell_count, numPartitions=max(tasks, 1)).toDF("grid_position")
-    return positions.withColumns(cell_at(F.col("grid_position"), grid))
+    return with_cells(positions, grid)
 
 
 def split_keys(rows: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Add hour, day, month and region as ``lookup_key`` spells them; see ``key_parts``."""
-    numbers = {name: F.get("_parts", place).cast("int") for place, name in enumerate(CALENDAR)}
-    return (
-        rows.select("*", computed_once({"_parts": key_parts(F.col("lookup_key"), bounds)}))
-        .withColumns({**numbers, "region": F.get("_parts", len(CALENDAR))})
-        .drop("_parts")
+    """Add region, hour, day and month as ``lookup_key`` spells them; null if ``key_region`` is."""
+    key = F.col("lookup_key")
+
+    def number(place: int) -> Column:
+        digits = F.substring_index(F.substring_index(key, "-", place), "-", -1)
+        return F.when(F.col("region").isNotNull(), digits.try_cast("int"))
+
+    return rows.select("*", computed_once(key_region(key, bounds).alias("region"))).withColumns(
+        {name: number(place) for place, name in enumerate(CALENDAR, start=1)}
     )
 
 

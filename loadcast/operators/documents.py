@@ -6,15 +6,16 @@ A document is one row, so all of this happens within the row and needs no shuffl
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions import strict_json
-from loadcast.functions.cells import key_parts
+from loadcast.functions.cells import key_region
 from loadcast.functions.expressions import computed_once, let
 from loadcast.functions.numbers import finite_or_null
-from loadcast.grid import CALENDAR, CELL, DEFAULT_BOUNDS, Bounds
+from loadcast.grid import CELL, DEFAULT_BOUNDS, Bounds
 from loadcast.operators.cells import split_keys
 
 KEY_FAULTS = ("missing_keys", "stray_keys", "repeated_keys", "null_keys")
@@ -29,8 +30,8 @@ def parse_documents(documents: DataFrame, text_col: str = "json_text") -> DataFr
 
     A document loads if it is a JSON object whose ``predictions`` member is an object. Then:
 
-    * ``entries`` has each distinct key with its last value, null unless that is a finite number.
-      They keep their written order unless ``repeated_keys`` is above 0.
+    * ``predictions`` maps each distinct key to its last value, null unless that is a finite
+      number. Keys keep their written order unless ``repeated_keys`` is above 0.
     * ``covered`` has the distinct names in region_index, as written.
     * ``features``, ``regions`` and ``region_index`` hold marked values (see ``strict_json``), and
       like ``schema_version`` and ``stored_count`` are null if absent or of another type.
@@ -38,39 +39,12 @@ def parse_documents(documents: DataFrame, text_col: str = "json_text") -> DataFr
     Predictions are read straight into doubles. Only a document where that fails is read again
     without assuming their type.
     """
-    text, typed, loose = F.col(text_col), F.col("_typed"), F.col("_loose")
-    typed_ok, loose_ok = strict_json.is_sound(typed), strict_json.is_sound(loose)
+    return documents.select("*", F.inline(F.array(_contents(text_col))))
 
-    def parse(predictions_type: str) -> Column:
-        return strict_json.parse_object(text, f"{_MANIFEST_MEMBERS}, predictions {predictions_type}")
 
-    def member(name: str) -> Column:
-        return F.when(typed_ok, typed[name]).when(loose_ok, loose[name])
-
-    written = F.when(typed_ok, _entries(typed["predictions"], finite_or_null)).when(
-        loose_ok, _entries(strict_json.as_map(loose["predictions"]), strict_json.as_finite)
-    )
-    region_index = strict_json.as_map(member("region_index"))
-    contents = {
-        "fault": F.when(text.isNull(), "no text")
-        .when(~(typed_ok | loose_ok), "not a JSON object")
-        .when(F.col("_written").isNull(), "no predictions object"),
-        "entries": F.col("_distinct.entries"),
-        "repeated_keys": F.col("_distinct.repeated_keys").cast("long"),
-        "covered": F.coalesce(F.array_distinct(F.map_keys(region_index)), F.array()),
-        "features": strict_json.as_array(member("features")),
-        "regions": strict_json.as_array(member("regions")),
-        "region_index": region_index,
-        "schema_version": strict_json.as_integer(member("schema_version")),
-        "stored_count": strict_json.as_integer(member("count"), "long"),
-    }
-    return (
-        documents.withColumn("_typed", parse("MAP<STRING, DOUBLE>"))
-        .withColumn("_loose", F.when(~typed_ok, parse("STRING")))
-        .withColumn("_written", written)
-        .withColumn("_distinct", _last_of_each_key(F.col("_written")))
-        .select(*documents.columns, computed_once(contents))
-    )
+def entry_rows() -> Column:
+    """Select this from parsed documents to get one row per ``lookup_key`` and ``prediction``."""
+    return F.explode("predictions").alias("lookup_key", "prediction")
 
 
 def loading_documents(documents: DataFrame) -> DataFrame:
@@ -91,7 +65,7 @@ def describe_documents(parsed: DataFrame) -> DataFrame:
         "features": F.coalesce(features, F.lit(",".join(CELL))),
         "regions": F.coalesce(regions, F.lit("")),
         "indexed_regions": F.array_size("covered"),
-        "predictions_loaded": F.array_size("entries").cast("long"),
+        "predictions_loaded": _key_count(),
     }
     loads = F.col("fault").isNull()
     return parsed.select(
@@ -104,18 +78,17 @@ def describe_documents(parsed: DataFrame) -> DataFrame:
 def audit_documents(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Add key counts and ``passed``: whether every covered region has each key once, with a value."""
 
-    def is_expected(entry: Column) -> Column:
-        region = F.get(key_parts(entry["lookup_key"], bounds), len(CALENDAR))
-        return F.array_contains("covered", region)
+    def is_expected(key: Column) -> Column:
+        return F.array_contains("covered", key_region(key, bounds))
 
     counts = {
         "expected_keys": F.array_size("covered").cast("long") * bounds.slot_count,
-        "distinct_keys": F.array_size("entries").cast("long"),
-        "null_keys": F.expr("bigint(size(filter(entries, entry -> entry.prediction IS NULL)))"),
-        "_found": F.array_size(F.filter("entries", is_expected)),
+        "distinct_keys": _key_count(),
+        "null_keys": _key_count() - F.array_size(F.array_compact(F.map_values("predictions"))),
+        "_found": F.array_size(F.filter(F.map_keys("predictions"), is_expected)),
     }
     return (
-        parsed.select("*", computed_once(counts))
+        parsed.select("*", computed_once(*(count.alias(name) for name, count in counts.items())))
         .selectExpr(
             "* EXCEPT (_found)",
             "expected_keys - _found AS missing_keys",
@@ -138,24 +111,70 @@ def refusal_reason() -> Column:
 
 def unpack_documents(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """One row per entry, with the cell of a well-formed key; one row per document with a fault."""
-    entries = parsed.select("release_id", "fault", F.inline_outer("entries"))
-    split = split_keys(entries.where("lookup_key IS NOT NULL OR fault IS NOT NULL"), bounds)
+    members = F.explode_outer("predictions").alias("lookup_key", "prediction")
+    rows = parsed.select("release_id", "fault", members)
+    split = split_keys(rows.where("lookup_key IS NOT NULL OR fault IS NOT NULL"), bounds)
     return split.withColumns({name: F.when(F.col("region") != "", F.col(name)) for name in CELL})
 
 
-def _entries(predictions: Column, to_number: Callable[[Column], Column]) -> Column:
-    def entry(member: Column) -> Column:
-        prediction = to_number(member["value"])
-        return F.struct(member["key"].alias("lookup_key"), prediction.alias("prediction"))
+def _key_count() -> Column:
+    return F.array_size(F.map_keys("predictions")).cast("long")
+
+
+@cache
+def _contents(text_col: str) -> Column:
+    """The columns of ``parse_documents`` as one struct."""
+    text = F.col(text_col)
+
+    def contents(document: Column) -> Column:
+        fault = (
+            F.when(text.isNull(), "no text")
+            .when(document.isNull(), "not a JSON object")
+            .when(document["predictions"].isNull(), "no predictions object")
+        )
+        region_index = strict_json.as_map(document["region_index"])
+        return let(
+            _last_of_each_key(document["predictions"]),
+            lambda distinct: F.struct(
+                fault.alias("fault"),
+                distinct["predictions"].alias("predictions"),
+                distinct["repeated_keys"].cast("long").alias("repeated_keys"),
+                F.coalesce(F.array_distinct(F.map_keys(region_index)), F.array()).alias("covered"),
+                strict_json.as_array(document["features"]).alias("features"),
+                strict_json.as_array(document["regions"]).alias("regions"),
+                region_index.alias("region_index"),
+                strict_json.as_integer(document["schema_version"]).alias("schema_version"),
+                strict_json.as_integer(document["count"], "long").alias("stored_count"),
+            ),
+        )
+
+    document = F.coalesce(
+        _parse(text, "MAP<STRING, DOUBLE>", lambda numbers: _map_values(numbers, finite_or_null)),
+        _parse(text, "STRING", lambda raw: _map_values(strict_json.as_map(raw), strict_json.as_finite)),
+    )
+    return let(document, contents)
+
+
+def _parse(text: Column, predictions_type: str, convert: Callable[[Column], Column]) -> Column:
+    """The members with converted predictions; null unless the text parses with that type."""
+
+    def converted(members: Column) -> Column:
+        document = members.withField("predictions", convert(members["predictions"]))
+        return F.when(strict_json.is_sound(members), document)
+
+    members = f"{_MANIFEST_MEMBERS}, predictions {predictions_type}"
+    return let(strict_json.parse_object(text, members), converted)
+
 
-    return F.transform(F.map_entries(predictions), entry)
+def _map_values(members: Column, convert: Callable[[Column], Column]) -> Column:
+    return F.transform_values(members, lambda _, value: convert(value))
 
 
 def _last_of_each_key(written: Column) -> Column:
-    """Struct of ``entries`` and ``repeated_keys``. Only a document with repeats pays for a sort."""
+    """Struct of ``predictions`` and ``repeated_keys``. Only a map with repeats pays for a sort."""
 
-    def numbered(entry: Column, place: Column) -> Column:
-        return F.struct(entry["lookup_key"].alias("key"), place.alias("place"), entry.alias("entry"))
+    def numbered(member: Column, place: Column) -> Column:
+        return F.struct(member["key"].alias("key"), place.alias("place"), member.alias("member"))
 
     def without_repeats(by_key: Column) -> Column:
         def is_superseded(item: Column, place: Column) -> Column:
@@ -163,11 +182,12 @@ def _last_of_each_key(written: Column) -> Column:
 
         last = F.filter(by_key, lambda item, place: ~is_superseded(item, place))
         repeated = F.array_distinct(F.filter(by_key, is_superseded)["key"])
-        return result(last["entry"], F.array_size(repeated))
+        return result(F.map_from_entries(last["member"]), F.array_size(repeated))
 
-    def result(entries: Column, repeated: Column) -> Column:
-        return F.struct(entries.alias("entries"), repeated.alias("repeated_keys"))
+    def result(predictions: Column, repeated: Column) -> Column:
+        return F.struct(predictions.alias("predictions"), repeated.alias("repeated_keys"))
 
-    has_repeats = F.array_size(F.array_distinct(written["lookup_key"])) < F.array_size(written)
-    by_key = F.sort_array(F.transform(written, numbered))
+    keys = F.map_keys(written)
+    has_repeats = F.array_size(F.array_distinct(keys)) < F.array_size(keys)
+    by_key = F.sort_array(F.transform(F.map_entries(written), numbered))
     return F.when(has_repeats, let(by_key, without_repeats)).otherwise(result(written, F.lit(0)))

@@ -40,7 +40,7 @@ def parse_feature_files(files: DataFrame) -> DataFrame:
         .select("file_id", "header_ok", F.posexplode(lines).alias("pos", "text"))
         .where("text != '' OR NOT header_ok")
         .withColumn("fields", F.when(text.rlike(_LINE), F.split(text, ",", len(values))))
-        .select("*", computed_once(values))
+        .select("*", computed_once(*(value.alias(name) for name, value in values.items())))
         .select(
             "file_id",
             "header_ok",

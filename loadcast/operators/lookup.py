@@ -13,7 +13,7 @@ from loadcast.functions.cells import lookup_key
 from loadcast.functions.expressions import constant
 from loadcast.functions.numbers import round_half_even
 from loadcast.grid import CELL, Grid
-from loadcast.operators.cells import cell_at, feature_grid
+from loadcast.operators.cells import feature_grid, with_cells
 
 SCHEMA_VERSION = 1
 PREDICTION_DECIMALS = 4
@@ -95,7 +95,7 @@ def reconcile(entries: DataFrame, grid: Grid) -> DataFrame:
 def served_lookup(entries: DataFrame, grid: Grid) -> Lookup:
     """What raw ``entries`` serve: every cell, with its entry_count and a prediction or null."""
     on_grid = reconcile(entries, grid).where("grid_position IS NOT NULL")
-    return Lookup(on_grid.withColumns(cell_at(F.col("grid_position"), grid)), grid)
+    return Lookup(with_cells(on_grid, grid), grid)
 
 
 def faulty_keys(entries: DataFrame, grid: Grid) -> DataFrame:

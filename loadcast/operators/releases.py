@@ -15,6 +15,7 @@ from loadcast.functions.metrics import cell_rmse
 from loadcast.grid import DEFAULT_BOUNDS, Bounds, Grid
 from loadcast.operators.answers import OUTCOME, settle
 from loadcast.operators.cells import feature_grid, split_keys
+from loadcast.operators.documents import entry_rows
 from loadcast.operators.ordering import as_of_join, latest_by, with_previous
 from loadcast.operators.validation import REGION_UNKNOWN, diagnose_fields, format_error
 
@@ -23,7 +24,7 @@ RELEASE_ORDER = ("published_at", "release_id")
 
 def release_entries(releases: DataFrame) -> DataFrame:
     """One row for each key that a release has a value for."""
-    return releases.select(*RELEASE_ORDER, F.inline("entries")).where("prediction IS NOT NULL")
+    return releases.select(*RELEASE_ORDER, entry_rows()).where("prediction IS NOT NULL")
 
 
 def grid_offers(releases: DataFrame, grid: Grid) -> DataFrame:
@@ -45,7 +46,7 @@ def newest_region_entries(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS)
         .groupBy("release_id")
         .agg(F.collect_list("region").alias("won"))
     )
-    entries = releases.join(winners, "release_id").select(*RELEASE_ORDER, "won", F.inline("entries"))
+    entries = releases.join(winners, "release_id").select(*RELEASE_ORDER, "won", entry_rows())
     return (
         split_keys(entries, bounds)
         .where("array_contains(won, region)")
@@ -78,7 +79,7 @@ def region_profiles(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Dat
 
     One array in place of thousands of keyed rows is what later joins move and compare.
     """
-    entries = split_keys(releases.select("release_id", "covered", F.inline("entries")), bounds)
+    entries = split_keys(releases.select("release_id", "covered", entry_rows()), bounds)
     holes = f"""transform(
         array_except(sequence(0, {bounds.slot_count - 1}), filled.slot),
         slot -> named_struct('slot', slot, 'prediction', double(NULL)))"""
@@ -92,7 +93,7 @@ def region_profiles(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Dat
 
 def release_changes(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Per release and covered region, how its values differ from the region's previous release."""
-    with cached(releases.select(*RELEASE_ORDER, "covered", "entries")) as parsed:
+    with cached(releases.select(*RELEASE_ORDER, "covered", "predictions")) as parsed:
         profiles = materialize(region_profiles(parsed, bounds))
         coverage = parsed.select(*RELEASE_ORDER, F.explode("covered").alias("region"))
         steps = with_previous(coverage, "region", RELEASE_ORDER, "release_id", "previous_release_id")
@@ -125,10 +126,10 @@ def replay_requests(
     """
     names = F.array_compact(F.transform("regions", strict_json.as_string))
     listed = F.concat(F.lit(REGION_UNKNOWN), F.concat_ws(", ", F.sort_array(names)))
-    manifests = releases.select(*RELEASE_ORDER, "covered", listed.alias("unknown_error"), "entries")
+    manifests = releases.select(*RELEASE_ORDER, "covered", listed.alias("unknown_error"), "predictions")
     with cached(manifests) as parsed:
         profiles = materialize(region_profiles(parsed, bounds))
-        timeline = latest_by(parsed.drop("entries"), ["published_at"], ["release_id"])
+        timeline = latest_by(parsed.drop("predictions"), ["published_at"], ["release_id"])
         dated = as_of_join(requests, "received_at", timeline, "published_at")
 
     profile_bytes = F.sum(F.octet_length("region") + F.array_size("profile") * 9)

@@ -6,15 +6,17 @@ streams as well as on tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.execution import join_side
 from loadcast.functions import strict_json
-from loadcast.functions.expressions import computed_once
+from loadcast.functions.expressions import computed_once, constant, let
 from loadcast.functions.names import normalize_name
+from loadcast.functions.strict_json import BOOLEAN, NUMBER, STRING
 from loadcast.grid import CALENDAR, CELL, DEFAULT_BOUNDS, Bounds, Grid
 from loadcast.operators.cells import calendar_slots
 
@@ -52,54 +54,45 @@ def parse_requests(
     Most bodies are in a usual layout, and one hash probe recognises them. Only the others go
     through the JSON parser, which costs several times as much. The result is the same either way.
     """
-    usual, members = F.col("_usual").isNotNull(), F.col("_members")
-    parsed = strict_json.parse_object(F.col(body_col), ", ".join(f"{name} STRING" for name in CELL))
-    fields = {"is_object": usual | strict_json.is_sound(members)}
-    for name in CALENDAR:
-        value = members[name]
-        fields[f"{name}_kind"] = F.when(usual, strict_json.NUMBER).otherwise(
-            strict_json.kind_of(value)
-        )
-        fields[name] = F.coalesce(F.col("_usual")[name], strict_json.as_number(value))
-    region = members["region"]
-    fields["region_kind"] = F.when(usual, strict_json.STRING).otherwise(strict_json.kind_of(region))
-    fields["region"] = F.when(usual, F.col("_last_string")).otherwise(strict_json.as_string(region))
+    fields = {"is_object": "coalesce(_parsed.is_object, true)"}
+    for name in CELL:
+        kind = NUMBER if name in CALENDAR else STRING
+        fields[f"{name}_kind"] = f"if(_parsed IS NULL, '{kind}', _parsed.{name}_kind)"
+        fields[name] = f"if(_parsed IS NULL, _{name}, _parsed.{name})"
     return (
-        _match_usual_layouts(requests, bounds, F.col(body_col))
-        .withColumn("_members", F.when(~usual, parsed))
-        .select("*", computed_once(fields))
-        .drop("_last_string", "_usual", "_members")
+        _match_usual_layouts(requests, bounds, body_col)
+        .withColumn("_parsed", F.when(F.isnull("_hour"), _parsed_fields(body_col)))
+        .withColumns(_expressions(fields))
+        .drop("_parsed", *(f"_{name}" for name in CELL))
     )
 
 
 def flag_missing(parsed: DataFrame, fields: Sequence[str] = CELL) -> DataFrame:
     """Add ``missing``: the names of all absent or null fields in declared order, or ''."""
-    names = [F.when(F.col(f"{name}_kind").isNull(), name) for name in fields]
-    return parsed.withColumn("missing", F.concat_ws(", ", *names))
+    names = ", ".join(f"if({name}_kind IS NULL, '{name}', NULL)" for name in fields)
+    return parsed.withColumn("missing", F.expr(f"concat_ws(', ', {names})"))
 
 
 def coerce_ints(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Make hour, day and month integers, or else null with the reason in ``<name>_fault``."""
-    faults, values = {}, {}
-    for name, (low, high) in bounds.ranges.items():
-        kind, number = F.col(f"{name}_kind"), F.col(name)
-        faults[f"{name}_fault"] = (
-            F.when(kind.isNull(), "missing")
-            .when(kind == strict_json.BOOLEAN, "boolean")
-            .when(kind != strict_json.NUMBER, "not_number")
-            .when(F.isnan(number) | (F.rint(number) != number), "not_whole")
-            .when(~number.between(low, high), "out_of_range")
-        )
-        values[name] = F.when(F.col(f"{name}_fault").isNull(), number.try_cast("int"))
-    return parsed.withColumns(faults).withColumns(values)
+    faults = {
+        f"{name}_fault": f"""CASE
+            WHEN {name}_kind IS NULL THEN 'missing'
+            WHEN {name}_kind = '{BOOLEAN}' THEN 'boolean'
+            WHEN {name}_kind != '{NUMBER}' THEN 'not_number'
+            WHEN isnan({name}) OR {name} != rint({name}) THEN 'not_whole'
+            WHEN {name} < {low} OR {name} > {high} THEN 'out_of_range' END"""
+        for name, (low, high) in bounds.ranges.items()
+    }
+    values = {name: f"if({name}_fault IS NULL, int({name}), NULL)" for name in CALENDAR}
+    return parsed.withColumns(_expressions(faults)).withColumns(_expressions(values))
 
 
 def normalize_regions(parsed: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
     """Normalise a string region; name anything else in ``region_fault``."""
-    kind = F.col("region_kind")
-    fault = F.when(kind.isNull(), "missing").when(kind != strict_json.STRING, "not_string")
+    fault = "CASE WHEN region_kind IS NULL THEN 'missing' WHEN region IS NULL THEN 'not_string' END"
     return parsed.withColumns(
-        {"region": normalize_name(F.col("region"), expected), "region_fault": fault}
+        {"region": normalize_name(F.col("region"), expected), "region_fault": F.expr(fault)}
     )
 
 
@@ -115,33 +108,32 @@ def diagnose_fields(requests: DataFrame, grid: Grid, body_col: str = "body") ->
     judged = coerce_ints(judged, grid.bounds)
     judged = check_regions(normalize_regions(judged, grid.names), grid)
     findings = ["is_object", "missing", *CELL, *(f"{name}_fault" for name in CELL)]
-    return judged.select(*requests.columns, computed_once({name: F.col(name) for name in findings}))
+    return judged.select(*requests.columns, computed_once(*findings))
 
 
+@cache
 def format_error(bounds: Bounds = DEFAULT_BOUNDS) -> Column:
     """The first error of a diagnosed request, short of asking whether its region is known."""
     error = F.when(~F.col("is_object"), NOT_AN_OBJECT).when(
         F.col("missing") != "", F.concat(F.lit(MISSING_FIELDS), "missing")
     )
     for name, (low, high) in bounds.ranges.items():
-        found = F.col(f"{name}_fault")
-        for fault, message in INTEGER_ERRORS.items():
-            error = error.when(found == fault, message.format(name=name, low=low, high=high))
+        fault = F.col(f"{name}_fault")
+        messages = {
+            found: text.format(name=name, low=low, high=high) for found, text in INTEGER_ERRORS.items()
+        }
+        error = error.when(fault.isNotNull(), constant(messages, "MAP<STRING, STRING>")[fault])
     return error.when(F.col("region_fault") == "not_string", REGION_NOT_STRING)
 
 
 def validate_requests(requests: DataFrame, grid: Grid, body_col: str = "body") -> DataFrame:
     """Add to every request either its cell or its first ``error``, never both."""
-    unknown = F.when(F.col("region_fault") == "unknown", REGION_UNKNOWN + ", ".join(grid.names))
-    accepted = F.col("error").isNull()
+    unknown = F.when(F.expr("region_fault = 'unknown'"), REGION_UNKNOWN + ", ".join(grid.names))
+    cell = [F.expr(f"if(error IS NULL, {name}, NULL) AS {name}") for name in CELL]
     return (
         diagnose_fields(requests, grid, body_col)
         .withColumn("error", F.coalesce(format_error(grid.bounds), unknown))
-        .select(
-            *requests.columns,
-            *(F.when(accepted, F.col(name)).alias(name) for name in CELL),
-            "error",
-        )
+        .select(*requests.columns, *cell, "error")
     )
 
 
@@ -156,22 +148,43 @@ def accepted_requests(requests: DataFrame, grid: Grid, body_col: str = "body") -
     return well_formed_requests(requests, grid, body_col).where(F.col("region").isin(grid.names))
 
 
-def _match_usual_layouts(requests: DataFrame, bounds: Bounds, body: Column) -> DataFrame:
-    """Add ``_last_string`` and, if the body around it is a usual layout, ``_usual`` numbers."""
-    layouts = calendar_slots(requests.sparkSession, bounds).select(
-        F.explode(F.array(*(F.format_string(text, *CALENDAR) for text in _USUAL_LAYOUTS))),
-        F.struct(*CALENDAR),
-    )
-    layouts = join_side(
-        layouts.toDF("_layout", "_usual"),
-        bounds.slot_count * len(_USUAL_LAYOUTS) * _LAYOUT_ROW_BYTES,
+@cache
+def _parsed_fields(body_col: str) -> Column:
+    """The columns of ``parse_requests`` as one struct, for any body."""
+
+    def fields(members: Column) -> Column:
+        columns = [strict_json.is_sound(members).alias("is_object")]
+        for name in CELL:
+            read = strict_json.as_number if name in CALENDAR else strict_json.as_string
+            kind = strict_json.kind_of(members[name])
+            columns += [kind.alias(f"{name}_kind"), read(members[name]).alias(name)]
+        return F.struct(*columns)
+
+    members = ", ".join(f"{name} STRING" for name in CELL)
+    return let(strict_json.parse_object(F.col(body_col), members), fields)
+
+
+def _match_usual_layouts(requests: DataFrame, bounds: Bounds, body_col: str) -> DataFrame:
+    """Take the body's last string for ``_region``; if the rest is a usual layout, add its numbers."""
+    texts = F.explode(constant(_USUAL_LAYOUTS, "ARRAY<STRING>"))
+    layouts = (
+        calendar_slots(requests.sparkSession, bounds)
+        .withColumn("text", texts)
+        .selectExpr(
+            "format_string(text, hour, day, month) AS _layout",
+            *(f"{name} AS _{name}" for name in CALENDAR),
+        )
     )
-    name, quote = F.col("_last_string"), F.lit('"')
-    needs_decoding = name.rlike(r"[\\\x00-\x1f]")
-    layout = F.when(~needs_decoding, F.replace(body, F.concat(quote, name, quote), F.lit('""')))
-    last_string = F.substring_index(F.substring_index(body, '"', -2), '"', 1)
+    layouts = join_side(layouts, bounds.slot_count * len(_USUAL_LAYOUTS) * _LAYOUT_ROW_BYTES)
+    needs_no_decoding = F.rlike("_region", F.lit(r"\A[^\\\x00-\x1f]*\z"))
+    emptied = F.replace(body_col, F.expr("""'"' || _region || '"'"""), F.lit('""'))
+    last_string = F.substring_index(F.substring_index(body_col, '"', -2), '"', 1)
     return (
-        requests.withColumn("_last_string", last_string)
-        .join(layouts, layout == F.col("_layout"), "left")
+        requests.withColumn("_region", last_string)
+        .join(layouts, F.when(needs_no_decoding, emptied) == F.col("_layout"), "left")
         .drop("_layout")
     )
+
+
+def _expressions(sql: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(text) for name, text in sql.items()}

@@ -26,16 +26,11 @@ def publish_lookup_document(
     """Publish the lookup as the one compact JSON file that a server without Spark can load."""
     path = output_path(spark, out_dir, "lookup_document")
     file = write_lookup_document(Inputs(spark, data_dir).fresh_lookup, path)
+    members = F.posexplode("predictions").alias("place", "lookup_key", "prediction")
     return (
         read_document(spark, file)
-        .select(F.posexplode("entries"), "schema_version", "stored_count")
-        .selectExpr(
-            "col.lookup_key",
-            "bigint(pos) AS entry_position",
-            "col.prediction",
-            "schema_version",
-            "stored_count",
-        )
+        .select(members, "schema_version", "stored_count")
+        .selectExpr("lookup_key", "bigint(place) AS entry_position", "* EXCEPT (place, lookup_key)")
     )
 
 

@@ -33,7 +33,7 @@ def gate_releases(
             merge_once(deployed, batch_id, offered, newest_per_key)
 
     audited = audit_documents(parse_documents(documents), bounds)
-    judged = audited.select(*RELEASE_ORDER, "covered", "entries", refusal_reason().alias("reason"))
+    judged = audited.select(*RELEASE_ORDER, "covered", "predictions", refusal_reason().alias("reason"))
     return for_each_batch(judged, folder, handle)
 
 
