@@ -49,7 +49,7 @@ def score_feature_files(
     lines = parse_feature_files(inputs.read(FEATURE_FILES)).where("line_no > 1 OR NOT header_ok")
     scored = score_unchecked(lines.drop("header_ok"), inputs.serving_model)
     stored = store_with_quarantine(scored, output_path(spark, out_dir, "feature_scores"), "fault")
-    return stored.kept.select("file_id", *FEATURE_COLUMNS, "prediction")
+    return stored.select("file_id", *FEATURE_COLUMNS, "prediction")
 
 
 def _export(rows: DataFrame, grid: Grid, path: str) -> DataFrame:

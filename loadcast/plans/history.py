@@ -27,7 +27,7 @@ def build_history_features(
     columns = ["reading_id", *CELL, "region_index", "features", "energy"]
     labelled = label_readings(inputs.readings, inputs.grid).select(*columns, "reason", "raw")
     path = output_path(spark, out_dir, "history_features")
-    return store_with_quarantine(labelled, path, "reason").kept.select(*columns)
+    return store_with_quarantine(labelled, path, "reason").select(*columns)
 
 
 def score_load_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

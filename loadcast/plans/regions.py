@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators import regions
-from loadcast.operators.validation import parse_requests, well_formed_requests
+from loadcast.operators.validation import diagnose_fields, well_formed_requests
 from loadcast.plans.inputs import Inputs
 from loadcast.sources.tables import MAPPING_FILES
 
@@ -37,5 +37,5 @@ def unknown_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def unknown(origin: str, rows: DataFrame) -> DataFrame:
         return regions.unknown_names(rows, inputs.grid).select(F.lit(origin).alias("origin"), "*")
 
-    requested = parse_requests(inputs.requests).where("is_object")
+    requested = diagnose_fields(inputs.requests, inputs.grid).where("is_object")
     return unknown("requests", requested).unionByName(unknown("readings", inputs.readings))

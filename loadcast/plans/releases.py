@@ -21,7 +21,7 @@ def load_lookup_documents(
     """Unpack the archive into one typed table of predictions; quarantine what does not load."""
     entries = documents.unpack_documents(documents.parse_documents(RELEASES.read(spark, data_dir)))
     stored = store_with_quarantine(entries, output_path(spark, out_dir, "predictions"), "fault")
-    return stored.kept.select("release_id", "lookup_key", *CELL, "prediction")
+    return stored.select("release_id", "lookup_key", *CELL, "prediction")
 
 
 def describe_lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:

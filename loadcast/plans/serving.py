@@ -12,7 +12,7 @@ from loadcast.plans.inputs import Inputs, output_path
 from loadcast.sources.deliveries import deliveries, partition_period
 from loadcast.sources.lookups import read_lookup_document, write_lookup_document
 from loadcast.sources.merges import AnswerLog
-from loadcast.sources.stored import store, store_with_quarantine
+from loadcast.sources.stored import read_quarantined, store, store_with_quarantine
 from loadcast.sources.tables import REQUESTS
 
 
@@ -25,8 +25,9 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     validated = validation.validate_requests(inputs.requests, inputs.grid).select(
         "request_id", *CELL, "error", F.expr("if(error IS NULL, NULL, body) AS body")
     )
-    stored = store_with_quarantine(validated, output_path(spark, out_dir, "requests"), "error")
-    return stored.kept.unionByName(stored.quarantined).drop("body")
+    path = output_path(spark, out_dir, "requests")
+    accepted = store_with_quarantine(validated, path, "error")
+    return accepted.unionByName(read_quarantined(spark, path)).drop("body")
 
 
 def diagnose_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:

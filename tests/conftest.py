@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from loadcast.plans.inputs import Inputs
 from loadcast.session import build_session
 from tests import awkward
 from tests.support import write_tables
@@ -47,3 +48,16 @@ def tables_with(tmp_path_factory):
         return write_tables(tmp_path_factory.mktemp("tables"), {**awkward.TABLES, **replaced})
 
     return make
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """The mapping, the lookup and the models, but no row in any table that grows."""
+    growing = ["predict_requests", "load_readings", "lookup_documents", "mapping_files", "feature_files"]
+    tables = {**awkward.TABLES, **dict.fromkeys(growing, [])}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="session")
+def inputs(spark, awkward_dir):
+    return Inputs(spark, awkward_dir)
