@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+# What a broadcast row takes beyond its strings and arrays: a few numbers and its hash entry.
+ROW_OVERHEAD_BYTES = 64
 MAX_CONCURRENT_ACTIONS = 12
 
 

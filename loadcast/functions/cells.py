@@ -7,7 +7,7 @@ zone, and nothing here depends on the session's.
 from __future__ import annotations
 
 from datetime import date
-from itertools import groupby
+from itertools import groupby, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def lookup_key() -> Column:
     return F.expr("concat(hour, '-', day, '-', month, '-', region)")
 
 
+def key_prefixes(bounds: Bounds) -> list[str]:
+    """What the key of each slot starts with, in slot order."""
+    hours, days, months = (range(low, high + 1) for low, high in bounds.ranges.values())
+    return [f"{hour}-{day}-{month}-" for month, day, hour in product(months, days, hours)]
+
+
 def key_region(key: Column, bounds: Bounds) -> Column:
     """What follows a key's ``hour-day-month-``; it may be empty or hold hyphens.
 
@@ -70,8 +76,9 @@ def is_before(value: date) -> Column:
     return F.col("ts") < moment(value)
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), ts)
+def epoch_micros(ts_col: str) -> Column:
+    """Microseconds since 1970. ``timestampdiff`` would go through the session's time zone."""
+    return F.expr(f"({ts_col} - TIMESTAMP_NTZ '{_EPOCH}') DIV INTERVAL '0.000001' SECOND")
 
 
 def hour_number(ts: Column) -> Column:

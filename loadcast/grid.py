@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from loadcast.execution import ROW_OVERHEAD_BYTES
+
 CALENDAR = ("hour", "day", "month")
 CELL = (*CALENDAR, "region")
 FEATURES = (*CALENDAR, "region_index")
@@ -20,8 +22,6 @@ FEATURES = (*CALENDAR, "region_index")
 # A mapping is configuration: manifests and error messages spell out all of its names.
 MAX_REGIONS = 100_000
 
-_ROW_OVERHEAD_BYTES = 64
-
 
 @dataclass(frozen=True)
 class Bounds:
@@ -87,7 +87,7 @@ class Grid:
     @property
     def region_table_bytes(self) -> int:
         """Size bound of a table with one row per region and a few numbers in each."""
-        return sum(_ROW_OVERHEAD_BYTES + len(name.encode()) for name in self.names)
+        return sum(ROW_OVERHEAD_BYTES + len(name.encode()) for name in self.names)
 
     def table_bytes(self, values_per_cell: int = 1) -> int:
         """Size bound of a table with at most one row per cell and that many numbers in each."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.execution import concurrently, fresh_folder, materialize
+from loadcast.functions.expressions import constant
 from loadcast.functions.metrics import cell_rmse
 from loadcast.grid import FEATURES
 from loadcast.models.ensemble import LEAF, TreeEnsemble
@@ -71,6 +72,19 @@ def tree_nodes(
     return _as_model_nodes(reduce(DataFrame.unionByName, concurrently(spark, exports)))
 
 
+def boosted_nodes(spark: SparkSession, boosted: Regressor) -> DataFrame:
+    """A boosted model on the four numeric features as rows of ``model_nodes``, less the model_id."""
+    if (boosted.family, boosted.features) != ("boosted", FEATURES):
+        raise ValueError("Only boosted trees on the four numeric features fit the model tables.")
+    folder = fresh_folder(spark, "trees")
+    boosted.model.save(folder)
+    saved = spark.read.schema(f"treeID INT, nodeData STRUCT<{_SAVED_NODE}>").parquet(f"{folder}/data")
+    weight = F.get(constant(boosted.model.treeWeights, "ARRAY<DOUBLE>"), F.col("treeID"))
+    return _as_model_nodes(
+        saved.select(F.col("treeID").alias("tree_no"), weight.alias("tree_weight"), "nodeData.*")
+    )
+
+
 def next_number(rows: DataFrame, column: str) -> int:
     """One more than the highest number in use, or 0."""
     return rows.agg(F.coalesce(F.max(column) + 1, F.lit(0))).first()[0]

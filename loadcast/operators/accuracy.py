@@ -25,6 +25,8 @@ ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 1000
 
+_STAGES_ABREAST = 10
+
 
 def monthly_accuracy(scored: DataFrame) -> DataFrame:
     """Errors per region and calendar month, over the readings that have a prediction."""
@@ -172,7 +174,11 @@ def model_errors(usable: DataFrame, models: Sequence[TreeEnsemble], grid: Grid)
 
 
 def staged_errors(usable: DataFrame, models: Sequence[TreeEnsemble], grid: Grid) -> DataFrame:
-    """Each model's rmse and mae with its first tree, its first two, and so on, all in one pass."""
+    """Each model's rmse and mae with its first tree, its first two, and so on, all in one pass.
+
+    An absolute error needs every reading to meet every stage. Stages are summed several abreast,
+    so that a reading costs one hash probe for each such lot and not for each stage.
+    """
     stages = [
         {"model_id": model.model_id, "tree_count": trees + 1}
         for model in models
@@ -180,12 +186,16 @@ def staged_errors(usable: DataFrame, models: Sequence[TreeEnsemble], grid: Grid)
     ]
     staged = F.array(*(model.staged_scores() for model in models)).cast("ARRAY<ARRAY<DOUBLE>>")
     labels = constant(stages, "ARRAY<STRUCT<model_id: BIGINT, tree_count: INT>>")
-    residual = F.col("energy") - F.col("prediction")
+    firsts = constant(list(range(0, len(stages), _STAGES_ABREAST)), "ARRAY<INT>")
+    residuals = [F.expr(f"energy - get(scores, first + {at})") for at in range(_STAGES_ABREAST)]
+    errors = [F.struct(rmse(miss).alias("rmse"), mae(miss).alias("mae")) for miss in residuals]
     return (
         attach_scores(usable, grid, F.flatten(staged), len(stages))
-        .select("energy", F.posexplode("scores").alias("place", "prediction"))
-        .groupBy("place")
-        .agg(rmse(residual).alias("rmse"), mae(residual).alias("mae"))
-        .withColumn("stage", F.get(labels, F.col("place")))
-        .select("stage.*", "rmse", "mae")
+        .withColumn("first", F.explode(firsts))
+        .groupBy("first")
+        .agg(F.array(*errors).alias("errors"))
+        .select("first", F.posexplode("errors").alias("offset", "error"))
+        .withColumn("stage", F.get(labels, F.col("first") + F.col("offset")))
+        .where("stage IS NOT NULL")
+        .select("stage.*", "error.*")
     )

@@ -27,7 +27,8 @@ def unite_runs(runs: DataFrame) -> DataFrame:
     """
     in_time = Window.partitionBy("meter_id").orderBy("first_hour", "last_hour")
     reached = F.max("last_hour").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = hour_number(F.col("first_hour")) > hour_number(F.col("reached")) + 1
+    first, last = hour_number(F.col("first_hour")), hour_number(F.col("last_hour"))
+    after_gap = first > hour_number(F.col("reached")) + 1
     return (
         runs.select("meter_id", "first_hour", "last_hour")
         .distinct()
@@ -35,7 +36,7 @@ def unite_runs(runs: DataFrame) -> DataFrame:
         .withColumn("run_no", F.count_if(after_gap).over(in_time))
         .groupBy("meter_id", "run_no")
         .agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"))
-        .withColumn("hour_count", F.expr("int(timestampdiff(HOUR, first_hour, last_hour)) + 1"))
+        .withColumn("hour_count", (last - first + 1).cast("int"))
         .drop("run_no")
     )
 

@@ -6,14 +6,14 @@ A document is one row, so all of this happens within the row and needs no shuffl
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions import strict_json
-from loadcast.functions.cells import key_region
-from loadcast.functions.expressions import computed_once, let
+from loadcast.functions.cells import key_prefixes, key_region
+from loadcast.functions.expressions import computed_once, constant, let
 from loadcast.functions.numbers import finite_or_null
 from loadcast.grid import CELL, DEFAULT_BOUNDS, Bounds
 from loadcast.operators.cells import split_keys
@@ -117,6 +117,45 @@ def unpack_documents(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Data
     return split.withColumns({name: F.when(F.col("region") != "", F.col(name)) for name in CELL})
 
 
+def region_profiles(bounds: Bounds = DEFAULT_BOUNDS) -> Column:
+    """For each covered ``region`` of a parsed document its ``profile``: values or nulls, by slot.
+
+    One array in place of thousands of keyed rows is what joins then move and compare. It is simply
+    a slice if the region's keys are all there in grid order. Without any keys it is empty.
+    """
+    keys, values, size = F.map_keys("predictions"), F.map_values("predictions"), bounds.slot_count
+    prefixes = key_prefixes(bounds)
+    place_by_key = {prefix: place for place, prefix in enumerate(sorted(prefixes))}
+    slot_order = constant([place_by_key[prefix] for prefix in prefixes], "ARRAY<INT>")
+
+    def gather(wanted: Column, present: Column) -> Column:
+        holes = F.transform(
+            F.array_except(wanted, present["key"]),
+            lambda key: F.struct(key.alias("key"), F.lit(None).cast("double").alias("value")),
+        )
+        in_slot_order = let(
+            F.sort_array(F.concat(present, holes))["value"],
+            lambda by_key: F.transform(slot_order, lambda place: by_key[place]),
+        )
+        return F.when(F.array_size(present) > 0, in_slot_order).otherwise(F.array())
+
+    def profile(region: Column) -> Column:
+        def is_own(member: Column) -> Column:
+            return member["key"].endswith(region) & (key_region(member["key"], bounds) == region)
+
+        def values_of(wanted: Column) -> Column:
+            start = F.greatest(F.array_position(keys, wanted[0]), F.lit(1)).cast("int")
+            present = F.filter(F.map_entries("predictions"), is_own)
+            in_order = F.slice(keys, start, size) == wanted
+            gathered = let(present, partial(gather, wanted))
+            return F.when(in_order, F.slice(values, start, size)).otherwise(gathered)
+
+        own_keys = F.transform(constant(prefixes, "ARRAY<STRING>"), lambda at: F.concat(at, region))
+        return F.struct(region.alias("region"), let(own_keys, values_of).alias("profile"))
+
+    return F.transform("covered", profile)
+
+
 def _key_count() -> Column:
     return F.array_size(F.map_keys("predictions")).cast("long")
 

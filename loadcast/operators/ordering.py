@@ -10,16 +10,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.execution import join_side, materialize
+from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize
 from loadcast.functions.cells import epoch_micros
 from loadcast.functions.expressions import constant
 
 MAX_SPANS = 20_000
-ROWS_PER_SORT = 2_000_000
+EVENTS_PER_SORT = 2_000_000
+VALUES_PER_SORT = 200_000
 
 _BUCKETS_PER_E_FOLD = 64
-_BUCKETS_PER_RANGE = 4096
-_ROW_OVERHEAD_BYTES = 64
+_BUCKETS_PER_RANGE = 2**15
 
 
 def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,7 +59,7 @@ def as_of_join(
     timeline: DataFrame,
     since: str,
     max_spans: int = MAX_SPANS,
-    rows_per_sort: int = ROWS_PER_SORT,
+    rows_per_sort: int = EVENTS_PER_SORT,
 ) -> DataFrame:
     """Add to each event the ``timeline`` row with the latest ``since`` at or before its ``at``.
 
@@ -68,7 +68,7 @@ def as_of_join(
     equi-join. A long one is cut at its quantiles and sorted together with the events, span by span.
     """
     timeline = materialize(timeline)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
     instants = timeline.select(_instant(since).alias("instant"), row_bytes.alias("bytes"))
     head = instants.take(max_spans + 1)
     if len(head) <= max_spans:
@@ -78,14 +78,15 @@ def as_of_join(
 
     shares = [span / max_spans for span in range(max_spans)]
     starts = instants.approxQuantile("instant", shares, 1 / (4 * max_spans))
-    return _sort_together(
-        _with_span(events, at, starts), at, _with_span(timeline, since, starts), since, rows_per_sort
-    )
+    events = _with_span(events, at, starts)
+    lanes = events.groupBy("_span").agg(F.ceil(F.count("*") / rows_per_sort).alias("_lanes"))
+    lanes = join_side(materialize(lanes), (max_spans + 1) * ROW_OVERHEAD_BYTES)
+    return _sort_together(events, at, _with_span(timeline, since, starts), since, lanes)
 
 
 def _instant(column: str) -> Column:
     """Microseconds as a double, which is exact for the years 1685 to 2255."""
-    return epoch_micros(F.col(column)).cast("double")
+    return epoch_micros(column).cast("double")
 
 
 def _with_span(rows: DataFrame, column: str, starts: Sequence[float]) -> DataFrame:
@@ -96,11 +97,9 @@ def _with_span(rows: DataFrame, column: str, starts: Sequence[float]) -> DataFra
 
 
 def _sort_together(
-    events: DataFrame, at: str, timeline: DataFrame, since: str, rows_per_sort: int
+    events: DataFrame, at: str, timeline: DataFrame, since: str, lanes: DataFrame
 ) -> DataFrame:
-    """Carry timeline rows forward onto events. A busy span is split into lanes that each get them."""
-    lanes = events.groupBy("_span").agg(F.ceil(F.count("*") / rows_per_sort).alias("_lanes"))
-    lanes = F.broadcast(materialize(lanes))
+    """Carry timeline rows forward onto events. Each lane of a busy span gets all of its rows."""
     marks = timeline.join(lanes, "_span").select(
         "_span",
         F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)).alias("_lane"),
@@ -128,13 +127,13 @@ def exact_quantiles(
     value: str,
     shares: Mapping[str, Fraction],
     groups_bytes: int,
-    rows_per_sort: int = ROWS_PER_SORT,
+    rows_per_sort: int = VALUES_PER_SORT,
 ) -> DataFrame:
     """Per group, its ``row_count`` n and for each named share q the value at place ceil(q n).
 
     No group is sorted whole. A histogram finds the bucket that holds each place, and further passes
-    look inside that bucket only, until it is small enough to sort. Two passes do for groups of up
-    to about a billion rows. Values must be finite; ``groups_bytes`` bounds a table of the groups.
+    look inside that bucket only, each narrowing it some ten-thousandfold, until it is small enough
+    to sort. Values must be finite. ``groups_bytes`` bounds a table with one row per group.
     """
     values, number = rows.select(group, value), F.col(value)
     extent = F.count("*").alias("inside"), F.min(number).alias("low"), F.max(number).alias("high")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.execution import join_side, materialize
+from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize
 from loadcast.functions import strict_json
 from loadcast.functions.expressions import constant, let
 from loadcast.functions.names import normalize_name
 from loadcast.grid import Grid
 
-_ROW_OVERHEAD_BYTES = 64
-
 
 def list_regions(spark: SparkSession, grid: Grid) -> DataFrame:
     """Each region with its index and ``name_rank``, its place from 1 in code-point order."""
@@ -71,7 +69,7 @@ def mapping_impact(mappings: DataFrame, requests: DataFrame, grid: Grid) -> Data
         return F.coalesce(F.sum(F.when(condition, F.col("requests"))), F.lit(0))
 
     accepted_now, demand_bytes = demand.agg(
-        requests_where(known), F.sum(F.octet_length("region") + _ROW_OVERHEAD_BYTES)
+        requests_where(known), F.sum(F.octet_length("region") + ROW_OVERHEAD_BYTES)
     ).first()
     return (
         mappings.join(join_side(demand, demand_bytes or 0), "region", "left")

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.execution import cached, join_side, materialize
+from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize
 from loadcast.functions import strict_json
 from loadcast.functions.cells import lookup_key, slot_number
 from loadcast.functions.metrics import cell_rmse
 from loadcast.grid import DEFAULT_BOUNDS, Bounds, Grid
 from loadcast.operators.answers import OUTCOME, settle
 from loadcast.operators.cells import feature_grid, split_keys
-from loadcast.operators.documents import entry_rows
+from loadcast.operators.documents import entry_rows, region_profiles
 from loadcast.operators.ordering import as_of_join, latest_by, with_previous
 from loadcast.operators.validation import REGION_UNKNOWN, diagnose_fields, format_error
 
@@ -74,34 +74,19 @@ def evaluate_releases(releases: DataFrame, cells: DataFrame, grid: Grid) -> Data
     )
 
 
-def region_profiles(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Per release and covered region with any value: ``profile``, its values or nulls by slot.
-
-    One array in place of thousands of keyed rows is what later joins move and compare.
-    """
-    entries = split_keys(releases.select("release_id", "covered", entry_rows()), bounds)
-    holes = f"""transform(
-        array_except(sequence(0, {bounds.slot_count - 1}), filled.slot),
-        slot -> named_struct('slot', slot, 'prediction', double(NULL)))"""
-    return (
-        entries.where("array_contains(covered, region)")
-        .groupBy("release_id", "region")
-        .agg(F.collect_list(F.struct(slot_number(bounds).alias("slot"), "prediction")).alias("filled"))
-        .selectExpr("release_id", "region", f"sort_array(filled || {holes}).prediction AS profile")
-    )
-
-
 def release_changes(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Per release and covered region, how its values differ from the region's previous release."""
-    with cached(releases.select(*RELEASE_ORDER, "covered", "predictions")) as parsed:
-        profiles = materialize(region_profiles(parsed, bounds))
-        coverage = parsed.select(*RELEASE_ORDER, F.explode("covered").alias("region"))
-        steps = with_previous(coverage, "region", RELEASE_ORDER, "release_id", "previous_release_id")
-
-    for release, name in (("release_id", "now"), ("previous_release_id", "before")):
-        side = profiles.toDF(release, "region", name).hint("merge")
-        steps = steps.join(side, [release, "region"], "left")
-        steps = steps.withColumn(name, F.coalesce(name, F.array()))
+    profiles = materialize(releases.select(*RELEASE_ORDER, F.inline(region_profiles(bounds))))
+    links = with_previous(
+        profiles.drop("profile"), "region", RELEASE_ORDER, "release_id", "previous_release_id"
+    )
+    now = profiles.selectExpr("release_id", "region", "profile AS now")
+    before = profiles.selectExpr("release_id AS previous_release_id", "region", "profile AS before")
+    steps = (
+        links.join(now.hint("merge"), ["release_id", "region"])
+        .join(before.hint("merge"), ["previous_release_id", "region"], "left")
+        .withColumn("before", F.coalesce("before", F.array()))
+    )
     step = ["release_id", "region", "previous_release_id"]
     return (
         steps.select(*step, F.inline_outer(F.arrays_zip("now", "before")))
@@ -126,20 +111,23 @@ def replay_requests(
     """
     names = F.array_compact(F.transform("regions", strict_json.as_string))
     listed = F.concat(F.lit(REGION_UNKNOWN), F.concat_ws(", ", F.sort_array(names)))
-    manifests = releases.select(*RELEASE_ORDER, "covered", listed.alias("unknown_error"), "predictions")
-    with cached(manifests) as parsed:
-        profiles = materialize(region_profiles(parsed, bounds))
-        timeline = latest_by(parsed.drop("predictions"), ["published_at"], ["release_id"])
-        dated = as_of_join(requests, "received_at", timeline, "published_at")
-
-    profile_bytes = F.sum(F.octet_length("region") + F.array_size("profile") * 9)
-    profiles = join_side(profiles, profiles.agg(profile_bytes).first()[0] or 0)
-    unknown = F.when(~F.array_contains("covered", F.col("region")), F.col("unknown_error"))
+    regions = materialize(
+        releases.select(
+            *RELEASE_ORDER, listed.alias("unknown_error"), F.inline_outer(region_profiles(bounds))
+        )
+    )
+    timeline = latest_by(regions.drop("region", "profile"), ["published_at"], ["release_id"])
+    dated = as_of_join(requests, "received_at", timeline, "published_at")
+
+    size = F.sum(F.octet_length("region") + F.array_size("profile") * 9 + ROW_OVERHEAD_BYTES)
+    profiles = regions.select("release_id", "region", "profile")
+    profiles = join_side(profiles, profiles.agg(size).first()[0] or 0)
+    unknown = F.when(F.isnull("profile"), F.col("unknown_error"))
     value = F.when(F.col("error").isNull(), F.get("profile", slot_number(bounds)))
     answers = settle(
         diagnose_fields(dated, Grid((), bounds))
-        .withColumn("error", F.coalesce(format_error(bounds), unknown))
         .join(profiles, ["release_id", "region"], "left")
+        .withColumn("error", F.coalesce(format_error(bounds), unknown))
         .withColumn("prediction", value)
     )
     released = F.col("release_id").isNotNull()

@@ -61,7 +61,7 @@ def score_unchecked(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     points = score(box.points(rows.sparkSession), model).select("point_no", "prediction")
     return (
         rows.withColumn("point_no", box.nearest_point(FEATURES))
-        .join(F.broadcast(points), "point_no", "left")
+        .join(join_side(points, box.size * ROW_OVERHEAD_BYTES), "point_no", "left")
         .drop("point_no")
     )
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.execution import fresh_folder
 from loadcast.grid import Grid
 from loadcast.models.ensemble import TreeEnsemble, load_ensembles, load_serving_model
+from loadcast.models.regressor import Regressor
 from loadcast.operators.documents import loading_documents
 from loadcast.operators.lookup import Lookup, served_lookup
 from loadcast.operators.readings import usable_readings, with_residuals
-from loadcast.operators.scoring import precompute, score_grid
+from loadcast.operators.scoring import Model, precompute, score_grid
 from loadcast.operators.validation import accepted_requests
 from loadcast.sources import tables
+from loadcast.sources.mappings import read_regions
 
 # By default, jobs that split the history learn before this date and are judged from it on.
 HOLDOUT_FROM = date(2024, 7, 1)
@@ -29,17 +31,26 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in ``data_dir``, and the things that many jobs derive from them."""
+    """The tables in ``data_dir``, and the things that many jobs derive from them.
+
+    ``model_path`` names a Spark ML model to score with in place of the serving model.
+    ``mapping_path`` names a JSON region mapping, for which the table of regions is the fallback.
+    """
 
     spark: SparkSession
     data_dir: str
+    model_path: str | None = None
+    mapping_path: str | None = None
 
     def read(self, table: tables.Table) -> DataFrame:
         return table.read(self.spark, self.data_dir)
 
     @cached_property
     def grid(self) -> Grid:
-        return Grid.from_table(self.read(tables.REGIONS))
+        in_use = Grid.from_table(self.read(tables.REGIONS))
+        if self.mapping_path:
+            return Grid.from_table(read_regions(self.spark, self.mapping_path, in_use))
+        return in_use
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -81,15 +92,21 @@ class Inputs:
     def serving_model(self) -> TreeEnsemble:
         return load_serving_model(self.saved_models, self.model_nodes)
 
+    @cached_property
+    def model(self) -> Model:
+        if self.model_path:
+            return Regressor.load(self.spark, self.model_path)
+        return self.serving_model
+
     @cached_property
     def serving_scores(self) -> Lookup:
         """The serving model's unrounded score for every cell."""
-        return score_grid(self.spark, self.serving_model, self.grid)
+        return score_grid(self.spark, self.model, self.grid)
 
     @cached_property
     def fresh_lookup(self) -> Lookup:
         """The lookup that the serving model would publish."""
-        return precompute(self.spark, self.serving_model, self.grid)
+        return precompute(self.spark, self.model, self.grid)
 
     @cached_property
     def scored_readings(self) -> DataFrame:

@@ -13,19 +13,35 @@ from loadcast.sources.stored import Partitioning, StoredTable
 from loadcast.sources.tables import LOOKUP_ENTRIES
 
 
-def precompute_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every cell with the serving model, and publish the lookup if it is complete."""
+def precompute_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: str | None = None,
+    mapping: str | None = None,
+) -> DataFrame:
+    """Score every cell with the serving model, and publish the lookup if it is complete.
+
+    ``model`` and ``mapping`` name a Spark ML model folder and a JSON mapping file to use instead.
+    """
     path = output_path(spark, out_dir, "lookup")
-    write_lookup(Inputs(spark, data_dir).fresh_lookup, path)
+    write_lookup(Inputs(spark, data_dir, model, mapping).fresh_lookup, path)
     return read_lookup(spark, path).cells
 
 
 def publish_lookup_document(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: str | None = None,
+    mapping: str | None = None,
 ) -> DataFrame:
-    """Publish the lookup as the one compact JSON file that a server without Spark can load."""
+    """Publish the serving model's lookup as the one JSON file that a server without Spark loads.
+
+    ``model`` and ``mapping`` name a Spark ML model folder and a JSON mapping file to use instead.
+    """
     path = output_path(spark, out_dir, "lookup_document")
-    file = write_lookup_document(Inputs(spark, data_dir).fresh_lookup, path)
+    file = write_lookup_document(Inputs(spark, data_dir, model, mapping).fresh_lookup, path)
     members = F.posexplode("predictions").alias("place", "lookup_key", "prediction")
     return (
         read_document(spark, file)

@@ -49,11 +49,18 @@ def answer_requests_from_lookup(
 
 
 def answer_requests_live(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: str | None = None,
+    mapping: str | None = None,
 ) -> DataFrame:
-    """Answer every request with the serving model's unrounded score, or a precise error."""
-    inputs = Inputs(spark, data_dir)
-    answers = predict_live(inputs.requests, inputs.serving_model, inputs.grid)
+    """Answer every request with the serving model's unrounded score, or a precise error.
+
+    ``model`` and ``mapping`` name a Spark ML model folder and a JSON mapping file to use instead.
+    """
+    inputs = Inputs(spark, data_dir, model, mapping)
+    answers = predict_live(inputs.requests, inputs.model, inputs.grid)
     return store(
         answers.select("request_id", "region_index", *OUTCOME),
         output_path(spark, out_dir, "live_answers"),

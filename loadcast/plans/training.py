@@ -22,6 +22,7 @@ from loadcast.models.training import (
     train,
     training_cells,
 )
+from loadcast.operators.accuracy import model_errors
 from loadcast.operators.answers import OUTCOME, predict_lookup
 from loadcast.operators.readings import with_residuals
 from loadcast.operators.scoring import precompute, score_grid
@@ -65,6 +66,27 @@ def retrain_publish_and_answer(
     )
 
 
+def register_trained_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain, store the model in the form of the model tables, and set it against the saved ones.
+
+    Appending the two tables that this writes to the inputs makes it the serving model.
+    """
+    inputs = Inputs(spark, data_dir)
+    model_id = registry.next_number(inputs.saved_models, "model_id")
+    folder = registry.save_ensemble(
+        registry.boosted_nodes(spark, train(inputs.readings, inputs.grid)),
+        model_id,
+        DEFAULT_SETTINGS.tree_count,
+        DEFAULT_SETTINGS,
+        output_path(spark, out_dir, "registered_model"),
+    )
+    models = [*inputs.models, *Inputs(spark, folder).models]
+    errors = model_errors(inputs.usable_readings, models, inputs.grid)
+    return errors.withColumn("is_new", F.col("model_id") == model_id)
+
+
 def train_region_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

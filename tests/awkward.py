@@ -91,6 +91,8 @@ def _readings():
     for hours in (-3, -2, -1, 1, 2, 4, 5):
         add(9, SKIPPED_HOUR + timedelta(hours=hours), "NORTH", 900.0)
     add(9, SKIPPED_HOUR + timedelta(minutes=20), "STRASSE", 900.0, timedelta(days=280))
+    for hours in range(3):
+        add(6, SKIPPED_HOUR + timedelta(hours=hours), "NORTH", 900.0)
     # Revisions: one later and bad, and two that arrive together.
     add(8, START, "NORTH", 10.0)
     add(8, START, "NOWHERE", math.nan, timedelta(days=60))

@@ -2,19 +2,19 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 from fractions import Fraction
 
 import pytest
 
 from loadcast.operators.ordering import as_of_join, exact_quantiles, latest_by, with_previous
+from tests.awkward import SKIPPED_HOUR
 from tests.support import assert_same_rows, frame
 
-ORIGIN = datetime(2024, 3, 10, 1, 59, 59)
 
-
-def at(microseconds):
-    return ORIGIN + timedelta(microseconds=microseconds)
+def at(tick):
+    """Times a microsecond apart, in clusters in and around an hour that the session's zone skips."""
+    return SKIPPED_HOUR + timedelta(minutes=25 * (tick // 100 - 1), microseconds=tick)
 
 
 @pytest.mark.parametrize(

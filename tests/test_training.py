@@ -9,14 +9,14 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 
-from loadcast.grid import CALENDAR, CELL, FEATURES
+from loadcast.grid import CALENDAR, CELL, FEATURES, Grid
 from loadcast.models import selection
 from loadcast.models.ensemble import NoModelError
 from loadcast.models.regressor import Regressor, region_model_path
 from loadcast.models.training import FAMILIES, NoReadingsError, TreeSettings, train
 from loadcast.operators.cells import feature_grid
 from loadcast.operators.scoring import score, score_grid, score_saved
-from loadcast.plans import models, serving_sql, training
+from loadcast.plans import lookups, models, models_sql, serving_sql, training
 from loadcast.plans.inputs import HOLDOUT_FROM, Inputs
 from loadcast.plans.terms_sql import statement
 from loadcast.sources.lookups import read_lookup
@@ -99,6 +99,32 @@ def test_the_release_cycle_answers_from_what_it_published(spark, small_dir, read
     assert rmse_of(published, readings) == close(plain_fit(readings)[-1])
 
 
+def test_a_registered_model_scores_like_the_fitted_one(spark, small_dir, readings, tmp_path):
+    errors = training.register_trained_model(spark, small_dir, tmp_path).collect()
+
+    (new,) = [row for row in errors if row.is_new]
+    assert new.rmse == close(plain_fit(readings)[-1])
+    _, saved = run_sql(models_sql.MODEL_RANKING, small_dir)
+    assert_same_rows([row[:5] for row in errors if not row.is_new], [row[:5] for row in saved])
+    (folder,) = Versions(spark, tmp_path / "registered_model").current_paths()
+    (check,) = models.check_saved_models(spark, folder).collect()
+    assert (check.model_id, check.tree_count, check.is_complete) == (new.model_id, 20, True)
+
+
+def test_a_model_folder_and_a_mapping_file_give_a_lookup(spark, inputs, tmp_path):
+    model = train(inputs.readings, inputs.grid, TreeSettings(tree_count=2, max_depth=3))
+    model.model.save(str(tmp_path / "model"))
+    (tmp_path / "mapping.json").write_text('{"south": 7}')
+    sources = {"model": tmp_path / "model", "mapping": tmp_path / "mapping.json"}
+
+    published = lookups.publish_lookup_document(spark, inputs.data_dir, tmp_path, **sources)
+
+    scores = score_grid(spark, model, Grid.of({"SOUTH": 7})).cells.collect()
+    assert dict(published.select("lookup_key", "prediction").collect()) == {
+        f"{row.hour}-{row.day}-{row.month}-SOUTH": round(row.prediction, 4) for row in scores
+    }
+
+
 def test_each_region_gets_a_model_of_its_own_readings(spark, awkward_dir, tmp_path):
     cells = training.train_region_models(spark, awkward_dir, tmp_path)
     for region, own in usable_readings(awkward_dir).groupby("region"):
