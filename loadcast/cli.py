@@ -57,7 +57,7 @@ SERVICES = _functions(services)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("loadcast", description="Hourly energy-load prediction on Spark.")
+    parser = argparse.ArgumentParser("loadcast", description="Energy-load prediction on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -68,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch", help="run a streaming service until it is stopped")
     watch.set_defaults(command=_watch)
     for service in _add_functions(watch, "SERVICE", SERVICES):
-        service.add_argument("--drain", action="store_true", help="stop once the inbox is worked off")
+        service.add_argument("--drain", action="store_true", help="stop when nothing is left to do")
 
     locate = commands.add_parser("locate", help="print the folders that hold an output's files")
     locate.set_defaults(command=_locate)
@@ -98,8 +98,8 @@ def _add_functions(
         parameters = inspect.signature(function).parameters
         for parameter in dict.fromkeys([*list(parameters)[1:], *always]):
             if parameter in _LOCATIONS:
-                flag, meaning = _LOCATIONS[parameter]
-                parser.add_argument(flag, dest=parameter, metavar="PATH", required=True, help=meaning)
+                flag, text = _LOCATIONS[parameter]
+                parser.add_argument(flag, dest=parameter, metavar="PATH", required=True, help=text)
             else:
                 _add_option(parser, parameters[parameter])
         parsers.append(parser)

@@ -21,7 +21,7 @@ LEAF = -1
 MAX_NODES = 1_000_000
 MAX_BOX_POINTS = 500_000
 
-_NODES_TYPE = "ARRAY<STRUCT<feature: INT, threshold: DOUBLE, left: INT, right: INT, output: DOUBLE>>"
+_NODES_TYPE = "ARRAY<STRUCT<feature INT, threshold DOUBLE, left INT, right INT, output DOUBLE>>"
 _INT_LIMIT = 2**31
 
 
@@ -82,7 +82,8 @@ class TreeEnsemble:
         def node(row: Row) -> Node:
             children = [row.node_no] * 2 if row.feature_no == LEAF else [row.left_no, row.right_no]
             left, right = (places[row.tree_no, child] for child in children)
-            return Node(row.feature_no, row.threshold, left, right, row.tree_weight * row.node_value)
+            output = row.tree_weight * row.node_value
+            return Node(row.feature_no, row.threshold, left, right, output)
 
         roots = (place for (_, node_no), place in places.items() if node_no == 0)
         return cls(model_id, tuple(map(node, ordered)), tuple(roots))

@@ -35,7 +35,8 @@ def check_models(saved_models: DataFrame, model_nodes: DataFrame) -> DataFrame:
         strict_json.as_finite(F.col("metadata.numFeatures")).alias("declared_features"),
     )
     is_complete = F.expr(
-        f"tree_count > 0 AND tree_count <=> declared_trees AND declared_features <=> {len(FEATURES)}"
+        "tree_count > 0 AND tree_count <=> declared_trees"
+        f" AND declared_features <=> {len(FEATURES)}"
     )
     is_serving = F.col("model_id").eqNullSafe(serving_model_id(saved_models, model_nodes))
     return (

@@ -47,12 +47,14 @@ def continue_boosting(
     trees = []
     for _ in range(0 if scored.isEmpty() else added):
         tree, stepped = boost_once(scored, settings)
-        scored = materialize(stepped.withColumn("stages", F.expr("array_append(stages, prediction)")))
+        scored = materialize(stepped.withColumn("stages", F.expr("stages || array(prediction)")))
         trees.append(tree)
     report = (
         scored.select("*", F.posexplode("stages").alias("added_trees", "staged"))
         .groupBy("added_trees", (F.col("added_trees") + base.tree_count).alias("total_trees"))
-        .agg(F.sum("reading_count").alias("reading_count"), cell_rmse(F.col("staged")).alias("rmse"))
+        .agg(
+            F.sum("reading_count").alias("reading_count"), cell_rmse(F.col("staged")).alias("rmse")
+        )
     )
     return Continuation(report, trees)
 
@@ -73,12 +75,13 @@ def tree_nodes(
 
 
 def boosted_nodes(spark: SparkSession, boosted: Regressor) -> DataFrame:
-    """A boosted model on the four numeric features as rows of ``model_nodes``, less the model_id."""
+    """A fitted boosted model as rows of ``model_nodes``, without a model_id."""
     if (boosted.family, boosted.features) != ("boosted", FEATURES):
         raise ValueError("Only boosted trees on the four numeric features fit the model tables.")
     folder = fresh_folder(spark, "trees")
     boosted.model.save(folder)
-    saved = spark.read.schema(f"treeID INT, nodeData STRUCT<{_SAVED_NODE}>").parquet(f"{folder}/data")
+    schema = f"treeID INT, nodeData STRUCT<{_SAVED_NODE}>"
+    saved = spark.read.schema(schema).parquet(f"{folder}/data")
     weight = F.get(constant(boosted.model.treeWeights, "ARRAY<DOUBLE>"), F.col("treeID"))
     return _as_model_nodes(
         saved.select(F.col("treeID").alias("tree_no"), weight.alias("tree_weight"), "nodeData.*")

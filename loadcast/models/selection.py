@@ -97,7 +97,7 @@ class Choice:
 
 
 def holdout_errors(split: TimeSplit, model: Regressor, tested: DataFrame, grid: Grid) -> DataFrame:
-    """Per region, the errors on training cells, on ``tested`` readings, and of the training mean."""
+    """Per region, the model's errors on both sides, and the test error of the training mean."""
     trained = (
         model.transform(split.train.cells)
         .groupBy("region")
@@ -189,7 +189,8 @@ def tune(
     candidates = [candidate for of_depth in tried for candidate in of_depth]
     best = min(candidates, key=itemgetter("validation_rmse", "tree_count", "max_depth"))
     chosen = replace(settings, max_depth=best["max_depth"], tree_count=best["tree_count"])
-    return Choice(_candidate_report(split, labels, candidates, best), fit_boosted(split.cells, chosen))
+    refitted = fit_boosted(split.cells, chosen)
+    return Choice(_candidate_report(split, labels, candidates, best), refitted)
 
 
 def compare_families(
@@ -202,8 +203,8 @@ def compare_families(
 
     def try_family(family: str) -> tuple[dict[str, Any], Regressor]:
         model = fit_family(split.train.cells, family, settings)
-        errors = {"train_rmse": split.train.rmse(model), "validation_rmse": split.validation.rmse(model)}
-        return {"family": family, **errors}, model
+        train, validation = split.train.rmse(model), split.validation.rmse(model)
+        return {"family": family, "train_rmse": train, "validation_rmse": validation}, model
 
     tried = concurrently(split.cells.sparkSession, [partial(try_family, name) for name in families])
     best, model = min(tried, key=lambda pair: (pair[0]["validation_rmse"], pair[0]["family"]))
@@ -216,7 +217,7 @@ def stop_early(
     tolerance: float = STOPPING_TOLERANCE,
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> Choice:
-    """Add trees while each lowers the validation mse by ``tolerance`` of it; report every one tried.
+    """Add trees while each lowers the validation mse by ``tolerance`` of it; report all tried.
 
     Spark ML applies the rule but discards the tree that fails it, so that one is fitted again.
     """
@@ -231,15 +232,16 @@ def stop_early(
         validationIndicatorCol="held_out",
         validationTol=tolerance,
     )
-    errors = list(zip(split.train.staged_mse(model), split.validation.staged_mse(model), strict=True))
+    by_stage = split.train.staged_mse(model), split.validation.staged_mse(model)
+    errors = list(zip(*by_stage, strict=True))
     kept = len(errors)
     if kept < most_trees:
         _, stepped = boost_once(model.transform(split.cells), settings, ~F.col("held_out"))
         by_side = dict(stepped.groupBy("held_out").agg(cell_mse(F.col("prediction"))).collect())
         errors.append((by_side[False], by_side[True]))
     rows = [
-        {"tree_count": trees, "train_mse": train, "validation_mse": validation, "kept": trees <= kept}
-        for trees, (train, validation) in enumerate(errors, start=1)
+        {"tree_count": n, "train_mse": train, "validation_mse": validation, "kept": n <= kept}
+        for n, (train, validation) in enumerate(errors, start=1)
     ]
     return Choice(small_table(spark, rows, schema), model)
 

@@ -43,7 +43,7 @@ def monthly_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def daily_peaks(scored: DataFrame) -> DataFrame:
-    """Per meter, region and date: the measured and the predicted peak, each at its earliest hour."""
+    """Per meter, region and date: the measured and predicted peaks, at their earliest hours."""
 
     def peak(column: str) -> Column:
         return F.max(F.struct(F.col(column).alias("load"), (-F.col("hour")).alias("earliness")))
@@ -92,7 +92,7 @@ def error_quantiles(scored: DataFrame) -> DataFrame:
             F.count("*").alias("reading_count"),
             F.percentile_approx(F.abs("residual"), shares, QUANTILE_ACCURACY).alias("estimates"),
         )
-        .withColumns({name: F.get("estimates", place) for place, name in enumerate(ERROR_QUANTILES)})
+        .withColumns({name: F.get("estimates", at) for at, name in enumerate(ERROR_QUANTILES)})
         .drop("estimates")
     )
 

@@ -47,5 +47,5 @@ def predict_with_fallback(requests: DataFrame, lookup: Lookup, model: Model) ->
     validated = validate_requests(requests, lookup.grid)
     both = lookup_predictions(lookup_predictions(validated, lookup, "served"), scores, "scored")
     source = F.when(F.col("served").isNotNull(), "lookup").when(F.col("error").isNull(), "model")
-    answers = both.withColumns({"answered_by": source, "prediction": F.coalesce("served", "scored")})
-    return settle(answers).drop("served", "scored")
+    answer = {"answered_by": source, "prediction": F.coalesce("served", "scored")}
+    return settle(both.withColumns(answer)).drop("served", "scored")

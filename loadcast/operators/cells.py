@@ -22,7 +22,7 @@ def calendar_slots(spark: SparkSession, bounds: Bounds = DEFAULT_BOUNDS) -> Data
 
 
 def with_cells(positions: DataFrame, grid: Grid) -> DataFrame:
-    """Add the cell and region_index at ``grid_position``: by region name, then month, day and hour."""
+    """Add the cell and region_index at ``grid_position``, in order of region, month, day, hour."""
     region_no = F.expr(f"int(grid_position DIV {grid.bounds.slot_count})")
     return positions.withColumns(
         {

@@ -53,7 +53,7 @@ def loading_documents(documents: DataFrame) -> DataFrame:
 
 
 def describe_documents(parsed: DataFrame) -> DataFrame:
-    """Each release's health summary. What is counted is what loads, not what the document claims."""
+    """Each release's health summary. It counts what loads, not what the document claims."""
 
     def all_strings(values: Column) -> Column:
         strings = F.transform(values, strict_json.as_string)
@@ -76,7 +76,7 @@ def describe_documents(parsed: DataFrame) -> DataFrame:
 
 
 def audit_documents(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Add key counts and ``passed``: whether every covered region has each key once, with a value."""
+    """Add key counts and ``passed``: whether it has just the keys due, once and with values."""
 
     def is_expected(key: Column) -> Column:
         return F.array_contains("covered", key_region(key, bounds))
@@ -187,11 +187,8 @@ def _contents(text_col: str) -> Column:
             ),
         )
 
-    document = F.coalesce(
-        _parse(text, "MAP<STRING, DOUBLE>", lambda numbers: _map_values(numbers, finite_or_null)),
-        _parse(text, "STRING", lambda raw: _map_values(strict_json.as_map(raw), strict_json.as_finite)),
-    )
-    return let(document, contents)
+    typed = _parse(text, "MAP<STRING, DOUBLE>", _finite_doubles)
+    return let(F.coalesce(typed, _parse(text, "STRING", _finite_members)), contents)
 
 
 def _parse(text: Column, predictions_type: str, convert: Callable[[Column], Column]) -> Column:
@@ -205,8 +202,13 @@ def _parse(text: Column, predictions_type: str, convert: Callable[[Column], Colu
     return let(strict_json.parse_object(text, members), converted)
 
 
-def _map_values(members: Column, convert: Callable[[Column], Column]) -> Column:
-    return F.transform_values(members, lambda _, value: convert(value))
+def _finite_doubles(doubles: Column) -> Column:
+    return F.transform_values(doubles, lambda _, value: finite_or_null(value))
+
+
+def _finite_members(marked: Column) -> Column:
+    members = strict_json.as_map(marked)
+    return F.transform_values(members, lambda _, value: strict_json.as_finite(value))
 
 
 def _last_of_each_key(written: Column) -> Column:

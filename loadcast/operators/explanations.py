@@ -66,7 +66,7 @@ def shapley_effects(usable: DataFrame, scores: Lookup) -> DataFrame:
 
 
 def _weighted_points(usable: DataFrame, scores: Lookup, feature_sets: Sequence[int]) -> DataFrame:
-    """Each point for each ``fixed`` set; ``weight`` counts the readings alike in all other features."""
+    """Each point for each ``fixed`` set; ``weight`` counts readings alike in the rest."""
     points = (
         with_counts(scores.cells, usable, "readings", scores.grid)
         .groupBy(*FEATURES, "prediction")

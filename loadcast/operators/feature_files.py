@@ -1,4 +1,4 @@
-"""CSV feature files held as rows of text, read line by line so that one bad line costs only itself."""
+"""CSV feature files held as rows of text, read so that a bad line costs only itself."""
 
 from __future__ import annotations
 

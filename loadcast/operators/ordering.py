@@ -39,7 +39,8 @@ def with_previous(
     """
     ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
-    last_values = ranged.groupBy(group, "_range").agg(F.max_by(value, F.struct(*order)).alias(value))
+    last_value = F.max_by(value, F.struct(*order))
+    last_values = ranged.groupBy(group, "_range").agg(last_value.alias(value))
     carried = last_values.select(
         group,
         "_range",
@@ -106,7 +107,6 @@ def _sort_together(
         F.col(since).alias(at),
         F.struct(*timeline.drop("_span").columns).alias("_mark"),
     )
-    laned = events.join(lanes, "_span").withColumn("_lane", F.spark_partition_id() % F.col("_lanes"))
     is_event = F.col("_mark").isNull()
     so_far = (
         Window.partitionBy("_span", "_lane")
@@ -114,7 +114,9 @@ def _sort_together(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        laned.unionByName(marks, allowMissingColumns=True)
+        events.join(lanes, "_span")
+        .withColumn("_lane", F.spark_partition_id() % F.col("_lanes"))
+        .unionByName(marks, allowMissingColumns=True)
         .withColumn("_in_force", F.last("_mark", ignorenulls=True).over(so_far))
         .where(is_event)
         .select(*events.drop("_span").columns, "_in_force.*")

@@ -22,7 +22,7 @@ def calendar_features(rows: DataFrame, ts_col: str = "ts") -> DataFrame:
 
 
 def tidy_readings(readings: DataFrame, grid: Grid) -> DataFrame:
-    """Every reading with its cell. An unknown region and an energy that is not finite become null."""
+    """Every reading with its cell. Unknown regions and non-finite energies become null."""
     region = known_name(F.col("region"), grid.names).alias("region")
     others = [name for name in readings.columns if name != "region"]
     placed = calendar_features(readings.select(*others, computed_once(region)))

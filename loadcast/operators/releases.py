@@ -55,7 +55,7 @@ def newest_region_entries(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS)
 
 
 def evaluate_releases(releases: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
-    """Each release's coverage and rmse per region, over a history reduced by ``summarize_cells``."""
+    """Each release's coverage and rmse per region, over the rows of ``summarize_cells``."""
     observed = cells.withColumns(
         {
             "lookup_key": lookup_key(),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcast.execution import join_side
+from loadcast.execution import ROW_OVERHEAD_BYTES, join_side
 from loadcast.functions.expressions import computed_once
 from loadcast.grid import CELL, FEATURES, Grid
 from loadcast.models.ensemble import TreeEnsemble
@@ -45,7 +45,8 @@ def model_scores(models: Sequence[TreeEnsemble]) -> Column:
 
 def attach_scores(rows: DataFrame, grid: Grid, scores: Column, width: int) -> DataFrame:
     """Add ``scores``, an array of ``width`` numbers, evaluating it per cell and not per row."""
-    per_cell = feature_grid(rows.sparkSession, grid).select(*CELL, computed_once(scores.alias("scores")))
+    cells = feature_grid(rows.sparkSession, grid)
+    per_cell = cells.select(*CELL, computed_once(scores.alias("scores")))
     return rows.join(join_side(per_cell, grid.table_bytes(width)), list(CELL), "left")
 
 

@@ -36,7 +36,7 @@ def daily_outcomes(answers: DataFrame) -> DataFrame:
 
 
 def caller_rejections(validated: DataFrame) -> DataFrame:
-    """For each known caller with a rejected request: how often, the commonest error, and when last."""
+    """Per known caller with rejections: how many, the commonest error, and the latest time."""
     per_error = (
         validated.where("caller_id IS NOT NULL")
         .groupBy("caller_id", "error")
@@ -112,8 +112,8 @@ def shadow_changes(
     accepted: DataFrame, serving: TreeEnsemble, others: Sequence[TreeEnsemble], grid: Grid
 ) -> DataFrame:
     """Per other model and region, how answers would change if that model replaced ``serving``."""
-    models = [*others, serving]
-    cells = attach_scores(cell_counts(accepted, "requests"), grid, model_scores(models), len(models))
+    models, demand = [*others, serving], cell_counts(accepted, "requests")
+    cells = attach_scores(demand, grid, model_scores(models), len(models))
     other_ids = constant([model.model_id for model in others], "ARRAY<BIGINT>")
     change, requests = F.expr("scores[place] - element_at(scores, -1)"), F.col("requests")
     return (

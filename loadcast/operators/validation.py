@@ -120,7 +120,8 @@ def format_error(bounds: Bounds = DEFAULT_BOUNDS) -> Column:
     for name, (low, high) in bounds.ranges.items():
         fault = F.col(f"{name}_fault")
         messages = {
-            found: text.format(name=name, low=low, high=high) for found, text in INTEGER_ERRORS.items()
+            found: text.format(name=name, low=low, high=high)
+            for found, text in INTEGER_ERRORS.items()
         }
         error = error.when(fault.isNotNull(), constant(messages, "MAP<STRING, STRING>")[fault])
     return error.when(F.col("region_fault") == "not_string", REGION_NOT_STRING)
@@ -165,7 +166,7 @@ def _parsed_fields(body_col: str) -> Column:
 
 
 def _match_usual_layouts(requests: DataFrame, bounds: Bounds, body_col: str) -> DataFrame:
-    """Take the body's last string for ``_region``; if the rest is a usual layout, add its numbers."""
+    """Take the last string for ``_region``; if the rest is a usual layout, add its numbers."""
     texts = F.explode(constant(_USUAL_LAYOUTS, "ARRAY<STRING>"))
     layouts = (
         calendar_slots(requests.sparkSession, bounds)

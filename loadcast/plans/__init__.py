@@ -1,7 +1,7 @@
 """Complete jobs, from input tables to results.
 
 Each is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Those that store
-something also take ``out_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
+something also take ``out_dir``; without it they use a new folder under ``spark.checkpoint.dir``.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL. No job runs that SQL; it
 is a second, independent definition that the tests hold the jobs to.

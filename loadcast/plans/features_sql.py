@@ -9,7 +9,8 @@ files AS (
     FROM feature_files
 ),
 file_lines AS (
-    SELECT file_id, line, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS raw,
+    SELECT file_id, line,
+           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS raw,
            [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) FOR field IN raw] AS fields,
            [if(regexp_full_match(field, '[+-]?[0-9]+'), try_cast(field AS INT), NULL)
             FOR field IN fields[1:4]] AS numbers,
@@ -39,7 +40,8 @@ FILE_CHECKS = statement(
     """
     SELECT file_id, header_ok,
            (SELECT count(*) FROM good_lines WHERE file_id = files.file_id) AS good_lines,
-           (SELECT count(*) FROM file_lines WHERE file_id = files.file_id AND NOT good) AS bad_lines,
+           (SELECT count(*) FROM file_lines WHERE file_id = files.file_id AND NOT good)
+               AS bad_lines,
            (SELECT count(*) FROM good_lines ANTI JOIN slots USING (hour, day, month)
             WHERE file_id = files.file_id) AS out_of_range_lines,
            (SELECT count(*) FROM good_lines ANTI JOIN load_regions USING (region, region_index)

@@ -77,7 +77,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_predicted_readings(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """List each region's readings furthest from the model, to review as meter faults or model gaps."""
+    """List each region's readings furthest from the model: meter faults, or model gaps."""
     inputs = Inputs(spark, data_dir)
     return accuracy.worst_readings(inputs.scored_readings, inputs.grid, count).select(
         "reading_id", "region", "error_rank", "ts", "energy", "prediction", "residual"
@@ -90,7 +90,7 @@ def prediction_bands(
     holdout_from: date = HOLDOUT_FROM,
     level: Fraction = BAND_LEVEL,
 ) -> DataFrame:
-    """Calibrate a band around each region's predictions, and check its coverage on later readings."""
+    """Calibrate a band around each region's predictions, and check it on later readings."""
     inputs = Inputs(spark, data_dir)
     scored = with_residuals(inputs.usable_readings, inputs.serving_scores.pinned())
     return accuracy.calibrate_bands(scored, inputs.grid, holdout_from, level)

@@ -27,7 +27,8 @@ MONTHLY_ACCURACY = statement(f"""
     SELECT region, date_trunc('month', ts)::DATE AS month_start, count(*) AS reading_count,
            count(residual) AS matched_count, {ERRORS},
            sum(abs(residual)) / nullif(sum(abs(energy)) FILTER (residual IS NOT NULL), 0) AS wape
-    FROM (SELECT *, energy - served_value AS residual FROM usable LEFT JOIN served USING (lookup_key))
+    FROM (SELECT *, energy - served_value AS residual
+          FROM usable LEFT JOIN served USING (lookup_key))
     GROUP BY ALL
 """)
 

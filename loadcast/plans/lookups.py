@@ -81,7 +81,7 @@ def repair_served_lookup(
 def forecast_calendar_year(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2025
 ) -> DataFrame:
-    """Store a year's dated hourly forecast with each day's peak, leaving other years as they are."""
+    """Store a year's dated hourly forecast with each day's peak; other years stay as they are."""
     forecast = forecast_year(Inputs(spark, data_dir).fresh_lookup, year)
     by_year = Partitioning("year", "year(ts)")
     table = StoredTable(spark, output_path(spark, out_dir, "forecast"), by_year)

@@ -15,7 +15,8 @@ DOCUMENT_MEMBERS = statement(f"""
 
 SERVED_SUMMARY = statement("""
     SELECT 1 AS schema_version, 'hour,day,month,region' AS features,
-           (SELECT coalesce(string_agg(region, ',' ORDER BY region), '') FROM load_regions) AS regions,
+           (SELECT coalesce(string_agg(region, ',' ORDER BY region), '') FROM load_regions)
+               AS regions,
            (SELECT count(*) FROM grid) AS expected_keys,
            (SELECT count(*) FROM served) AS predictions_loaded
 """)

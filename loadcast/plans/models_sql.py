@@ -95,7 +95,8 @@ def _mean_rise(feature: str) -> str:
 _SETS = [fixed for size in range(len(FEATURES) + 1) for fixed in combinations(FEATURES, size)]
 _MEAN_SCORES = [
     """points AS (
-        SELECT DISTINCT hour, day, month, region_index, score, 1 AS one FROM grid NATURAL JOIN scores
+        SELECT DISTINCT hour, day, month, region_index, score, 1 AS one
+        FROM grid NATURAL JOIN scores
     )""",
     *map(_mean_score_with, _SETS),
 ]

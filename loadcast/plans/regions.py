@@ -31,7 +31,7 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names in requests and readings that the mapping lacks: misspellings and new regions."""
+    """List the names in requests and readings that the mapping lacks: typos and new regions."""
     inputs = Inputs(spark, data_dir)
 
     def unknown(origin: str, rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def audit_lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_lookup_releases(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fold the releases, in two deliveries, into one stored lookup in which the newest value wins."""
+    """Fold the releases, in two deliveries, into one stored lookup; the newest value wins."""
     grid = Inputs(spark, data_dir).grid
     current = CurrentLookup(spark, output_path(spark, out_dir, "merged_lookup"))
     for delivery in deliveries(spark, RELEASES, data_dir, count=2):

@@ -52,7 +52,8 @@ RELEASE_CHANGES = statement(
            avg(abs(new.prediction - old.prediction)) AS mean_abs_change,
            max(abs(new.prediction - old.prediction)) AS max_abs_change
     FROM steps AS step
-    LEFT JOIN entries AS new ON new.release_id = step.release_id AND new.lookup_key = step.lookup_key
+    LEFT JOIN entries AS new
+        ON new.release_id = step.release_id AND new.lookup_key = step.lookup_key
     LEFT JOIN entries AS old
         ON old.release_id = previous_release_id AND old.lookup_key = step.lookup_key
     GROUP BY ALL
@@ -84,13 +85,15 @@ REPLAYED_ANSWERS = statement(
     """,
     """dated AS (
         SELECT checked.*, release_id FROM checked
-        ASOF LEFT JOIN (SELECT published_at, max(release_id) AS release_id FROM releases GROUP BY ALL)
-            ON received_at >= published_at
+        ASOF LEFT JOIN (
+            SELECT published_at, max(release_id) AS release_id FROM releases GROUP BY ALL
+        ) ON received_at >= published_at
     )""",
     """judged AS (
         SELECT request_id, release_id, prediction AS found,
                coalesce(format_error, if(known, NULL, concat(
-                   'region must be one of: ', array_to_string(list_sort(strings), ', ')))) AS rejection
+                   'region must be one of: ', array_to_string(list_sort(strings), ', ')
+               ))) AS rejection
         FROM dated
         LEFT JOIN (SELECT release_id, region, true AS known FROM covered) USING (release_id, region)
         LEFT JOIN (SELECT * FROM string_arrays WHERE name = 'regions') USING (release_id)

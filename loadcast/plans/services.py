@@ -1,7 +1,7 @@
 """The streaming jobs as long-running services that follow a folder of arriving Parquet files.
 
-Each takes the mapping, lookup or model from ``data_dir`` at start, keeps its tables and its position
-in ``folder``, and returns the running query.
+Each takes the mapping, lookup or model from ``data_dir`` at start, keeps its tables and its
+position in ``folder``, and returns the running query.
 """
 
 from __future__ import annotations

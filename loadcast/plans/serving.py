@@ -68,7 +68,7 @@ def answer_requests_live(
 
 
 def answer_with_live_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer from the lookup, and from the serving model at its holes, so no valid request fails."""
+    """Answer from the lookup, and from the serving model at its holes: no valid request fails."""
     inputs = Inputs(spark, data_dir)
     answers = predict_with_fallback(inputs.requests, inputs.served_lookup, inputs.serving_model)
     return answers.select("request_id", "status", "answered_by", "prediction", "error")

@@ -10,7 +10,7 @@ def normalized(text: str) -> str:
 
 
 def json_object(text: str) -> str:
-    """The text if it is a strict JSON object. DuckDB alone would allow trailing commas and 'inf'."""
+    """The text if it is a strict JSON object. DuckDB alone allows trailing commas and 'inf'."""
     tokens = r'"(?:[^"\\]|\\.)*"|true|false|null|-?Infinity|NaN'
     return rf"""CASE WHEN json_valid({text}) AND regexp_matches({text}, '^\s*\{{')
         AND NOT regexp_matches(regexp_replace({text}, '{tokens}', '#', 'g'),
@@ -115,7 +115,8 @@ request_fields AS (
            name AS region, hour_fault, day_fault, month_fault,
            CASE WHEN request_faults.region IS NULL THEN 'missing'
                 WHEN name IS NULL THEN 'not_string'
-                WHEN name NOT IN (SELECT region FROM load_regions) THEN 'unknown' END AS region_fault
+                WHEN name NOT IN (SELECT region FROM load_regions) THEN 'unknown'
+           END AS region_fault
     FROM request_faults
 ),
 checked AS (

@@ -29,7 +29,7 @@ def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_demand_and_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set requests against readings per cell, to expose predictions that rest on no observed load."""
+    """Set requests against readings per cell, to expose predictions with no load behind them."""
     inputs = Inputs(spark, data_dir)
     return traffic.demand_and_support(inputs.accepted_requests, inputs.usable_readings, inputs.grid)
 

@@ -46,7 +46,8 @@ DEMAND_AND_SUPPORT = statement(
 
 LOOKUP_DRIFT = statement(
     """
-    SELECT region, count(request_id) AS request_count, count(request_id) - count(gap) AS missed_count,
+    SELECT region, count(request_id) AS request_count,
+           count(request_id) - count(gap) AS missed_count,
            count(*) FILTER (gap > 0.0001) AS stale_count, avg(gap) AS mean_gap, max(gap) AS max_gap
     FROM load_regions LEFT JOIN gaps USING (region) GROUP BY ALL
     """,

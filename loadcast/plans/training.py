@@ -144,7 +144,7 @@ def tune_load_model(
     out_dir: str | None = None,
     holdout_from: date = HOLDOUT_FROM,
 ) -> DataFrame:
-    """Search depth and number of trees on a time split; refit the best on everything and save it."""
+    """Search depth and number of trees on a time split; refit the best on all and save it."""
     path = output_path(spark, out_dir, "tuned_model")
     return _choose_and_save(Inputs(spark, data_dir), holdout_from, selection.tune, path)
 

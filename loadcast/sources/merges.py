@@ -21,15 +21,14 @@ from loadcast.sources.stored import Partitioning, Period, StoredTable
 
 
 class AnswerLog:
-    """One answer per request id. Copies of a request share their arrival time, so their partition."""
+    """One answer per request id. Copies share their arrival time, and so their partition."""
 
     def __init__(self, spark: SparkSession, path: str, period: Period = "day"):
         self.table = StoredTable(spark, path, Partitioning.by_period("received_at", period))
 
     def merge(self, requests: DataFrame, lookup: Lookup) -> None:
         """Answer and append the requests that have no answer yet. Nothing stored is rewritten."""
-        new = self.table.unseen(requests.select("request_id", "received_at", "body"), ["request_id"])
-        answers = predict_lookup(new, lookup)
+        answers = predict_lookup(self.table.unseen(requests, ["request_id"]), lookup)
         self.table.append(answers.select("request_id", "received_at", *OUTCOME))
 
 
@@ -44,7 +43,7 @@ class ScoredHistory:
 
     def merge(self, readings: DataFrame, scores: Lookup) -> None:
         """Upsert readings; those without meter or time go to the quarantine, once each."""
-        reason = F.expr("CASE WHEN meter_id IS NULL THEN 'no meter' WHEN ts IS NULL THEN 'no time' END")
+        reason = F.when(F.isnull("meter_id"), "no meter").otherwise("no time")
         has_key = F.col("meter_id").isNotNull() & F.col("ts").isNotNull()
         scored = lookup_predictions(tidy_readings(readings.where(has_key), scores.grid), scores)
         keyless = readings.where(~has_key).withColumn("reason", reason)

@@ -65,11 +65,14 @@ READINGS = Table(
 )
 REGIONS = Table("load_regions", "region STRING, region_index INT")
 LOOKUP_ENTRIES = Table("lookup_entries", "entry_no BIGINT, lookup_key STRING, prediction DOUBLE")
-SAVED_MODELS = Table("saved_models", "model_id BIGINT, saved_at TIMESTAMP_NTZ, metadata_json STRING")
+SAVED_MODELS = Table(
+    "saved_models", "model_id BIGINT, saved_at TIMESTAMP_NTZ, metadata_json STRING"
+)
 MODEL_NODES = Table(
     "model_nodes",
     "model_id BIGINT, tree_no INT, node_no INT, tree_weight DOUBLE, feature_no INT,"
-    " threshold DOUBLE, left_no INT, right_no INT, node_value DOUBLE, gain DOUBLE, row_count BIGINT",
+    " threshold DOUBLE, left_no INT, right_no INT, node_value DOUBLE, gain DOUBLE,"
+    " row_count BIGINT",
 )
 RELEASES = Table(
     "lookup_documents",

@@ -32,8 +32,9 @@ def gate_releases(
             offered = newest_region_entries(batch.where("reason IS NULL"), bounds)
             merge_once(deployed, batch_id, offered, newest_per_key)
 
-    audited = audit_documents(parse_documents(documents), bounds)
-    judged = audited.select(*RELEASE_ORDER, "covered", "predictions", refusal_reason().alias("reason"))
+    judged = audit_documents(parse_documents(documents), bounds).select(
+        *RELEASE_ORDER, "covered", "predictions", refusal_reason().alias("reason")
+    )
     return for_each_batch(judged, folder, handle)
 
 

@@ -151,7 +151,8 @@ def raise_alerts(
         with cached(batch) as hours:
             reachable = set()
             if runs.exists:
-                touched = runs.partitions_of(hours.selectExpr("last_hour - INTERVAL 1 HOUR last_hour"))
+                just_before = hours.selectExpr("last_hour - INTERVAL 1 HOUR AS last_hour")
+                touched = runs.partitions_of(just_before)
                 reachable = {name for name in runs.partitions if touched and name >= min(touched)}
                 hours = hours.unionByName(runs.read(reachable), allowMissingColumns=True)
             runs.replace(runs.clustered(unite_runs(hours)), reachable, batch_id=batch_id)

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every row, the broken text included, is made up for the tests."""
+"""Small tables full of edge cases. Every row, the broken text included, is made up."""
 
 import json
 import math
@@ -37,11 +37,13 @@ ODD_NAMES = [
 BODIES = [
     *(body(**{name: value}) for name in ("hour", "day", "month", "region") for value in ODD_VALUES),
     *(body(extra=f',"note":{value}') for value in ODD_VALUES),
-    *(body(region=json.dumps(name, ensure_ascii=escaped)) for name in ODD_NAMES for escaped in (0, 1)),
+    *(body(region=json.dumps(name)) for name in ODD_NAMES),
+    *(body(region=json.dumps(name, ensure_ascii=False)) for name in ODD_NAMES),
     *(body() + tail for tail in (" \r\n\t", " x", "]", "] tail", "}", ",", "{}", ',"x":1}', "\f")),
     *(head + body() for head in (" \n", "[", "\N{ZERO WIDTH NO-BREAK SPACE}", "{}", "//\n")),
     *(body()[:length] for length in range(len(body()))),
-    *(None, "null", "17", "[]", f"[{body()}]", json.dumps(body()), "{}", " { } ", "{,}", "14-3-7-NORTH"),
+    *(None, "null", "17", "[]", f"[{body()}]", json.dumps(body()), "{}", " { } ", "{,}"),
+    "14-3-7-NORTH",
     body(extra=","),
     body(extra=',"_seal":"intact"} {'),
     body(extra=',"_corrupt":"x","_seal":5'),
@@ -106,7 +108,8 @@ def _entries():
     changes = [
         *(("1-1-1-NORTH", None), ("2-1-1-NORTH", 0.0), ("3-1-1-NORTH", -4.5)),
         *(("4-1-1-NORTH", None), ("4-1-1-NORTH", 8.0)),
-        *(("00-1-1-NORTH", 1.0), ("0-1-1-north", 1.0), ("", None), ("", None), ("24-1-1-NORTH", 1.0)),
+        *(("00-1-1-NORTH", 1.0), ("0-1-1-north", 1.0), ("24-1-1-NORTH", 1.0)),
+        *(("", None), ("", None)),
     ]
     return [(number, *entry) for number, entry in enumerate(grid[1:-700] + changes)][::-1]
 
@@ -194,7 +197,8 @@ BAD_LINES = [
 FEATURE_TEXTS = [
     "\n".join([HEADER, *GOOD_LINES, "", *BAD_LINES]),
     "\r\n".join([HEADER, "", *GOOD_LINES, ""]),
-    *(None, "", HEADER, HEADER + "\n", f"\n{HEADER}\n1,1,1,1,A", f"{HEADER},x\n1,1,1,1,A", "1,1,1,1,A"),
+    *(None, "", HEADER, HEADER + "\n"),
+    *(f"\n{HEADER}\n1,1,1,1,A", f"{HEADER},x\n1,1,1,1,A", "1,1,1,1,A"),
 ]
 
 TABLES = {

@@ -53,8 +53,8 @@ def tables_with(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """The mapping, the lookup and the models, but no row in any table that grows."""
-    growing = ["predict_requests", "load_readings", "lookup_documents", "mapping_files", "feature_files"]
-    tables = {**awkward.TABLES, **dict.fromkeys(growing, [])}
+    fixed = {"load_regions", "lookup_entries", "saved_models", "model_nodes"}
+    tables = {name: rows if name in fixed else [] for name, rows in awkward.TABLES.items()}
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 

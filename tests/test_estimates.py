@@ -36,7 +36,8 @@ def test_caller_estimates_hold_for_many_callers_and_for_none(spark):
     )
     estimates = {row[:2]: row.approx_callers for row in distinct_callers(accepted).collect()}
     busy = {("BUSY", period): 200_000 for period in ("2024-01", "2024-02", "all")}
-    assert estimates == pytest.approx({**busy, ("QUIET", "2024-01"): 0, ("QUIET", "all"): 0}, rel=0.02)
+    quiet = {("QUIET", period): 0 for period in ("2024-01", "all")}
+    assert estimates == pytest.approx(busy | quiet, rel=0.02)
 
 
 def assert_within_rank_error(row, errors):
@@ -50,7 +51,9 @@ def assert_within_rank_error(row, errors):
 @ALL_TABLES
 def test_error_quantiles_are_close_in_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact_sql = statement("SELECT region, hour, list_sort(list(abs(residual))) FROM scored GROUP BY ALL")
+    exact_sql = statement(
+        "SELECT region, hour, list_sort(list(abs(residual))) FROM scored GROUP BY ALL"
+    )
     errors = {row[:2]: row[2] for row in run_sql(exact_sql, data_dir)[1]}
     estimated = history.approx_error_quantiles(spark, data_dir).collect()
 

@@ -72,7 +72,8 @@ def test_history_reports_read_only_the_columns_they_need(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("job", REPORTS)
-def test_plans_use_equi_joins_and_compiled_jvm_code(spark, awkward_dir, without_adaptive_plans, capsys, job):
+@pytest.mark.usefixtures("without_adaptive_plans")
+def test_plans_use_equi_joins_and_compiled_jvm_code(spark, awkward_dir, capsys, job):
     result = job(spark, awkward_dir)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(result))
     result.explain("codegen")
@@ -96,7 +97,8 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir,
 
 def test_a_side_over_the_limit_is_not_broadcast(spark):
     def plan(size_bytes):
-        return physical_plan(spark.range(9).join(execution.join_side(spark.range(3), size_bytes), "id"))
+        side = execution.join_side(spark.range(3), size_bytes)
+        return physical_plan(spark.range(9).join(side, "id"))
 
     assert "BroadcastHashJoin" in plan(execution.BROADCAST_LIMIT_BYTES)
     assert "Broadcast" not in plan(execution.BROADCAST_LIMIT_BYTES + 1)

@@ -41,7 +41,7 @@ def assert_matches(result, sql, data_dir):
 
 @pytest.fixture
 def fail_commits(monkeypatch):
-    """Makes the commits with the given numbers, counted from now, fail after their rows are written."""
+    """Makes the commits with these numbers, counted from now, fail once their rows are written."""
 
     def install(*failing):
         commit, numbers = Versions.commit, count(1)
@@ -74,7 +74,8 @@ def test_merging_survives_disorder_failure_and_repeats(spark, inputs, tmp_path,
     first, second, third = shuffled_deliveries(table)
 
     def merge(rows):
-        open_target(spark, tmp_path).merge(frame(spark, rows, table.schema), getattr(inputs, context))
+        delivery = frame(spark, rows, table.schema)
+        open_target(spark, tmp_path).merge(delivery, getattr(inputs, context))
 
     merge(first)
     fail_commits(1)
@@ -116,7 +117,7 @@ STREAMS = {
     ),
     "alerts": (
         READINGS,
-        lambda rows, inputs, folder: monitors.raise_alerts(rows, inputs.served_lookup, folder, "month"),
+        lambda rows, inputs, at: monitors.raise_alerts(rows, inputs.served_lookup, at, "month"),
         monitors.read_alerts,
         streams_sql.DEVIATION_ALERTS,
     ),
@@ -190,15 +191,17 @@ def test_the_running_stream_switches_only_to_lookups_that_pass(spark, inputs, tm
     requests, served = REQUESTS.watch(spark, str(tmp_path / "requests")), [None]
 
     def ask(request_id):
-        deliver(tmp_path / "requests", REQUESTS, [(request_id, 1, None, awkward.START, awkward.body())])
+        request = (request_id, 1, None, awkward.START, awkward.body())
+        deliver(tmp_path / "requests", REQUESTS, [request])
         server.processAllAvailable()
 
     def retrain(rows, depth):
         deliver(tmp_path / "readings", READINGS, rows)
         stream = READINGS.watch(spark, str(tmp_path / "readings"))
         settings = TreeSettings(tree_count=1, max_depth=depth)
-        with running(retraining.retrain_on_arrival(stream, grid, lookup_path, training, settings)) as query:
-            query.processAllAvailable()
+        trainer = retraining.retrain_on_arrival(stream, grid, lookup_path, training, settings)
+        with running(trainer):
+            trainer.processAllAvailable()
         cell = read_lookup(spark, lookup_path).cells.where("lookup_key = '14-3-7-NORTH'").first()
         served.append(cell.prediction)
 

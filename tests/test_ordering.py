@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame
 
 
 def at(tick):
-    """Times a microsecond apart, in clusters in and around an hour that the session's zone skips."""
+    """Times a microsecond apart, clustered around an hour that the session's zone skips."""
     return SKIPPED_HOUR + timedelta(minutes=25 * (tick // 100 - 1), microseconds=tick)
 
 
@@ -41,7 +41,7 @@ def test_as_of_join_finds_the_row_in_force(spark, limits):
 
 
 def test_previous_values_cross_range_boundaries(spark):
-    rows = [("hot" if number % 3 else f"cold {number % 7}", number // 50, number) for number in range(400)]
+    rows = [("hot" if n % 3 else f"cold {n % 7}", n // 50, n) for n in range(400)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         table = frame(spark, rows[::-1], "name STRING, time INT, id INT")

@@ -103,18 +103,21 @@ def test_a_lookup_reads_back_with_its_manifest(spark, inputs, tmp_path):
     }
 
 
+# For each fault, the entries that take the place of one cell's entry.
 DAMAGE = {
-    "missing_keys": lambda cells, one: cells.subtract(one),
-    "repeated_keys": lambda cells, one: cells.union(one),
-    "stray_keys": lambda cells, one: cells.union(one.withColumn("lookup_key", F.lit("09-3-7-NORTH"))),
-    "null_keys": lambda cells, one: cells.subtract(one).union(one.withColumn("prediction", F.lit(None))),
+    "missing_keys": [],
+    "repeated_keys": [("9-3-7-NORTH", 1.0), ("9-3-7-NORTH", 1.0)],
+    "stray_keys": [("9-3-7-NORTH", 1.0), ("09-3-7-NORTH", 1.0)],
+    "null_keys": [("9-3-7-NORTH", None)],
 }
 
 
 @pytest.mark.parametrize("fault", DAMAGE)
 def test_an_incomplete_lookup_is_never_published(spark, inputs, tmp_path, fault):
     good = replace(inputs.fresh_lookup, version="good").pinned()
-    cells = DAMAGE[fault](good.cells, good.cells.where("lookup_key = '9-3-7-NORTH'"))
+    damage = frame(spark, DAMAGE[fault], "lookup_key STRING, prediction DOUBLE")
+    others = good.cells.where("lookup_key != '9-3-7-NORTH'")
+    cells = others.unionByName(damage, allowMissingColumns=True)
     bad = replace(good, cells=cells, version="bad")
     write_lookup(good, tmp_path / "table")
 
@@ -142,7 +145,8 @@ def test_the_document_is_one_compact_json_file_in_grid_order(spark, inputs, tmp_
     assert (list(document["predictions"]), document["count"]) == (keys, len(keys))
     loaded = read_lookup_document(spark, tmp_path)
     assert loaded.grid == inputs.grid
-    assert dict(loaded.cells.select("lookup_key", "prediction").collect()) == document["predictions"]
+    values = dict(loaded.cells.select("lookup_key", "prediction").collect())
+    assert values == document["predictions"]
 
 
 @pytest.mark.parametrize("text", ["", "[]", '{"count": 0}', '{"predictions": {"a": 1}'])
@@ -173,8 +177,8 @@ def test_feature_files_keep_any_name(spark, tmp_path):
     "text",
     [
         "day,hour,month,region_index,region\n1,1,1,1,A\n",
-        *(f"{awkward.HEADER}\n{line}\n" for line in ("1,x,1,1,A", "1,,1,1,A", "1,1,1,1,", "1,1,1,1")),
-        f"{awkward.HEADER}\n1,1,1,1,A,B\n",
+        *(f"{awkward.HEADER}\n{line}\n" for line in ("1,x,1,1,A", "1,,1,1,A", "1,1,1,1,")),
+        *(f"{awkward.HEADER}\n{line}\n" for line in ("1,1,1,1", "1,1,1,1,A,B")),
     ],
 )
 def test_a_bad_feature_file_fails_the_scan(spark, tmp_path, text):
@@ -219,17 +223,19 @@ def test_labelled_and_quarantined_readings_add_up(spark, awkward_dir, tmp_path):
 def test_bad_lines_and_wrongly_headed_files_are_quarantined(spark, awkward_dir, tmp_path):
     features.score_feature_files(spark, awkward_dir, tmp_path)
     quarantined = read_quarantined(spark, tmp_path / "feature_scores")
-    wrong = [text for text in awkward.FEATURE_TEXTS if (text or "x").splitlines()[0] != awkward.HEADER]
-    assert_same_rows(
-        quarantined.select("fault", "text").collect(),
-        [("bad line", line) for line in awkward.BAD_LINES] + [("wrong header", text) for text in wrong],
-    )
+    expected = [("bad line", line) for line in awkward.BAD_LINES] + [
+        ("wrong header", text)
+        for text in awkward.FEATURE_TEXTS
+        if not text or text.splitlines()[0] != awkward.HEADER
+    ]
+    assert_same_rows(quarantined.select("fault", "text").collect(), expected)
 
 
 def test_releases_that_do_not_load_are_quarantined(spark, awkward_dir, tmp_path):
     releases.load_lookup_documents(spark, awkward_dir, tmp_path)
     faults = read_quarantined(spark, tmp_path / "predictions").groupBy("fault").count()
-    assert dict(faults.collect()) == {"no text": 1, "not a JSON object": 5, "no predictions object": 3}
+    expected = {"no text": 1, "not a JSON object": 5, "no predictions object": 3}
+    assert dict(faults.collect()) == expected
 
 
 def test_a_forecast_replaces_only_its_own_year(spark, awkward_dir, tmp_path):

@@ -69,7 +69,8 @@ def test_the_load_model_equals_a_fit_on_single_readings(spark, awkward_dir, tmp_
     assert rmse_of(cells, readings) == close(plain_fit(readings)[-1])
     counts = {tuple(row[:4]): row.reading_count for row in cells.collect()}
     assert len(counts) == grid.cell_count
-    assert {cell: n for cell, n in counts.items() if n} == readings.groupby(list(CELL)).size().to_dict()
+    observed = readings.groupby(list(CELL)).size().to_dict()
+    assert {cell: count for cell, count in counts.items() if count} == observed
     (folder,) = (tmp_path / "model").glob("v*")
     assert json.loads((folder / "region_mapping.json").read_text()) == grid.mapping
     saved = GBTRegressionModel.load(str(folder / "model"))
@@ -129,7 +130,8 @@ def test_each_region_gets_a_model_of_its_own_readings(spark, awkward_dir, tmp_pa
     cells = training.train_region_models(spark, awkward_dir, tmp_path)
     for region, own in usable_readings(awkward_dir).groupby("region"):
         assert rmse_of(cells, own) == close(plain_fit(own, CALENDAR)[-1])
-        saved = saved_grid(spark, region_model_path(tmp_path / "region_models", region), awkward_dir)
+        path = region_model_path(tmp_path / "region_models", region)
+        saved = saved_grid(spark, path, awkward_dir)
         assert rmse_of(saved, own) == pytest.approx(rmse_of(cells, own))
     assert cells.count() == 4 * 2016
 
@@ -165,7 +167,7 @@ def test_each_quarter_is_tested_on_a_fit_of_all_before_it(spark, small_dir, read
     assert sum(row.test_count * (row.baseline_rmse**2 - row.test_rmse**2) for row in quarters) > 0
 
 
-def test_tuning_refits_the_best_candidate_on_everything(spark, small_dir, readings, sides, tmp_path):
+def test_tuning_refits_the_best_on_everything(spark, small_dir, readings, sides, tmp_path):
     candidates = training.tune_load_model(spark, small_dir, tmp_path).collect()
 
     plain = {depth: plain_fit(sides[0], trees=40, depth=depth) for depth in (3, 5, 7)}

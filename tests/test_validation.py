@@ -90,8 +90,8 @@ def test_all_faults_of_a_request_are_named(spark):
 def test_bounds_and_body_column_are_parameters(spark):
     grid = Grid.of({"NORTH": 0}, Bounds(hour=(1, 48)))
     requests = frame(spark, [(1, body("48")), (2, body("0"))], "id INT, payload STRING")
-    rows = validate_requests(requests, grid, "payload").orderBy("id").select("hour", "error").collect()
-    assert rows == [(48, None), (None, "hour must be an integer between 1 and 48.")]
+    rows = validate_requests(requests, grid, "payload").orderBy("id").select("hour", "error")
+    assert rows.collect() == [(48, None), (None, "hour must be an integer between 1 and 48.")]
 
 
 def test_every_outer_space_character_is_stripped(spark):
