@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -68,6 +68,19 @@ def join_side(rows: DataFrame, size_bytes: int) -> DataFrame:
     return materialize(rows).hint("merge")
 
 
+def row_bytes() -> Column:
+    """A generous measure of a row's size, whatever its columns."""
+    return F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+
+
+def measured_side(rows: DataFrame) -> DataFrame:
+    """``join_side`` for rows that nothing bounds beforehand: computes them once and measures."""
+    stored = materialize(rows)
+    if (stored.agg(F.sum(row_bytes())).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(stored)
+    return stored.hint("merge")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize
+from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize, row_bytes
 from loadcast.functions.cells import epoch_micros
 from loadcast.functions.expressions import constant
 
@@ -69,8 +69,7 @@ def as_of_join(
     equi-join. A long one is cut at its quantiles and sorted together with the events, span by span.
     """
     timeline = materialize(timeline)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    instants = timeline.select(_instant(since).alias("instant"), row_bytes.alias("bytes"))
+    instants = timeline.select(_instant(since).alias("instant"), row_bytes().alias("bytes"))
     head = instants.take(max_spans + 1)
     if len(head) <= max_spans:
         starts = [row.instant for row in head]

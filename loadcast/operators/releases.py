@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize
+from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize, measured_side
 from loadcast.functions import strict_json
 from loadcast.functions.cells import lookup_key, slot_number
 from loadcast.functions.metrics import cell_rmse
 from loadcast.grid import DEFAULT_BOUNDS, Bounds, Grid
 from loadcast.operators.answers import OUTCOME, settle
 from loadcast.operators.cells import feature_grid, split_keys
-from loadcast.operators.documents import entry_rows, region_profiles
+from loadcast.operators.documents import entry_rows, loading_documents, region_profiles
 from loadcast.operators.ordering import as_of_join, latest_by, with_previous
 from loadcast.operators.validation import REGION_UNKNOWN, diagnose_fields, format_error
 
@@ -38,17 +38,22 @@ def newest_per_key(entries: DataFrame) -> DataFrame:
     return latest_by(entries, ["lookup_key"], RELEASE_ORDER)
 
 
-def newest_region_entries(releases: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """For each covered region, its entries in the newest release. No other release is unpacked."""
-    coverage = releases.select(*RELEASE_ORDER, F.explode("covered").alias("region"))
+def newest_region_entries(
+    candidates: DataFrame, documents: DataFrame, bounds: Bounds = DEFAULT_BOUNDS
+) -> DataFrame:
+    """For each region that ``candidates`` have ``covered``, its entries in the newest of them.
+
+    The winners are chosen by their manifests, and only their ``documents`` are unpacked.
+    """
+    coverage = candidates.select(*RELEASE_ORDER, F.explode("covered").alias("region"))
     winners = (
         latest_by(coverage, ["region"], RELEASE_ORDER)
         .groupBy("release_id")
         .agg(F.collect_list("region").alias("won"))
     )
-    entries = releases.join(winners, "release_id").select(*RELEASE_ORDER, "won", entry_rows())
+    chosen = loading_documents(documents.join(measured_side(winners), "release_id"))
     return (
-        split_keys(entries, bounds)
+        split_keys(chosen.select(*RELEASE_ORDER, "won", entry_rows()), bounds)
         .where("array_contains(won, region)")
         .select("lookup_key", "region", "prediction", *RELEASE_ORDER)
     )

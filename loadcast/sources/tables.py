@@ -42,7 +42,7 @@ class Table:
             len(rows.inputFiles()) < cores
             and Files(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES / 2
         )
-        return rows.repartition(cores, rows.columns[0]) if too_few_splits else rows
+        return rows.repartition(cores) if too_few_splits else rows
 
     def watch(self, spark: SparkSession, inbox: str, **options: str) -> DataFrame:
         """Stream the Parquet files of this table's schema that appear anywhere under ``inbox``."""

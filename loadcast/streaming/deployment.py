@@ -25,17 +25,17 @@ def gate_releases(
     refused = StoredTable(documents.sparkSession, f"{folder}/refused")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        verdicts = audit_documents(parse_documents(batch), bounds).select(
+            *RELEASE_ORDER, "covered", refusal_reason().alias("reason")
+        )
+        with cached(verdicts):
             if is_pending(refused, batch_id):
-                reasons = batch.where("reason IS NOT NULL").select(*RELEASE_ORDER, "reason")
+                reasons = verdicts.where("reason IS NOT NULL").drop("covered")
                 refused.append(reasons, batch_id=batch_id)
-            offered = newest_region_entries(batch.where("reason IS NULL"), bounds)
-            merge_once(deployed, batch_id, offered, newest_per_key)
+            offered = newest_region_entries(verdicts.where("reason IS NULL"), batch, bounds)
+        merge_once(deployed, batch_id, offered, newest_per_key)
 
-    judged = audit_documents(parse_documents(documents), bounds).select(
-        *RELEASE_ORDER, "covered", "predictions", refusal_reason().alias("reason")
-    )
-    return for_each_batch(judged, folder, handle)
+    return for_each_batch(documents, folder, handle)
 
 
 def read_deployed(spark: SparkSession, folder: str) -> DataFrame:
