@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -18,8 +17,8 @@ def constant(value: Any, data_type: str) -> Column:
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows known to the caller as a DataFrame, without starting Python workers."""
-    row_type = StructType.fromDDL(schema).simpleString()
-    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"ARRAY<{row_type}>")))
+    as_array = constant(rows, f"ARRAY<STRUCT<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(as_array))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

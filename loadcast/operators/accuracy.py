@@ -188,7 +188,14 @@ def staged_errors(usable: DataFrame, models: Sequence[TreeEnsemble], grid: Grid)
     labels = constant(stages, "ARRAY<STRUCT<model_id: BIGINT, tree_count: INT>>")
     firsts = constant(list(range(0, len(stages), _STAGES_ABREAST)), "ARRAY<INT>")
     residuals = [F.expr(f"energy - get(scores, first + {at})") for at in range(_STAGES_ABREAST)]
-    errors = [F.struct(rmse(miss).alias("rmse"), mae(miss).alias("mae")) for miss in residuals]
+    count = F.count("*")
+    errors = [
+        F.struct(
+            F.sqrt(F.sum(miss * miss) / count).alias("rmse"),
+            (F.sum(F.abs(miss)) / count).alias("mae"),
+        )
+        for miss in residuals
+    ]
     return (
         attach_scores(usable, grid, F.flatten(staged), len(stages))
         .withColumn("first", F.explode(firsts))

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize
 from loadcast.functions import strict_json
-from loadcast.functions.expressions import constant, let
+from loadcast.functions.expressions import constant, let, small_table
 from loadcast.functions.names import normalize_name
 from loadcast.grid import Grid
 
 
 def list_regions(spark: SparkSession, grid: Grid) -> DataFrame:
     """Each region with its index and ``name_rank``, its place from 1 in code-point order."""
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode(_mapping_rows(grid)))
-        .selectExpr("col.region", "col.region_index", "pos + 1 AS name_rank")
-    )
+    rows = [
+        {"region": name, "region_index": index, "name_rank": rank}
+        for rank, (name, index) in enumerate(grid.regions, start=1)
+    ]
+    return small_table(spark, rows, "region STRING, region_index INT, name_rank INT")
 
 
 def encode_regions(rows: DataFrame, grid: Grid) -> DataFrame:
@@ -32,28 +32,27 @@ def load_mappings(files: DataFrame, fallback: Grid) -> DataFrame:
 
     A file is sound if it is a non-empty JSON object of 32-bit integers. A name written twice keeps
     its first place and last value; of names that are equal once normalised, the later wins. Any
-    other file gives the whole ``fallback``, never a mix. One shuffle serves all three groupings.
+    other file gives the whole ``fallback``, never a mix. A file is judged within its own row.
     """
-    text = F.col("json_text")
+    text, written = F.col("json_text"), F.col("written")
     is_object = let(strict_json.parse_object(text), strict_json.is_sound)
     marked = strict_json.mark_strings(F.btrim(text, F.lit(" \t\r\n")))
-    members = files.repartition("mapping_id").select(
-        "mapping_id", F.posexplode_outer(strict_json.as_map(F.when(is_object, marked)))
-    )
-    written = members.groupBy("mapping_id", "key").agg(
-        F.min("pos").alias("pos"),
-        F.max_by(strict_json.as_integer(F.col("value")), "pos").alias("region_index"),
-    )
-    normalized = written.groupBy("mapping_id", normalize_name(F.col("key")).alias("region")).agg(
-        F.max_by("region_index", "pos").alias("region_index"),
-        F.bool_and(F.col("region_index").isNotNull()).alias("sound"),
-    )
-    mappings = normalized.groupBy("mapping_id").agg(
-        F.collect_list(F.struct("region", "region_index")).alias("regions"),
-        (~F.bool_and("sound")).alias("used_fallback"),
+    members = strict_json.as_map(F.when(is_object, marked))
+
+    def integers_by_name(members: Column) -> Column:
+        integers = F.transform(F.map_values(members), lambda value: strict_json.as_integer(value))
+        return _last_value_wins(F.map_keys(members), integers)
+
+    indexes = F.map_values(written)
+    sound = (F.array_size(indexes) > 0) & F.forall(indexes, lambda index: index.isNotNull())
+    names = F.transform(F.map_keys(written), lambda name: normalize_name(name))
+    default = constant(fallback.mapping, "MAP<STRING, INT>")
+    mapping = F.when(F.col("used_fallback"), default).otherwise(_last_value_wins(names, indexes))
+    return (
+        files.withColumn("written", let(members, integers_by_name))
+        .withColumn("used_fallback", ~sound.eqNullSafe(True))
+        .select("mapping_id", F.explode(mapping).alias("region", "region_index"), "used_fallback")
     )
-    regions = F.when(F.col("used_fallback"), _mapping_rows(fallback)).otherwise(F.col("regions"))
-    return mappings.select("mapping_id", F.inline(regions), "used_fallback")
 
 
 def mapping_impact(mappings: DataFrame, requests: DataFrame, grid: Grid) -> DataFrame:
@@ -97,6 +96,16 @@ def unknown_names(rows: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _mapping_rows(grid: Grid) -> Column:
-    rows = [{"region": name, "region_index": index} for name, index in grid.regions]
-    return constant(rows, "ARRAY<STRUCT<region: STRING, region_index: INT>>")
+def _last_value_wins(keys: Column, values: Column) -> Column:
+    """A map in which a repeated key has its first place and its last value."""
+
+    def to_map(given: Column) -> Column:
+        def last_value(key: Column) -> Column:
+            from_end = F.array_position(given["backwards"], key).cast("int")
+            return F.element_at(given["values"], -from_end)
+
+        distinct = F.array_distinct(given["keys"])
+        return F.map_from_arrays(distinct, F.transform(distinct, last_value))
+
+    given = F.struct(keys.alias("keys"), F.reverse(keys).alias("backwards"), values.alias("values"))
+    return let(given, to_map)
