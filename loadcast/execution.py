@@ -39,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
     """A path that nothing uses yet, under ``parent`` or else under the shared folder."""
-    return f"{(parent or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    parent = str(parent or shared_folder(spark)).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,15 +58,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def join_side(rows: DataFrame, size_bytes: int) -> DataFrame:
+def join_side(rows: DataFrame, size_bytes: int, is_stored: bool = False) -> DataFrame:
     """Broadcast ``rows`` if their proven size allows it; otherwise ask for a sort-merge join.
 
     The sort-merge join spills, and adaptive execution splits its hot partitions. It does that only
-    if both sides come straight from a shuffle, which the checkpoint sees to.
+    if both sides come straight from a shuffle, so rows not stored yet are checkpointed first.
     """
     if size_bytes <= BROADCAST_LIMIT_BYTES:
         return F.broadcast(rows)
-    return materialize(rows).hint("merge")
+    return (rows if is_stored else materialize(rows)).hint("merge")
 
 
 def row_bytes() -> Column:
@@ -76,9 +77,7 @@ def row_bytes() -> Column:
 def measured_side(rows: DataFrame) -> DataFrame:
     """``join_side`` for rows that nothing bounds beforehand: computes them once and measures."""
     stored = materialize(rows)
-    if (stored.agg(F.sum(row_bytes())).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
-        return F.broadcast(stored)
-    return stored.hint("merge")
+    return join_side(stored, stored.agg(F.sum(row_bytes())).first()[0] or 0, is_stored=True)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RESIDUAL_SUMS = ("reading_count", "residual_sum", "absolute_sum", "square_sum")
-
 
 def mae(residual: Column) -> Column:
     return F.avg(F.abs(residual))
@@ -40,9 +38,13 @@ def cell_rmse(prediction: Column) -> Column:
 
 
 def residual_sums(residual: Column) -> list[Column]:
-    """Partial sums that can be added across groups or batches before ``errors_from_sums``."""
-    sums = F.count(residual), F.sum(residual), F.sum(F.abs(residual)), F.sum(residual * residual)
-    return [total.alias(name) for name, total in zip(RESIDUAL_SUMS, sums, strict=True)]
+    """Partial sums that ``errors_from_sums`` can roll up into coarser groups."""
+    return [
+        F.count(residual).alias("reading_count"),
+        F.sum(residual).alias("residual_sum"),
+        F.sum(F.abs(residual)).alias("absolute_sum"),
+        F.sum(residual * residual).alias("square_sum"),
+    ]
 
 
 def errors_from_sums() -> list[Column]:

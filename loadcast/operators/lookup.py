@@ -66,7 +66,8 @@ def to_lookup(scored: DataFrame, decimals: int = PREDICTION_DECIMALS) -> DataFra
 def lookup_predictions(rows: DataFrame, lookup: Lookup, name: str = "prediction") -> DataFrame:
     """Add each row's prediction as ``name``; null where the lookup has none. No row is dropped."""
     values = lookup.cells.select(*CELL, F.col("prediction").alias(name))
-    return rows.join(join_side(values, lookup.grid.table_bytes()), list(CELL), "left")
+    values = join_side(values, lookup.grid.table_bytes(), lookup.is_stored)
+    return rows.join(values, list(CELL), "left")
 
 
 def reconcile(entries: DataFrame, grid: Grid) -> DataFrame:

@@ -14,7 +14,7 @@ from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize, row_b
 from loadcast.functions.cells import epoch_micros
 from loadcast.functions.expressions import constant
 
-MAX_SPANS = 20_000
+MAX_SPANS = 10_000
 EVENTS_PER_SORT = 2_000_000
 VALUES_PER_SORT = 200_000
 

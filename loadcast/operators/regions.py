@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize
+from loadcast.execution import join_side, materialize, row_bytes
 from loadcast.functions import strict_json
 from loadcast.functions.expressions import constant, let, small_table
 from loadcast.functions.names import normalize_name
@@ -67,11 +67,9 @@ def mapping_impact(mappings: DataFrame, requests: DataFrame, grid: Grid) -> Data
     def requests_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("requests"))), F.lit(0))
 
-    accepted_now, demand_bytes = demand.agg(
-        requests_where(known), F.sum(F.octet_length("region") + ROW_OVERHEAD_BYTES)
-    ).first()
+    accepted_now, demand_bytes = demand.agg(requests_where(known), F.sum(row_bytes())).first()
     return (
-        mappings.join(join_side(demand, demand_bytes or 0), "region", "left")
+        mappings.join(join_side(demand, demand_bytes or 0, is_stored=True), "region", "left")
         .groupBy("mapping_id", "used_fallback")
         .agg(
             requests_where(~known).alias("newly_accepted"),

@@ -126,7 +126,7 @@ def replay_requests(
 
     size = F.sum(F.octet_length("region") + F.array_size("profile") * 9 + ROW_OVERHEAD_BYTES)
     profiles = regions.select("release_id", "region", "profile")
-    profiles = join_side(profiles, profiles.agg(size).first()[0] or 0)
+    profiles = join_side(profiles, profiles.agg(size).first()[0] or 0, is_stored=True)
     unknown = F.when(F.isnull("profile"), F.col("unknown_error"))
     value = F.when(F.col("error").isNull(), F.get("profile", slot_number(bounds)))
     answers = settle(

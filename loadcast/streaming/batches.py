@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loadcast.operators.ordering import latest_by
 from loadcast.sources.stored import StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
@@ -33,3 +36,24 @@ def merge_once(
 ) -> None:
     if is_pending(table, batch_id):
         table.merge(rows, combine, batch_id=batch_id)
+
+
+def upsert_groups(
+    groups: DataFrame, key: Sequence[str], table: StoredTable, folder: str, state_partitions: int
+) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate by upserting the groups that a batch changes.
+
+    A group's ``reading_count`` only grows, so the larger one wins and a repeated batch is harmless.
+    Spark fixes the number of state partitions from the session as the query first starts.
+    """
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        table.merge(changed, lambda rows: latest_by(rows, key, ["reading_count"]))
+
+    settings = groups.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, min(state_partitions, int(usual)))
+    try:
+        return checkpointed(groups, folder).outputMode("update").foreachBatch(upsert).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)

@@ -1,31 +1,30 @@
 """Tables that follow the service and the measured load as data arrives.
 
-Rows come up to weeks late and all of them count, so no watermark could ever release state. These
-jobs therefore keep their state in the stored tables themselves: a batch is reduced to partial
-results, which are merged with the stored rows they concern.
+Rows come up to weeks late and all of them count, so there are no watermarks. State that the grid or
+the calendar bounds lives in Spark's state store. State that grows with the data, such as the
+requests already counted, lives in partitioned tables of which a batch reads only what it concerns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcast.execution import cached
 from loadcast.functions.cells import hour_number, hour_start, lookup_key
-from loadcast.functions.metrics import RESIDUAL_SUMS, errors_from_sums, residual_sums
-from loadcast.grid import CELL, Grid
+from loadcast.functions.metrics import mae, rmse
+from loadcast.grid import Grid
 from loadcast.operators.answers import MISSED, OK, REJECTED, predict_lookup
 from loadcast.operators.deviations import alerts, deviating_hours, unite_runs
 from loadcast.operators.lookup import Lookup
 from loadcast.operators.readings import usable_readings, with_residuals
 from loadcast.sources.stored import Partitioning, Period, StoredTable
-from loadcast.streaming.batches import for_each_batch, is_pending, merge_once
+from loadcast.streaming.batches import for_each_batch, is_pending, merge_once, upsert_groups
 
 WINDOW_DAYS = 7
 
+_CELLS_PER_STATE_PARTITION = 6000
 _OUTCOME_COUNTS = {
     "ok_count": f"status = {OK}",
     "rejected_count": f"status = {REJECTED}",
@@ -49,7 +48,8 @@ def count_outcomes(
     counted = [F.count_if(F.expr(test)).alias(name) for name, test in _OUTCOME_COUNTS.items()]
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_start").agg(*_sums(_OUTCOME_COUNTS))
+        totals = (F.sum(name).alias(name) for name in _OUTCOME_COUNTS)
+        return counts.groupBy("window_start").agg(*totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_pending(ledger, batch_id):
@@ -71,67 +71,46 @@ def read_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 def track_errors(
     readings: DataFrame, scores: Lookup, folder: str, window_days: int = WINDOW_DAYS
 ) -> StreamingQuery:
-    """Keep each region's errors over sliding windows of whole dates, one starting on every date.
-
-    Readings are summed per date first; only those sums are copied into the windows.
-    """
-    windows = StoredTable(readings.sparkSession, f"{folder}/window_errors")
-    starts = F.explode(F.sequence(F.date_sub("date", window_days - 1), "date"))
-
-    def add_up(sums: DataFrame) -> DataFrame:
-        totals = _sums(name for name in RESIDUAL_SUMS if name != "reading_count")
-        return sums.groupBy("region", "window_start").agg(*errors_from_sums(), *totals)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        daily = batch.groupBy("region", "date").agg(*residual_sums(F.col("residual")))
-        merge_once(windows, batch_id, daily.withColumn("window_start", starts), add_up)
-
+    """Keep each region's errors over sliding windows of whole dates, one starting on every date."""
     scored = with_residuals(usable_readings(readings, scores.grid), scores.pinned())
-    residuals = scored.select("region", F.to_date("ts").alias("date"), "residual")
-    return for_each_batch(residuals, folder, handle)
+    residual, key = F.col("residual"), ["region", "window_start"]
+    windows = (
+        scored.withColumn("window", F.window("ts", f"{window_days} days", "1 day"))
+        .groupBy("region", F.to_date("window.start").alias("window_start"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg(residual).alias("bias"),
+            mae(residual).alias("mae"),
+            rmse(residual).alias("rmse"),
+        )
+    )
+    table = StoredTable(readings.sparkSession, f"{folder}/window_errors")
+    return upsert_groups(windows, key, table, folder, _state_partitions(scores.grid))
 
 
 def read_window_errors(spark: SparkSession, folder: str) -> DataFrame:
-    windows = StoredTable(spark, f"{folder}/window_errors").read()
-    return windows.select("region", "window_start", "reading_count", "bias", "mae", "rmse")
+    return StoredTable(spark, f"{folder}/window_errors").read()
 
 
 def observe_load(readings: DataFrame, grid: Grid, folder: str) -> StreamingQuery:
     """Keep the count, mean, extremes and latest time of the measured load of every cell."""
-    cells = StoredTable(readings.sparkSession, f"{folder}/observed_load")
-
-    def summarize(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*CELL).agg(
-            *_sums(["reading_count", "total_energy"]),
-            F.min("min_energy").alias("min_energy"),
-            F.max("max_energy").alias("max_energy"),
-            F.max("last_ts").alias("last_ts"),
+    cells = (
+        usable_readings(readings, grid)
+        .groupBy(lookup_key().alias("lookup_key"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg("energy").alias("mean_energy"),
+            F.min("energy").alias("min_energy"),
+            F.max("energy").alias("max_energy"),
+            F.max("ts").alias("last_ts"),
         )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_once(cells, batch_id, batch, summarize)
-
-    singles = usable_readings(readings, grid).selectExpr(
-        *CELL,
-        "1L AS reading_count",
-        "energy AS total_energy",
-        "energy AS min_energy",
-        "energy AS max_energy",
-        "ts AS last_ts",
     )
-    return for_each_batch(singles, folder, handle)
+    table = StoredTable(readings.sparkSession, f"{folder}/observed_load")
+    return upsert_groups(cells, ["lookup_key"], table, folder, _state_partitions(grid))
 
 
 def read_observed_load(spark: SparkSession, folder: str) -> DataFrame:
-    cells = StoredTable(spark, f"{folder}/observed_load").read()
-    return cells.select(
-        lookup_key().alias("lookup_key"),
-        "reading_count",
-        F.expr("total_energy / reading_count AS mean_energy"),
-        "min_energy",
-        "max_energy",
-        "last_ts",
-    )
+    return StoredTable(spark, f"{folder}/observed_load").read()
 
 
 def raise_alerts(
@@ -165,5 +144,5 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts(StoredTable(spark, f"{folder}/runs").read())
 
 
-def _sums(names: Iterable[str]) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def _state_partitions(grid: Grid) -> int:
+    return 1 + grid.cell_count // _CELLS_PER_STATE_PARTITION

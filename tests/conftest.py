@@ -61,3 +61,17 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def inputs(spark, awkward_dir):
     return Inputs(spark, awkward_dir)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

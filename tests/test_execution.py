@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from loadcast import execution
+from loadcast.functions.cells import slot_fields
 from loadcast.operators.answers import predict_live, predict_lookup, predict_with_fallback
 from loadcast.operators.documents import audit_documents, loading_documents
+from loadcast.operators.lookup import lookup_predictions
 from loadcast.operators.validation import accepted_requests
 from loadcast.plans import features, history, models, regions, releases, serving, traffic
 from loadcast.sources.tables import RELEASES, REQUESTS
@@ -36,13 +38,6 @@ REPORTS = [
 ]
 
 
-@pytest.fixture
-def without_adaptive_plans(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.enabled")
-
-
 def test_answering_never_shuffles_requests(spark, inputs):
     requests, lookup = REQUESTS.scan(spark, inputs.data_dir), inputs.served_lookup.pinned()
     for answers in (
@@ -72,8 +67,8 @@ def test_history_reports_read_only_the_columns_they_need(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("job", REPORTS)
-@pytest.mark.usefixtures("without_adaptive_plans")
-def test_plans_use_equi_joins_and_compiled_jvm_code(spark, awkward_dir, capsys, job):
+def test_plans_use_equi_joins_and_compiled_jvm_code(spark, awkward_dir, configure, capsys, job):
+    configure("spark.sql.adaptive.enabled", "false")
     result = job(spark, awkward_dir)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(result))
     result.explain("codegen")
@@ -104,6 +99,20 @@ def test_a_side_over_the_limit_is_not_broadcast(spark):
     assert "Broadcast" not in plan(execution.BROADCAST_LIMIT_BYTES + 1)
 
 
+def test_a_hot_cell_is_split_when_the_lookup_is_too_large(spark, inputs, configure, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", -1)
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    slots = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 5, id) AS slot", "'NORTH' region")
+    rows = slots.withColumns(slot_fields("slot", inputs.grid.bounds))
+
+    found = lookup_predictions(rows, inputs.served_lookup)
+
+    assert len(found.collect()) == 90_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(found)
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert execution.fresh_folder(spark, "trial").startswith(shared)

@@ -40,14 +40,11 @@ def test_as_of_join_finds_the_row_in_force(spark, limits):
     assert_same_rows(joined.select("id", "at", "since", "label").collect(), expected)
 
 
-def test_previous_values_cross_range_boundaries(spark):
+def test_previous_values_cross_range_boundaries(spark, configure):
     rows = [("hot" if n % 3 else f"cold {n % 7}", n // 50, n) for n in range(400)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        table = frame(spark, rows[::-1], "name STRING, time INT, id INT")
-        linked = with_previous(table, "name", ["time", "id"], "id", "previous").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = frame(spark, rows[::-1], "name STRING, time INT, id INT")
+    linked = with_previous(table, "name", ["time", "id"], "id", "previous").collect()
 
     last, expected = {}, []
     for name, time, number in rows:

@@ -61,14 +61,9 @@ def requests_of(spark, bodies):
     return frame(spark, [(text,) for text in bodies], "body STRING")
 
 
-@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
-def any_ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
-
-
-def test_each_request_gets_its_cell_or_its_first_error(spark, any_ansi_mode):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_each_request_gets_its_cell_or_its_first_error(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
     rows = validate_requests(requests_of(spark, OUTCOMES), GRID).collect()
     assert {row.body: row.error or tuple(row[name] for name in CELL) for row in rows} == OUTCOMES
     assert all(row[name] is None for row in rows if row.error for name in CELL)
