@@ -60,6 +60,10 @@ class Regressor:
     features: tuple[str, ...] = FEATURES
     categories: tuple[int, ...] = ()
 
+    @property
+    def tree_count(self) -> int:
+        return self.model.getNumTrees
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         return assemble_features(rows, self.features, self.categories)
 

@@ -39,6 +39,8 @@ TUNED_TREE_COUNTS = (10, 20, 40)
 MOST_TREES = 100
 STOPPING_TOLERANCE = 0.01
 
+# Spark ML's stopping rule takes a smaller validation mse for this one.
+_SMALLEST_MSE = 0.01
 _CANDIDATE_COLUMNS = (
     "train_count BIGINT, validation_count BIGINT, train_rmse DOUBLE, validation_rmse DOUBLE,"
     " is_best BOOLEAN"
@@ -227,7 +229,7 @@ def stop_early(
         return Choice(small_table(spark, [], schema), None)
 
     model = fit_boosted(
-        split.cells,
+        _with_validation_spread(split.cells),
         replace(settings, tree_count=most_trees),
         validationIndicatorCol="held_out",
         validationTol=tolerance,
@@ -236,9 +238,7 @@ def stop_early(
     errors = list(zip(*by_stage, strict=True))
     kept = len(errors)
     if kept < most_trees:
-        _, stepped = boost_once(model.transform(split.cells), settings, ~F.col("held_out"))
-        by_side = dict(stepped.groupBy("held_out").agg(cell_mse(F.col("prediction"))).collect())
-        errors.append((by_side[False], by_side[True]))
+        errors.append(_errors_with_discarded_tree(split, model, errors[-1][1], tolerance, settings))
     rows = [
         {"tree_count": n, "train_mse": train, "validation_mse": validation, "kept": n <= kept}
         for n, (train, validation) in enumerate(errors, start=1)
@@ -246,6 +246,34 @@ def stop_early(
     return Choice(small_table(spark, rows, schema), model)
 
 
+def _errors_with_discarded_tree(
+    split: TimeSplit, model: Regressor, best_mse: float, tolerance: float, settings: TreeSettings
+) -> tuple[float, float]:
+    """Training and validation mse with the tree that ended the boosting.
+
+    One more step normally gives that very tree. If a tied split falls the other way and yields a
+    tree that would have been kept, the whole fit is repeated to get the one that was not.
+    """
+    _, stepped = boost_once(model.transform(split.cells), settings, ~F.col("held_out"))
+    by_side = dict(stepped.groupBy("held_out").agg(cell_mse(F.col("prediction"))).collect())
+    train, validation = by_side[False], by_side[True]
+    if best_mse - validation < tolerance * max(validation, _SMALLEST_MSE):
+        return train, validation
+    longer = fit_boosted(split.train.cells, replace(settings, tree_count=model.tree_count + 1))
+    return split.train.staged_mse(longer)[-1], split.validation.staged_mse(longer)[-1]
+
+
+def _with_validation_spread(cells: DataFrame) -> DataFrame:
+    """Turn each held-out cell into two rows, one standard deviation either side of its mean.
+
+    The stopping rule is relative to the validation mse. On the means alone Spark ML would miss the
+    variance within cells; on these rows it sees exactly the mse of the readings.
+    """
+    signs = F.expr("explode(if(held_out, array(-1, 1), array(0)))")
+    label = F.expr("mean_energy + sign * sqrt(energy_variance)")
+    return cells.withColumn("sign", signs).withColumn("mean_energy", label)
+
+
 def _candidate_report(
     split: TimeSplit, labels: str, candidates: list[dict[str, Any]], best: dict[str, Any] | None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Models fitted on weighted cells against an independent fit on the single readings."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from loadcast.grid import CALENDAR, CELL, FEATURES, Grid
 from loadcast.models import selection
 from loadcast.models.ensemble import NoModelError
 from loadcast.models.regressor import Regressor, region_model_path
-from loadcast.models.training import FAMILIES, NoReadingsError, TreeSettings, train
+from loadcast.models.training import FAMILIES, NoReadingsError, TreeSettings, fit_family, train
 from loadcast.operators.cells import feature_grid
 from loadcast.operators.scoring import score, score_grid, score_saved
 from loadcast.plans import lookups, models, models_sql, serving_sql, training
@@ -77,6 +77,20 @@ def test_the_load_model_equals_a_fit_on_single_readings(spark, awkward_dir, tmp_
     assert (saved.getNumTrees, saved.getMaxDepth(), saved.getMaxBins()) == (20, 5, 32)
 
 
+@pytest.mark.parametrize("family", ["tree", "boosted"])
+def test_hot_cells_hide_no_feature_value_from_the_trees(spark, family):
+    grid = Grid.of({f"R{index}": index for index in range(11)})
+    cells = feature_grid(spark, grid).selectExpr(
+        "*",
+        "if(hour = 9 AND day = 3 AND region_index = 5, 1000000, 1) AS reading_count",
+        "if(region_index = 0, 200D, 50D) + if(hour = 0, 30, 0) AS mean_energy",
+    )
+    for seed in range(8):
+        model = fit_family(cells, family, TreeSettings(tree_count=1, seed=seed))
+        assert score(cells, model).where("abs(prediction - mean_energy) > 1e-6").count() == 0
+        assert model.model.getMaxBins() == 32
+
+
 def test_a_plain_spark_ml_folder_scores_as_spark_ml_would(spark, inputs, tmp_path):
     model = train(inputs.readings, inputs.grid, TreeSettings(tree_count=2, max_depth=3)).model
     model.save(str(tmp_path / "plain"))
@@ -202,14 +216,31 @@ def test_families_are_fitted_and_the_best_is_saved(spark, small_dir, sides, tmp_
     assert rmse_of(saved_grid(spark, path, small_dir), late) == pytest.approx(best.validation_rmse)
 
 
-def test_early_stopping_follows_from_the_reported_errors(spark, small_dir, sides, tmp_path):
-    rows = training.train_with_early_stopping(spark, small_dir, tmp_path).collect()
-
+def assert_stops_by_the_rule(rows):
     assert [row.tree_count for row in rows] == list(range(1, len(rows) + 1))
     assert [row.kept for row in rows] == [True] * (len(rows) - 1) + [False]
     for before, row in zip(rows, rows[1:]):
         gain = before.validation_mse - row.validation_mse
         assert row.kept == (gain >= 0.01 * max(row.validation_mse, 0.01))
+
+
+def test_early_stopping_counts_the_spread_within_cells(spark, tables_with):
+    times = [datetime(2024, 6, 3, hour) for hour in range(24)]
+    times += [ts + timedelta(weeks=52) for ts in times]
+    loads = [(ts, 100.0 + ts.hour + spread) for ts in times for spread in (-9, 9)]
+    rows = [(number, 1, ts, "NORTH", load, ts) for number, (ts, load) in enumerate(loads)]
+    inputs = Inputs(spark, tables_with(load_readings=rows))
+    split = selection.TimeSplit.at(inputs.usable_readings, inputs.grid, HOLDOUT_FROM)
+
+    stopped = selection.stop_early(split, settings=TreeSettings(max_depth=1))
+
+    assert_stops_by_the_rule(stopped.report.collect())
+
+
+def test_early_stopping_follows_from_the_reported_errors(spark, small_dir, sides, tmp_path):
+    rows = training.train_with_early_stopping(spark, small_dir, tmp_path).collect()
+
+    assert_stops_by_the_rule(rows)
     assert [row.train_mse**0.5 for row in rows] == close(plain_fit(sides[0], trees=len(rows)))
     saved = saved_grid(spark, tmp_path / "early_stopped_model", small_dir)
     assert rmse_of(saved, sides[1]) ** 2 == pytest.approx(rows[-2].validation_mse)
