@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadcast.operators.ordering import latest_by
 from loadcast.sources.stored import StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
 
 
 def checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -50,10 +53,16 @@ def upsert_groups(
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.merge(changed, lambda rows: latest_by(rows, key, ["reading_count"]))
 
-    settings = groups.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, min(state_partitions, int(usual)))
-    try:
+    with _shuffle_partitions_at_most(groups.sparkSession, state_partitions):
         return checkpointed(groups, folder).outputMode("update").foreachBatch(upsert).start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, most: int) -> Iterator[None]:
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(most, int(usual)))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

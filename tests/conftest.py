@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -75,3 +76,11 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def background(spark):
+    """Jobs on small tables spend most of their time waiting, so several can run at once."""
+    pool = ThreadPoolExecutor(5)
+    yield pool
+    pool.shutdown(cancel_futures=True)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,26 @@ def sides(readings):
     return readings[early], readings[~early]
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request, background, tmp_path_factory):
+    """The jobs that the selected tests are marked with, already under way."""
+
+    def finish(job, data_dir, out_dir):
+        return SimpleNamespace(result=job(spark, data_dir, out_dir), out_dir=out_dir)
+
+    def start(job, tables):
+        out_dir = tmp_path_factory.mktemp(job.__name__)
+        return background.submit(finish, job, request.getfixturevalue(tables), out_dir)
+
+    marks = {item: item.get_closest_marker("runs") for item in request.session.items}
+    return {item: start(**mark.kwargs) for item, mark in marks.items() if mark}
+
+
+@pytest.fixture
+def run(runs, request):
+    return runs[request.node].result()
+
+
 def plain_fit(readings, features=FEATURES, **settings):
     return staged_rmse(readings[list(features)].to_numpy(), readings.energy.to_numpy(), **settings)
 
@@ -62,16 +83,17 @@ def saved_grid(spark, path, data_dir):
     return score_saved(feature_grid(spark, Inputs(spark, data_dir).grid), str(path))
 
 
-def test_the_load_model_equals_a_fit_on_single_readings(spark, awkward_dir, tmp_path):
+@pytest.mark.runs(job=training.train_load_model, tables="awkward_dir")
+def test_the_load_model_equals_a_fit_on_single_readings(spark, awkward_dir, run):
     readings, grid = usable_readings(awkward_dir), Inputs(spark, awkward_dir).grid
-    cells = training.train_load_model(spark, awkward_dir, tmp_path)
+    cells = run.result
 
     assert rmse_of(cells, readings) == close(plain_fit(readings)[-1])
     counts = {tuple(row[:4]): row.reading_count for row in cells.collect()}
     assert len(counts) == grid.cell_count
     observed = readings.groupby(list(CELL)).size().to_dict()
     assert {cell: count for cell, count in counts.items() if count} == observed
-    (folder,) = (tmp_path / "model").glob("v*")
+    (folder,) = (run.out_dir / "model").glob("v*")
     assert json.loads((folder / "region_mapping.json").read_text()) == grid.mapping
     saved = GBTRegressionModel.load(str(folder / "model"))
     assert (saved.getNumTrees, saved.getMaxDepth(), saved.getMaxBins()) == (20, 5, 32)
@@ -103,9 +125,10 @@ def test_a_plain_spark_ml_folder_scores_as_spark_ml_would(spark, inputs, tmp_pat
         score_saved(cells, str(tmp_path / "absent"))
 
 
-def test_the_release_cycle_answers_from_what_it_published(spark, small_dir, readings, tmp_path):
-    answers = training.retrain_publish_and_answer(spark, small_dir, tmp_path).collect()
-    published = read_lookup(spark, tmp_path / "lookup").cells
+@pytest.mark.runs(job=training.retrain_publish_and_answer, tables="small_dir")
+def test_the_release_cycle_answers_from_what_it_published(spark, small_dir, readings, run):
+    answers = run.result.collect()
+    published = read_lookup(spark, run.out_dir / "lookup").cells
 
     values = dict(published.select("lookup_key", "prediction").collect())
     _, expected = run_sql(serving_sql.DOCUMENT_ANSWERS, small_dir)
@@ -114,14 +137,15 @@ def test_the_release_cycle_answers_from_what_it_published(spark, small_dir, read
     assert rmse_of(published, readings) == close(plain_fit(readings)[-1])
 
 
-def test_a_registered_model_scores_like_the_fitted_one(spark, small_dir, readings, tmp_path):
-    errors = training.register_trained_model(spark, small_dir, tmp_path).collect()
+@pytest.mark.runs(job=training.register_trained_model, tables="small_dir")
+def test_a_registered_model_scores_like_the_fitted_one(spark, small_dir, readings, run):
+    errors = run.result.collect()
 
     (new,) = [row for row in errors if row.is_new]
     assert new.rmse == close(plain_fit(readings)[-1])
     _, saved = run_sql(models_sql.MODEL_RANKING, small_dir)
     assert_same_rows([row[:5] for row in errors if not row.is_new], [row[:5] for row in saved])
-    (folder,) = Versions(spark, tmp_path / "registered_model").current_paths()
+    (folder,) = Versions(spark, run.out_dir / "registered_model").current_paths()
     (check,) = models.check_saved_models(spark, folder).collect()
     assert (check.model_id, check.tree_count, check.is_complete) == (new.model_id, 20, True)
 
@@ -140,28 +164,30 @@ def test_a_model_folder_and_a_mapping_file_give_a_lookup(spark, inputs, tmp_path
     }
 
 
-def test_each_region_gets_a_model_of_its_own_readings(spark, awkward_dir, tmp_path):
-    cells = training.train_region_models(spark, awkward_dir, tmp_path)
+@pytest.mark.runs(job=training.train_region_models, tables="awkward_dir")
+def test_each_region_gets_a_model_of_its_own_readings(spark, awkward_dir, run):
+    cells = run.result
     for region, own in usable_readings(awkward_dir).groupby("region"):
         assert rmse_of(cells, own) == close(plain_fit(own, CALENDAR)[-1])
-        path = region_model_path(tmp_path / "region_models", region)
+        path = region_model_path(run.out_dir / "region_models", region)
         saved = saved_grid(spark, path, awkward_dir)
         assert rmse_of(saved, own) == pytest.approx(rmse_of(cells, own))
     assert cells.count() == 4 * 2016
 
 
-def test_holdout_errors_are_those_of_a_fit_on_earlier_readings(spark, small_dir, sides, tmp_path):
+@pytest.mark.runs(job=training.evaluate_on_holdout, tables="small_dir")
+def test_holdout_errors_are_those_of_a_fit_on_earlier_readings(spark, small_dir, sides, run):
     early, late = sides
-    report = training.evaluate_on_holdout(spark, small_dir, tmp_path).toPandas().set_index("region")
+    report = run.result.toPandas().set_index("region")
 
     def pooled(error, count):
         return np.sqrt((report[error] ** 2 * report[count]).sum() / report[count].sum())
 
     assert pooled("train_rmse", "train_count") == close(plain_fit(early)[-1])
-    saved = saved_grid(spark, tmp_path / "holdout_model", small_dir)
+    saved = saved_grid(spark, run.out_dir / "holdout_model", small_dir)
     assert pooled("test_rmse", "test_count") == pytest.approx(rmse_of(saved, late))
     assert pooled("test_rmse", "test_count") < pooled("baseline_rmse", "test_count")
-    tested = StoredTable(spark, tmp_path / "holdout_predictions").read().toPandas()
+    tested = StoredTable(spark, run.out_dir / "holdout_predictions").read().toPandas()
     assert sorted(tested.reading_id) == sorted(late.reading_id)
     for region, own in tested.groupby("region"):
         assert report.test_mae[region] == pytest.approx(own.residual.abs().mean())
@@ -181,8 +207,9 @@ def test_each_quarter_is_tested_on_a_fit_of_all_before_it(spark, small_dir, read
     assert sum(row.test_count * (row.baseline_rmse**2 - row.test_rmse**2) for row in quarters) > 0
 
 
-def test_tuning_refits_the_best_on_everything(spark, small_dir, readings, sides, tmp_path):
-    candidates = training.tune_load_model(spark, small_dir, tmp_path).collect()
+@pytest.mark.runs(job=training.tune_load_model, tables="small_dir")
+def test_tuning_refits_the_best_on_everything(spark, small_dir, readings, sides, run):
+    candidates = run.result.collect()
 
     plain = {depth: plain_fit(sides[0], trees=40, depth=depth) for depth in (3, 5, 7)}
     assert {(row.max_depth, row.tree_count): row.train_rmse for row in candidates} == close(
@@ -191,12 +218,14 @@ def test_tuning_refits_the_best_on_everything(spark, small_dir, readings, sides,
     (best,) = [row for row in candidates if row.is_best]
     assert best.validation_rmse == min(row.validation_rmse for row in candidates)
     refit = plain_fit(readings, trees=best.tree_count, depth=best.max_depth)[-1]
-    assert rmse_of(saved_grid(spark, tmp_path / "tuned_model", small_dir), readings) == close(refit)
+    saved = saved_grid(spark, run.out_dir / "tuned_model", small_dir)
+    assert rmse_of(saved, readings) == close(refit)
 
 
-def test_families_are_fitted_and_the_best_is_saved(spark, small_dir, sides, tmp_path):
+@pytest.mark.runs(job=training.compare_model_families, tables="small_dir")
+def test_families_are_fitted_and_the_best_is_saved(spark, small_dir, sides, run):
     early, late = sides
-    rows = training.compare_model_families(spark, small_dir, tmp_path).collect()
+    rows = run.result.collect()
 
     errors = {row.family: row.train_rmse for row in rows}
     design = np.column_stack([early[list(FEATURES)], np.ones(len(early))])
@@ -211,7 +240,7 @@ def test_families_are_fitted_and_the_best_is_saved(spark, small_dir, sides, tmp_
     )
     (best,) = [row for row in rows if row.is_best]
     assert best.validation_rmse == min(row.validation_rmse for row in rows)
-    path = tmp_path / "best_family_model"
+    path = run.out_dir / "best_family_model"
     assert Regressor.load(spark, path).family == best.family
     assert rmse_of(saved_grid(spark, path, small_dir), late) == pytest.approx(best.validation_rmse)
 
@@ -237,24 +266,26 @@ def test_early_stopping_counts_the_spread_within_cells(spark, tables_with):
     assert_stops_by_the_rule(stopped.report.collect())
 
 
-def test_early_stopping_follows_from_the_reported_errors(spark, small_dir, sides, tmp_path):
-    rows = training.train_with_early_stopping(spark, small_dir, tmp_path).collect()
+@pytest.mark.runs(job=training.train_with_early_stopping, tables="small_dir")
+def test_early_stopping_follows_from_the_reported_errors(spark, small_dir, sides, run):
+    rows = run.result.collect()
 
     assert_stops_by_the_rule(rows)
     assert [row.train_mse**0.5 for row in rows] == close(plain_fit(sides[0], trees=len(rows)))
-    saved = saved_grid(spark, tmp_path / "early_stopped_model", small_dir)
+    saved = saved_grid(spark, run.out_dir / "early_stopped_model", small_dir)
     assert rmse_of(saved, sides[1]) ** 2 == pytest.approx(rows[-2].validation_mse)
 
 
-def test_continued_boosting_saves_a_model_that_can_serve(spark, small_dir, readings, tmp_path):
-    rows = sorted(training.continue_boosting(spark, small_dir, tmp_path).collect())
+@pytest.mark.runs(job=training.continue_boosting, tables="small_dir")
+def test_continued_boosting_saves_a_model_that_can_serve(spark, small_dir, readings, run):
+    rows = sorted(run.result.collect())
     before = Inputs(spark, small_dir)
 
     plain = plain_fit(readings, trees=10, start=readings.score.to_numpy())
     assert [row.rmse for row in rows] == close([rmse(readings.residual), *plain])
     stored_trees = before.serving_model.tree_count
     assert [row[:3] for row in rows] == [(n, stored_trees + n, len(readings)) for n in range(11)]
-    (folder,) = Versions(spark, tmp_path / "continued_model").current_paths()
+    (folder,) = Versions(spark, run.out_dir / "continued_model").current_paths()
     (check,) = models.check_saved_models(spark, folder).collect()
     assert check.is_complete and check.model_id not in {model.model_id for model in before.models}
     after = Inputs(spark, folder)
