@@ -31,7 +31,10 @@ def is_pending(table: StoredTable, batch_id: int) -> bool:
 
     Writers commit ``batch_id`` together with the rows, so the answer is never in doubt.
     """
-    return table.properties.get("batch_id", -1) < batch_id
+    applied = table.properties.get("batch_id", -1)
+    if applied > batch_id:
+        raise RuntimeError(f"{table.versions.path} is ahead of the stream's checkpoint.")
+    return applied < batch_id
 
 
 def merge_once(

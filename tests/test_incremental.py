@@ -12,9 +12,11 @@ from loadcast.models.training import TreeSettings
 from loadcast.plans import history_sql, releases_sql, serving_sql, streams, streams_sql
 from loadcast.sources.lookups import read_lookup
 from loadcast.sources.merges import AnswerLog, CurrentLookup, ScoredHistory
+from loadcast.sources.stored import StoredTable
 from loadcast.sources.tables import READINGS, RELEASES, REQUESTS
 from loadcast.sources.versions import Versions
 from loadcast.streaming import answers, deployment, monitors, retraining
+from loadcast.streaming.batches import is_pending
 from loadcast.streaming.replay import running
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, frame, run_sql
@@ -155,6 +157,13 @@ def test_a_stream_survives_disorder_and_crashes(spark, inputs, tmp_path, fail_co
     assert_matches(read(spark, str(folder)), sql, inputs.data_dir)
 
 
+def test_a_table_ahead_of_its_checkpoint_is_an_error_and_not_a_skip(spark, tmp_path):
+    table = StoredTable(spark, tmp_path).replace(spark.range(1), batch_id=4)
+    assert [is_pending(table, batch_id) for batch_id in (4, 5)] == [False, True]
+    with pytest.raises(RuntimeError, match="ahead"):
+        is_pending(table, 0)
+
+
 def test_a_late_reading_unites_runs_stored_in_different_partitions(spark, inputs, tmp_path):
     def reading(hour):
         ts = awkward.START + timedelta(hours=hour)

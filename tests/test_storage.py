@@ -1,4 +1,7 @@
-"""Publishing, reading back, and what is left behind when a write or its audit fails."""
+"""Publishing, reading back, and what is left behind when a write or its audit fails.
+
+The damaged documents, mappings and CSV files are made up for the tests.
+"""
 
 import json
 from dataclasses import replace

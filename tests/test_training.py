@@ -305,6 +305,9 @@ def test_one_reading_on_each_side_is_enough(spark, tables_with):
     assert_same_rows(
         families.report.collect(), [(name, 1, 1, 0.0, 3.0, name == "boosted") for name in FAMILIES]
     )
+    tuned = selection.tune(split, depths=(2, 1), tree_counts=(2, 1))
+    assert tuned.report.where("is_best").first()[:2] == (1, 1)
+    assert (tuned.model.model.getMaxDepth(), tuned.model.tree_count) == (1, 1)
     stopped = selection.stop_early(split)
     assert stopped.report.collect() == [(1, 0.0, 9.0, True), (2, 0.0, 9.0, False)]
     predictions = score(feature_grid(spark, inputs.grid), stopped.model).select("prediction")
