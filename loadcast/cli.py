@@ -80,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     master, command = options.pop("master"), options.pop("command")
-    command(SparkSession.getActiveSession() or build_session(master), **options)
+    command(build_session(master), **options)
 
 
 def _add_functions(

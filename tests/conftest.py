@@ -11,9 +11,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone has daylight saving time, so that any dependence on it shows."""
+    """Tasks get a second attempt. The time zone has daylight saving, so dependence on it shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -4,7 +4,8 @@ import pytest
 
 from loadcast.cli import JOBS, SERVICES, main
 from loadcast.sources.stored import StoredTable
-from loadcast.sources.tables import REQUESTS
+from loadcast.sources.tables import READINGS, RELEASES, REQUESTS
+from loadcast.streaming import deployment, monitors, retraining
 from loadcast.streaming.answers import read_answers
 from tests import awkward
 
@@ -31,6 +32,31 @@ def test_a_published_lookup_serves_a_watched_folder(spark, awkward_dir, tmp_path
     assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 4 * 2016
 
 
+def test_every_service_works_off_its_inbox(spark, awkward_dir, tmp_path, background):
+    tables, lookup = ["--input", awkward_dir], ["--lookup", tmp_path / "lookup"]
+    services = {
+        "retrain": (READINGS, tables + lookup, retraining.read_decisions),
+        "latest_answers": (REQUESTS, tables + lookup, retraining.read_latest_answers),
+        "lookup_answers": (REQUESTS, tables, read_answers),
+        "live_answers": (REQUESTS, tables, read_answers),
+        "outcome_counts": (REQUESTS, tables, monitors.read_outcome_counts),
+        "forecast_errors": (READINGS, tables, monitors.read_window_errors),
+        "observed_load": (READINGS, tables, monitors.read_observed_load),
+        "deviation_alerts": (READINGS, tables, monitors.read_alerts),
+        "release_gate": (RELEASES, [], deployment.read_deployed),
+    }
+
+    def stored_rows(name):
+        table, options, read = services[name]
+        inbox, output = tmp_path / f"{name}-inbox", tmp_path / name
+        inbox.mkdir()
+        shutil.copy(table.path(awkward_dir), inbox)
+        command("watch", name, *options, "--inbox", inbox, "--output", output, "--drain")
+        return read(spark, output).count()
+
+    assert all(background.map(stored_rows, SERVICES))
+
+
 def test_a_report_takes_its_options_and_is_stored_under_its_name(spark, awkward_dir, tmp_path):
     job = "worst_predicted_readings"
     command("run", job, "--input", awkward_dir, "--output", tmp_path, "--count", 2)

@@ -6,13 +6,15 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from loadcast.models.training import TreeSettings
+from loadcast.operators.answers import predict_lookup
 from loadcast.plans import history_sql, releases_sql, serving_sql, streams, streams_sql
 from loadcast.sources.lookups import read_lookup
 from loadcast.sources.merges import AnswerLog, CurrentLookup, ScoredHistory
-from loadcast.sources.stored import StoredTable
+from loadcast.sources.stored import StoredTable, store
 from loadcast.sources.tables import READINGS, RELEASES, REQUESTS
 from loadcast.sources.versions import Versions
 from loadcast.streaming import answers, deployment, monitors, retraining
@@ -92,6 +94,24 @@ def test_merging_survives_disorder_failure_and_repeats(spark, inputs, tmp_path,
     assert_matches(stored, sql, inputs.data_dir)
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, inputs, tmp_path):
+    def dying_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    def flaky(rows):
+        return rows.mapInArrow(dying_on_first_attempt, rows.schema)
+
+    answered = store(predict_lookup(flaky(inputs.requests), inputs.served_lookup), tmp_path / "all")
+    history = ScoredHistory(spark, tmp_path, "month")
+    for _ in range(2):
+        history.merge(flaky(inputs.readings), inputs.serving_scores)
+
+    assert_matches(answered, serving_sql.LOOKUP_ANSWERS, inputs.data_dir)
+    assert_matches(history.table.read(), history_sql.LATEST_REVISIONS, inputs.data_dir)
+
+
 STREAMS = {
     "answers": (
         REQUESTS,
