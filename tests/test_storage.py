@@ -27,7 +27,13 @@ from loadcast.sources.lookups import (
     write_lookup_document,
 )
 from loadcast.sources.mappings import read_regions
-from loadcast.sources.stored import Partitioning, StoredTable, read_quarantined, store
+from loadcast.sources.stored import (
+    APPENDS_TO_FOLD,
+    Partitioning,
+    StoredTable,
+    read_quarantined,
+    store,
+)
 from loadcast.sources.versions import RETAINED_VERSIONS, Versions
 from tests import awkward
 from tests.support import assert_same_rows, frame
@@ -85,6 +91,18 @@ def test_a_writer_clears_only_its_own_old_versions(spark, tmp_path):
     assert len(list(tmp_path.glob("v*"))) == 2 + RETAINED_VERSIONS
 
 
+@pytest.mark.parametrize("partitioning", [None, BY_PARITY])
+def test_small_appends_do_not_pile_up(spark, tmp_path, partitioning):
+    table, batches = StoredTable(spark, tmp_path, partitioning), APPENDS_TO_FOLD + 1
+    for batch in range(batches):
+        overlapping = spark.range(2 * batch + 2, numPartitions=1)
+        table.append(table.unseen(overlapping, ["id"]), batch_id=batch)
+
+    assert ids(table.read()) == list(range(2 * batches))
+    assert ids(table.last_written()) == [2 * batches - 2, 2 * batches - 1]
+    assert len(table.versions.current_paths()) == 2 * len(table.partitions)
+
+
 def test_a_lookup_reads_back_with_its_manifest(spark, inputs, tmp_path):
     grid = Grid.of({"B-2": 1, "A": 1}, Bounds(hour=(6, 7), day=(1, 1), month=(11, 12)))
     lookup = replace(precompute(spark, inputs.serving_model, grid), version="spring")
