@@ -47,7 +47,7 @@ def merge_reading_revisions(
     scores = Inputs(spark, data_dir).serving_scores.pinned()
     period = partition_period(spark, READINGS, data_dir)
     history = ScoredHistory(spark, output_path(spark, out_dir, "current_history"), period)
-    for delivery in deliveries(spark, READINGS, data_dir):
+    for delivery in deliveries(READINGS.scan(spark, data_dir), READINGS.arrival):
         history.merge(delivery, scores)
     return history.table.read().select(
         "meter_id", "ts", "reading_id", "region", "energy", "prediction"

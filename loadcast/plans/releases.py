@@ -47,7 +47,7 @@ def merge_lookup_releases(
     """Fold the releases, in two deliveries, into one stored lookup; the newest value wins."""
     grid = Inputs(spark, data_dir).grid
     current = CurrentLookup(spark, output_path(spark, out_dir, "merged_lookup"))
-    for delivery in deliveries(spark, RELEASES, data_dir, count=2):
+    for delivery in deliveries(RELEASES.read(spark, data_dir), RELEASES.arrival, count=2):
         current.merge(delivery, grid)
     return current.table.read().select("lookup_key", "prediction", "release_id", "published_at")
 

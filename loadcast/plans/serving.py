@@ -103,7 +103,7 @@ def merge_answer_batches(
     lookup = Inputs(spark, data_dir).served_lookup.pinned()
     period = partition_period(spark, REQUESTS, data_dir)
     log = AnswerLog(spark, output_path(spark, out_dir, "answer_log"), period)
-    arrived = deliveries(spark, REQUESTS, data_dir)
+    arrived = deliveries(REQUESTS.scan(spark, data_dir), REQUESTS.arrival)
     for delivery in [*arrived, arrived[-1]]:
         log.merge(delivery, lookup)
     received_date = F.to_date("received_at").alias("received_date")

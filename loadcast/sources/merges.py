@@ -27,7 +27,7 @@ class AnswerLog:
         self.table = StoredTable(spark, path, Partitioning.by_period("received_at", period))
 
     def merge(self, requests: DataFrame, lookup: Lookup) -> None:
-        """Answer and append the requests that have no answer yet. Nothing stored is rewritten."""
+        """Answer and append the requests that have no answer yet. Stored answers never change."""
         answers = predict_lookup(self.table.unseen(requests, ["request_id"]), lookup)
         self.table.append(answers.select("request_id", "received_at", *OUTCOME))
 

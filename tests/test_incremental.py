@@ -260,3 +260,7 @@ def test_retraining_while_serving_answers_every_request_once(spark, small_dir):
     )
     versions = [row.lookup_version for row in given]
     assert versions == sorted(versions) and versions[0] == "retrain-0"
+
+
+def test_retraining_while_serving_needs_no_rows(spark, empty_dir):
+    assert streams.stream_retrain_while_serving(spark, empty_dir).collect() == []
