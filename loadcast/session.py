@@ -22,3 +22,13 @@ def build_session(
     """Start a session. Without ``master``, spark-submit or Spark's defaults choose one."""
     builder = SparkSession.builder.appName("loadcast").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of ``spark`` with other SQL settings. The caller's own session stays as it is."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    return copy

@@ -18,6 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, which mean the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -50,11 +54,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
