@@ -1,7 +1,7 @@
 """Strict, type-preserving JSON on top of ``from_json``.
 
 Accepted is RFC 8259 plus the numbers ``NaN``, ``Infinity`` and ``-Infinity``; the last of a
-repeated name wins. On its own, ``from_json`` falls short in three ways, and the text is prepared to
+repeated name wins. On its own, ``from_json`` falls short in five ways, and the text is prepared to
 close each gap:
 
 * Read as STRING, ``14`` and ``"14"`` look alike. So every string value gets a one-letter mark in
@@ -11,6 +11,12 @@ close each gap:
   without a mark, so no input can forge it.
 * It takes ``+Infinity``, ``+INF`` and ``-INF`` for numbers. So their ``I`` is written as an escape,
   which changes nothing inside a string and is a syntax error outside.
+* It refuses a name of over 50,000 characters. So a long name is carried as the value of a member of
+  its own, under another mark, and ``as_members`` puts it back.
+* It cannot hand back a value nested over 1,000 deep. So once such a text is known to be valid, its
+  deep arrays and objects are emptied. Nothing reads further than their type.
+
+The last two steps are taken only for a text that has failed to parse and may need them.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from loadcast.functions.numbers import finite_or_null
 
 STRING, NUMBER, BOOLEAN, NESTED = "string", "number", "boolean", "nested"
 
-_MARK = "s"
+_MARK, _NAME_MARK = "s", "k"
 _SEAL = '"_seal":"intact"}'
 _ESCAPED_I = rf"\u{ord('I'):04x}"
 
@@ -34,6 +40,13 @@ _UP_TO_FINAL_BRACE = rf"(?s)\A{_SPACE}(\{{.*)\}}{_SPACE}\z"
 _STRING_REST = r'[^"\\]*(?:\\.[^"\\]*)*+"'
 _NEXT_STRING_VALUE = rf'(?s)\G((?:[^"]*"{_STRING_REST}{_SPACE}:)*+[^"]*")({_STRING_REST})'
 
+_LONG_NAME_CHARS = 10_000
+_SHORT_STRING_REST = rf'(?:[^"\\]|\\.){{0,{_LONG_NAME_CHARS}}}+"'
+_NO_LONG_NAME = rf'[^"]*+"(?:{_SHORT_STRING_REST}|{_STRING_REST}(?!{_SPACE}:))'
+_NEXT_LONG_NAME = rf'(?s)\G((?:{_NO_LONG_NAME})*+[^"]*+)"({_STRING_REST})'
+_DEEP_NESTING, _KEPT_DEPTH = 1000, 8
+_BRACKET_AND_SEQUEL = rf'(?s)[\[\]{{}}](?:[^"\[\]{{}}]++|"{_STRING_REST})*+'
+
 _UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -61,9 +74,31 @@ def parse_object(text: Column, members: str = "") -> Column:
             unclosed != "", F.concat(marked, F.lit("," + _SEAL))
         )
 
-    sealed = let(F.regexp_extract(text, _UP_TO_FINAL_BRACE, 1), seal)
-    schema = ", ".join(filter(None, [members, "_seal STRING, _corrupt STRING"]))
-    return F.from_json(sealed, schema, _OPTIONS)
+    def read(sealed: Column, wanted: str = members) -> Column:
+        schema = ", ".join(filter(None, [wanted, "_seal STRING, _corrupt STRING"]))
+        return F.from_json(sealed, schema, _OPTIONS)
+
+    def read_shallow(carried: Column) -> Column:
+        return read(F.when(let(read(carried, ""), is_sound), _without_depths(carried)))
+
+    def parse(sealed: Column) -> Column:
+        may_exceed_limits = (F.octet_length(sealed) > _DEEP_NESTING) & (
+            (F.regexp_count(sealed, F.lit(r"[\[{]")) >= _DEEP_NESTING)
+            | sealed.rlike(_NEXT_LONG_NAME)
+        )
+        again = let(_carry_long_names(sealed), read_shallow)
+        return let(
+            read(sealed),
+            lambda first: F.when(~is_sound(first) & may_exceed_limits, again).otherwise(first),
+        )
+
+    return let(let(F.regexp_extract(text, _UP_TO_FINAL_BRACE, 1), seal), parse)
+
+
+def parse_members(text: Column) -> Column:
+    """``as_members`` of a text that is exactly one flat JSON object; null if it is no object."""
+    marked = _carry_long_names(mark_strings(F.btrim(text, F.lit(" \t\r\n"))))
+    return as_members(F.when(let(parse_object(text), is_sound), marked))
 
 
 def is_sound(parsed: Column) -> Column:
@@ -106,9 +141,59 @@ def as_array(value: Column) -> Column:
     return F.from_json(F.when(value.startswith("["), value), "ARRAY<STRING>", _OPTIONS)
 
 
-def as_map(value: Column) -> Column:
-    """The marked members of a marked object, in order and with repeats; null for other types."""
-    return F.from_json(F.when(value.startswith("{"), value), "MAP<STRING, STRING>", _OPTIONS)
+def as_members(value: Column) -> Column:
+    """A marked object's ``key`` and marked ``value`` pairs, in order and with repeats; else null."""
+
+    def is_name(member: Column) -> Column:
+        return member["value"].startswith(_NAME_MARK).eqNullSafe(True)
+
+    def with_long_names(members: Column) -> Column:
+        def named(member: Column, place: Column) -> Column:
+            before = F.get(members, place - 1)
+            carried = member.withField("key", F.substr(before["value"], F.lit(2)))
+            return F.when(is_name(before), carried).otherwise(member)
+
+        return F.filter(F.transform(members, named), lambda member: ~is_name(member))
+
+    def read(marked: Column) -> Column:
+        return F.from_json(F.when(marked.startswith("{"), marked), "MAP<STRING, STRING>", _OPTIONS)
+
+    return let(F.map_entries(let(value, read)), with_long_names)
+
+
+def _carry_long_names(marked: Column) -> Column:
+    return F.regexp_replace(marked, _NEXT_LONG_NAME, f'$1"":"{_NAME_MARK}$2,""')
+
+
+def _without_depths(valid: Column) -> Column:
+    """Valid JSON with the arrays and objects below ``_KEPT_DEPTH`` emptied.
+
+    The text is cut before each bracket. Depth is opening less closing brackets, so it follows from
+    a piece's place among all pieces and its place among those of its own kind.
+    """
+
+    def surplus(piece: Column, own_place: Column) -> Column:
+        return 2 * own_place + 1 - piece["place"]
+
+    def opens(piece: Column) -> Column:
+        return kind_of(piece["text"]) == NESTED
+
+    def opening(piece: Column, own_place: Column) -> Column:
+        depth, text = surplus(piece, own_place), piece["text"]
+        bare = F.when(depth == _KEPT_DEPTH + 1, F.left(text, F.lit(1)))
+        return piece.withField("text", F.when(depth <= _KEPT_DEPTH, text).otherwise(bare))
+
+    def shallow(pieces: Column) -> Column:
+        closing = F.filter(pieces, lambda piece: ~opens(piece))
+        kept = F.concat(
+            F.transform(F.filter(pieces, opens), opening),
+            F.filter(closing, lambda piece, place: -surplus(piece, place) <= _KEPT_DEPTH),
+        )
+        return F.array_join(F.sort_array(kept)["text"], "")
+
+    texts = F.regexp_extract_all(valid, F.lit(_BRACKET_AND_SEQUEL), 0)
+    placed = F.transform(texts, lambda text, at: F.struct(at.alias("place"), text.alias("text")))
+    return let(placed, shallow)
 
 
 def _spoil_lax_numbers(text: Column) -> Column:

@@ -171,24 +171,25 @@ def _contents(text_col: str) -> Column:
             .when(document.isNull(), "not a JSON object")
             .when(document["predictions"].isNull(), "no predictions object")
         )
-        region_index = strict_json.as_map(document["region_index"])
-        return let(
-            _last_of_each_key(document["predictions"]),
-            lambda distinct: F.struct(
-                fault.alias("fault"),
-                distinct["predictions"].alias("predictions"),
-                distinct["repeated_keys"].cast("long").alias("repeated_keys"),
-                F.coalesce(F.array_distinct(F.map_keys(region_index)), F.array()).alias("covered"),
-                strict_json.as_array(document["features"]).alias("features"),
-                strict_json.as_array(document["regions"]).alias("regions"),
-                region_index.alias("region_index"),
-                strict_json.as_integer(document["schema_version"]).alias("schema_version"),
-                strict_json.as_integer(document["count"], "long").alias("stored_count"),
-            ),
+        distinct, region_index = document["predictions"], document["region_index"]
+        return F.struct(
+            fault.alias("fault"),
+            distinct["predictions"].alias("predictions"),
+            distinct["repeated_keys"].cast("long").alias("repeated_keys"),
+            F.coalesce(F.array_distinct(region_index["key"]), F.array()).alias("covered"),
+            strict_json.as_array(document["features"]).alias("features"),
+            strict_json.as_array(document["regions"]).alias("regions"),
+            region_index.alias("region_index"),
+            strict_json.as_integer(document["schema_version"]).alias("schema_version"),
+            strict_json.as_integer(document["count"], "long").alias("stored_count"),
         )
 
-    typed = _parse(text, "MAP<STRING, DOUBLE>", _finite_doubles)
-    return let(F.coalesce(typed, _parse(text, "STRING", _finite_members)), contents)
+    def with_region_index(document: Column) -> Column:
+        return document.withField("region_index", strict_json.as_members(document["region_index"]))
+
+    typed = _parse(text, "MAP<STRING, DOUBLE>", _from_doubles)
+    parsed = F.coalesce(typed, _parse(text, "STRING", _from_marked))
+    return let(let(parsed, with_region_index), contents)
 
 
 def _parse(text: Column, predictions_type: str, convert: Callable[[Column], Column]) -> Column:
@@ -202,17 +203,28 @@ def _parse(text: Column, predictions_type: str, convert: Callable[[Column], Colu
     return let(strict_json.parse_object(text, members), converted)
 
 
-def _finite_doubles(doubles: Column) -> Column:
-    return F.transform_values(doubles, lambda _, value: finite_or_null(value))
+def _from_doubles(doubles: Column) -> Column:
+    def distinct(finite: Column) -> Column:
+        return _last_of_each_key(F.map_keys(finite), F.map_entries(finite), finite)
+
+    return let(F.transform_values(doubles, lambda _, value: finite_or_null(value)), distinct)
+
 
+def _from_marked(marked: Column) -> Column:
+    def as_finite(member: Column) -> Column:
+        return member.withField("value", strict_json.as_finite(member["value"]))
 
-def _finite_members(marked: Column) -> Column:
-    members = strict_json.as_map(marked)
-    return F.transform_values(members, lambda _, value: strict_json.as_finite(value))
+    def distinct(finite: Column) -> Column:
+        return _last_of_each_key(finite["key"], finite, F.map_from_entries(finite))
 
+    return let(F.transform(strict_json.as_members(marked), as_finite), distinct)
 
-def _last_of_each_key(written: Column) -> Column:
-    """Struct of ``predictions`` and ``repeated_keys``. Only a map with repeats pays for a sort."""
+
+def _last_of_each_key(keys: Column, members: Column, as_written: Column) -> Column:
+    """Struct of ``predictions`` and ``repeated_keys``; null without keys.
+
+    Only members with repeats pay for a sort. Otherwise the map ``as_written`` is the result.
+    """
 
     def numbered(member: Column, place: Column) -> Column:
         return F.struct(member["key"].alias("key"), place.alias("place"), member.alias("member"))
@@ -228,7 +240,7 @@ def _last_of_each_key(written: Column) -> Column:
     def result(predictions: Column, repeated: Column) -> Column:
         return F.struct(predictions.alias("predictions"), repeated.alias("repeated_keys"))
 
-    keys = F.map_keys(written)
     has_repeats = F.array_size(F.array_distinct(keys)) < F.array_size(keys)
-    by_key = F.sort_array(F.transform(F.map_entries(written), numbered))
-    return F.when(has_repeats, let(by_key, without_repeats)).otherwise(result(written, F.lit(0)))
+    by_key = F.sort_array(F.transform(members, numbered))
+    sorted_out = F.when(has_repeats, let(by_key, without_repeats))
+    return sorted_out.when(keys.isNotNull(), result(as_written, F.lit(0)))

@@ -34,14 +34,11 @@ def load_mappings(files: DataFrame, fallback: Grid) -> DataFrame:
     its first place and last value; of names that are equal once normalised, the later wins. Any
     other file gives the whole ``fallback``, never a mix. A file is judged within its own row.
     """
-    text, written = F.col("json_text"), F.col("written")
-    is_object = let(strict_json.parse_object(text), strict_json.is_sound)
-    marked = strict_json.mark_strings(F.btrim(text, F.lit(" \t\r\n")))
-    members = strict_json.as_map(F.when(is_object, marked))
+    written, members = F.col("written"), strict_json.parse_members(F.col("json_text"))
 
     def integers_by_name(members: Column) -> Column:
-        integers = F.transform(F.map_values(members), lambda value: strict_json.as_integer(value))
-        return _last_value_wins(F.map_keys(members), integers)
+        integers = F.transform(members["value"], lambda value: strict_json.as_integer(value))
+        return _last_value_wins(members["key"], integers)
 
     indexes = F.map_values(written)
     sound = (F.array_size(indexes) > 0) & F.forall(indexes, lambda index: index.isNotNull())

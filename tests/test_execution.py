@@ -10,7 +10,7 @@ from loadcast.functions.cells import slot_fields
 from loadcast.operators.answers import predict_live, predict_lookup, predict_with_fallback
 from loadcast.operators.documents import audit_documents, loading_documents
 from loadcast.operators.lookup import lookup_predictions
-from loadcast.operators.validation import accepted_requests
+from loadcast.operators.validation import accepted_requests, parse_requests
 from loadcast.plans import features, history, models, regions, releases, serving, traffic
 from loadcast.sources.tables import RELEASES, REQUESTS
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -51,7 +51,9 @@ def test_answering_never_shuffles_requests(spark, inputs):
 def test_filters_reach_the_scan_without_repeating_the_parse(spark, inputs):
     accepted = accepted_requests(REQUESTS.scan(spark, inputs.data_dir), inputs.grid)
     plan = physical_plan(accepted.where("hour > 3 AND caller_id = 2").select("region"))
-    assert plan.count("from_json(") == 1
+    parsed_once = physical_plan(parse_requests(REQUESTS.scan(spark, inputs.data_dir)))
+    assert plan.count("regexp_extract(body") == 1
+    assert plan.count("from_json(") == parsed_once.count("from_json(")
     assert "EqualTo(caller_id,2)" in plan
     assert "ReadSchema: struct<caller_id:bigint,body:string>" in plan
 
