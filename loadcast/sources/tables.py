@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcast.session import in_session, session_with
 from loadcast.sources.files import Files
 
 # Spark's default floor for the size of a file split.
@@ -17,20 +19,23 @@ class Table:
     """A Parquet file or folder called ``<name>.parquet``.
 
     ``arrival`` names the column that orders rows as they came in. ``holds_text`` marks tables whose
-    rows are costly to parse although they compress to very little.
+    rows are costly to parse although they compress to very little. Spark's reader holds 4,096 rows
+    at once whatever their size, so a table of whole documents sets fewer as ``rows_per_batch``.
     """
 
     name: str
     schema: str
     arrival: str | None = None
     holds_text: bool = False
+    rows_per_batch: int | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as Spark splits it. Fails at once if the table is absent."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        path = self.path(data_dir)
+        return self._open(spark, lambda session: session.read.schema(self.schema).parquet(path))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like ``scan``, but a text table too small to give each core a split is spread out."""
@@ -44,10 +49,26 @@ class Table:
         )
         return rows.repartition(cores) if too_few_splits else rows
 
-    def watch(self, spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-        """Stream the Parquet files of this table's schema that appear anywhere under ``inbox``."""
-        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
-        return reader.parquet(inbox)
+    def watch(self, spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+        """Stream the Parquet files of this table's schema that appear anywhere under ``inbox``.
+
+        A backlog is worked off in batches of about ``batch_bytes``, and of at least one file.
+        """
+        options = {"recursiveFileLookup": "true"}
+        if batch_bytes:
+            options["maxBytesPerTrigger"] = str(batch_bytes)
+
+        def stream(session: SparkSession) -> DataFrame:
+            return session.readStream.schema(self.schema).options(**options).parquet(inbox)
+
+        return self._open(spark, stream)
+
+    def _open(self, spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+        """A scan keeps the batch size of the session that opened it, so no other is affected."""
+        if not self.rows_per_batch:
+            return read(spark)
+        batch_size = {"spark.sql.parquet.columnarReaderBatchSize": str(self.rows_per_batch)}
+        return in_session(read(session_with(spark, batch_size)), spark)
 
 
 REQUESTS = Table(
@@ -79,9 +100,12 @@ RELEASES = Table(
     "release_id BIGINT, published_at TIMESTAMP_NTZ, json_text STRING",
     arrival="published_at",
     holds_text=True,
+    rows_per_batch=16,
 )
 MAPPING_FILES = Table("mapping_files", "mapping_id BIGINT, json_text STRING", holds_text=True)
-FEATURE_FILES = Table("feature_files", "file_id BIGINT, csv_text STRING", holds_text=True)
+FEATURE_FILES = Table(
+    "feature_files", "file_id BIGINT, csv_text STRING", holds_text=True, rows_per_batch=128
+)
 
 ALL_TABLES = (
     REQUESTS,
