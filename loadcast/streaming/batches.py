@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadcast.operators.ordering import latest_by
+from loadcast.session import in_session, session_with
 from loadcast.sources.stored import StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = Lock()
 
 
 def checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -50,22 +48,13 @@ def upsert_groups(
     """Keep ``table`` equal to a streaming aggregate by upserting the groups that a batch changes.
 
     A group's ``reading_count`` only grows, so the larger one wins and a repeated batch is harmless.
-    Spark fixes the number of state partitions from the session as the query first starts.
+    Spark takes the number of state partitions from the session, so the query gets its own.
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.merge(changed, lambda rows: latest_by(rows, key, ["reading_count"]))
 
-    with _shuffle_partitions_at_most(groups.sparkSession, state_partitions):
-        return checkpointed(groups, folder).outputMode("update").foreachBatch(upsert).start()
-
-
-@contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, most: int) -> Iterator[None]:
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(most, int(usual)))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    spark = groups.sparkSession
+    partitions = min(state_partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    groups = in_session(groups, session_with(spark, {_SHUFFLE_PARTITIONS: str(partitions)}))
+    return checkpointed(groups, folder).outputMode("update").foreachBatch(upsert).start()

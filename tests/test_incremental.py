@@ -264,3 +264,12 @@ def test_retraining_while_serving_answers_every_request_once(spark, small_dir):
 
 def test_retraining_while_serving_needs_no_rows(spark, empty_dir):
     assert streams.stream_retrain_while_serving(spark, empty_dir).collect() == []
+
+
+def test_a_stateful_stream_leaves_the_callers_settings_alone(spark, inputs, tmp_path, monkeypatch):
+    deliver(tmp_path / "inbox", READINGS, awkward.TABLES["load_readings"])
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("The session was changed."))
+    readings = READINGS.watch(spark, str(tmp_path / "inbox"))
+    with running(monitors.observe_load(readings, inputs.grid, str(tmp_path))) as query:
+        query.processAllAvailable()
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 2
