@@ -78,11 +78,9 @@ def feature_importance(model_nodes: DataFrame) -> DataFrame:
 def rank_models(errors: DataFrame, saved_models: DataFrame) -> DataFrame:
     """Number the rows of ``model_errors`` by rising rmse; ties go to the model saved later.
 
-    Errors are comparable only over the same readings, so ranks count within a reading_count.
+    There is one row per saved model, so they are ranked as one group.
     """
-    best_first = Window.partitionBy("reading_count").orderBy(
-        "rmse", F.desc("saved_at"), F.desc("model_id")
-    )
+    best_first = Window.orderBy("rmse", F.desc("saved_at"), F.desc("model_id"))
     return (
         errors.join(saved_models.select("model_id", "saved_at"), "model_id")
         .withColumn("model_rank", F.row_number().over(best_first))

@@ -32,7 +32,7 @@ from loadcast.models.training import (
     fit_family,
     training_cells,
 )
-from loadcast.operators.regions import list_regions
+from loadcast.operators.regions import region_table
 
 TUNED_DEPTHS = (3, 5, 7)
 TUNED_TREE_COUNTS = (10, 20, 40)
@@ -116,7 +116,7 @@ def holdout_errors(split: TimeSplit, model: Regressor, tested: DataFrame, grid:
         rmse(F.col("energy") - split.train.mean).alias("baseline_rmse"),
     )
     return (
-        list_regions(tested.sparkSession, grid)
+        region_table(tested.sparkSession, grid)
         .select("region")
         .join(trained, "region", "left")
         .join(unseen, "region", "left")

@@ -19,7 +19,7 @@ from loadcast.functions.metrics import weighted_mean
 from loadcast.grid import CELL, FEATURES
 from loadcast.operators.cells import with_counts
 from loadcast.operators.lookup import Lookup
-from loadcast.operators.regions import list_regions
+from loadcast.operators.regions import region_table
 
 # A set of features is a bit mask over ``FEATURES``.
 _FEATURE_SETS = list(range(2 ** len(FEATURES)))
@@ -50,7 +50,7 @@ def shapley_effects(usable: DataFrame, scores: Lookup) -> DataFrame:
         f"{name}_effect": F.get(constant(_shapley_weights(bit), "ARRAY<DOUBLE>"), F.col("fixed"))
         for bit, name in enumerate(CELL)
     }
-    regions = list_regions(usable.sparkSession, scores.grid)
+    regions = region_table(usable.sparkSession, scores.grid)
     return (
         _weighted_points(usable, scores, _FEATURE_SETS)
         .withColumn("value", value)

@@ -12,18 +12,24 @@ from loadcast.functions.names import normalize_name
 from loadcast.grid import Grid
 
 
-def list_regions(spark: SparkSession, grid: Grid) -> DataFrame:
-    """Each region with its index and ``name_rank``, its place from 1 in code-point order."""
-    rows = [
-        {"region": name, "region_index": index, "name_rank": rank}
-        for rank, (name, index) in enumerate(grid.regions, start=1)
-    ]
-    return small_table(spark, rows, "region STRING, region_index INT, name_rank INT")
+def list_regions(regions: DataFrame) -> DataFrame:
+    """Each region with its index and ``name_rank``, its place from 1 in code-point order.
+
+    A mapping is a small dimension, so it is ranked as one group.
+    """
+    rank = F.row_number().over(Window.orderBy("region"))
+    return regions.select("region", "region_index", rank.alias("name_rank"))
+
+
+def region_table(spark: SparkSession, grid: Grid) -> DataFrame:
+    """The grid's mapping as (region, region_index) rows."""
+    rows = [{"region": name, "region_index": index} for name, index in grid.regions]
+    return small_table(spark, rows, "region STRING, region_index INT")
 
 
 def encode_regions(rows: DataFrame, grid: Grid) -> DataFrame:
     """Add the mapping's ``region_index`` for each normalised region; null for an unknown one."""
-    dimension = list_regions(rows.sparkSession, grid).drop("name_rank")
+    dimension = region_table(rows.sparkSession, grid)
     return rows.join(join_side(dimension, grid.region_table_bytes), "region", "left")
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from loadcast.operators import regions
 from loadcast.operators.validation import diagnose_fields, well_formed_requests
 from loadcast.plans.inputs import Inputs
-from loadcast.sources.tables import MAPPING_FILES
+from loadcast.sources.tables import MAPPING_FILES, REGIONS
 
 
 def list_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the supported regions by name, with the index that the model uses."""
-    return regions.list_regions(spark, Inputs(spark, data_dir).grid)
+    return regions.list_regions(REGIONS.scan(spark, data_dir))
 
 
 def load_region_mappings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,13 @@ def test_auditing_releases_needs_no_shuffle(spark, inputs):
     assert "Exchange" not in physical_plan(audited)
 
 
+def test_regions_are_ranked_from_their_table_by_code_point(spark, tables_with):
+    names = ["A-1", "A1", "Z", "Ö", "\uff21", "\U0001d400"]
+    listed = regions.list_regions(spark, tables_with(load_regions=[(n, 7) for n in names[::-1]]))
+    assert "load_regions.parquet" in "".join(listed.inputFiles())
+    assert listed.collect() == [(name, 7, rank) for rank, name in enumerate(names, start=1)]
+
+
 def test_history_reports_read_only_the_columns_they_need(spark, awkward_dir):
     plan = physical_plan(history.model_error_slices(spark, awkward_dir))
     assert "ReadSchema: struct<ts:timestamp_ntz,region:string,energy:double>" in plan
