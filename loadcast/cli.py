@@ -26,7 +26,7 @@ from loadcast.plans import (
 )
 from loadcast.plans.inputs import output_path
 from loadcast.session import build_session
-from loadcast.sources.stored import store
+from loadcast.sources.outputs import Output, store
 from loadcast.sources.versions import Versions
 from loadcast.streaming.replay import running
 
@@ -133,6 +133,10 @@ def _watch(spark: SparkSession, function: Callable[..., Any], drain: bool, **opt
 
 
 def _locate(spark: SparkSession, path: str, superseded: bool) -> None:
-    versions = Versions(spark, path)
-    for folder in versions.superseded_paths() if superseded else versions.current_paths():
+    output, versions = Output(spark, path), Versions(spark, path)
+    if output.exists:
+        folders = output.superseded_paths() if superseded else [output.path]
+    else:
+        folders = versions.superseded_paths() if superseded else versions.current_paths()
+    for folder in folders:
         print(folder)

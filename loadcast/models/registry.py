@@ -18,8 +18,8 @@ from loadcast.grid import FEATURES
 from loadcast.models.ensemble import LEAF, TreeEnsemble
 from loadcast.models.regressor import Regressor
 from loadcast.models.training import DEFAULT_SETTINGS, TreeSettings, boost_once
+from loadcast.sources.outputs import Output
 from loadcast.sources.tables import MODEL_NODES, SAVED_MODELS
-from loadcast.sources.versions import Versions
 
 # The columns that are needed of the Parquet files in which Spark ML saves a tree's nodes.
 _SAVED_NODE = (
@@ -116,12 +116,10 @@ def save_ensemble(
         F.localtimestamp().alias("saved_at"),
         F.lit(json.dumps(metadata)).alias("metadata_json"),
     )
-    versions = Versions(spark, path)
-    with versions.draft() as folder:
+    with Output(spark, path).replacement() as folder:
         model.write.parquet(SAVED_MODELS.path(folder))
         nodes.select(identity, "*").hint("rebalance").write.parquet(MODEL_NODES.path(folder))
-    versions.commit([folder])
-    return folder
+    return path
 
 
 def _as_model_nodes(saved: DataFrame) -> DataFrame:

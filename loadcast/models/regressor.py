@@ -8,6 +8,8 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import Model, regression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from loadcast.functions.expressions import constant
 from loadcast.grid import FEATURES, Grid
 from loadcast.models.ensemble import NoModelError
-from loadcast.sources.versions import Versions
+from loadcast.sources.mappings import MAPPING_NAME
+from loadcast.sources.outputs import Output
 
 
 def feature_array(features: Sequence[str | Column] = FEATURES) -> Column:
@@ -71,34 +74,39 @@ class Regressor:
         return self.model.transform(self.assemble(rows)).drop("features")
 
     def save(self, spark: SparkSession, path: str, grid: Grid) -> None:
-        """Replace the model at ``path``.
+        """Replace the model at ``path``, an ordinary Spark ML folder with all parameters.
 
-        A version holds the ordinary Spark ML folder ``model`` with all parameters, and beside it
-        ``region_mapping.json``. Its commit records the family and the feature order.
+        The folder also holds the region mapping, and records the family and the feature order.
         """
-        versions = Versions(spark, path)
-        with versions.draft() as folder:
-            self.model.save(f"{folder}/model")
-            versions.files.create_text(f"{folder}/region_mapping.json", json.dumps(grid.mapping))
-        versions.commit(
-            [folder],
+        output = Output(spark, path)
+        with output.replacement(
             model_class=type(self.model).__name__,
             family=self.family,
             features=self.features,
             categories=self.categories,
-        )
+        ) as draft:
+            self.model.save(draft)
+            output.files.create_text(f"{draft}/{MAPPING_NAME}", json.dumps(grid.mapping))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Regressor:
-        """Load what ``save`` wrote, or a plain ``GBTRegressionModel`` folder saved elsewhere."""
-        versions = Versions(spark, path)
-        if versions.number:
-            record = versions.record
-            model_class = getattr(regression, record["model_class"])
-            model = model_class.load(f"{versions.current_paths()[0]}/model")
+        """Load what ``save`` wrote, or a ``GBTRegressionModel`` of the four features from elsewhere.
+
+        Raises ``NoModelError`` if the folder is absent or holds no such model.
+        """
+        output = Output(spark, path)
+        if output.exists:
+            record = output.record
+            model = getattr(regression, record["model_class"]).load(output.path)
             return cls(
                 model, record["family"], tuple(record["features"]), tuple(record["categories"])
             )
-        if not versions.files.exists(f"{versions.path}/data"):
+        if not output.files.exists(f"{output.path}/data"):
             raise NoModelError(f"There is no saved model at {path}.")
-        return cls(regression.GBTRegressionModel.load(versions.path))
+        try:
+            model = regression.GBTRegressionModel.load(output.path)
+        except (Py4JJavaError, PySparkException) as fault:
+            raise NoModelError(f"The model at {path} does not load.") from fault
+        if model.numFeatures != len(FEATURES):
+            raise NoModelError(f"The model at {path} takes {model.numFeatures} features.")
+        return cls(model)

@@ -31,8 +31,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def predict_lookup(requests: DataFrame, lookup: Lookup) -> DataFrame:
     """Answer from a lookup. A hole in it gives an error row; zero and negative values are hits."""
-    validated = validate_requests(requests, lookup.grid).withColumn("lookup_key", lookup_key())
-    return settle(lookup_predictions(validated, lookup))
+    validated = validate_requests(requests, lookup.grid, listed=lookup.listed_regions)
+    return settle(lookup_predictions(validated.withColumn("lookup_key", lookup_key()), lookup))
 
 
 def predict_live(requests: DataFrame, model: Model, grid: Grid) -> DataFrame:

@@ -47,6 +47,12 @@ def entry_rows() -> Column:
     return F.explode("predictions").alias("lookup_key", "prediction")
 
 
+def listed_regions() -> Column:
+    """The strings of a parsed document's regions array, in code-point order."""
+    names = F.array_compact(F.transform("regions", strict_json.as_string))
+    return F.sort_array(F.coalesce(names, F.array()))
+
+
 def loading_documents(documents: DataFrame) -> DataFrame:
     """The documents that load, parsed and without their text."""
     return parse_documents(documents).where("fault IS NULL").drop("json_text", "fault")

@@ -38,13 +38,15 @@ class IncompleteLookupError(ValueError):
 class Lookup:
     """``cells`` has a ``prediction`` column and at most one row for each cell of ``grid``.
 
-    That bounds its size, and means that a join with it never multiplies rows.
+    That bounds its size, and means that a join with it never multiplies rows. The error for an
+    unknown region names the grid's regions, or ``listed_regions`` if a lookup has its own list.
     """
 
     cells: DataFrame
     grid: Grid
     version: str | None = None
     is_stored: bool = False
+    listed_regions: tuple[str, ...] | None = None
 
     def pinned(self) -> Lookup:
         """This lookup computed once, for streams and loops that would derive it again each time."""

@@ -127,9 +127,15 @@ def format_error(bounds: Bounds = DEFAULT_BOUNDS) -> Column:
     return error.when(F.col("region_fault") == "not_string", REGION_NOT_STRING)
 
 
-def validate_requests(requests: DataFrame, grid: Grid, body_col: str = "body") -> DataFrame:
-    """Add to every request either its cell or its first ``error``, never both."""
-    unknown = F.when(F.expr("region_fault = 'unknown'"), REGION_UNKNOWN + ", ".join(grid.names))
+def validate_requests(
+    requests: DataFrame, grid: Grid, body_col: str = "body", listed: Sequence[str] | None = None
+) -> DataFrame:
+    """Add to every request either its cell or its first ``error``, never both.
+
+    The error for an unknown region names the grid's regions, unless others are ``listed``.
+    """
+    names = ", ".join(grid.names if listed is None else listed)
+    unknown = F.when(F.expr("region_fault = 'unknown'"), REGION_UNKNOWN + names)
     cell = [F.expr(f"if(error IS NULL, {name}, NULL) AS {name}") for name in CELL]
     return (
         diagnose_fields(requests, grid, body_col)

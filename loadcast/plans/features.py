@@ -12,7 +12,7 @@ from loadcast.operators.regions import encode_regions
 from loadcast.operators.scoring import score_unchecked
 from loadcast.plans.inputs import Inputs, output_path
 from loadcast.sources.feature_csv import FEATURE_COLUMNS, read_features, write_features
-from loadcast.sources.stored import store_with_quarantine
+from loadcast.sources.outputs import store_with_quarantine
 from loadcast.sources.tables import FEATURE_FILES
 
 
@@ -54,4 +54,5 @@ def score_feature_files(
 
 def _export(rows: DataFrame, grid: Grid, path: str) -> DataFrame:
     multi_line = any("\n" in name or "\r" in name for name in grid.names)
-    return read_features(rows.sparkSession, write_features(rows, path), multi_line)
+    write_features(rows, path)
+    return read_features(rows.sparkSession, path, multi_line)

@@ -13,7 +13,7 @@ from loadcast.operators.readings import label_readings, tidy_readings, with_resi
 from loadcast.plans.inputs import HOLDOUT_FROM, Inputs, output_path
 from loadcast.sources.deliveries import deliveries, partition_period
 from loadcast.sources.merges import ScoredHistory
-from loadcast.sources.stored import store, store_with_quarantine
+from loadcast.sources.outputs import store, store_with_quarantine
 from loadcast.sources.tables import READINGS
 
 BAND_LEVEL = Fraction(9, 10)

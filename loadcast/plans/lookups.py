@@ -9,7 +9,7 @@ from loadcast.operators.lookup import describe_lookup, faulty_keys, repair_looku
 from loadcast.operators.scoring import forecast_year
 from loadcast.plans.inputs import Inputs, output_path
 from loadcast.sources.lookups import read_document, read_lookup, write_lookup, write_lookup_document
-from loadcast.sources.stored import Partitioning, StoredTable
+from loadcast.sources.outputs import store
 from loadcast.sources.tables import LOOKUP_ENTRIES
 
 
@@ -83,6 +83,4 @@ def forecast_calendar_year(
 ) -> DataFrame:
     """Store a year's dated hourly forecast with each day's peak; other years stay as they are."""
     forecast = forecast_year(Inputs(spark, data_dir).fresh_lookup, year)
-    by_year = Partitioning("year", "year(ts)")
-    table = StoredTable(spark, output_path(spark, out_dir, "forecast"), by_year)
-    return table.replace(forecast, {str(year)}).read({str(year)})
+    return store(forecast, f"{output_path(spark, out_dir, 'forecast')}/year={year}")

@@ -11,7 +11,7 @@ from loadcast.operators.readings import summarize_cells
 from loadcast.plans.inputs import Inputs, output_path
 from loadcast.sources.deliveries import deliveries
 from loadcast.sources.merges import CurrentLookup
-from loadcast.sources.stored import store_with_quarantine
+from loadcast.sources.outputs import store_with_quarantine
 from loadcast.sources.tables import RELEASES
 
 

@@ -12,7 +12,7 @@ from loadcast.plans.inputs import Inputs, output_path
 from loadcast.sources.deliveries import deliveries, partition_period
 from loadcast.sources.lookups import read_lookup_document, write_lookup_document
 from loadcast.sources.merges import AnswerLog
-from loadcast.sources.stored import read_quarantined, store, store_with_quarantine
+from loadcast.sources.outputs import read_quarantined, store, store_with_quarantine
 from loadcast.sources.tables import REQUESTS
 
 

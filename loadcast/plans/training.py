@@ -28,7 +28,7 @@ from loadcast.operators.readings import with_residuals
 from loadcast.operators.scoring import precompute, score_grid
 from loadcast.plans.inputs import HOLDOUT_FROM, Inputs, output_path
 from loadcast.sources.lookups import read_lookup, write_lookup
-from loadcast.sources.stored import store
+from loadcast.sources.outputs import store
 
 _SCORED_GRID = "hour INT, day INT, month INT, region STRING, prediction DOUBLE"
 _HOLDOUT_ERRORS = (

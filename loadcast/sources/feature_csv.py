@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.grid import FEATURES
-from loadcast.sources.versions import Versions
+from loadcast.sources.outputs import Output
 
 FEATURE_COLUMNS = (*FEATURES, "region")
 FEATURE_SCHEMA = "hour INT, day INT, month INT, region_index INT, region STRING"
@@ -20,26 +20,22 @@ _DIALECT = {
 }
 
 
-def write_features(rows: DataFrame, path: str) -> str:
-    """Replace the export at ``path`` and return the folder that holds its CSV files."""
-    versions = Versions(rows.sparkSession, path)
-    with versions.draft() as folder:
-        rows.select(*FEATURE_COLUMNS).write.options(**_DIALECT).csv(folder)
-    versions.commit([folder])
-    return folder
+def write_features(rows: DataFrame, path: str) -> None:
+    """Make the folder at ``path`` hold these rows as CSV files, in place of the last export."""
+    with Output(rows.sparkSession, path).replacement() as draft:
+        rows.select(*FEATURE_COLUMNS).write.options(**_DIALECT).csv(draft)
 
 
 def read_features(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Scan an export, a plain folder or one file of CSV features.
+    """Scan a folder or one file of CSV features.
 
     The scan fails on a wrong header and on a malformed or empty field. Pass ``multi_line`` if names
     may hold line breaks; it keeps Spark from splitting a file among tasks.
     """
-    versions = Versions(spark, path)
     rows = (
         spark.read.schema(FEATURE_SCHEMA)
         .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multi_line)
-        .csv(versions.current_paths() if versions.number else path)
+        .csv(str(path))
     )
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURE_COLUMNS))
     return rows.where(F.assert_true(complete, f"Empty field in the features at {path}.").isNull())

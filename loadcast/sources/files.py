@@ -26,15 +26,20 @@ class Files:
         """Bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """Sorted names in a folder, without the hidden ones that Spark skips too."""
+    def entries(self, folder: str) -> list[str]:
+        """Sorted names in a folder; none if it is absent."""
         if not self.exists(folder):
             return []
-        names = (item.getPath().getName() for item in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        listing = self._system.listStatus(self._path(folder))
+        return sorted(item.getPath().getName() for item in listing)
+
+    def names(self, folder: str) -> list[str]:
+        """The ``entries`` without the hidden ones that Spark skips too."""
+        return [name for name in self.entries(folder) if not name.startswith(("_", "."))]
 
     def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
+        if not self.exists(folder):
+            self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a name that is not taken yet."""

@@ -8,6 +8,8 @@ from loadcast.grid import Grid
 from loadcast.operators.regions import load_mappings
 from loadcast.sources.files import Files
 
+MAPPING_NAME = "region_mapping.json"
+
 
 def read_regions(spark: SparkSession, path: str, fallback: Grid) -> DataFrame:
     """The (region, region_index, used_fallback) dimension in a JSON file.

@@ -3,7 +3,6 @@ import shutil
 import pytest
 
 from loadcast.cli import JOBS, SERVICES, main
-from loadcast.sources.stored import StoredTable
 from loadcast.sources.tables import READINGS, RELEASES, REQUESTS
 from loadcast.streaming import deployment, monitors, retraining
 from loadcast.streaming.answers import read_answers
@@ -60,7 +59,7 @@ def test_every_service_works_off_its_inbox(spark, awkward_dir, tmp_path, backgro
 def test_a_report_takes_its_options_and_is_stored_under_its_name(spark, awkward_dir, tmp_path):
     job = "worst_predicted_readings"
     command("run", job, "--input", awkward_dir, "--output", tmp_path, "--count", 2)
-    assert StoredTable(spark, tmp_path / job).read().count() == 2 * len(awkward.REGIONS)
+    assert spark.read.parquet(str(tmp_path / job)).count() == 2 * len(awkward.REGIONS)
 
 
 def test_every_job_and_service_explains_itself(capsys):

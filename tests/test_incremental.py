@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from loadcast.models.training import TreeSettings
 from loadcast.operators.answers import predict_lookup
 from loadcast.plans import history_sql, releases_sql, serving_sql, streams, streams_sql
-from loadcast.sources.lookups import read_lookup
+from loadcast.sources.lookups import adopt_lookup, read_lookup
 from loadcast.sources.merges import AnswerLog, CurrentLookup, ScoredHistory
-from loadcast.sources.stored import StoredTable, store
-from loadcast.sources.tables import READINGS, RELEASES, REQUESTS
+from loadcast.sources.outputs import store
+from loadcast.sources.stored import StoredTable
+from loadcast.sources.tables import LOOKUP_ENTRIES, READINGS, RELEASES, REQUESTS
 from loadcast.sources.versions import Versions
 from loadcast.streaming import answers, deployment, monitors, retraining
 from loadcast.streaming.batches import is_pending
@@ -252,6 +253,26 @@ def test_the_running_stream_switches_only_to_lookups_that_pass(spark, inputs, tm
     assert [row.outcome == "published" for row in decisions] == [True, False, True]
 
 
+def test_a_lookup_of_holes_cannot_block_a_complete_one(spark, inputs, tmp_path, monkeypatch):
+    times = [awkward.START.replace(hour=hour) for hour in range(24)]
+    readings = [(ts.hour, 1, ts, "NORTH", 10.0 * ts.hour, ts) for ts in times]
+    deliver(tmp_path / "inbox", READINGS, readings)
+    lookup_path, publish = str(tmp_path / "lookup"), retraining.write_lookup
+    one_exact_cell = frame(spark, [(0, "3-1-9-NORTH", 30.0)], LOOKUP_ENTRIES.schema)
+    adopt_lookup(one_exact_cell, inputs.grid, "holes", lookup_path)
+
+    def publish_after_saving(*arguments):
+        assert (tmp_path / "model" / "metadata").exists()
+        publish(*arguments)
+
+    monkeypatch.setattr(retraining, "write_lookup", publish_after_saving)
+    stream, stump = READINGS.watch(spark, str(tmp_path / "inbox")), TreeSettings(1, max_depth=1)
+    trainer = retraining.retrain_on_arrival(stream, inputs.grid, lookup_path, str(tmp_path), stump)
+    with running(trainer):
+        trainer.processAllAvailable()
+    assert read_lookup(spark, lookup_path).version == "retrain-0"
+
+
 def test_retraining_while_serving_answers_every_request_once(spark, small_dir):
     given = streams.stream_retrain_while_serving(spark, small_dir).orderBy("received_at").collect()
     _, expected = run_sql(serving_sql.LIVE_ANSWERS, small_dir)
@@ -259,7 +280,7 @@ def test_retraining_while_serving_answers_every_request_once(spark, small_dir):
         [(row.request_id, row.status, row.error) for row in given], [row[::2] for row in expected]
     )
     versions = [row.lookup_version for row in given]
-    assert versions == sorted(versions) and versions[0] == "retrain-0"
+    assert versions == sorted(versions) and set(versions) == {"retrain-0", "retrain-1"}
 
 
 def test_retraining_while_serving_needs_no_rows(spark, empty_dir):

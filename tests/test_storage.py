@@ -7,6 +7,7 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -27,13 +28,8 @@ from loadcast.sources.lookups import (
     write_lookup_document,
 )
 from loadcast.sources.mappings import read_regions
-from loadcast.sources.stored import (
-    APPENDS_TO_FOLD,
-    Partitioning,
-    StoredTable,
-    read_quarantined,
-    store,
-)
+from loadcast.sources.outputs import Output, read_quarantined, read_stored, store
+from loadcast.sources.stored import APPENDS_TO_FOLD, Partitioning, StoredTable
 from loadcast.sources.versions import RETAINED_VERSIONS, Versions
 from tests import awkward
 from tests.support import assert_same_rows, frame
@@ -46,21 +42,57 @@ def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
-    store(spark.range(3), tmp_path)
+def test_a_failed_write_leaves_the_previous_output_and_no_draft(spark, tmp_path):
+    store(spark.range(3), tmp_path / "table")
     with pytest.raises(JOB_FAILURE):
-        store(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), tmp_path)
-    assert ids(StoredTable(spark, tmp_path).read()) == [0, 1, 2]
+        store(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), tmp_path / "table")
+    assert ids(read_stored(spark, tmp_path / "table")) == [0, 1, 2]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
+def test_replacing_leaves_foreign_files_and_sets_the_last_output_aside(spark, tmp_path):
+    path = tmp_path / "table"
+    store(spark.range(2), path)
+    (path / "notes.txt").write_text("not ours")
+    assert ids(store(spark.range(5, 6), path)) == [5]
+    assert (path / "notes.txt").read_text() == "not ours"
+    (earlier,) = Output(spark, path).superseded_paths()
+    assert ids(spark.read.parquet(earlier)) == [0, 1]
+
+
+def test_a_swap_that_would_overwrite_a_foreign_file_is_undone(spark, inputs, tmp_path):
+    path = tmp_path / "output"
+    store(spark.range(2), path)
+    (path / "lookup.json").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        write_lookup_document(inputs.fresh_lookup, path)
+    assert (path / "lookup.json").read_text() == "not ours"
+    assert ids(read_stored(spark, path)) == [0, 1]
 
 
-def test_replacing_does_not_disturb_a_reader_or_foreign_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
-    earlier = store(spark.range(2), tmp_path)
+def test_after_two_runs_plain_readers_find_one_copy(spark, awkward_dir, tmp_path, background):
+    def run_twice(job):
+        return [job(spark, awkward_dir, tmp_path) for _ in range(2)]
+
+    jobs = (features.export_feature_grid, lookups.precompute_lookup, lookups.publish_lookup_document)
+    list(background.map(run_twice, jobs))
+
+    document = json.loads((tmp_path / "lookup_document" / "lookup.json").read_text())
+    assert {
+        spark.read.csv(str(tmp_path / "feature_grid"), header=True, recursiveFileLookup=True).count(),
+        spark.read.parquet(str(tmp_path / "lookup")).count(),
+        pq.read_table(tmp_path / "lookup").num_rows,
+        len(document["predictions"]),
+    } == {len(awkward.REGIONS) * len(awkward.SLOTS)}
+    assert len(list((tmp_path / "lookup_document").rglob("lookup.json"))) == 1
+
+
+def test_a_change_to_a_merged_table_disturbs_no_reader(spark, tmp_path):
+    earlier = StoredTable(spark, tmp_path).replace(spark.range(2)).read()
     (first_folder,) = Versions(spark, tmp_path).current_paths()
-    later = store(spark.range(5, 6), tmp_path)
+    later = StoredTable(spark, tmp_path).replace(spark.range(5, 6)).read()
     assert (ids(earlier), ids(later)) == ([0, 1], [5])
     assert Versions(spark, tmp_path).superseded_paths() == [first_folder]
-    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -107,12 +139,12 @@ def test_a_lookup_reads_back_with_its_manifest(spark, inputs, tmp_path):
     grid = Grid.of({"B-2": 1, "A": 1}, Bounds(hour=(6, 7), day=(1, 1), month=(11, 12)))
     lookup = replace(precompute(spark, inputs.serving_model, grid), version="spring")
     for _ in range(2):
-        write_lookup(lookup, tmp_path)
+        write_lookup(lookup, tmp_path / "lookup")
 
-    loaded = read_lookup(spark, tmp_path)
+    loaded = read_lookup(spark, tmp_path / "lookup")
     assert (loaded.grid, loaded.version) == (grid, "spring")
     assert_same_rows(loaded.cells.collect(), lookup.cells.collect())
-    assert StoredTable(spark, tmp_path).properties["manifest"] == {
+    assert json.loads((tmp_path / "lookup" / "_manifest.json").read_text()) == {
         "schema_version": 1,
         "features": ["hour", "day", "month", "region"],
         "hour_range": [6, 7],
@@ -148,8 +180,7 @@ def test_an_incomplete_lookup_is_never_published(spark, inputs, tmp_path, fault)
     with pytest.raises(IncompleteLookupError):
         write_lookup_document(bad, tmp_path / "document")
     assert read_lookup(spark, tmp_path / "table").version == "good"
-    assert Versions(spark, tmp_path / "table").superseded_paths() == []
-    assert not (tmp_path / "document").exists()
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
 
 
 def test_the_document_is_one_compact_json_file_in_grid_order(spark, inputs, tmp_path):
@@ -170,6 +201,14 @@ def test_the_document_is_one_compact_json_file_in_grid_order(spark, inputs, tmp_
     assert values == document["predictions"]
 
 
+def test_a_documents_own_list_of_regions_fills_its_error(spark, awkward_dir, tmp_path):
+    file = tmp_path / "lookup.json"
+    file.write_text(awkward.document().replace('["NORTH"]', '["Z", 5, "A"]'))
+    answers = serving.answer_requests_from_document(spark, awkward_dir, document=str(file))
+    errors = answers.where("error LIKE '%one of%'").select("error").distinct().collect()
+    assert errors == [("region must be one of: A, Z",)] and not answers.where("status = 200").isEmpty()
+
+
 @pytest.mark.parametrize("text", ["", "[]", '{"count": 0}', '{"predictions": {"a": 1}'])
 def test_a_malformed_document_does_not_load(spark, tmp_path, text):
     (tmp_path / "lookup.json").write_text(text)
@@ -186,11 +225,12 @@ def test_an_absent_lookup_does_not_load(spark, tmp_path, read):
 def test_feature_files_keep_any_name(spark, tmp_path):
     names = ['A,"B"', "Ö-2", "BACK\\SLASH", "#1", "TWO\nLINES", "NULL"]
     cells = feature_grid(spark, Grid.of(dict.fromkeys(names, -1), Bounds(day=(1, 1), month=(1, 1))))
-    write_features(cells.union(cells), tmp_path)
-    folder = write_features(cells, tmp_path)
+    folder = tmp_path / "features"
+    write_features(cells.union(cells), folder)
+    write_features(cells, folder)
 
-    assert all(file.read_text().startswith(awkward.HEADER) for file in Path(folder).glob("*.csv"))
-    read_back = read_features(spark, str(tmp_path), multi_line=True)
+    assert all(file.read_text().startswith(awkward.HEADER) for file in folder.glob("*.csv"))
+    read_back = read_features(spark, folder, multi_line=True)
     assert_same_rows(read_back.collect(), cells.select(*FEATURE_COLUMNS).collect())
 
 
@@ -262,7 +302,7 @@ def test_releases_that_do_not_load_are_quarantined(spark, awkward_dir, tmp_path)
 def test_a_forecast_replaces_only_its_own_year(spark, awkward_dir, tmp_path):
     for year in (2024, 2025, 2024):
         lookups.forecast_calendar_year(spark, awkward_dir, tmp_path, year)
-    hours = StoredTable(spark, tmp_path / "forecast").read().where("region = 'NORTH'")
+    hours = spark.read.parquet(str(tmp_path / "forecast")).where("region = 'NORTH'")
     assert dict(hours.groupBy(F.year("ts")).count().collect()) == {2024: 366 * 24, 2025: 365 * 24}
 
 

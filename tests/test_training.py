@@ -21,8 +21,6 @@ from loadcast.plans import lookups, models, models_sql, serving_sql, training
 from loadcast.plans.inputs import HOLDOUT_FROM, Inputs
 from loadcast.plans.terms_sql import statement
 from loadcast.sources.lookups import read_lookup
-from loadcast.sources.stored import StoredTable
-from loadcast.sources.versions import Versions
 from tests.plain_boosting import rmse, staged_rmse
 from tests.support import assert_same_rows, run_sql
 
@@ -93,9 +91,9 @@ def test_the_load_model_equals_a_fit_on_single_readings(spark, awkward_dir, run)
     assert len(counts) == grid.cell_count
     observed = readings.groupby(list(CELL)).size().to_dict()
     assert {cell: count for cell, count in counts.items() if count} == observed
-    (folder,) = (run.out_dir / "model").glob("v*")
+    folder = run.out_dir / "model"
     assert json.loads((folder / "region_mapping.json").read_text()) == grid.mapping
-    saved = GBTRegressionModel.load(str(folder / "model"))
+    saved = GBTRegressionModel.load(str(folder))
     assert (saved.getNumTrees, saved.getMaxDepth(), saved.getMaxBins()) == (20, 5, 32)
 
 
@@ -145,7 +143,7 @@ def test_a_registered_model_scores_like_the_fitted_one(spark, small_dir, reading
     assert new.rmse == close(plain_fit(readings)[-1])
     _, saved = run_sql(models_sql.MODEL_RANKING, small_dir)
     assert_same_rows([row[:5] for row in errors if not row.is_new], [row[:5] for row in saved])
-    (folder,) = Versions(spark, run.out_dir / "registered_model").current_paths()
+    folder = run.out_dir / "registered_model"
     (check,) = models.check_saved_models(spark, folder).collect()
     assert (check.model_id, check.tree_count, check.is_complete) == (new.model_id, 20, True)
 
@@ -187,7 +185,7 @@ def test_holdout_errors_are_those_of_a_fit_on_earlier_readings(spark, small_dir,
     saved = saved_grid(spark, run.out_dir / "holdout_model", small_dir)
     assert pooled("test_rmse", "test_count") == pytest.approx(rmse_of(saved, late))
     assert pooled("test_rmse", "test_count") < pooled("baseline_rmse", "test_count")
-    tested = StoredTable(spark, run.out_dir / "holdout_predictions").read().toPandas()
+    tested = pd.read_parquet(run.out_dir / "holdout_predictions")
     assert sorted(tested.reading_id) == sorted(late.reading_id)
     for region, own in tested.groupby("region"):
         assert report.test_mae[region] == pytest.approx(own.residual.abs().mean())
@@ -285,7 +283,7 @@ def test_continued_boosting_saves_a_model_that_can_serve(spark, small_dir, readi
     assert [row.rmse for row in rows] == close([rmse(readings.residual), *plain])
     stored_trees = before.serving_model.tree_count
     assert [row[:3] for row in rows] == [(n, stored_trees + n, len(readings)) for n in range(11)]
-    (folder,) = Versions(spark, run.out_dir / "continued_model").current_paths()
+    folder = run.out_dir / "continued_model"
     (check,) = models.check_saved_models(spark, folder).collect()
     assert check.is_complete and check.model_id not in {model.model_id for model in before.models}
     after = Inputs(spark, folder)
