@@ -78,10 +78,14 @@ def row_bytes() -> Column:
     return F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
 
 
-def measured_side(rows: DataFrame) -> DataFrame:
-    """``join_side`` for rows that nothing bounds beforehand: computes them once and measures."""
+def measured_side(rows: DataFrame, size: Column | None = None) -> DataFrame:
+    """``join_side`` for rows that nothing bounds beforehand: computes them once and measures.
+
+    ``size`` gives a row's bytes where that is cheaper or closer than ``row_bytes``.
+    """
     stored = materialize(rows)
-    return join_side(stored, stored.agg(F.sum(row_bytes())).first()[0] or 0, is_stored=True)
+    total = stored.agg(F.sum(row_bytes() if size is None else size)).first()[0]
+    return join_side(stored, total or 0, is_stored=True)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

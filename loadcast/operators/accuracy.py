@@ -43,27 +43,30 @@ def monthly_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def daily_peaks(scored: DataFrame) -> DataFrame:
-    """Per meter, region and date: the measured and predicted peaks, at their earliest hours."""
+    """Per meter, region and date: the measured and predicted peaks, at their earliest hours.
 
-    def peak(column: str) -> Column:
-        return F.max(F.struct(F.col(column).alias("load"), (-F.col("hour")).alias("earliness")))
+    A maximum for each hour is a plain number, so Spark reduces the readings without sorting them.
+    """
+
+    def by_hour(column: str) -> Column:
+        maxima = (f"max(if(hour = {hour}, {column}, NULL))" for hour in range(24))
+        return F.expr(f"array({', '.join(maxima)})")
+
+    def peak(side: str) -> list[str]:
+        hour = f"int(array_position({side}, array_max({side}))) - 1"
+        return [f"array_max({side}) AS {side}_peak", f"{hour} AS {side}_hour"]
 
     return (
         scored.where("meter_id IS NOT NULL AND prediction IS NOT NULL")
         .groupBy("meter_id", "region", F.to_date("ts").alias("load_date"))
-        .agg(
-            F.expr("bit_count(bit_or(shiftleft(1, hour))) AS hours_seen"),
-            peak("energy").alias("actual"),
-            peak("prediction").alias("predicted"),
-        )
+        .agg(by_hour("energy").alias("actual"), by_hour("prediction").alias("predicted"))
         .selectExpr(
             "* EXCEPT (actual, predicted)",
-            "actual.load AS actual_peak",
-            "-actual.earliness AS actual_hour",
-            "predicted.load AS predicted_peak",
-            "-predicted.earliness AS predicted_hour",
-            "actual.earliness - predicted.earliness AS hours_off",
+            "array_size(array_compact(actual)) AS hours_seen",
+            *peak("actual"),
+            *peak("predicted"),
         )
+        .withColumn("hours_off", F.expr("predicted_hour - actual_hour"))
     )
 
 

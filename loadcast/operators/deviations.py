@@ -9,6 +9,7 @@ from loadcast.functions.cells import hour_number, hour_start
 
 TOLERANCE = 0.25
 ALERT_HOURS = 3
+RUN_KEY = ("meter_id", "first_hour", "last_hour")
 
 
 def deviating_hours(scored: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -30,7 +31,7 @@ def unite_runs(runs: DataFrame) -> DataFrame:
     first, last = hour_number(F.col("first_hour")), hour_number(F.col("last_hour"))
     after_gap = first > hour_number(F.col("reached")) + 1
     return (
-        runs.select("meter_id", "first_hour", "last_hour")
+        runs.select(*RUN_KEY)
         .distinct()
         .withColumn("reached", reached)
         .withColumn("run_no", F.count_if(after_gap).over(in_time))
@@ -41,5 +42,13 @@ def unite_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def run_changes(hours: DataFrame, runs: DataFrame) -> DataFrame:
+    """What new ``hours`` do to maximal ``runs``: those that arise, and as ``retired`` those that go."""
+    united = unite_runs(hours.unionByName(runs.select(*RUN_KEY)))
+    both = united.withColumn("change", F.lit(1)).unionByName(runs.withColumn("change", F.lit(-1)))
+    changes = both.groupBy(*united.columns).agg(F.sum("change").alias("change"))
+    return changes.where("change != 0").select(*united.columns, F.expr("change < 0 AS retired"))
+
+
 def alerts(runs: DataFrame, hours: int = ALERT_HOURS) -> DataFrame:
     return runs.where(F.col("hour_count") >= hours)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize, row_bytes
-from loadcast.functions.cells import epoch_micros
+from loadcast.execution import join_side, materialize, measured_side
+from loadcast.functions.cells import epoch_micros, moment
 from loadcast.functions.expressions import constant
 
 MAX_SPANS = 10_000
-EVENTS_PER_SORT = 2_000_000
 VALUES_PER_SORT = 200_000
 
 _BUCKETS_PER_E_FOLD = 64
@@ -55,33 +56,36 @@ def with_previous(
 
 
 def as_of_join(
-    events: DataFrame,
-    at: str,
-    timeline: DataFrame,
-    since: str,
-    max_spans: int = MAX_SPANS,
-    rows_per_sort: int = EVENTS_PER_SORT,
+    events: DataFrame, at: str, timeline: DataFrame, since: str, size: Column | None = None
 ) -> DataFrame:
     """Add to each event the ``timeline`` row with the latest ``since`` at or before its ``at``.
 
-    The timeline has one row per instant; events before the first get nulls. Time is cut into spans
-    that each start at a timeline row. A short timeline has one span per row, and the rest is an
-    equi-join. A long one is cut at its quantiles and sorted together with the events, span by span.
+    The timeline has one row per instant; events before the first get nulls. Time is cut at the
+    timeline's quantiles, and each such span into even buckets, so that a bucket holds about one
+    row. Rows are copied to the buckets in which they are in force, and the rest is one equi-join:
+    events are shuffled at most once, and Spark splits a bucket that very many of them fall in.
+    ``size`` is the size of a timeline row; see ``measured_side``.
     """
     timeline = materialize(timeline)
-    instants = timeline.select(_instant(since).alias("instant"), row_bytes().alias("bytes"))
-    head = instants.take(max_spans + 1)
-    if len(head) <= max_spans:
-        starts = [row.instant for row in head]
-        spans = join_side(_with_span(timeline, since, starts), sum(row.bytes for row in head))
-        return _with_span(events, at, starts).join(spans, "_span", "left").drop("_span")
-
-    shares = [span / max_spans for span in range(max_spans)]
-    starts = instants.approxQuantile("instant", shares, 1 / (4 * max_spans))
-    events = _with_span(events, at, starts)
-    lanes = events.groupBy("_span").agg(F.ceil(F.count("*") / rows_per_sort).alias("_lanes"))
-    lanes = join_side(materialize(lanes), (max_spans + 1) * ROW_OVERHEAD_BYTES)
-    return _sort_together(events, at, _with_span(timeline, since, starts), since, lanes)
+    count = timeline.count()
+    spans = max(1, min(count, MAX_SPANS))
+    instants = timeline.select(_instant(since).alias("instant"))
+    shares = [(span + 0.5) / (spans + 1) for span in range(spans + 1)]
+    cuts = sorted(set(instants.approxQuantile("instant", [0.0, *shares, 1.0], 1 / (4 * spans))))
+    bucketed = partial(_with_bucket, cuts=cuts or [0.0], per_span=math.ceil(count / spans))
+
+    backwards = timeline.select(since, (-epoch_micros(since)).alias("_back"), F.lit(0).alias("_all"))
+    ends = with_previous(backwards, "_all", ["_back"], since, "_until").select(
+        since, F.coalesce("_until", moment(datetime.max)).alias("_until")
+    )
+    reaches = bucketed(bucketed(ends, since, "_first"), "_until", "_last")
+    buckets = reaches.select(since, "_until", F.expr("explode(sequence(_first, _last)) AS _in"))
+    in_force = (F.col("_bucket") == F.col("_in")) & F.expr(f"{since} <= {at} AND {at} < _until")
+    return (
+        bucketed(events, at, "_bucket")
+        .join(measured_side(timeline.join(buckets, since), size), in_force, "left")
+        .select(*events.columns, *timeline.columns)
+    )
 
 
 def _instant(column: str) -> Column:
@@ -89,36 +93,16 @@ def _instant(column: str) -> Column:
     return epoch_micros(column).cast("double")
 
 
-def _with_span(rows: DataFrame, column: str, starts: Sequence[float]) -> DataFrame:
-    splits = [-math.inf, *sorted(set(starts) or {0.0}), math.inf]
-    spans = Bucketizer(splits=splits, inputCol="_instant", outputCol="_bucket")
-    bucketed = spans.transform(rows.withColumn("_instant", _instant(column)))
-    return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias("_span"))
-
-
-def _sort_together(
-    events: DataFrame, at: str, timeline: DataFrame, since: str, lanes: DataFrame
+def _with_bucket(
+    rows: DataFrame, column: str, name: str, cuts: Sequence[float], per_span: int
 ) -> DataFrame:
-    """Carry timeline rows forward onto events. Each lane of a busy span gets all of its rows."""
-    marks = timeline.join(lanes, "_span").select(
-        "_span",
-        F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)).alias("_lane"),
-        F.col(since).alias(at),
-        F.struct(*timeline.drop("_span").columns).alias("_mark"),
-    )
-    is_event = F.col("_mark").isNull()
-    so_far = (
-        Window.partitionBy("_span", "_lane")
-        .orderBy(at, is_event)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        events.join(lanes, "_span")
-        .withColumn("_lane", F.spark_partition_id() % F.col("_lanes"))
-        .unionByName(marks, allowMissingColumns=True)
-        .withColumn("_in_force", F.last("_mark", ignorenulls=True).over(so_far))
-        .where(is_event)
-        .select(*events.drop("_span").columns, "_in_force.*")
+    """Add a bucket number that never falls as the time in ``column`` rises."""
+    spans = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_instant", outputCol="_span")
+    span, edges = F.col("_span").cast("int"), constant(cuts, "ARRAY<DOUBLE>")
+    start, end = F.get(edges, span - 1), F.get(edges, span)
+    within = F.coalesce(F.floor((F.col("_instant") - start) / (end - start) * per_span), F.lit(0))
+    return spans.transform(rows.withColumn("_instant", _instant(column))).select(
+        *rows.columns, (span.cast("long") * per_span + within).alias(name)
     )
 
 

@@ -5,17 +5,23 @@ The archive grows like any other table, so nothing derived from it is broadcast
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize, measured_side
-from loadcast.functions import strict_json
 from loadcast.functions.cells import lookup_key, slot_number
 from loadcast.functions.metrics import cell_rmse
 from loadcast.grid import DEFAULT_BOUNDS, Bounds, Grid
 from loadcast.operators.answers import OUTCOME, settle
 from loadcast.operators.cells import feature_grid, split_keys
-from loadcast.operators.documents import entry_rows, loading_documents, region_profiles
+from loadcast.operators.documents import (
+    entry_rows,
+    listed_regions,
+    loading_documents,
+    region_profiles,
+)
 from loadcast.operators.ordering import as_of_join, latest_by, with_previous
 from loadcast.operators.validation import REGION_UNKNOWN, diagnose_fields, format_error
 
@@ -27,17 +33,30 @@ def release_entries(releases: DataFrame) -> DataFrame:
     return releases.select(*RELEASE_ORDER, entry_rows()).where("prediction IS NOT NULL")
 
 
-def grid_offers(releases: DataFrame, grid: Grid) -> DataFrame:
-    """The ``release_entries`` whose key is exactly that of a grid cell."""
-    keys = feature_grid(releases.sparkSession, grid).select(lookup_key().alias("lookup_key"))
-    on_grid = join_side(keys, grid.table_bytes())
-    return release_entries(releases).join(on_grid, "lookup_key", "left_semi")
-
-
 def newest_per_key(entries: DataFrame) -> DataFrame:
     return latest_by(entries, ["lookup_key"], RELEASE_ORDER)
 
 
+def newest_offers(releases: DataFrame, grid: Grid) -> DataFrame:
+    """For each grid cell, the entry of the newest release that has a value under exactly its key.
+
+    A release's place in the order is one wide number here. Unlike a struct, that lets Spark reduce
+    the thousands of entries of every release in a hash table instead of sorting them.
+    """
+    keys = feature_grid(releases.sparkSession, grid).select(lookup_key().alias("lookup_key"))
+    micros = epoch_micros("published_at").cast("decimal(18)")
+    place = micros * F.lit(Decimal(2**64)) + F.col("release_id")
+    newest = (F.max_by(name, "place").alias(name) for name in (*RELEASE_ORDER, "prediction"))
+    return (
+        releases.withColumn("place", place)
+        .select(*RELEASE_ORDER, "place", entry_rows())
+        .where("prediction IS NOT NULL")
+        .join(join_side(keys, grid.table_bytes()), "lookup_key", "left_semi")
+        .groupBy("lookup_key")
+        .agg(*newest)
+    )
+
+
 def newest_region_entries(
     candidates: DataFrame, documents: DataFrame, bounds: Bounds = DEFAULT_BOUNDS
 ) -> DataFrame:
@@ -113,28 +132,27 @@ def replay_requests(
 
     That release's region_index says which regions are known, and its regions array is what the
     error lists. Before the first release there is no answer at all: status is null.
+
+    Requests are parsed first and meet their release in one join, so only their typed fields can be
+    shuffled. A release is one row, with a profile for each of its regions.
     """
-    names = F.array_compact(F.transform("regions", strict_json.as_string))
-    listed = F.concat(F.lit(REGION_UNKNOWN), F.concat_ws(", ", F.sort_array(names)))
-    regions = materialize(
-        releases.select(
-            *RELEASE_ORDER, listed.alias("unknown_error"), F.inline_outer(region_profiles(bounds))
-        )
-    )
-    timeline = latest_by(regions.drop("region", "profile"), ["published_at"], ["release_id"])
-    dated = as_of_join(requests, "received_at", timeline, "published_at")
-
-    size = F.sum(F.octet_length("region") + F.array_size("profile") * 9 + ROW_OVERHEAD_BYTES)
-    profiles = regions.select("release_id", "region", "profile")
-    profiles = join_side(profiles, profiles.agg(size).first()[0] or 0, is_stored=True)
-    unknown = F.when(F.isnull("profile"), F.col("unknown_error"))
-    value = F.when(F.col("error").isNull(), F.get("profile", slot_number(bounds)))
+    profiles = region_profiles(bounds)["profile"].alias("profiles")
+    names = F.array_join(listed_regions(), ", ").alias("listed")
+    contents = releases.select(*RELEASE_ORDER, "covered", profiles, names)
+    size = F.octet_length(F.concat_ws("", "listed", "covered")) + ROW_OVERHEAD_BYTES
+    size += F.array_size(F.flatten("profiles")) * 9 + F.array_size("covered") * ROW_OVERHEAD_BYTES
+
+    kept = requests.drop("body").columns
+    diagnosed = diagnose_fields(requests, Grid((), bounds)).drop("body")
+    timeline = latest_by(contents, ["published_at"], ["release_id"])
+    region_no = F.array_position("covered", F.col("region")).cast("int") - 1
+    unknown = F.when(region_no < 0, F.concat(F.lit(REGION_UNKNOWN), "listed"))
+    value = F.get(F.get("profiles", region_no), slot_number(bounds))
     answers = settle(
-        diagnose_fields(dated, Grid((), bounds))
-        .join(profiles, ["release_id", "region"], "left")
+        as_of_join(diagnosed, "received_at", timeline, "published_at", size)
         .withColumn("error", F.coalesce(format_error(bounds), unknown))
-        .withColumn("prediction", value)
+        .withColumn("prediction", F.when(F.col("error").isNull(), value))
     )
     released = F.col("release_id").isNotNull()
     outcome = (F.when(released, F.col(name)).alias(name) for name in OUTCOME)
-    return answers.select(*requests.columns, "release_id", *outcome)
+    return answers.select(*kept, "release_id", *outcome)

@@ -11,9 +11,10 @@ from loadcast.grid import CELL
 from loadcast.operators import accuracy
 from loadcast.operators.readings import label_readings, tidy_readings, with_residuals
 from loadcast.plans.inputs import HOLDOUT_FROM, Inputs, output_path
-from loadcast.sources.deliveries import deliveries, partition_period
+from loadcast.sources.deliveries import deliveries
 from loadcast.sources.merges import ScoredHistory
 from loadcast.sources.outputs import store, store_with_quarantine
+from loadcast.sources.stored import DEFAULT_PERIOD, Period
 from loadcast.sources.tables import READINGS
 
 BAND_LEVEL = Fraction(9, 10)
@@ -41,17 +42,14 @@ def score_load_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def merge_reading_revisions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Merge the readings, delivery by delivery, into a scored history of the latest revisions."""
     scores = Inputs(spark, data_dir).serving_scores.pinned()
-    period = partition_period(spark, READINGS, data_dir)
     history = ScoredHistory(spark, output_path(spark, out_dir, "current_history"), period)
     for delivery in deliveries(READINGS.scan(spark, data_dir), READINGS.arrival):
         history.merge(delivery, scores)
-    return history.table.read().select(
-        "meter_id", "ts", "reading_id", "region", "energy", "prediction"
-    )
+    return history.read().select("meter_id", "ts", "reading_id", "region", "energy", "prediction")
 
 
 def lookup_accuracy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from loadcast.grid import CELL
 from loadcast.operators import validation
 from loadcast.operators.answers import OUTCOME, predict_live, predict_lookup, predict_with_fallback
 from loadcast.plans.inputs import Inputs, output_path
-from loadcast.sources.deliveries import deliveries, partition_period
+from loadcast.sources.deliveries import deliveries
 from loadcast.sources.lookups import read_lookup_document, write_lookup_document
 from loadcast.sources.merges import AnswerLog
 from loadcast.sources.outputs import read_quarantined, store, store_with_quarantine
+from loadcast.sources.stored import DEFAULT_PERIOD, Period
 from loadcast.sources.tables import REQUESTS
 
 
@@ -94,17 +95,16 @@ def answer_requests_from_document(
 
 
 def merge_answer_batches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Merge the log, delivery by delivery, into a table with one answer per request.
 
     The last delivery is applied twice, as after a lost acknowledgement; that changes nothing.
     """
     lookup = Inputs(spark, data_dir).served_lookup.pinned()
-    period = partition_period(spark, REQUESTS, data_dir)
     log = AnswerLog(spark, output_path(spark, out_dir, "answer_log"), period)
-    arrived = deliveries(REQUESTS.scan(spark, data_dir), REQUESTS.arrival)
+    arrived = deliveries(REQUESTS.read(spark, data_dir), REQUESTS.arrival)
     for delivery in [*arrived, arrived[-1]]:
         log.merge(delivery, lookup)
     received_date = F.to_date("received_at").alias("received_date")
-    return log.table.read().select("request_id", received_date, *OUTCOME)
+    return log.read().select("request_id", received_date, *OUTCOME)

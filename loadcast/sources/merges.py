@@ -9,33 +9,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.execution import concurrently
+from loadcast.execution import ROW_OVERHEAD_BYTES, concurrently, join_side, materialize
 from loadcast.grid import CALENDAR, Grid
 from loadcast.operators.answers import OUTCOME, predict_lookup
 from loadcast.operators.documents import loading_documents
 from loadcast.operators.lookup import Lookup, lookup_predictions
 from loadcast.operators.ordering import latest_by
 from loadcast.operators.readings import tidy_readings
-from loadcast.operators.releases import grid_offers, newest_per_key
-from loadcast.sources.stored import Partitioning, Period, StoredTable
+from loadcast.operators.releases import newest_offers, newest_per_key
+from loadcast.sources.stored import (
+    DEFAULT_PERIOD,
+    Partitioning,
+    Period,
+    StoredTable,
+    without_retired,
+)
+
+_READING_KEY = ["meter_id", "ts"]
+_REVISION_ORDER = ["received_at", "reading_id"]
 
 
 class AnswerLog:
     """One answer per request id. Copies share their arrival time, and so their partition."""
 
-    def __init__(self, spark: SparkSession, path: str, period: Period = "day"):
+    def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD):
         self.table = StoredTable(spark, path, Partitioning.by_period("received_at", period))
 
     def merge(self, requests: DataFrame, lookup: Lookup) -> None:
         """Answer and append the requests that have no answer yet. Stored answers never change."""
-        answers = predict_lookup(self.table.unseen(requests, ["request_id"]), lookup)
-        self.table.append(answers.select("request_id", "received_at", *OUTCOME))
+        answers = predict_lookup(requests, lookup).select("request_id", "received_at", *OUTCOME)
+        self.table.append(self.table.unseen(answers, ["request_id"], origin=requests))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class ScoredHistory:
-    """The latest reading of each meter and time, with its prediction."""
+    """The latest reading of each meter and time, with its prediction.
+
+    A delivery is reduced first and compared only with the stored keys that it hits. Its winners are
+    appended, and the readings that they beat are retired; no stored file is rewritten.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, period: Period = "day"):
+    def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD):
         self.table = StoredTable(spark, f"{path}/readings", Partitioning.by_period("ts", period))
         self.quarantine = StoredTable(
             spark, f"{path}/quarantine", Partitioning.by_period("received_at", "month")
@@ -45,17 +61,36 @@ class ScoredHistory:
         """Upsert readings; those without meter or time go to the quarantine, once each."""
         reason = F.when(F.isnull("meter_id"), "no meter").otherwise("no time")
         has_key = F.col("meter_id").isNotNull() & F.col("ts").isNotNull()
-        scored = lookup_predictions(tidy_readings(readings.where(has_key), scores.grid), scores)
         keyless = readings.where(~has_key).withColumn("reason", reason)
 
         def upsert() -> None:
-            self.table.merge(scored.drop(*CALENDAR), _latest_revisions)
+            newest = materialize(latest_by(readings.where(has_key), _READING_KEY, _REVISION_ORDER))
+            winners = lookup_predictions(tidy_readings(self._winners(newest), scores.grid), scores)
+            roles = F.expr("explode(if(beaten IS NULL, array(false), array(false, true)))")
+            reading_id = F.expr("if(retired, beaten.reading_id, reading_id)")
+            changes = winners.withColumn("retired", roles).withColumn("reading_id", reading_id)
+            self.table.append(changes.drop("beaten", *CALENDAR))
 
         def set_aside() -> None:
-            self.quarantine.append(self.quarantine.unseen(keyless, ["reading_id"]))
+            self.quarantine.append(self.quarantine.unseen(materialize(keyless), ["reading_id"]))
 
         concurrently(readings.sparkSession, [upsert, set_aside])
 
+    def read(self) -> DataFrame:
+        return without_retired(self.table.read(), ["reading_id"])
+
+    def _winners(self, newest: DataFrame) -> DataFrame:
+        """Those of ``newest`` that are new or beat a stored reading, which is then ``beaten``."""
+        revision = F.struct(*_REVISION_ORDER)
+        if not self.table.exists:
+            return newest.withColumn("beaten", F.when(F.lit(False), revision))
+        stored = self.table.read(self.table.partitions_of(newest)).where("NOT retired")
+        keys, size = newest.select(*_READING_KEY), newest.count() * ROW_OVERHEAD_BYTES
+        hit = stored.join(join_side(keys, size, is_stored=True), _READING_KEY, "left_semi")
+        holders = hit.groupBy(*_READING_KEY).agg(F.max(revision).alias("beaten"))
+        contested = newest.join(holders, _READING_KEY, "left")
+        return contested.where(F.isnull("beaten") | (revision > F.col("beaten")))
+
 
 class CurrentLookup:
     """For each grid cell, the value of the newest release that offers one."""
@@ -65,8 +100,7 @@ class CurrentLookup:
 
     def merge(self, documents: DataFrame, grid: Grid) -> None:
         """Upsert the documents that load. A missing or null value erases nothing."""
-        self.table.merge(grid_offers(loading_documents(documents), grid), newest_per_key)
-
+        self.table.merge(newest_offers(loading_documents(documents), grid), newest_per_key)
 
-def _latest_revisions(readings: DataFrame) -> DataFrame:
-    return latest_by(readings, ["meter_id", "ts"], ["received_at", "reading_id"])
+    def read(self) -> DataFrame:
+        return self.table.read()

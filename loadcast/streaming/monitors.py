@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadcast.execution import cached
+from loadcast.execution import cached, materialize, measured_side
 from loadcast.functions.cells import hour_number, hour_start, lookup_key
 from loadcast.functions.metrics import mae, rmse
 from loadcast.grid import Grid
 from loadcast.operators.answers import MISSED, OK, REJECTED, predict_lookup
-from loadcast.operators.deviations import alerts, deviating_hours, unite_runs
+from loadcast.operators.deviations import RUN_KEY, alerts, deviating_hours, run_changes, unite_runs
 from loadcast.operators.lookup import Lookup
 from loadcast.operators.readings import usable_readings, with_residuals
-from loadcast.sources.stored import Partitioning, Period, StoredTable
+from loadcast.sources.stored import (
+    DEFAULT_PERIOD,
+    Partitioning,
+    Period,
+    StoredTable,
+    without_retired,
+)
 from loadcast.streaming.batches import for_each_batch, is_pending, merge_once, upsert_groups
 
 WINDOW_DAYS = 7
@@ -34,7 +40,7 @@ _OUTCOME_COUNTS = {
 
 
 def count_outcomes(
-    requests: DataFrame, lookup: Lookup, folder: str, period: Period = "day"
+    requests: DataFrame, lookup: Lookup, folder: str, period: Period = DEFAULT_PERIOD
 ) -> StreamingQuery:
     """Keep hourly counts of answers, rejections, misses and late requests, each request once.
 
@@ -114,34 +120,37 @@ def read_observed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raise_alerts(
-    readings: DataFrame, lookup: Lookup, folder: str, period: Period = "day"
+    readings: DataFrame, lookup: Lookup, folder: str, period: Period = DEFAULT_PERIOD
 ) -> StreamingQuery:
     """Keep every meter's runs of deviating hours. Short runs are kept too, as they may yet grow.
 
-    Runs are partitioned by their last hour. A new hour can only join runs that end at most an hour
-    before it, so the partitions before the batch's earliest hour are left alone.
+    A batch looks only at its own meters' runs, and appends just those that change; see
+    ``without_retired``. Runs are partitioned by their last hour. A new hour can only join runs that
+    end at most an hour before it, so earlier partitions are not even read.
     """
     layout = Partitioning.by_period("last_hour", period)
     runs = StoredTable(readings.sparkSession, f"{folder}/runs", layout)
 
+    def changes(hours: DataFrame) -> DataFrame:
+        if not runs.exists:
+            return unite_runs(hours).withColumn("retired", F.lit(False))
+        touched = runs.partitions_of(hours.selectExpr("last_hour - INTERVAL 1 HOUR AS last_hour"))
+        reachable = runs.read({name for name in runs.partitions if touched and name >= min(touched)})
+        meters = measured_side(hours.select("meter_id").distinct())
+        concerned = materialize(reachable.join(meters, "meter_id", "left_semi"))
+        return run_changes(hours, without_retired(concerned, RUN_KEY))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not is_pending(runs, batch_id):
-            return
-        with cached(batch) as hours:
-            reachable = set()
-            if runs.exists:
-                just_before = hours.selectExpr("last_hour - INTERVAL 1 HOUR AS last_hour")
-                touched = runs.partitions_of(just_before)
-                reachable = {name for name in runs.partitions if touched and name >= min(touched)}
-                hours = hours.unionByName(runs.read(reachable), allowMissingColumns=True)
-            runs.replace(runs.clustered(unite_runs(hours)), reachable, batch_id=batch_id)
+        if is_pending(runs, batch_id):
+            with cached(batch) as hours:
+                runs.append(changes(hours), batch_id=batch_id)
 
     scored = with_residuals(usable_readings(readings, lookup.grid), lookup.pinned())
     return for_each_batch(deviating_hours(scored), folder, handle)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts(StoredTable(spark, f"{folder}/runs").read())
+    return without_retired(alerts(StoredTable(spark, f"{folder}/runs").read()), RUN_KEY)
 
 
 def _state_partitions(grid: Grid) -> int:

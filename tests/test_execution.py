@@ -7,11 +7,14 @@ import pytest
 
 from loadcast import execution
 from loadcast.functions.cells import slot_fields
+from loadcast.operators import ordering
+from loadcast.operators import releases as release_operators
 from loadcast.operators.answers import predict_live, predict_lookup, predict_with_fallback
 from loadcast.operators.documents import audit_documents, loading_documents
 from loadcast.operators.lookup import lookup_predictions
 from loadcast.operators.validation import accepted_requests, parse_requests
 from loadcast.plans import features, history, models, regions, releases, serving, traffic
+from loadcast.sources.merges import AnswerLog
 from loadcast.sources.tables import RELEASES, REQUESTS
 from tests.support import assert_same_rows, physical_plan, run_sql
 from tests.test_jobs_match_sql import STATEMENTS
@@ -99,6 +102,57 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir,
     assert_same_rows(job(spark, awkward_dir).collect(), run_sql(STATEMENTS[job], awkward_dir)[1])
 
 
+def shuffled_columns(rows):
+    """The names of the columns in each shuffle of the plan."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\d\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_a_large_replay_shuffles_typed_fields_once(spark, inputs, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 3 * 2**20)
+    monkeypatch.setattr(release_operators, "ROW_OVERHEAD_BYTES", 2**20)
+    monkeypatch.setattr(ordering, "MAX_SPANS", 2)
+    requests = REQUESTS.scan(spark, inputs.data_dir)
+    columns, expected = run_sql(STATEMENTS[releases.replay_requests_by_release], inputs.data_dir)
+
+    answers = release_operators.replay_requests(requests, inputs.releases).select(*columns)
+
+    (moved,) = [names for names in shuffled_columns(answers) if "request_id" in names]
+    assert not moved & {"body", "error", "listed"}
+    assert_same_rows(answers.collect(), expected)
+
+
+def test_a_burst_of_events_is_split_among_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", -1)
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    at = "timestampadd(SECOND, {}, TIMESTAMP_NTZ '2024-01-01')".format
+    events = spark.range(90_000).selectExpr("xxhash64(id)", at("if(id % 3 = 0, 5, id)") + " AS at")
+    timeline = spark.range(0, 90_000, 100).selectExpr(at("id") + " AS since")
+
+    joined = ordering.as_of_join(events, "at", timeline, "since")
+
+    assert len(joined.collect()) == 90_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
+def test_merging_answers_shuffles_no_body(spark, inputs, tmp_path, monkeypatch):
+    log, requests, appended = AnswerLog(spark, tmp_path), REQUESTS.scan(spark, inputs.data_dir), []
+    log.merge(requests, inputs.served_lookup)
+    monkeypatch.setattr(log.table, "append", appended.append)
+    log.merge(requests, inputs.served_lookup)
+    moved = set().union(*shuffled_columns(*appended))
+    assert "status" in moved and "body" not in moved
+
+
+def test_peaks_and_newest_offers_are_reduced_without_sorting(spark, inputs):
+    peaks = history.daily_peak_errors(spark, inputs.data_dir)
+    for rows in (peaks, release_operators.newest_offers(inputs.releases, inputs.grid)):
+        assert "Sort" not in physical_plan(rows)
+
+
 def test_a_side_over_the_limit_is_not_broadcast(spark):
     def plan(size_bytes):
         side = execution.join_side(spark.range(3), size_bytes)

@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from loadcast.models.training import TreeSettings
 from loadcast.operators.answers import predict_lookup
-from loadcast.plans import history_sql, releases_sql, serving_sql, streams, streams_sql
+from loadcast.operators.deviations import run_changes
+from loadcast.plans import history_sql, releases_sql, serving, serving_sql, streams, streams_sql
 from loadcast.sources.lookups import adopt_lookup, read_lookup
 from loadcast.sources.merges import AnswerLog, CurrentLookup, ScoredHistory
 from loadcast.sources.outputs import store
@@ -89,7 +90,7 @@ def test_merging_survives_disorder_failure_and_repeats(spark, inputs, tmp_path,
     for rows in (second, third, first):
         merge(rows)
 
-    stored = open_target(spark, tmp_path).table.read()
+    stored = open_target(spark, tmp_path).read()
     if kind == "answers":
         stored = stored.selectExpr("*", "to_date(received_at) AS received_date")
     assert_matches(stored, sql, inputs.data_dir)
@@ -110,7 +111,7 @@ def test_tasks_that_die_halfway_lose_and_double_nothing(spark, inputs, tmp_path)
         history.merge(flaky(inputs.readings), inputs.serving_scores)
 
     assert_matches(answered, serving_sql.LOOKUP_ANSWERS, inputs.data_dir)
-    assert_matches(history.table.read(), history_sql.LATEST_REVISIONS, inputs.data_dir)
+    assert_matches(history.read(), history_sql.LATEST_REVISIONS, inputs.data_dir)
 
 
 STREAMS = {
@@ -185,24 +186,61 @@ def test_a_table_ahead_of_its_checkpoint_is_an_error_and_not_a_skip(spark, tmp_p
         is_pending(table, 0)
 
 
-def test_a_late_reading_unites_runs_stored_in_different_partitions(spark, inputs, tmp_path):
-    def reading(hour):
+def rows_added(spark, before, after):
+    """The rows in the files that a table has gained. It must have kept all that it had."""
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    gained = set(after.inputFiles()) - set(before.inputFiles())
+    return spark.read.parquet(*gained, recursiveFileLookup=True)
+
+
+def test_a_late_reading_unites_runs_and_touches_no_other(spark, inputs, tmp_path, monkeypatch):
+    def reading(hour, meter=1):
         ts = awkward.START + timedelta(hours=hour)
-        return (hour, 1, ts, "NORTH", 900.0, ts)
+        return (100 * meter + hour, meter, ts, "NORTH", 900.0, ts)
+
+    def watched_changes(hours, runs):
+        recomputed.extend(row.meter_id for row in runs.collect())
+        return run_changes(hours, runs)
 
-    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
-    deliver(inbox, READINGS, [reading(hour) for hour in (-50, -49, -48, -2, -1, *range(1, 30))])
+    inbox, folder, recomputed = tmp_path / "inbox", str(tmp_path / "job"), []
+    monkeypatch.setattr(monitors, "run_changes", watched_changes)
+    hours = (-50, -49, -48, -2, -1, *range(1, 30), 40, 41, 42)
+    deliver(inbox, READINGS, [reading(hour, meter) for hour in hours for meter in (1, 2)])
     stream = READINGS.watch(spark, str(inbox))
-    with running(monitors.raise_alerts(stream, inputs.served_lookup, folder)) as query:
+    with running(monitors.raise_alerts(stream, inputs.served_lookup, folder, "day")) as query:
         query.processAllAvailable()
         before = monitors.read_alerts(spark, folder)
         deliver(inbox, READINGS, [reading(0)])
         query.processAllAvailable()
     after = monitors.read_alerts(spark, folder)
 
-    assert sorted(row.hour_count for row in before.collect()) == [3, 29]
-    assert sorted(row.hour_count for row in after.collect()) == [3, 32]
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert sorted(row.hour_count for row in before.collect()) == [3, 3, 3, 3, 29, 29]
+    assert sorted(row.hour_count for row in after.collect()) == [3, 3, 3, 3, 29, 32]
+    assert recomputed == [1, 1, 1]
+    written = rows_added(spark, before, after).select("meter_id", "hour_count", "retired")
+    assert_same_rows(written.collect(), [(1, 2, True), (1, 29, True), (1, 32, False)])
+
+
+def test_a_late_revision_writes_two_rows_and_rewrites_none(spark, inputs, tmp_path):
+    history, arrival = ScoredHistory(spark, tmp_path), awkward.START + timedelta(days=90)
+    history.merge(inputs.readings, inputs.serving_scores)
+    before = history.read()
+    (old,) = before.where("meter_id = 7").collect()
+    delivery = [(9000, 7, old.ts, "NORTH", 21.0, arrival), (9001, 8, old.ts, "NORTH", 1.0, old.ts)]
+
+    history.merge(frame(spark, delivery, READINGS.schema), inputs.serving_scores)
+
+    written = rows_added(spark, before, history.read()).select("reading_id", "retired")
+    assert_same_rows(written.collect(), [(old.reading_id, True), (9000, False)])
+    assert history.read().subtract(before).select("reading_id", "energy").collect() == [(9000, 21.0)]
+    assert history.read().count() == before.count()
+
+
+@pytest.mark.parametrize(("options", "count"), [({}, 2), ({"period": "day"}, 5)])
+def test_the_stored_layout_follows_a_parameter_only(spark, awkward_dir, tmp_path, options, count):
+    log = serving.merge_answer_batches(spark, awkward_dir, tmp_path, **options)
+    assert_matches(log, serving_sql.ANSWER_LOG, awkward_dir)
+    assert len(StoredTable(spark, tmp_path / "answer_log").partitions) == count
 
 
 def test_refused_releases_are_quarantined_with_a_reason(spark, awkward_dir, tmp_path):

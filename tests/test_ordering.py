@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from loadcast.operators import ordering
 from loadcast.operators.ordering import as_of_join, exact_quantiles, latest_by, with_previous
 from tests.awkward import SKIPPED_HOUR
 from tests.support import assert_same_rows, frame
@@ -17,10 +18,9 @@ def at(tick):
     return SKIPPED_HOUR + timedelta(minutes=25 * (tick // 100 - 1), microseconds=tick)
 
 
-@pytest.mark.parametrize(
-    "limits", [{}, {"max_spans": 4, "rows_per_sort": 50}], ids=["short timeline", "long timeline"]
-)
-def test_as_of_join_finds_the_row_in_force(spark, limits):
+@pytest.mark.parametrize("max_spans", [1000, 4], ids=["short timeline", "long timeline"])
+def test_as_of_join_finds_the_row_in_force(spark, monkeypatch, max_spans):
+    monkeypatch.setattr(ordering, "MAX_SPANS", max_spans)
     chance = random.Random(2)
     timeline = [(at(start), f"from {start}") for start in [500, *chance.sample(range(50, 499), 60)]]
     events = [(number, at(chance.randrange(600))) for number in range(600)] + [(-1, at(500))] * 300
@@ -30,7 +30,6 @@ def test_as_of_join_finds_the_row_in_force(spark, limits):
         "at",
         frame(spark, timeline, "since TIMESTAMP_NTZ, label STRING"),
         "since",
-        **limits,
     )
 
     expected = [
