@@ -167,14 +167,13 @@ def tune(
 ) -> Choice:
     """Try each depth with each number of trees, then refit the best on both sides together.
 
-    A smaller ensemble is the start of a larger one, so each depth takes a single fit. On a long
-    history the largest candidate usually wins, so its refit runs alongside the search.
+    A smaller ensemble is the start of a larger one, so each depth takes a single fit.
     """
     labels = "max_depth INT, tree_count INT"
     if not split.has_both_sides:
         return Choice(_candidate_report(split, labels, [], None), None)
 
-    largest = replace(settings, max_depth=max(depths), tree_count=max(tree_counts))
+    largest = replace(settings, tree_count=max(tree_counts))
 
     def try_depth(depth: int) -> list[dict[str, Any]]:
         model = fit_boosted(split.train.cells, replace(largest, max_depth=depth))
@@ -189,15 +188,11 @@ def tune(
             for trees in tree_counts
         ]
 
-    refitted, *tried = concurrently(
-        split.cells.sparkSession,
-        [partial(fit_boosted, split.cells, largest), *(partial(try_depth, at) for at in depths)],
-    )
+    tried = concurrently(split.cells.sparkSession, [partial(try_depth, at) for at in depths])
     candidates = [candidate for of_depth in tried for candidate in of_depth]
     best = min(candidates, key=itemgetter("validation_rmse", "tree_count", "max_depth"))
     chosen = replace(settings, max_depth=best["max_depth"], tree_count=best["tree_count"])
-    if chosen != largest:
-        refitted = fit_boosted(split.cells, chosen)
+    refitted = fit_boosted(split.cells, chosen)
     return Choice(_candidate_report(split, labels, candidates, best), refitted)
 
 

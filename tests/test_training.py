@@ -8,14 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 
-from loadcast.grid import CALENDAR, CELL, FEATURES, Grid
+from loadcast.grid import CALENDAR, CELL, FEATURES, Bounds, Grid
 from loadcast.models import selection
 from loadcast.models.ensemble import NoModelError
 from loadcast.models.regressor import Regressor, region_model_path
 from loadcast.models.training import FAMILIES, NoReadingsError, TreeSettings, fit_family, train
 from loadcast.operators.cells import feature_grid
+from loadcast.operators.readings import summarize_cells
 from loadcast.operators.scoring import score, score_grid, score_saved
 from loadcast.plans import lookups, models, models_sql, serving_sql, training
 from loadcast.plans.inputs import HOLDOUT_FROM, Inputs
@@ -98,17 +100,54 @@ def test_the_load_model_equals_a_fit_on_single_readings(spark, awkward_dir, run)
 
 
 @pytest.mark.parametrize("family", ["tree", "boosted"])
-def test_hot_cells_hide_no_feature_value_from_the_trees(spark, family):
-    grid = Grid.of({f"R{index}": index for index in range(11)})
+@pytest.mark.parametrize("regions", [11, 33, 100])
+def test_hot_cells_hide_no_feature_value_from_the_trees(spark, background, family, regions):
+    grid = Grid.of({f"R{index}": index for index in range(regions)}, Bounds(month=(1, 6)))
+    first_region = "if(region_index = 0, 150, 0)" if regions <= 32 else "0"
     cells = feature_grid(spark, grid).selectExpr(
         "*",
         "if(hour = 9 AND day = 3 AND region_index = 5, 1000000, 1) AS reading_count",
-        "if(region_index = 0, 200D, 50D) + if(hour = 0, 30, 0) AS mean_energy",
+        f"50D + {first_region} + if(hour = 0, 30, 0) AS mean_energy",
     )
-    for seed in range(8):
+
+    def mispredicted(seed):
         model = fit_family(cells, family, TreeSettings(tree_count=1, seed=seed))
-        assert score(cells, model).where("abs(prediction - mean_energy) > 1e-6").count() == 0
-        assert model.model.getMaxBins() == 32
+        return score(cells, model).where("abs(prediction - mean_energy) > 1e-6").count()
+
+    assert list(background.map(mispredicted, [*range(7), 42])) == [0] * 8
+
+
+def test_a_feature_of_many_values_gets_exactly_the_bins_asked_for(spark):
+    grid = Grid.of({f"R{n}": 3 * n for n in range(100)}, Bounds((0, 0), (1, 1), (1, 1)))
+    cells = feature_grid(spark, grid).selectExpr(
+        "*", "if(region_index = 0, 1000, 1) AS reading_count", "double(region_index) AS mean_energy"
+    )
+    model = fit_family(cells, "tree", TreeSettings(max_depth=8, max_bins=10))
+    sizes = score(cells, model).groupBy("prediction").count().collect()
+    assert len(sizes) == 10 and max(size for _, size in sizes) <= 12
+
+
+def test_the_forest_equals_one_that_resamples_single_readings(spark):
+    random = np.random.default_rng(1)
+    readings = pd.DataFrame(random.integers(1, 7, (6000, 4)), columns=list(FEATURES))
+    readings["energy"] = readings.hour * readings.region_index + random.normal(0, 12, len(readings))
+    single = spark.createDataFrame(readings).selectExpr("*", "string(region_index) AS region")
+    single = single.coalesce(2).cache()
+    cells = summarize_cells(single, "region_index").cache()
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(single)
+
+    def traits(forest, stumps):
+        """The training error, and how far resampling moves the mean that a tree starts from."""
+        scored = forest.transform(assembled).select("energy", "prediction").toPandas()
+        means = [tree.predict(Vectors.dense([1] * 4)) for tree in stumps.trees]
+        return rmse(scored.energy - scored.prediction), np.std(means)
+
+    shapes = [(60, 5), (200, 0)]
+    error, spread = traits(*(fit_family(cells, "forest", TreeSettings(*of)).model for of in shapes))
+    plain = RandomForestRegressor(labelCol="energy", seed=1)
+    expected = traits(*(plain.setNumTrees(n).setMaxDepth(d).fit(assembled) for n, d in shapes))
+    assert error == pytest.approx(expected[0], rel=0.01)
+    assert spread == pytest.approx(expected[1], rel=0.25)
 
 
 def test_a_plain_spark_ml_folder_scores_as_spark_ml_would(spark, inputs, tmp_path):
