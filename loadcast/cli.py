@@ -69,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     watch.set_defaults(command=_watch)
     for service in _add_functions(watch, "SERVICE", SERVICES):
         service.add_argument("--drain", action="store_true", help="stop when nothing is left to do")
+        service.add_argument(
+            "--batch-bytes", type=int, default=services.BATCH_BYTES, help="default: %(default)s"
+        )
 
     locate = commands.add_parser("locate", help="print the folders that hold an output's files")
     locate.set_defaults(command=_locate)
@@ -99,7 +102,8 @@ def _add_functions(
         for parameter in dict.fromkeys([*list(parameters)[1:], *always]):
             if parameter in _LOCATIONS:
                 flag, text = _LOCATIONS[parameter]
-                parser.add_argument(flag, dest=parameter, metavar="PATH", required=True, help=text)
+                needed = parameter != "data_dir" or parameters[parameter].default is not None
+                parser.add_argument(flag, dest=parameter, metavar="PATH", required=needed, help=text)
             else:
                 _add_option(parser, parameters[parameter])
         parsers.append(parser)
@@ -125,6 +129,7 @@ def _run(spark: SparkSession, function: Callable[..., Any], out_dir: str, **opti
 
 
 def _watch(spark: SparkSession, function: Callable[..., Any], drain: bool, **options: Any) -> None:
+    options["inbox"] = services.Inbox(options["inbox"], options.pop("batch_bytes"))
     with running(function(spark, **options)) as query:
         if drain:
             query.processAllAvailable()

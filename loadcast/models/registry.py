@@ -23,9 +23,13 @@ from loadcast.sources.tables import MODEL_NODES, SAVED_MODELS
 
 # The columns that are needed of the Parquet files in which Spark ML saves a tree's nodes.
 _SAVED_NODE = (
-    "id INT, prediction DOUBLE, impurityStats ARRAY<DOUBLE>, gain DOUBLE, leftChild INT,"
-    " rightChild INT, split STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>"
+    "id INT, prediction DOUBLE, impurityStats ARRAY<DOUBLE>, rawCount BIGINT, gain DOUBLE,"
+    " leftChild INT, rightChild INT,"
+    " split STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>, numCategories: INT>"
 )
+SAVED_TREE_NODE = f"treeID INT, nodeData STRUCT<{_SAVED_NODE}>"
+# A model fitted on weighted cells has the number of readings as its nodes' total weight.
+_TOTAL_WEIGHT = "bigint(round(impurityStats[0]))"
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ def tree_nodes(
         return saved.withColumns({"tree_no": F.lit(tree_no), "tree_weight": F.lit(weight)})
 
     exports = [partial(export, *numbered) for numbered in enumerate(trees, first_tree_no)]
-    return _as_model_nodes(reduce(DataFrame.unionByName, concurrently(spark, exports)))
+    return as_model_nodes(reduce(DataFrame.unionByName, concurrently(spark, exports)))
 
 
 def boosted_nodes(spark: SparkSession, boosted: Regressor) -> DataFrame:
@@ -80,10 +84,9 @@ def boosted_nodes(spark: SparkSession, boosted: Regressor) -> DataFrame:
         raise ValueError("Only boosted trees on the four numeric features fit the model tables.")
     folder = fresh_folder(spark, "trees")
     boosted.model.save(folder)
-    schema = f"treeID INT, nodeData STRUCT<{_SAVED_NODE}>"
-    saved = spark.read.schema(schema).parquet(f"{folder}/data")
+    saved = spark.read.schema(SAVED_TREE_NODE).parquet(f"{folder}/data")
     weight = F.get(constant(boosted.model.treeWeights, "ARRAY<DOUBLE>"), F.col("treeID"))
-    return _as_model_nodes(
+    return as_model_nodes(
         saved.select(F.col("treeID").alias("tree_no"), weight.alias("tree_weight"), "nodeData.*")
     )
 
@@ -122,8 +125,10 @@ def save_ensemble(
     return path
 
 
-def _as_model_nodes(saved: DataFrame) -> DataFrame:
+def as_model_nodes(saved: DataFrame, *keys: str, row_count: str = _TOTAL_WEIGHT) -> DataFrame:
+    """Nodes as Spark ML saves them, with tree_no and tree_weight, as rows of ``model_nodes``."""
     return saved.selectExpr(
+        *keys,
         "tree_no",
         "id AS node_no",
         "tree_weight",
@@ -132,6 +137,6 @@ def _as_model_nodes(saved: DataFrame) -> DataFrame:
         "leftChild AS left_no",
         "rightChild AS right_no",
         "prediction AS node_value",
-        "gain",
-        "bigint(round(impurityStats[0])) AS row_count",
+        "if(leftChild < 0, -1D, gain) AS gain",
+        f"{row_count} AS row_count",
     )

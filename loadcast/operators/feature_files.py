@@ -17,11 +17,12 @@ _LINE = rf"\A(?:{_INTEGER},){{{len(FEATURES)}}}{_NAME}\z"
 
 
 def parse_feature_files(files: DataFrame) -> DataFrame:
-    """Turn (file_id, csv_text) into one row per non-empty line, numbered from 1 as ``line_no``.
+    """Turn each ``csv_text`` into one row per non-empty line, numbered from 1 as ``line_no``.
 
     A good line has its five values. A bad line has a ``fault`` and its ``text``; so has the single
     row of a file with a wrong header. The header line itself has neither values nor fault.
     """
+    about = files.drop("csv_text").columns
     header_ok = F.coalesce(F.col("csv_text").rlike(_HEADER), F.lit(False))
     lines = F.when(F.col("header_ok"), F.split("csv_text", r"\r?\n")).otherwise(F.array("csv_text"))
     text = F.col("text")
@@ -37,12 +38,12 @@ def parse_feature_files(files: DataFrame) -> DataFrame:
     fault = F.when(~F.col("header_ok"), "wrong header").when(~good & (F.col("pos") > 0), "bad line")
     return (
         files.withColumn("header_ok", header_ok)
-        .select("file_id", "header_ok", F.posexplode(lines).alias("pos", "text"))
+        .select(*about, "header_ok", F.posexplode(lines).alias("pos", "text"))
         .where("text != '' OR NOT header_ok")
         .withColumn("fields", F.when(text.rlike(_LINE), F.split(text, ",", len(values))))
         .select("*", computed_once(*(value.alias(name) for name, value in values.items())))
         .select(
-            "file_id",
+            *about,
             "header_ok",
             (F.col("pos") + 1).alias("line_no"),
             *(F.when(good, F.col(name)).alias(name) for name in values),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.execution import join_side, materialize, row_bytes
 from loadcast.functions import strict_json
 from loadcast.functions.expressions import constant, let, small_table
 from loadcast.functions.names import normalize_name
-from loadcast.grid import Grid
+from loadcast.functions.numbers import is_finite
+from loadcast.grid import MAX_REGIONS, Grid
 
 
 def list_regions(regions: DataFrame) -> DataFrame:
@@ -97,6 +100,30 @@ def unknown_names(rows: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def count_names(readings: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
+    """Per normalised, non-empty region name: its readings with a time and a finite energy."""
+    measured = readings.where(F.col("ts").isNotNull() & is_finite(F.col("energy")))
+    names = measured.groupBy(normalize_name(F.col("region"), expected).alias("region"))
+    return names.agg(F.count("*").alias("reading_count")).where("region != ''")
+
+
+def extend_mapping(grid: Grid, counts: DataFrame, ignored: Collection[str] = ()) -> Grid:
+    """Add the names of ``count_names`` that are new and not ``ignored``. No index changes.
+
+    New names are numbered on from the highest index, most readings first and then by code point.
+    A mapping is configuration, so this fails rather than grow beyond ``MAX_REGIONS``.
+    """
+    left_out = [*grid.names, *(name.strip().upper() for name in ignored)]
+    most_read = [F.desc("reading_count"), F.col("region")]
+    new = counts.where(~F.col("region").isin(left_out)).orderBy(*most_read).limit(MAX_REGIONS + 1)
+    number = F.row_number().over(Window.orderBy(*most_read)).cast("long")
+    numbered = new.select("region", number + max(grid.indexes, default=-1))
+    extended = Grid.from_table(region_table(counts.sparkSession, grid).union(numbered), grid.bounds)
+    if max(extended.indexes, default=0) >= 2**31:
+        raise OverflowError("The new regions' indexes do not fit 32 bits.")
+    return extended
+
+
 def _last_value_wins(keys: Column, values: Column) -> Column:
     """A map in which a repeated key has its first place and its last value."""
 

@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.grid import Grid
+from loadcast.execution import fresh_folder
+from loadcast.grid import FEATURES, Grid
 from loadcast.operators.cells import feature_grid, grid_position
 from loadcast.operators.feature_files import check_feature_lines, parse_feature_files
 from loadcast.operators.regions import encode_regions
-from loadcast.operators.scoring import score_unchecked
+from loadcast.operators.scoring import score_saved, score_unchecked
 from loadcast.plans.inputs import Inputs, output_path
-from loadcast.sources.feature_csv import FEATURE_COLUMNS, read_features, write_features
+from loadcast.sources.archives import restore_feature_files
+from loadcast.sources.feature_csv import (
+    FEATURE_COLUMNS,
+    read_feature_texts,
+    read_features,
+    write_features,
+)
 from loadcast.sources.outputs import store_with_quarantine
 from loadcast.sources.tables import FEATURE_FILES
 
@@ -52,6 +59,34 @@ def score_feature_files(
     return stored.select("file_id", *FEATURE_COLUMNS, "prediction")
 
 
+def score_csv_folder(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    out_dir: str | None = None,
+    csv_folder: str | None = None,
+    model: str | None = None,
+) -> DataFrame:
+    """Score a folder of CSV feature files with a Spark ML model folder; quarantine what is bad.
+
+    Without ``csv_folder`` the archived feature files are restored and scored, and without ``model``
+    the archive's latest sound folder scores them.
+    """
+    inputs = Inputs(spark, data_dir, model)
+    folder = inputs.model_folder()
+    csv_folder = csv_folder or restore_feature_files(
+        inputs.read(FEATURE_FILES), fresh_folder(spark, "feature_files")
+    )
+    lines = parse_feature_files(read_feature_texts(spark, csv_folder))
+    lines = lines.where("line_no > 1 OR NOT header_ok").drop("header_ok")
+    # Spark ML refuses nulls, so a bad line is scored as zeros and then emptied again.
+    scored = score_saved(lines.fillna(0, list(FEATURES)), folder.path).withColumns(
+        {name: F.when(F.isnull("fault"), F.col(name)) for name in (*FEATURES, "prediction")}
+    )
+    scored = scored.withColumn("folder_id", F.lit(folder.model_id).cast("long"))
+    stored = store_with_quarantine(scored, output_path(spark, out_dir, "folder_scores"), "fault")
+    return stored.select("file_id", "folder_id", *FEATURE_COLUMNS, "prediction")
+
+
 def _export(rows: DataFrame, grid: Grid, path: str) -> DataFrame:
     multi_line = any("\n" in name or "\r" in name for name in grid.names)
     write_features(rows, path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.execution import fresh_folder
 from loadcast.grid import Grid
 from loadcast.models.ensemble import TreeEnsemble, load_ensembles, load_serving_model
+from loadcast.models.folders import ModelFolder, deployed_folder
 from loadcast.models.regressor import Regressor
 from loadcast.operators.documents import loading_documents
 from loadcast.operators.lookup import Lookup, served_lookup
@@ -18,6 +19,7 @@ from loadcast.operators.readings import usable_readings, with_residuals
 from loadcast.operators.scoring import Model, precompute, score_grid
 from loadcast.operators.validation import accepted_requests
 from loadcast.sources import tables
+from loadcast.sources.archives import restore_model_folders
 from loadcast.sources.mappings import read_regions
 
 # By default, jobs that split the history learn before this date and are judged from it on.
@@ -38,11 +40,13 @@ class Inputs:
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None
     model_path: str | None = None
     mapping_path: str | None = None
 
     def read(self, table: tables.Table) -> DataFrame:
+        if self.data_dir is None:
+            raise ValueError(f"This job needs the folder of input tables, for {table.name}.")
         return table.read(self.spark, self.data_dir)
 
     @cached_property
@@ -92,6 +96,18 @@ class Inputs:
     def serving_model(self) -> TreeEnsemble:
         return load_serving_model(self.saved_models, self.model_nodes)
 
+    @cached_property
+    def model_folders(self) -> list[ModelFolder]:
+        """The archived Spark ML folders, restored in the shared folder."""
+        folders, files = self.read(tables.MODEL_FOLDERS), self.read(tables.MODEL_FILES)
+        return restore_model_folders(folders, files, fresh_folder(self.spark, "model_folders"))
+
+    def model_folder(self) -> ModelFolder:
+        """The folder at ``model_path``, or else the archive's latest sound one."""
+        if self.model_path:
+            return ModelFolder.at(self.spark, self.model_path)
+        return deployed_folder(self.spark, self.model_folders)
+
     @cached_property
     def model(self) -> Model:
         if self.model_path:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.models import inventory
+from loadcast.models.folders import ModelFolder, import_folders
 from loadcast.operators.accuracy import model_errors, staged_errors
 from loadcast.operators.explanations import dependence_curves, shapley_effects
-from loadcast.plans.inputs import Inputs
+from loadcast.plans.inputs import Inputs, output_path
 
 
 def check_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,20 @@ def explain_grid_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every cell's prediction into a base load and the effects of the four features."""
     inputs = Inputs(spark, data_dir)
     return shapley_effects(inputs.usable_readings, inputs.serving_scores)
+
+
+def import_model_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folders: str | None = None
+) -> DataFrame:
+    """Register Spark ML model folders in the model tables; set aside those that are not sound.
+
+    ``folders`` lists their locations, parted by commas. Without it, the archived ones are imported.
+    """
+    inputs, path = Inputs(spark, data_dir), output_path(spark, out_dir, "imported_models")
+    located = folders and [ModelFolder.at(spark, one) for one in str(folders).split(",")]
+    import_folders(spark, located or inputs.model_folders, inputs.grid, path)
+    imported = Inputs(spark, path)
+    models = imported.saved_models.selectExpr(
+        "model_id", "saved_at", "get_json_object(metadata_json, '$.uid') AS model_uid"
+    )
+    return models.join(imported.model_nodes, "model_id")

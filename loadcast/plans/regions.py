@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.execution import materialize
 from loadcast.operators import regions
 from loadcast.operators.validation import diagnose_fields, well_formed_requests
-from loadcast.plans.inputs import Inputs
+from loadcast.plans.inputs import Inputs, output_path
+from loadcast.sources.mappings import read_regions_strictly, write_regions
 from loadcast.sources.tables import MAPPING_FILES, REGIONS
 
 
@@ -30,6 +32,25 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.mapping_impact(mappings, requests, inputs.grid)
 
 
+def extend_region_mapping(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ignored: str = "N/A"
+) -> DataFrame:
+    """Write the mapping file for the next training: the history's new regions after the old ones.
+
+    ``ignored`` lists the names, parted by commas, that are not to become regions.
+    """
+    inputs = Inputs(spark, data_dir)
+    counts = materialize(regions.count_names(inputs.readings, inputs.grid.names))
+    extended = regions.extend_mapping(inputs.grid, counts, ignored.split(","))
+    file = write_regions(spark, extended, output_path(spark, out_dir, "region_mapping"))
+    return (
+        read_regions_strictly(spark, file)
+        .withColumn("is_new", ~F.col("region").isin(inputs.grid.names))
+        .join(counts, "region", "left")
+        .fillna({"reading_count": 0})
+    )
+
+
 def unknown_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names in requests and readings that the mapping lacks: typos and new regions."""
     inputs = Inputs(spark, data_dir)

@@ -56,3 +56,18 @@ UNKNOWN_REGIONS = statement(
         SELECT 'readings', {normalized("region")}, received_at FROM load_readings
     )""",
 )
+
+EXTENDED_MAPPING = f"""
+    WITH counts AS (
+        SELECT {normalized("region")} AS name, count(*) AS reading_count FROM load_readings
+        WHERE ts IS NOT NULL AND isfinite(energy) AND name != '' GROUP BY ALL
+    )
+    SELECT region, region_index, false AS is_new, coalesce(reading_count, 0) AS reading_count
+    FROM load_regions LEFT JOIN counts ON name = region
+    UNION ALL
+    SELECT name,
+           (SELECT coalesce(max(region_index), -1) FROM load_regions)
+               + row_number() OVER (ORDER BY reading_count DESC, name)::INT,
+           true, reading_count
+    FROM counts WHERE name != 'N/A' AND name NOT IN (SELECT region FROM load_regions)
+"""

@@ -73,30 +73,34 @@ RELEASE_ERRORS = statement("""
     WHERE prediction IS NOT NULL GROUP BY ALL
 """)
 
-REPLAYED_ANSWERS = statement(
-    """
-    SELECT request_id, release_id,
+# For requests that a definition called ``dated`` has given a release_id: their answers from it.
+JUDGED_BY_RELEASE = """judged AS (
+    SELECT request_id, received_at, release_id, prediction AS found,
+           coalesce(format_error, if(known, NULL, concat(
+               'region must be one of: ', array_to_string(list_sort(strings), ', ')
+           ))) AS rejection
+    FROM dated
+    LEFT JOIN (SELECT release_id, region, true AS known FROM covered) USING (release_id, region)
+    LEFT JOIN (SELECT * FROM string_arrays WHERE name = 'regions') USING (release_id)
+    LEFT JOIN entries USING (release_id, lookup_key)
+),
+release_answers AS (
+    SELECT request_id, received_at, release_id,
            CASE WHEN release_id IS NULL THEN NULL WHEN rejection IS NOT NULL THEN 400
                 WHEN found IS NULL THEN 500 ELSE 200 END AS status,
            if(status = 200, found, NULL) AS prediction,
            CASE status WHEN 400 THEN rejection
                        WHEN 500 THEN 'No precomputed prediction for that combination.' END AS error
     FROM judged
-    """,
+)"""
+
+REPLAYED_ANSWERS = statement(
+    "SELECT * EXCLUDE received_at FROM release_answers",
     """dated AS (
         SELECT checked.*, release_id FROM checked
         ASOF LEFT JOIN (
             SELECT published_at, max(release_id) AS release_id FROM releases GROUP BY ALL
         ) ON received_at >= published_at
     )""",
-    """judged AS (
-        SELECT request_id, release_id, prediction AS found,
-               coalesce(format_error, if(known, NULL, concat(
-                   'region must be one of: ', array_to_string(list_sort(strings), ', ')
-               ))) AS rejection
-        FROM dated
-        LEFT JOIN (SELECT release_id, region, true AS known FROM covered) USING (release_id, region)
-        LEFT JOIN (SELECT * FROM string_arrays WHERE name = 'regions') USING (release_id)
-        LEFT JOIN entries USING (release_id, lookup_key)
-    )""",
+    JUDGED_BY_RELEASE,
 )

@@ -6,69 +6,110 @@ position in ``folder``, and returns the running query.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcast.plans.inputs import Inputs
-from loadcast.sources.lookups import read_lookup
-from loadcast.sources.tables import READINGS, RELEASES, REQUESTS
+from loadcast.sources.lookups import read_lookup, read_lookup_document
+from loadcast.sources.stored import DEFAULT_PERIOD, Period
+from loadcast.sources.tables import READINGS, RELEASES, REQUESTS, Table
 from loadcast.streaming import answers, deployment, monitors, retraining
 
+BATCH_BYTES = 8 * 2**30
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """Where files arrive. A backlog is worked off about ``batch_bytes`` at a time."""
+
+    path: str
+    batch_bytes: int = BATCH_BYTES
+
+    def of(self, table: Table, spark: SparkSession) -> DataFrame:
+        return table.watch(spark, self.path, self.batch_bytes)
+
 
 def lookup_answers(
-    spark: SparkSession, data_dir: str, inbox: str, folder: str, lookup: str | None = None
+    spark: SparkSession,
+    inbox: Inbox,
+    folder: str,
+    data_dir: str | None = None,
+    lookup: str | None = None,
+    document: str | None = None,
 ) -> StreamingQuery:
-    """Answer arriving requests from a published lookup, or else from the one in service."""
-    source = read_lookup(spark, lookup) if lookup else Inputs(spark, data_dir).served_lookup
-    return answers.stream_lookup(REQUESTS.watch(spark, inbox), source, folder)
-
+    """Answer arriving requests from a published lookup, a JSON document, or the one in service."""
+    if lookup and document:
+        raise ValueError("Give a lookup or a document, not both.")
+    if document:
+        source = read_lookup_document(spark, document)
+    else:
+        source = read_lookup(spark, lookup) if lookup else Inputs(spark, data_dir).served_lookup
+    return answers.stream_lookup(inbox.of(REQUESTS, spark), source, folder)
+
+
+def live_answers(
+    spark: SparkSession,
+    inbox: Inbox,
+    folder: str,
+    data_dir: str,
+    model: str | None = None,
+    mapping: str | None = None,
+) -> StreamingQuery:
+    """Answer arriving requests with the serving model.
 
-def live_answers(spark: SparkSession, data_dir: str, inbox: str, folder: str) -> StreamingQuery:
-    """Answer arriving requests with the serving model."""
-    inputs = Inputs(spark, data_dir)
-    requests = REQUESTS.watch(spark, inbox)
-    return answers.stream_live(requests, inputs.serving_model, inputs.grid, folder)
+    ``model`` and ``mapping`` name a Spark ML model folder and a JSON mapping file to use instead.
+    """
+    inputs = Inputs(spark, data_dir, model, mapping)
+    return answers.stream_live(inbox.of(REQUESTS, spark), inputs.model, inputs.grid, folder)
 
 
 def latest_answers(
-    spark: SparkSession, data_dir: str, inbox: str, folder: str, lookup: str
+    spark: SparkSession, inbox: Inbox, folder: str, data_dir: str, lookup: str
 ) -> StreamingQuery:
     """Answer arriving requests from a published lookup, and follow it as it is replaced."""
     grid = Inputs(spark, data_dir).grid
-    return retraining.answer_from_latest(REQUESTS.watch(spark, inbox), grid, lookup, folder)
+    return retraining.answer_from_latest(inbox.of(REQUESTS, spark), grid, lookup, folder)
 
 
 def retrain(
-    spark: SparkSession, data_dir: str, inbox: str, folder: str, lookup: str
+    spark: SparkSession, inbox: Inbox, folder: str, data_dir: str, lookup: str
 ) -> StreamingQuery:
     """Retrain on arriving readings, and publish each lookup that passes its checks."""
     grid = Inputs(spark, data_dir).grid
-    return retraining.retrain_on_arrival(READINGS.watch(spark, inbox), grid, lookup, folder)
+    return retraining.retrain_on_arrival(inbox.of(READINGS, spark), grid, lookup, folder)
 
 
-def outcome_counts(spark: SparkSession, data_dir: str, inbox: str, folder: str) -> StreamingQuery:
+def outcome_counts(
+    spark: SparkSession, inbox: Inbox, folder: str, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> StreamingQuery:
     """Keep hourly counts of the outcomes of arriving requests."""
     lookup = Inputs(spark, data_dir).served_lookup
-    return monitors.count_outcomes(REQUESTS.watch(spark, inbox), lookup, folder)
+    return monitors.count_outcomes(inbox.of(REQUESTS, spark), lookup, folder, period)
 
 
-def forecast_errors(spark: SparkSession, data_dir: str, inbox: str, folder: str) -> StreamingQuery:
+def forecast_errors(
+    spark: SparkSession, inbox: Inbox, folder: str, data_dir: str
+) -> StreamingQuery:
     """Keep the serving model's seven-day errors on arriving readings."""
     scores = Inputs(spark, data_dir).serving_scores
-    return monitors.track_errors(READINGS.watch(spark, inbox), scores, folder)
+    return monitors.track_errors(inbox.of(READINGS, spark), scores, folder)
 
 
-def observed_load(spark: SparkSession, data_dir: str, inbox: str, folder: str) -> StreamingQuery:
+def observed_load(spark: SparkSession, inbox: Inbox, folder: str, data_dir: str) -> StreamingQuery:
     """Keep the measured load of every cell from arriving readings."""
-    return monitors.observe_load(READINGS.watch(spark, inbox), Inputs(spark, data_dir).grid, folder)
+    return monitors.observe_load(inbox.of(READINGS, spark), Inputs(spark, data_dir).grid, folder)
 
 
-def deviation_alerts(spark: SparkSession, data_dir: str, inbox: str, folder: str) -> StreamingQuery:
+def deviation_alerts(
+    spark: SparkSession, inbox: Inbox, folder: str, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> StreamingQuery:
     """Keep alerts on meters whose arriving readings stay far from the served predictions."""
     lookup = Inputs(spark, data_dir).served_lookup
-    return monitors.raise_alerts(READINGS.watch(spark, inbox), lookup, folder)
+    return monitors.raise_alerts(inbox.of(READINGS, spark), lookup, folder, period)
 
 
-def release_gate(spark: SparkSession, inbox: str, folder: str) -> StreamingQuery:
+def release_gate(spark: SparkSession, inbox: Inbox, folder: str) -> StreamingQuery:
     """Deploy the arriving lookup releases that pass the audit."""
-    return deployment.gate_releases(RELEASES.watch(spark, inbox), folder)
+    return deployment.gate_releases(inbox.of(RELEASES, spark), folder)

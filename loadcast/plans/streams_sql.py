@@ -1,6 +1,7 @@
 """The final results of the ``streams`` jobs, stated in DuckDB SQL."""
 
 from loadcast.plans.history_sql import ERRORS
+from loadcast.plans.releases_sql import JUDGED_BY_RELEASE
 from loadcast.plans.terms_sql import rounded, statement
 
 STREAMED_LOOKUP_ANSWERS = statement(
@@ -11,6 +12,16 @@ STREAMED_LIVE_ANSWERS = statement(
     "SELECT request_id, received_at, status, score AS prediction, error FROM live_answers"
 )
 
+STREAMED_DOCUMENT_ANSWERS = statement(
+    "SELECT * FROM release_answers",
+    """dated AS (
+        SELECT checked.*, release_id FROM checked, (
+            SELECT release_id FROM audits ORDER BY distinct_keys DESC, release_id DESC LIMIT 1
+        )
+    )""",
+    JUDGED_BY_RELEASE,
+)
+
 ROLLOUT_ANSWERS = statement(f"""
     SELECT request_id, 'old' AS lookup_version, status, prediction, error
     FROM answers WHERE received_at < '2024-10-01'

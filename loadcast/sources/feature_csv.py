@@ -39,3 +39,15 @@ def read_features(spark: SparkSession, path: str, multi_line: bool = False) -> D
     )
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURE_COLUMNS))
     return rows.where(F.assert_true(complete, f"Empty field in the features at {path}.").isNull())
+
+
+def read_feature_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file of a folder as file_name, csv_text and, if a number names it, file_id.
+
+    This is the input of ``parse_feature_files``, where a bad line costs only itself. A file is one
+    row, so this suits many files of up to some megabytes each.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"\A(-?[0-9]+)(\.|\z)", 1).try_cast("long")
+    files = spark.read.text(str(folder), wholetext=True)
+    return files.select(number, name, "value").toDF("file_id", "file_name", "csv_text")

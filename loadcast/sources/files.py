@@ -22,6 +22,9 @@ class Files:
         """The path with its scheme and authority, which mean the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

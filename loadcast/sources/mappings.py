@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.grid import Grid
 from loadcast.operators.regions import load_mappings
 from loadcast.sources.files import Files
+from loadcast.sources.outputs import Output
 
 MAPPING_NAME = "region_mapping.json"
 
@@ -21,3 +24,21 @@ def read_regions(spark: SparkSession, path: str, fallback: Grid) -> DataFrame:
         "0 AS mapping_id", "first(try_validate_utf8(value)) AS json_text"
     )
     return load_mappings(file, fallback).drop("mapping_id")
+
+
+def read_regions_strictly(spark: SparkSession, path: str) -> DataFrame:
+    """The (region, region_index) rows of a JSON file. Raises ``ValueError`` if it is not sound."""
+    regions = read_regions(spark, path, Grid(())).drop("used_fallback")
+    if regions.isEmpty():
+        raise ValueError(f"There is no sound region mapping at {path}.")
+    return regions
+
+
+def write_regions(spark: SparkSession, grid: Grid, path: str) -> str:
+    """Publish the grid's mapping as one JSON file under ``path`` if it loads; return the file."""
+    output = Output(spark, path)
+    with output.replacement() as draft:
+        text = json.dumps(grid.mapping, ensure_ascii=False, indent=2)
+        output.files.create_text(f"{draft}/{MAPPING_NAME}", text + "\n")
+        read_regions_strictly(spark, f"{draft}/{MAPPING_NAME}")
+    return f"{output.path}/{MAPPING_NAME}"

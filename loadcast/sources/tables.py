@@ -106,6 +106,10 @@ MAPPING_FILES = Table("mapping_files", "mapping_id BIGINT, json_text STRING", ho
 FEATURE_FILES = Table(
     "feature_files", "file_id BIGINT, csv_text STRING", holds_text=True, rows_per_batch=128
 )
+MODEL_FOLDERS = Table(
+    "model_folders", "folder_id BIGINT, saved_at TIMESTAMP_NTZ, mapping_text STRING"
+)
+MODEL_FILES = Table("model_files", "folder_id BIGINT, path STRING, content BINARY", rows_per_batch=16)
 
 ALL_TABLES = (
     REQUESTS,
@@ -117,4 +121,6 @@ ALL_TABLES = (
     RELEASES,
     MAPPING_FILES,
     FEATURE_FILES,
+    MODEL_FOLDERS,
+    MODEL_FILES,
 )

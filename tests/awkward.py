@@ -218,4 +218,6 @@ TABLES = {
     "lookup_documents": _documents(),
     "mapping_files": list(enumerate(MAPPING_TEXTS)),
     "feature_files": list(enumerate(FEATURE_TEXTS)),
+    "model_folders": [],
+    "model_files": [],
 }

@@ -12,6 +12,7 @@ _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
     "DOUBLE": pa.float64(),
+    "BINARY": pa.binary(),
     "STRING": pa.string(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }

@@ -1,8 +1,10 @@
 import shutil
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from loadcast.cli import JOBS, SERVICES, main
+from loadcast.models.training import TreeSettings, train
 from loadcast.sources.tables import READINGS, RELEASES, REQUESTS
 from loadcast.streaming import deployment, monitors, retraining
 from loadcast.streaming.answers import read_answers
@@ -31,6 +33,43 @@ def test_a_published_lookup_serves_a_watched_folder(spark, awkward_dir, tmp_path
     assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 4 * 2016
 
 
+def test_a_document_alone_serves_a_backlog_in_small_batches(spark, awkward_dir, tmp_path):
+    inbox, document, served = tmp_path / "inbox", tmp_path / "lookup.json", tmp_path / "served"
+    inbox.mkdir()
+    for name in ("first", "second"):
+        shutil.copy(REQUESTS.path(awkward_dir), inbox / f"{name}.parquet")
+    document.write_text(awkward.document(shift=0.25))
+
+    places = ["--inbox", inbox, "--output", served, "--document", document]
+    command("watch", "lookup_answers", *places, "--batch-bytes", 1, "--drain")
+
+    answers = read_answers(spark, served).collect()
+    assert len(answers) == 2 * len(awkward.TABLES["predict_requests"])
+    assert {row.prediction % 1 for row in answers if row.status == 200} == {0.25}
+    assert len(list((served / "checkpoint" / "commits").glob("[0-9]*"))) == 2
+
+
+def test_a_model_folder_scores_csv_files_and_serves_a_stream(spark, inputs, tmp_path):
+    inbox, files, model = tmp_path / "inbox", tmp_path / "files", tmp_path / "model"
+    fitted = train(inputs.readings, inputs.grid, TreeSettings(tree_count=1)).model
+    fitted.save(str(model))
+    for folder in (inbox, files):
+        folder.mkdir()
+    shutil.copy(REQUESTS.path(inputs.data_dir), inbox)
+    (files / "monday.csv").write_text(f"{awkward.HEADER}\n14,3,7,7,SOUTH\n")
+    (tmp_path / "mapping.json").write_text('{"south": 7}')
+
+    command("run", "score_csv_folder", "--csv-folder", files, "--model", model, "--output", tmp_path)
+    places = ["--input", inputs.data_dir, "--inbox", inbox, "--output", tmp_path / "served"]
+    sources = ["--model", model, "--mapping", tmp_path / "mapping.json"]
+    command("watch", "live_answers", *places, *sources, "--drain")
+
+    expected = [(7, fitted.predict(Vectors.dense(14, 3, 7, 7)))]
+    scored = spark.read.parquet(str(tmp_path / "folder_scores"))
+    for rows in (scored, read_answers(spark, tmp_path / "served").where("status = 200")):
+        assert rows.select("region_index", "prediction").distinct().collect() == expected
+
+
 def test_every_service_works_off_its_inbox(spark, awkward_dir, tmp_path, background):
     tables, lookup = ["--input", awkward_dir], ["--lookup", tmp_path / "lookup"]
     services = {
