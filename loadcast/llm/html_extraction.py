@@ -3,7 +3,7 @@
 Every node of a page is boilerplate, content, or a mix of both. Features of the node speak for a
 state, and parent-child potentials let that evidence spread: a two-word paragraph is kept for the
 article around it, and a long comment is dropped for the section it is in. A block of text is kept
-if its marginal probability of being content is high enough.
+if its marginal probability of not being boilerplate is high enough.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def train_extractor(
 def main_texts(model: TreeModel, pages: Iterable[str], threshold: float = 0.5) -> list[str]:
     """The main text of each page of html."""
     trees = [parse_page(html) for html in pages]
-    is_content = iter((model.marginals(trees)[:, CONTENT] >= threshold).tolist())
+    is_content = iter((1 - model.marginals(trees)[:, BOILERPLATE] >= threshold).tolist())
     return [_joined(nodes, is_content) for nodes in trees]
 
 

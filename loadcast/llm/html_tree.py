@@ -233,13 +233,12 @@ def _landmarks(nodes: list[Node], around: list[frozenset[str]]) -> tuple[int, in
             prose[holder.parent if is_paragraph else node.parent] += node.chars - node.link_chars
     densest = max(prose, key=prose.get, default=0)
 
-    def promise(place: int) -> tuple:
-        is_astray = bool(around[place] - {"article", "header"})
-        is_masthead = around[place] == {"header"}
-        return not is_astray, not is_masthead, nodes[place].tag == "h1", not nodes[place].link_chars
-
-    headings = [place for place, node in enumerate(nodes) if node.tag in ("h1", "h2")]
-    headline = max(headings, key=promise, default=0)
+    headings = [
+        place
+        for place, node in enumerate(nodes)
+        if node.tag in ("h1", "h2") and around[place] in (set(), {"article"}, {"article", "header"})
+    ]
+    headline = min(headings, key=lambda at: (nodes[at].link_chars > 0, nodes[at].tag), default=0)
     if not headline:
         return 0, densest, densest
     for place in range(headline + 2, len(nodes)):

@@ -38,21 +38,23 @@ class _Page:
         self._semantic = self._random.choice((0, 0, 0.6, 1, 1))
         self._named = self._random.choice((0, 0.7, 1, 1))
         self._paragraph_tag = self._random.choice(("p", "p", "p", "p", "div"))
+        self._wraps_paragraphs = self._chance(0.1)
         self.main_text: list[str] = []
 
     def html(self) -> str:
         article, comments_inside = self._article(), self._chance(0.3)
         comments = self._maybe(0.5, self._comments)
-        article = self._part("article", article + comments * comments_inside)
+        if self._chance(0.93):
+            article = self._part("article", article + comments * comments_inside)
         column = self._maybe(0.2, self._menu) + self._maybe(0.3, self._advert) + article
         column += self._maybe(0.2, self._sidebar) + comments * (not comments_inside)
         columns = [self._part("main", column) if self._chance(0.5) else column]
         columns.insert(self._random.randint(0, 1), self._maybe(0.6, self._sidebar))
-        middle = "".join(columns)
         if self._chance(0.1):
-            middle = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</table>"
+            rows = [[self._links()], columns, [self._random.choice((self._footer, self._blurb))()]]
+            return f"<table>{''.join('<tr><td>' + '<td>'.join(row) for row in rows)}</table>"
         body = [self._maybe(0.6, self._header), self._maybe(0.7, self._menu)]
-        body += [self._maybe(0.3, self._advert), self._nested(middle)]
+        body += [self._maybe(0.3, self._advert), self._nested("".join(columns))]
         body += [self._maybe(0.2, self._form), self._maybe(0.85, self._footer)]
         body.insert(self._random.choice((0, 2, len(body))), self._maybe(0.4, self._notice))
         if self._chance(0.06):
@@ -105,6 +107,8 @@ class _Page:
         speaks_for_itself = tag not in ("div", "section") and self._chance(0.5)
         is_named = self._chance(self._named) and not speaks_for_itself
         name = self._random.choice(names.split()) if is_named else "x1"
+        if tag == "div" and "<" not in content and self._chance(0.3):
+            return f'<p class="{name}">{content}</p>'
         return f'<{tag} class="{name}">{self._nested(content)}</{tag}>'
 
     def _kept(self, tag: str, text: str) -> str:
@@ -113,6 +117,8 @@ class _Page:
         if len(words) > 4 and self._chance(0.25):
             cut = self._random.randint(1, min(5, len(words) // 2))
             text = f'<a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}'
+        if tag == "p" and self._wraps_paragraphs:
+            return f"<div><p>{text}</p></div>"
         return f"<{tag}>{text}</{tag}>" if tag else f"{text}<br><br>"
 
     def _article(self) -> str:
@@ -138,6 +144,7 @@ class _Page:
             lambda: f"<ol>{self._several(1, 4, lambda: self._kept('li', self._prose(30)))}</ol>",
             lambda: f"<blockquote>{self._kept('p', self._prose())}</blockquote>",
             lambda: self._kept(self._random.choice(("blockquote", "pre")), self._prose()),
+            lambda: f"<figure><img>{self._kept('figcaption', self._prose(20))}</figure>",
             lambda: f"<table>{self._several(1, 2, cells)}</table>",
         )
         furniture = (self._advert, self._advert, self._social, self._form, self._related)
@@ -154,7 +161,8 @@ class _Page:
     def _header(self) -> str:
         name = self._link() if self._chance(0.6) else self._words(1, 3)
         logo = self._random.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(name)
-        return self._part("header", logo + self._maybe(0.4, self._blurb) + self._maybe(0.4, self._menu))
+        extras = self._maybe(0.4, self._blurb) + self._maybe(0.4, self._menu)
+        return self._part("header", logo + extras)
 
     def _menu(self) -> str:
         return self._part("menu", self._links())
