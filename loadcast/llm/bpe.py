@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -24,13 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.runtime import by_size, rows_of, ship_package
+from loadcast.llm.runtime import by_size, map_rows
 from loadcast.llm.text import type_of, utf8_of
 from loadcast.llm.tokenization import (
     BATCH_BYTES,
+    ID_FORMAT,
     BulkEncoder,
     has_safe_boundaries,
     load_tokenizer,
+    packed_ids,
 )
 
 _REMEMBERED_FRAGMENTS = 2**15
@@ -154,11 +156,10 @@ class _Decoder:
             [spell(tokens[id_]) if id_ in tokens else None for id_ in range(max(tokens) + 1)]
         )
 
-    def decode(self, lists: pa.ListArray) -> list[str]:
-        ids = lists.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings)))
-        tokens = self._spellings.take(pc.if_else(is_known, ids, None))
-        ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+    def decode(self, packed: Sequence[bytes]) -> list[str]:
+        ids = np.frombuffer(b"".join(packed), ID_FORMAT)
+        tokens = self._spellings.take(pa.array(ids, mask=ids >= len(self._spellings)))
+        ends = np.cumsum([0, *map(len, packed)]) // ID_FORMAT.itemsize
         if tokens.null_count:
             kept = np.flatnonzero(tokens.is_valid().to_numpy(zero_copy_only=False))
             tokens, ends = tokens.take(kept), np.searchsorted(kept, ends)
@@ -185,43 +186,47 @@ def _decoder(path: str) -> _Decoder:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    with_decoded: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """One row per input row: its id and the ``ids`` of its whole text. Nothing is shuffled.
+    """One row per input row: its id and the packed ``ids`` of its whole text. Nothing is shuffled.
 
-    No special tokens are added, but their strings inside a text get their ids. A null text is
-    empty and has no ids. Repeated rows each get a row, and the id may be null. Other columns are
-    ignored.
+    ``with_decoded`` adds what those ids decode to, which shows what a vocabulary loses. No special
+    tokens are added, but their strings inside a text get their ids. A null text is empty and has no
+    ids. Repeated rows each get a row, and the id may be null. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
     read_config(tokenizer_file)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in by_size(rows_of([batch]), lambda row: len(row[1]) + 1, BATCH_BYTES):
-                names, texts = zip(*group)
-                ids = _encoder(tokenizer_file).encode(texts)
-                yield pa.record_batch({"id": pa.array(names, batch["id"].type), "ids": ids})
+    def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for group in by_size(rows, lambda row: len(row[1]) + 1, BATCH_BYTES):
+            names, texts = zip(*group)
+            lists = _encoder(tokenizer_file).encode(texts)
+            ids = packed_ids(lists.values.to_numpy(), lists.offsets.to_numpy()).to_pylist()
+            decoded = [_decoder(tokenizer_file).decode(ids)] if with_decoded else []
+            yield from zip(names, ids, *decoded)
 
     texts = docs.select(id_col, utf8_of(text_col)).toDF("id", "text")
-    encoded = texts.mapInArrow(encode, f"id {type_of(docs, id_col)}, ids ARRAY<INT>")
-    return encoded.toDF(id_col, "ids")
+    schema = f"id {type_of(docs, id_col)}, ids BINARY" + ", decoded STRING" * with_decoded
+    return map_rows(texts, encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_ids(
-    rows: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded"
+    encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id", ids_col: str = "ids"
 ) -> DataFrame:
-    """``rows`` with the text of their ids as ``text_col``, which replaces a column of that name.
+    """One row per input row: its id and the ``decoded`` text of its packed ids.
 
-    Special tokens are spelled out. A null array is empty, null and unknown ids are skipped, and
-    bytes that are not UTF-8 become U+FFFD.
+    Special tokens are spelled out. Null ids are none, unknown ids are skipped, and bytes that are
+    not UTF-8 become U+FFFD. Other columns are ignored.
     """
-    ship_package(rows.sparkSession)
 
-    def decode(lists: pa.Array) -> pa.Array:
-        step = max(1, len(lists) * BATCH_BYTES // max(lists.nbytes, 1))
-        parts = (lists.slice(start, step) for start in range(0, len(lists), step))
-        decoded = [pa.array(_decoder(tokenizer_file).decode(part), pa.string()) for part in parts]
-        return pa.concat_arrays(decoded)
+    def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for group in by_size(rows, lambda row: len(row[1]) + 1, BATCH_BYTES):
+            names, ids = zip(*group)
+            yield from zip(names, _decoder(tokenizer_file).decode(ids))
 
-    return rows.withColumn(text_col, F.arrow_udf(decode, "string")(ids_col))
+    packed = encoded.select(id_col, F.coalesce(ids_col, F.lit(b""))).toDF("id", "ids")
+    schema = f"id {type_of(encoded, id_col)}, decoded STRING"
+    return map_rows(packed, decode, schema).withColumnRenamed("id", id_col)

@@ -22,7 +22,7 @@ from loadcast.llm import (
     token_counts,
     warc,
 )
-from loadcast.llm.tokenization import ids_as_bytes, tokenizer_path
+from loadcast.llm.tokenization import ID_FORMAT, ids_as_bytes, tokenizer_path
 from loadcast.sources.tables import Table
 
 DOCUMENTS = Table("documents", "doc_id BIGINT, text STRING", holds_text=True)
@@ -46,12 +46,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
-    vocabulary = tokenizer_path(WORD_VOCABULARY)
-    encoded = bpe.encode_texts(DOCUMENTS.read(spark, data_dir), vocabulary)
-    return bpe.decode_ids(encoded, vocabulary).select(
+    docs = DOCUMENTS.read(spark, data_dir)
+    return bpe.encode_texts(docs, tokenizer_path(WORD_VOCABULARY), with_decoded=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes("ids"), 256).alias("ids_sha256"),
+        F.expr(f"octet_length(ids) DIV {ID_FORMAT.itemsize}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -25,8 +25,10 @@ from loadcast.llm.runtime import by_size
 
 BATCH_BYTES = 2**22
 REMEMBERED_CHUNKS = 2**20
-IDS_TYPE = pa.list_(pa.int32())
+# Operators return ids packed in a binary column, the form that trainers map to memory.
+ID_FORMAT = np.dtype("<u4")
 
+_ID_LISTS = pa.list_(pa.int32())
 _LONGEST_REMEMBERED_CHUNK = 48
 _CHUNKS_PER_CALL = 4096
 _WHITE_SPACE = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
@@ -128,7 +130,7 @@ class BulkEncoder:
         self._splittable = splittable
         self._capacity = capacity
         self._chunks = pa.array([], pa.binary())
-        self._ids = pa.array([], IDS_TYPE)
+        self._ids = pa.array([], _ID_LISTS)
         self._uses = np.zeros(0, np.int32)
 
     def count(self, texts: Sequence[bytes], batch_bytes: int = BATCH_BYTES) -> np.ndarray:
@@ -175,7 +177,7 @@ class BulkEncoder:
         for start in range(0, len(fresh), _CHUNKS_PER_CALL):
             some = fresh.slice(start, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
             encoded = self._encode_chunks([chunk.decode(errors="replace") for chunk in some])
-            parts.append(pa.array(encoded, IDS_TYPE))
+            parts.append(pa.array(encoded, _ID_LISTS))
         ids = pa.concat_arrays(parts)
         self._remember(fresh, ids.slice(len(known)))
         return ids.take(entries)
@@ -216,6 +218,23 @@ def library_encoder(path: str) -> BulkEncoder:
     return BulkEncoder(encode_chunks, has_safe_boundaries(json.loads(tokenizer.to_str())))
 
 
+def packed_ids(ids: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
+    """The ids between consecutive ``edges``, each run as one value in ``ID_FORMAT``."""
+    offsets = pa.array(edges.astype(np.int64) * ID_FORMAT.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(ids.astype(ID_FORMAT))
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, data])
+
+
+def ids_as_array(ids: Column | str) -> Column:
+    """A column of packed ids as an array of integers, for looking at them in SQL."""
+
+    def convert(values: pa.Array) -> pa.Array:
+        lists = (np.frombuffer(value or b"", ID_FORMAT) for value in values.to_pylist())
+        return pa.array([ids.astype(np.int32) for ids in lists], _ID_LISTS)
+
+    return F.arrow_udf(convert, "ARRAY<INT>")(ids)
+
+
 def ids_as_bytes(ids: Column | str) -> Column:
     """Token ids as little-endian unsigned 32-bit integers, the form that trainers map to memory."""
 

@@ -3,7 +3,6 @@
 import json
 import struct
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,9 +11,9 @@ from tokenizers import Tokenizer
 
 from loadcast.llm import bpe, tokenization
 from loadcast.llm.token_counts import count_tokens
-from loadcast.llm.tokenization import BulkEncoder, ids_as_bytes, tokenizer_path
+from loadcast.llm.tokenization import BulkEncoder, ids_as_array, tokenizer_path
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 ROWS = [*odd_rows(), (1, "ab" * 30_000), (2, " " * 5000 + "x"), (3, " a" * 512), (4, " a" * 513)]
 _PIECES = st.sampled_from([" ", " ", "\n", "\t", "\xa0", " ", "'s", "the", "<|endoftext|>"])
@@ -40,14 +39,19 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
+def packed(ids):
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_encoding_and_decoding_equal_the_library(spark, vocabulary, library):
-    decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, ROWS), vocabulary), vocabulary)
+    encoded = bpe.encode_texts(documents(spark, ROWS), vocabulary, with_decoded=True)
     expected = []
     for doc_id, text in ROWS:
         ids = ids_of(library, text)
         spelled = library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, ids, spelled, struct.pack(f"<{len(ids)}I", *ids)))
-    assert_same_rows(decoded.select("*", ids_as_bytes("ids")).collect(), expected)
+        expected.append((doc_id, packed(ids), spelled, ids))
+    assert_same_rows(encoded.select("*", ids_as_array("ids")).collect(), expected)
+    assert_same_rows(bpe.decode_ids(encoded, vocabulary).collect(), [row[::2] for row in expected])
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -69,8 +73,8 @@ def test_forced_boundaries_are_the_pairs_inside_no_token(library, fragments):
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark, vocabulary, library):
     cut_off = ids_of(library, "a🎉語")[:-1]
-    lists = pa.array([None, [], [None, -1, 10**6, *cut_off]], pa.list_(pa.int32()))
-    rows = spark.createDataFrame(pa.table({"ids": lists, "decoded": [1, 2, 3]}))
+    values = [None, b"", packed([10**6, *cut_off])]
+    rows = frame(spark, enumerate(values), "doc_id INT, ids BINARY")
     decoded = [row.decoded for row in bpe.decode_ids(rows, vocabulary).collect()]
     assert decoded == ["", "", library.decode(cut_off)]
 
