@@ -103,7 +103,9 @@ def _add_functions(
             if parameter in _LOCATIONS:
                 flag, text = _LOCATIONS[parameter]
                 needed = parameter != "data_dir" or parameters[parameter].default is not None
-                parser.add_argument(flag, dest=parameter, metavar="PATH", required=needed, help=text)
+                parser.add_argument(
+                    flag, dest=parameter, metavar="PATH", required=needed, help=text
+                )
             else:
                 _add_option(parser, parameters[parameter])
         parsers.append(parser)

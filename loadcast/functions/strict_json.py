@@ -142,7 +142,7 @@ def as_array(value: Column) -> Column:
 
 
 def as_members(value: Column) -> Column:
-    """A marked object's ``key`` and marked ``value`` pairs, in order and with repeats; else null."""
+    """A marked object's ``key`` and marked ``value`` pairs, in order, repeats too; else null."""
 
     def is_name(member: Column) -> Column:
         return member["value"].startswith(_NAME_MARK).eqNullSafe(True)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.execution import concurrently, materialize
@@ -64,7 +64,7 @@ class ModelFolder(NamedTuple):
 
 
 def check_folders(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFrame:
-    """Per folder: model_id, saved_at, metadata_json, mapping_text and why not sound, if it is not."""
+    """Per folder: model_id, saved_at, metadata_json, mapping_text, and a reason if unsound."""
     listed = [{"model_id": one.model_id, "saved_at": one.saved_at.isoformat()} for one in folders]
     surveyed = materialize(
         small_table(spark, listed, "model_id BIGINT, saved_at TIMESTAMP_NTZ").join(
@@ -73,9 +73,14 @@ def check_folders(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFr
     )
     legible = _among(folders, surveyed.where("has_parts AND is_readable"))
     weighed = _parts(spark, legible, "treesMetadata", _TREES).groupBy("model_id")
+    weighed = weighed.agg(F.expr("sort_array(collect_list(_1)) AS weighed"))
     grown = _parts(spark, legible, "data", SAVED_TREE_NODE).groupBy("model_id")
+    grown = grown.agg(
+        F.expr("sort_array(collect_set(treeID)) AS grown"),
+        F.expr("any(nodeData.split.numCategories != -1) AS is_categorical"),
+    )
 
-    def declared(name: str):
+    def declared(name: str) -> Column:
         members = strict_json.parse_object(F.col("metadata_json"), f"{name} STRING")
         return let(members, lambda parsed: strict_json.as_integer(parsed[name]))
 
@@ -88,22 +93,15 @@ def check_folders(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFr
             THEN 'trees are missing or stray'
         WHEN is_categorical THEN 'a split is categorical' END"""
     return materialize(
-        surveyed.join(weighed.agg(F.expr("sort_array(collect_list(_1)) AS weighed")), "model_id", "left")
-        .join(
-            grown.agg(
-                F.expr("sort_array(collect_set(treeID)) AS grown"),
-                F.expr("any(nodeData.split.numCategories != -1) AS is_categorical"),
-            ),
-            "model_id",
-            "left",
-        )
+        surveyed.join(weighed, "model_id", "left")
+        .join(grown, "model_id", "left")
         .withColumns({"feature_count": declared("numFeatures"), "tree_count": declared("numTrees")})
         .selectExpr("model_id", "saved_at", "metadata_json", "mapping_text", f"{reason} AS reason")
     )
 
 
 def deployed_folder(spark: SparkSession, folders: Sequence[ModelFolder]) -> ModelFolder:
-    """The sound folder saved last; ties go to the highest id. Raises ``NoModelError`` without one."""
+    """The sound folder saved last, with ties to the highest id; else ``NoModelError``."""
     sound = _among(folders, check_folders(spark, folders).where("reason IS NULL"))
     if not sound:
         raise NoModelError("No model folder is sound.")
@@ -131,7 +129,8 @@ def import_folders(
     if output.exists and not admitted and refused.subtract(stored(REFUSED_FOLDERS)).isEmpty():
         return
 
-    weights = _parts(spark, admitted, "treesMetadata", _TREES).toDF("model_id", "treeID", "tree_weight")
+    weights = _parts(spark, admitted, "treesMetadata", _TREES)
+    weights = weights.toDF("model_id", "treeID", "tree_weight")
     nodes = _parts(spark, admitted, "data", SAVED_TREE_NODE).join(weights, ["model_id", "treeID"])
     nodes = nodes.selectExpr("model_id", "treeID AS tree_no", "tree_weight", "nodeData.*")
     mappings = sound.selectExpr("model_id AS mapping_id", "mapping_text AS json_text")
@@ -155,12 +154,16 @@ def _among(folders: Sequence[ModelFolder], rows: DataFrame) -> list[ModelFolder]
     return [folder for folder in folders if folder.model_id in chosen]
 
 
-def _united(spark: SparkSession, parts: Iterable[tuple[ModelFolder, DataFrame]], schema: str):
+def _united(
+    spark: SparkSession, parts: Iterable[tuple[ModelFolder, DataFrame]], schema: str
+) -> DataFrame:
     labelled = (rows.select(F.lit(folder.model_id).cast("long"), "*") for folder, rows in parts)
     return reduce(DataFrame.union, labelled, small_table(spark, [], schema))
 
 
-def _parts(spark: SparkSession, folders: Sequence[ModelFolder], name: str, schema: str) -> DataFrame:
+def _parts(
+    spark: SparkSession, folders: Sequence[ModelFolder], name: str, schema: str
+) -> DataFrame:
     """The rows of one Parquet subfolder of each folder, with its model_id."""
     parts = ((one, spark.read.schema(schema).parquet(f"{one.path}/{name}")) for one in folders)
     return _united(spark, parts, f"model_id BIGINT, {schema}")
@@ -182,7 +185,7 @@ def _survey_files(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFr
         for batch in batches:
             yield batch.append_column("opens", pa.array(map(opens, batch["content"].to_pylist())))
 
-    def text_of(kind: str):
+    def text_of(kind: str) -> Column:
         return F.expr(f"max(if(kind = '{kind}', try_validate_utf8(string(content)), NULL))")
 
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)

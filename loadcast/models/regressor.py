@@ -90,7 +90,7 @@ class Regressor:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Regressor:
-        """Load what ``save`` wrote, or a ``GBTRegressionModel`` of the four features from elsewhere.
+        """Load what ``save`` wrote, or any ``GBTRegressionModel`` of the four features.
 
         Raises ``NoModelError`` if the folder is absent or holds no such model.
         """

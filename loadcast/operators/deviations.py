@@ -43,7 +43,7 @@ def unite_runs(runs: DataFrame) -> DataFrame:
 
 
 def run_changes(hours: DataFrame, runs: DataFrame) -> DataFrame:
-    """What new ``hours`` do to maximal ``runs``: those that arise, and as ``retired`` those that go."""
+    """What new ``hours`` do to maximal ``runs``: which arise, and as ``retired`` which go."""
     united = unite_runs(hours.unionByName(runs.select(*RUN_KEY)))
     both = united.withColumn("change", F.lit(1)).unionByName(runs.withColumn("change", F.lit(-1)))
     changes = both.groupBy(*united.columns).agg(F.sum("change").alias("change"))

@@ -74,7 +74,7 @@ def as_of_join(
     cuts = sorted(set(instants.approxQuantile("instant", [0.0, *shares, 1.0], 1 / (4 * spans))))
     bucketed = partial(_with_bucket, cuts=cuts or [0.0], per_span=math.ceil(count / spans))
 
-    backwards = timeline.select(since, (-epoch_micros(since)).alias("_back"), F.lit(0).alias("_all"))
+    backwards = timeline.select(since, -epoch_micros(since), F.lit(0)).toDF(since, "_back", "_all")
     ends = with_previous(backwards, "_all", ["_back"], since, "_until").select(
         since, F.coalesce("_until", moment(datetime.max)).alias("_until")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.execution import ROW_OVERHEAD_BYTES, join_side, materialize, measured_side
-from loadcast.functions.cells import lookup_key, slot_number
+from loadcast.functions.cells import epoch_micros, lookup_key, slot_number
 from loadcast.functions.metrics import cell_rmse
 from loadcast.grid import DEFAULT_BOUNDS, Bounds, Grid
 from loadcast.operators.answers import OUTCOME, settle

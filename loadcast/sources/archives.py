@@ -58,7 +58,7 @@ def restore_model_folders(folders: DataFrame, files: DataFrame, parent: str) ->
     mappings = folders.selectExpr(f"folder_id || '/{MAPPING_NAME}'", "binary(mapping_text)")
     restore_files(contents.union(mappings), parent)
     listed = folders.select("folder_id", "saved_at").collect()
-    return [ModelFolder(model_id, saved_at, f"{parent}/{model_id}") for model_id, saved_at in listed]
+    return [ModelFolder(*row, f"{parent}/{row.folder_id}") for row in listed]
 
 
 def restore_fullest_release(documents: DataFrame, folder: str) -> tuple[int, str]:

@@ -1,7 +1,7 @@
 """Outputs at a fixed path, which any tool can read and each run replaces.
 
-A run writes a draft, may audit it, and only then swaps it in by renaming. So a run that fails leaves
-the previous output in force, and the path never holds two copies. The previous output is not
+A run writes a draft, may audit it, and only then swaps it in by renaming. So a run that fails
+leaves the previous output in force, and the path never holds two copies. The previous output is not
 deleted, as this run did not make it: it is set aside, and stays there to roll back to::
 
     out/lookup/part-*.parquet                    the current output
@@ -94,11 +94,12 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path``. Unlike a plain read, this takes an empty one and skips foreign files."""
+    """The table at ``path``. It may be empty, and foreign files in its folder are skipped."""
     output = Output(spark, path)
     record = output.record
     own = [name for name in record["entries"] if not name.startswith(("_", "."))]
-    reader = spark.read.schema(StructType.fromJson(record["schema"])).option("basePath", output.path)
+    schema = StructType.fromJson(record["schema"])
+    reader = spark.read.schema(schema).option("basePath", output.path)
     is_alone = own == output.files.names(output.path)
     return reader.parquet(*([output.path] if is_alone else (f"{output.path}/{n}" for n in own)))
 

@@ -109,7 +109,9 @@ FEATURE_FILES = Table(
 MODEL_FOLDERS = Table(
     "model_folders", "folder_id BIGINT, saved_at TIMESTAMP_NTZ, mapping_text STRING"
 )
-MODEL_FILES = Table("model_files", "folder_id BIGINT, path STRING, content BINARY", rows_per_batch=16)
+MODEL_FILES = Table(
+    "model_files", "folder_id BIGINT, path STRING, content BINARY", rows_per_batch=16
+)
 
 ALL_TABLES = (
     REQUESTS,

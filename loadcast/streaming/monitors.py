@@ -135,9 +135,9 @@ def raise_alerts(
         if not runs.exists:
             return unite_runs(hours).withColumn("retired", F.lit(False))
         touched = runs.partitions_of(hours.selectExpr("last_hour - INTERVAL 1 HOUR AS last_hour"))
-        reachable = runs.read({name for name in runs.partitions if touched and name >= min(touched)})
+        reachable = {name for name in runs.partitions if touched and name >= min(touched)}
         meters = measured_side(hours.select("meter_id").distinct())
-        concerned = materialize(reachable.join(meters, "meter_id", "left_semi"))
+        concerned = materialize(runs.read(reachable).join(meters, "meter_id", "left_semi"))
         return run_changes(hours, without_retired(concerned, RUN_KEY))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -59,7 +59,8 @@ def test_a_model_folder_scores_csv_files_and_serves_a_stream(spark, inputs, tmp_
     (files / "monday.csv").write_text(f"{awkward.HEADER}\n14,3,7,7,SOUTH\n")
     (tmp_path / "mapping.json").write_text('{"south": 7}')
 
-    command("run", "score_csv_folder", "--csv-folder", files, "--model", model, "--output", tmp_path)
+    places = ["--csv-folder", files, "--model", model, "--output", tmp_path]
+    command("run", "score_csv_folder", *places)
     places = ["--input", inputs.data_dir, "--inbox", inbox, "--output", tmp_path / "served"]
     sources = ["--model", model, "--mapping", tmp_path / "mapping.json"]
     command("watch", "live_answers", *places, *sources, "--drain")

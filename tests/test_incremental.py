@@ -232,7 +232,8 @@ def test_a_late_revision_writes_two_rows_and_rewrites_none(spark, inputs, tmp_pa
 
     written = rows_added(spark, before, history.read()).select("reading_id", "retired")
     assert_same_rows(written.collect(), [(old.reading_id, True), (9000, False)])
-    assert history.read().subtract(before).select("reading_id", "energy").collect() == [(9000, 21.0)]
+    (changed,) = history.read().subtract(before).collect()
+    assert (changed.reading_id, changed.energy) == (9000, 21.0)
     assert history.read().count() == before.count()
 
 

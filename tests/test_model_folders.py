@@ -53,7 +53,8 @@ def plain_score(model, values):
         node = model.nodes[tree, 0]
         while node["leftChild"] >= 0:
             feature, (threshold,), _ = node["split"].values()
-            node = model.nodes[tree, node["leftChild" if values[feature] <= threshold else "rightChild"]]
+            child = "leftChild" if values[feature] <= threshold else "rightChild"
+            node = model.nodes[tree, node[child]]
         total += weight * node["prediction"]
     return total
 
@@ -68,10 +69,12 @@ def archive(small_dir):
     sound = {row[:2]: model for row in folders if (model := read_if_sound(parts[row[0]]))}
     latest = max(sound, key=lambda folder: folder[::-1])
     assert 1 < len(sound) < len(folders)
-    return SimpleNamespace(folders=folders, files=files, sound=sound, id=latest[0], model=sound[latest])
+    return SimpleNamespace(
+        folders=folders, files=files, sound=sound, id=latest[0], model=sound[latest]
+    )
 
 
-def test_sound_folders_are_imported_node_for_node_and_only_once(spark, small_dir, archive, tmp_path):
+def test_sound_folders_are_imported_node_for_node_and_once(spark, small_dir, archive, tmp_path):
     expected = []
     for folder, model in archive.sound.items():
         for (tree, number), node in model.nodes.items():
@@ -127,16 +130,19 @@ def test_a_stream_follows_the_folders_mapping_or_falls_back(spark, archive, tabl
     answers = streams.stream_answers_from_model_folder(spark, data_dir).collect()
 
     loaded = {row[1]: row[2] for row in run_sql(regions_sql.LOADED_MAPPINGS, data_dir)[1]}
-    sql = statement("SELECT request_id, received_at, hour, day, month, region, error FROM validated")
+    sql = "SELECT request_id, received_at, hour, day, month, region, error FROM validated"
+    _, validated = run_sql(statement(sql), tables_with(load_regions=list(loaded.items())))
     expected = []
-    for *request, hour, day, month, region, error in run_sql(sql, tables_with(load_regions=list(loaded.items())))[1]:
+    for *request, hour, day, month, region, error in validated:
         index = None if error else loaded[region]
         value = None if error else plain_score(archive.model, (hour, day, month, index))
         expected.append((*request, archive.id, index, 400 if error else 200, value, error))
     assert_same_rows(answers, expected)
 
 
-@pytest.mark.parametrize("job", [features.score_csv_folder, streams.stream_answers_from_model_folder])
+@pytest.mark.parametrize(
+    "job", [features.score_csv_folder, streams.stream_answers_from_model_folder]
+)
 def test_without_a_model_that_loads_nothing_is_written(spark, awkward_dir, tmp_path, job):
     (tmp_path / "broken" / "data").mkdir(parents=True)
     for model in (None, tmp_path / "absent", tmp_path / "broken"):

@@ -74,12 +74,13 @@ def test_after_two_runs_plain_readers_find_one_copy(spark, awkward_dir, tmp_path
     def run_twice(job):
         return [job(spark, awkward_dir, tmp_path) for _ in range(2)]
 
-    jobs = (features.export_feature_grid, lookups.precompute_lookup, lookups.publish_lookup_document)
-    list(background.map(run_twice, jobs))
+    publishers = (lookups.precompute_lookup, lookups.publish_lookup_document)
+    list(background.map(run_twice, (features.export_feature_grid, *publishers)))
 
+    all_csv = spark.read.options(header=True, recursiveFileLookup=True)
     document = json.loads((tmp_path / "lookup_document" / "lookup.json").read_text())
     assert {
-        spark.read.csv(str(tmp_path / "feature_grid"), header=True, recursiveFileLookup=True).count(),
+        all_csv.csv(str(tmp_path / "feature_grid")).count(),
         spark.read.parquet(str(tmp_path / "lookup")).count(),
         pq.read_table(tmp_path / "lookup").num_rows,
         len(document["predictions"]),
@@ -206,7 +207,8 @@ def test_a_documents_own_list_of_regions_fills_its_error(spark, awkward_dir, tmp
     file.write_text(awkward.document().replace('["NORTH"]', '["Z", 5, "A"]'))
     answers = serving.answer_requests_from_document(spark, awkward_dir, document=str(file))
     errors = answers.where("error LIKE '%one of%'").select("error").distinct().collect()
-    assert errors == [("region must be one of: A, Z",)] and not answers.where("status = 200").isEmpty()
+    assert errors == [("region must be one of: A, Z",)]
+    assert not answers.where("status = 200").isEmpty()
 
 
 @pytest.mark.parametrize("text", ["", "[]", '{"count": 0}', '{"predictions": {"a": 1}'])
