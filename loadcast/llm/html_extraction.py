@@ -71,7 +71,8 @@ def label_by_markup(
 
     pages = pages.select(text_of(html_col).alias("html"))
     declared = pages.where(F.regexp_count("html", F.lit(_ARTICLE_START)) == 1)
-    return map_rows(_training_sample(declared, max_pages), labelled, "html STRING, main_text STRING")
+    sample = _training_sample(declared, max_pages)
+    return map_rows(sample, labelled, "html STRING, main_text STRING")
 
 
 def train_extractor(

@@ -41,7 +41,7 @@ _ENDS = {
 # What tags, roles and the words of class names commonly say about an element.
 _HINT_WORDS = {
     "article": "article articlebody content entry main post prose story",
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toc toolbar",
+    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toc",
     "header": "banner head header masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
     "aside": "aside complementary popular rail recommended related side sidebar trending widget",
@@ -101,7 +101,8 @@ class _TreeBuilder(HTMLParser):
         is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS and not is_unseen:
             self.end_block()
-            self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, _hints(tag, attributes)))
+            depth = self.nodes[parent].depth + 1
+            self.nodes.append(Node(tag, parent, depth, _hints(tag, attributes)))
             parent = len(self.nodes) - 1
         self.nodes[parent].controls += tag in ("button", "select", "textarea")
         self._places[tag].append(len(self._open))
@@ -205,7 +206,9 @@ def _ancestry(nodes: list[Node], place: int) -> list[int]:
 
 def _surroundings(nodes: list[Node]) -> list[frozenset[str]]:
     """The hints of each node and its ancestors, less those of wrappers around the whole page."""
-    holds_article = [node.tag == "main" or node.tag == "h1" and not node.link_chars for node in nodes]
+    holds_article = [
+        node.tag == "main" or (node.tag == "h1" and not node.link_chars) for node in nodes
+    ]
     for place in range(len(nodes) - 1, 0, -1):
         holds_article[nodes[place].parent] |= holds_article[place]
     around = [frozenset()]
@@ -216,7 +219,8 @@ def _surroundings(nodes: list[Node]) -> list[frozenset[str]]:
             and node.tag not in ("header", "nav", "aside", "footer")
             and not node.hints & {"header", "menu"}
         )
-        around.append(around[node.parent] | (node.hints & {"article"} if is_wrapper else node.hints))
+        own = node.hints & {"article"} if is_wrapper else node.hints
+        around.append(around[node.parent] | own)
     return around
 
 

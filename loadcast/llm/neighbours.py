@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by multi-index hashing (Norouzi et al., 2012).
 
 A vector's binary code is its signs after learned rotations (Gong and Lazebnik, 2011). Codes are
-split into m substrings of 16 bits, each with a hash table. Two codes within m (s + 1) - 1 bits agree
-to within s bits on some substring, so probing every table that far retrieves every code in that
-Hamming radius. Those rows are reranked by their exact inner product.
+split into m substrings of 16 bits, each with a hash table. Two codes within m (s + 1) - 1 bits
+agree to within s bits on some substring, so probing every table that far retrieves every code in
+that Hamming radius. Those rows are reranked by their exact inner product.
 
 The radius is not fixed. It grows until it holds, with high probability, any vector at the angle of
 the query's k-th best so far, so recall holds for any size and spread of data. The price is that

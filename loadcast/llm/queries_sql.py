@@ -43,9 +43,9 @@ WITH spelled AS (
     SELECT doc_id, place, lag(place + 200) OVER (PARTITION BY doc_id ORDER BY place) AS reached
     FROM (SELECT * FROM repeated UNION ALL SELECT doc_id, n_bytes FROM spelled)
 ), parts AS (
-    SELECT doc_id, n_bytes, place, place < n_bytes AND coalesce(place > reached, true) AS opens_span,
-           substr(digits, 2 * coalesce(reached, 0) + 1, 2 * greatest(place - coalesce(reached, 0), 0))
-               AS kept
+    SELECT doc_id, n_bytes, place, coalesce(reached, 0) AS resumes,
+           place < n_bytes AND coalesce(place > reached, true) AS opens_span,
+           substr(digits, 2 * resumes + 1, 2 * greatest(place - resumes, 0)) AS kept
     FROM gaps JOIN spelled USING (doc_id)
 )
 SELECT doc_id, n_bytes, (n_bytes - sum(length(kept)) // 2)::BIGINT AS n_removed,

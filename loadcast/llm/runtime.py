@@ -44,7 +44,8 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+                name = source.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, source.read_bytes())
         path = fresh_folder(spark, _PACKAGE.name) + ".zip"
         files = Files(spark, path)
         files.create(path, content.getvalue())

@@ -72,8 +72,8 @@ def write_warc(
 
     def archives_of(rows: Iterator[tuple]) -> Iterator[tuple]:
         for records in by_size((_record(*row, date) for row in rows), len, archive_bytes):
-            archive = warc_format.compress_archive([_info_record(records[0], date), *records], level)
-            yield (archive + _LINE_FEED_FRAME,)
+            records.insert(0, _info_record(records[0], date))
+            yield (warc_format.compress_archive(records, level) + _LINE_FEED_FRAME,)
 
     archives = map_rows(captures.join(revisits, "capture", "left"), archives_of, "archive BINARY")
     writer = archives.select(F.col("archive").cast("string")).write
@@ -175,7 +175,7 @@ def _described(fields: dict[str, str], block: bytes) -> tuple:
         payload, declared = warc_format.http_payload(block), digest
         digest = warc_format.sha1_base32(payload)
         if declared not in (None, digest):
-            raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest.")
+            raise ValueError(f"Record {fields['warc-record-id']} does not match its digest.")
     return (
         fields["warc-record-id"],
         fields["warc-type"],

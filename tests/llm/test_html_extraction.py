@@ -23,8 +23,9 @@ MAIN_TEXT = f"The title\n{FIRST}\nA part\nYes.\n{SECOND}"
 REMARKS = f'<div class="comment"><b>A reader</b><p>{LONG}</p></div>' * 6
 
 LAYOUTS = {
-    "semantic": f"""<header><h1><a href="/">Site</a></h1><p>{OTHER}</header><nav><ul>{LINKS}</ul></nav>
-        <main><article>{BODY}</article></main><aside><p>{LONG}</aside><footer>{OTHER}</footer>""",
+    "semantic": f"""<header><h1><a href="/">Site</a></h1><p>{OTHER}</header>
+        <nav><ul>{LINKS}</ul></nav><main><article>{BODY}</article></main>
+        <aside><p>{LONG}</aside><footer>{OTHER}</footer>""",
     "named": f"""<div id="topNav"><ul>{LINKS}</ul></div><div class="cookie_notice">{OTHER}</div>
         <div class="wrap has-sidebar"><div class="post">{BODY}</div>
         <div class="sidebar"><h3>About</h3><p>{LONG}</p></div></div><div id="foot">{OTHER}</div>""",
@@ -32,7 +33,8 @@ LAYOUTS = {
         <div class="c3"><div class="c4">{BODY}</div><div class="c5"><h3>More</h3><ul>{LINKS}</ul>
         </div></div><div class="c6">{OTHER}</div>""",
     "long comments": f'<div class="story">{BODY}</div><div id="comments">{REMARKS}</div>',
-    "unnamed comments": f"<div>{BODY}</div><div><h3>Yours</h3>{REMARKS.replace('comment', 'k')}</div>",
+    "unnamed comments": f"""<div>{BODY}</div>
+        <div><h3>Yours</h3>{REMARKS.replace("comment", "k")}</div>""",
     "furniture inside": f"""<article>{BODY.replace("<h2>", f'<div class="ad">{OTHER}</div><h2>')}
         <aside>{OTHER}</aside><form><label>{OTHER}</label><input></form><footer>{OTHER}</footer>
         <section class="comments">{REMARKS}</section></article>""",
@@ -106,7 +108,8 @@ def test_what_counts_as_content_is_learned_from_the_labels(spark):
 
 def test_pages_with_one_article_label_themselves(spark):
     pages = frame(spark, [(html,) for html in [*LAYOUTS.values(), None]], "html STRING")
-    assert [row.main_text for row in html_extraction.label_by_markup(pages).collect()] == [MAIN_TEXT] * 2
+    labelled = html_extraction.label_by_markup(pages).collect()
+    assert [row.main_text for row in labelled] == [MAIN_TEXT] * 2
 
 
 def test_odd_pages_each_get_their_text(spark, model):

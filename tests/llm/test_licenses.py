@@ -42,9 +42,10 @@ def test_size_bounds_lose_no_match(spark, threshold):
     expected = []
     for doc_id, text in rows:
         own, others = bigrams(text), {name: bigrams(template) for name, template in templates}
-        distance, name = min((-2 * len(own & of) / (len(own) + len(of)), n) for n, of in others.items())
-        if -distance >= threshold:
-            expected.append((doc_id, name, -distance))
+        dice = {name: 2 * len(own & of) / (len(own) + len(of)) for name, of in others.items()}
+        name = max(sorted(dice), key=dice.get)
+        if dice[name] >= threshold:
+            expected.append((doc_id, name, dice[name]))
 
     found = find_licenses(documents(spark, rows), templates, threshold).drop("passage")
     assert expected

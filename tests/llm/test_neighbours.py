@@ -27,14 +27,15 @@ def cloud(kind, count=2400):
 
 def search(spark, rows, **options):
     table = embeddings(spark, rows)
-    found = neighbours.search(neighbours.build_index(table), table.where("vec_id % 20 = 0"), **options)
-    return sorted(found.collect())
+    index, queries = neighbours.build_index(table), table.where("vec_id % 20 = 0")
+    return sorted(neighbours.search(index, queries, **options).collect())
 
 
 def test_probing_finds_every_code_within_the_radius():
     random = np.random.default_rng(9)
     flips = random.random((3000, 128)) < random.random((3000, 1)) / 2
-    codes = np.packbits(flips, axis=1).view(np.uint64) ^ random.integers(2**63, size=2, dtype=np.uint64)
+    centre = random.integers(2**63, size=2, dtype=np.uint64)
+    codes = np.packbits(flips, axis=1).view(np.uint64) ^ centre
     distances, found = np.bitwise_count(codes ^ codes[0]).sum(axis=1), {}
     for radius, rows, apart in neighbours.SubstringTables(codes).widening(codes[0]):
         assert not found.keys() & set(rows.tolist())
@@ -71,7 +72,8 @@ def test_recall_is_at_least_nine_tenths_and_scores_are_exact(spark, kind):
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1], [1, -math.inf]]
-    rows = [(0, [1, 2]), (0, [1, 2]), (3, [1, 1]), (2, [3]), (2, [1, 0]), (1, [-4, -4]), (None, [9, 9])]
+    rows = [(0, [1, 2]), (0, [1, 2]), (3, [1, 1]), (2, [3]), (2, [1, 0])]
+    rows += [(1, [-4, -4]), (None, [9, 9])]
     rows += [(20 * number, vector) for number, vector in enumerate(unusable, start=1)]
     assert_same_rows(search(spark, rows), [(0, 1, 2, 3.0), (0, 2, 3, 3.0), (0, 3, 1, -12.0)])
 

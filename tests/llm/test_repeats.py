@@ -120,7 +120,8 @@ def test_removal_survives_tasks_that_die(spark):
     chance = random.Random(7)
     rows = [(number, "".join(chance.choices("abc", k=number))) for number in range(80)]
     docs = documents(spark, rows)
-    assert_removes_as_counting_does(docs.mapInArrow(dying_on_first_attempt, docs.schema), rows, 9, 512)
+    flaky = docs.mapInArrow(dying_on_first_attempt, docs.schema)
+    assert_removes_as_counting_does(flaky, rows, 9, block_size=512)
 
 
 def test_stripping_keeps_columns_and_whole_characters(spark):

@@ -45,7 +45,8 @@ def rows():
         words[chance.randrange(len(words))] = f"edit{number}"
         drifting.append(" ".join(words))
     copies = [prose(1, 50)] * 40 + [prose(1, 50).replace("a", "A").replace(" ", " \t")]
-    return [*enumerate([*drifting, *copies, *(prose(n, 60) for n in range(2, 20))]), *odd_rows(9000)]
+    others = [prose(number, 60) for number in range(2, 20)]
+    return [*enumerate([*drifting, *copies, *others]), *odd_rows(9000)]
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame
 
 ROWS = [*odd_rows(), (1, "ab" * 30_000), (2, " " * 5000 + "x"), (3, " a" * 512), (4, " a" * 513)]
-_PIECES = st.sampled_from([" ", " ", "\n", "\t", "\xa0", " ", "'s", "the", "<|endoftext|>"])
+_PIECES = st.sampled_from([" ", " ", "\n", "\t", "\xa0", "\u2028", "'s", "the", "<|endoftext|>"])
 TEXTS = st.lists(_PIECES | st.text(max_size=3), max_size=12).map("".join)
 
 
