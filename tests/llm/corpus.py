@@ -13,9 +13,9 @@ CLASHING = "key row id root spans ids kept votes shard copy_no block".split()
 ODD_TEXTS = [
     *(None, "", " ", " \t\r\n\x0b\x0c ", "one", "Two WORDS", "a b c", "\n\nline\n\nline\n"),
     *("ÀÉÎ straße İstanbul ΟΔΥΣΣΕΥΣ", "e\u0301 \u0301 a\u00a0 b\u2003 c\u3000\nd\x85 e\x1c f\x00g"),
-    *("日本語のテキスト。次の文。", "👩\u200d👩\u200d👧 🎉🎉 x", "it's  we'll   they've\t\t'd ' s 'S", "12345 3.14 ٣ ½"),
+    *("日本語のテキスト。次の文。", "👩\u200d👩\u200d👧 🎉🎉 x", "it's  we'll   they've\t\t'd ' s 'S"),
     *("<|endoftext|>", "a <|endoftext|>b<|startoftext|> <|ENDOFTEXT|> c"),
-    *("x</w> </w>y", "tail \t "),
+    *("12345 3.14 ٣ ½", "x</w> </w>y", "tail \t "),
 ]
 
 
