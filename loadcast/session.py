@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -29,9 +31,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A copy of ``spark`` with other SQL settings. The caller's own session stays as it is."""
     copy = spark.newSession()
     inherited = copy.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            copy.conf.set(name, value)
+            # Spark refuses a setting of the whole application, which the copy shares anyway.
+            with suppress(AnalysisException):
+                copy.conf.set(name, value)
+    for name, value in settings.items():
+        copy.conf.set(name, value)
     return copy
 
 
