@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from loadcast.execution import materialize
 from loadcast.llm.runtime import by_size, rows_of, ship_package
 from loadcast.llm.text import utf8_of
-from loadcast.llm.tokenization import library_encoder, load_tokenizer
+from loadcast.llm.tokenization import ID_FORMAT, library_encoder, load_tokenizer, packed_ids
 
 SHARD_BYTES = 2**22
 # Beyond this many shards they grow instead, which bounds the list of their first documents.
 MAX_SHARDS = 2**16
 PIECE_SCHEMA = (
     "id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT,"
-    " offset BIGINT, ids ARRAY<INT>"
+    " offset BIGINT, ids BINARY"
 )
 
 _MARKS_PER_SHARD = 16
@@ -103,7 +103,7 @@ def _pack_run(
     texts: Sequence[bytes], tokenizer_file: str, window: int, end_id: int, penalties: Penalties
 ) -> dict:
     """The pieces of consecutive documents, with documents and sequences numbered from zero."""
-    encoded = library_encoder(tokenizer_file).encode(texts, 2 * SHARD_BYTES)
+    encoded = library_encoder(tokenizer_file).encode(texts)
     ids, text_edges = encoded.values.to_numpy(), encoded.offsets.to_numpy()
     may_end, does_end, is_spaced = _token_roles(tokenizer_file)
     starts_sentence = np.zeros(len(ids), bool)
@@ -124,7 +124,7 @@ def _pack_run(
         "doc_tokens": np.diff(doc_edges)[doc],
         "sequence_id": sequence,
         "offset": edges[:-1] - cuts[sequence],
-        "ids": pa.ListArray.from_arrays(edges, stream),
+        "ids": packed_ids(stream, edges),
     }
 
 
@@ -165,7 +165,7 @@ def pack_documents(
 
     A document is its ids and then ``end_id``. The result has one row per piece of a document: its
     id, the ``start`` and ``length`` of the piece among its ``doc_tokens``, the ``sequence_id``, the
-    ``offset`` in that sequence, and the piece's ``ids``. Sequence ids ascend but are not dense.
+    ``offset`` in that sequence, and its packed ``ids``. Sequence ids ascend but are not dense.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
     Repeated rows are each packed. Rows with one id are ordered by a hash of their text, and null
@@ -206,8 +206,10 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     Sequences are padded to ``window``, except those whose length is a power of two.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
-    sequences = pieces.groupBy("sequence_id").agg(F.flatten(in_order).alias("ids"))
-    length = F.size("ids")
+    joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    sequences = pieces.groupBy("sequence_id").agg(joined.alias("ids"), F.sum("length").alias("n"))
+    length = F.col("n").cast("int")
     padding = F.when(F.bit_count(length) == 1, 0).otherwise(window - length)
-    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), padding))
+    pad = F.lit(np.array(pad_id, ID_FORMAT).tobytes().hex())
+    padded = F.concat("ids", F.unhex(F.repeat(pad, padding)))
     return sequences.select("sequence_id", length.alias("n_tokens"), padded.alias("input_ids"))

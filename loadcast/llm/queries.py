@@ -22,7 +22,7 @@ from loadcast.llm import (
     token_counts,
     warc,
 )
-from loadcast.llm.tokenization import ID_FORMAT, ids_as_bytes, tokenizer_path
+from loadcast.llm.tokenization import ID_FORMAT, tokenizer_path
 from loadcast.sources.tables import Table
 
 DOCUMENTS = Table("documents", "doc_id BIGINT, text STRING", holds_text=True)
@@ -110,7 +110,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in sequences of 1,024 tokens, with their ids and a checksum."""
     pieces = packing.pack_documents(docs, tokenizer_path(BYTE_VOCABULARY), window=1024, end_id=0)
-    checksum = F.crc32(ids_as_bytes("ids")).alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )

@@ -233,15 +233,3 @@ def ids_as_array(ids: Column | str) -> Column:
         return pa.array([ids.astype(np.int32) for ids in lists], _ID_LISTS)
 
     return F.arrow_udf(convert, "ARRAY<INT>")(ids)
-
-
-def ids_as_bytes(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that trainers map to memory."""
-
-    def convert(lists: pa.Array) -> pa.Array:
-        ends = 4 * np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        offsets = pa.array(np.append(0, ends), pa.int32()).buffers()[1]
-        data = pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, data])
-
-    return F.arrow_udf(convert, "binary")(ids)

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loadcast.llm.packing import assemble_sequences, choose_cuts, pack_documents
-from loadcast.llm.tokenization import tokenizer_path
+from loadcast.llm.tokenization import ids_as_array, tokenizer_path
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -28,9 +28,13 @@ def pack(spark, vocabulary, rows, partitions=3):
     return pack_documents(docs, vocabulary, WINDOW, shard_bytes=20_000)
 
 
+def unpacked(rows, column="ids"):
+    return rows.withColumn(column, ids_as_array(column)).collect()
+
+
 @pytest.fixture(scope="module")
 def pieces(spark, vocabulary):
-    return sorted(pack(spark, vocabulary, ROWS).collect(), key=attrgetter("sequence_id", "offset"))
+    return sorted(unpacked(pack(spark, vocabulary, ROWS)), key=attrgetter("sequence_id", "offset"))
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -56,9 +60,10 @@ def test_the_pieces_rebuild_every_document_in_order(vocabulary, pieces):
     for piece in pieces:
         if piece.start == 0:
             rebuilt.append((piece.doc_id, piece.doc_tokens, []))
-        assert (piece.doc_id, piece.doc_tokens, piece.start) == (*rebuilt[-1][:2], len(rebuilt[-1][2]))
+        doc_id, doc_tokens, ids = rebuilt[-1]
+        assert (piece.doc_id, piece.doc_tokens, piece.start) == (doc_id, doc_tokens, len(ids))
         assert piece.length == len(piece.ids) > 0
-        rebuilt[-1][2].extend(piece.ids)
+        ids.extend(piece.ids)
 
     library = Tokenizer.from_file(vocabulary)
     expected = [(doc_id, [*library.encode(text or "").ids, 0]) for doc_id, text in ROWS]
@@ -84,16 +89,17 @@ def test_a_sentence_that_fits_a_window_is_never_cut(vocabulary, pieces):
 
 
 def test_packing_does_not_depend_on_how_the_rows_are_stored(spark, vocabulary, pieces):
-    assert_same_rows(pack(spark, vocabulary, ROWS[::-1], partitions=7).collect(), pieces)
+    assert_same_rows(unpacked(pack(spark, vocabulary, ROWS[::-1], partitions=7)), pieces)
 
 
 @pytest.mark.parametrize(("text", "stored"), [("a b", WINDOW), ("a b c", 4)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary, text, stored):
-    (row,) = assemble_sequences(pack(spark, vocabulary, [(1, text)]), WINDOW, pad_id=7).collect()
+    sequences = assemble_sequences(pack(spark, vocabulary, [(1, text)]), WINDOW, pad_id=7)
+    (row,) = unpacked(sequences, "input_ids")
     assert row.input_ids[row.n_tokens - 1 :] == [0] + [7] * (stored - row.n_tokens)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_text_at_all_packs_to_end_ids_only(spark, vocabulary, rows):
-    packed = pack(spark, vocabulary, rows).select("doc_id", "ids").collect()
+    packed = unpacked(pack(spark, vocabulary, rows).select("doc_id", "ids"))
     assert_same_rows(packed, [(doc_id, [0]) for doc_id, _ in rows])
