@@ -114,3 +114,17 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+JOBS = (
+    simhash_near_dedup,
+    quality_rules,
+    bpe_round_trip,
+    license_scan,
+    token_count_report,
+    warc_round_trip,
+    html_main_text,
+    suffix_array_dedup,
+    nearest_neighbours,
+    sequence_packing,
+)
