@@ -36,7 +36,7 @@ class Rule:
     """Judges the ratio of two signals.
 
     It votes for a document inside ``good``, against it outside ``tolerated``, and abstains in
-    between or if the ratio is undefined. Both ranges include their ends.
+    between or if ``per`` is below ``min_per``, too few to judge by. Both ranges include their ends.
     """
 
     name: str
@@ -44,9 +44,10 @@ class Rule:
     per: str
     good: tuple[float, float]
     tolerated: tuple[float, float]
+    min_per: int = 1
 
     def vote(self) -> Column:
-        ratio = F.try_divide(F.col(self.signal), F.col(self.per))
+        ratio = F.when(F.col(self.per) >= self.min_per, F.try_divide(self.signal, self.per))
         against = F.when(~ratio.between(*self.tolerated), BAD)
         return against.when(ratio.between(*self.good), GOOD).otherwise(ABSTAIN)
 
@@ -57,7 +58,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", (0, 0.02), (0, 0.1)),
     Rule("letterless_words", "n_letterless_words", "n_words", (0, 0.1), (0, 0.2)),
     Rule("non_letters", "n_non_letters", "word_chars", (0, 0.08), (0, 0.25)),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", (0, 0.1), (0, 0.3)),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", (0, 0.1), (0, 0.3), min_per=5),
     Rule("repeated_phrases", "n_repeat_words", "n_words", (0, 0.15), (0, 0.35)),
     Rule("vocabulary", "n_distinct_words", "n_words", (0.6, 1), (0.1, 1)),
     Rule("finished_lines", "n_finished_lines", "n_lines", (0.95, 1), (0.12, 1)),

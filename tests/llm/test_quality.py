@@ -81,10 +81,11 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 def test_junk_goes_and_one_objection_does_not_reject(spark):
     unfinished = prose(200, 150).replace(".\n", "\n").rstrip(".")
-    rows = list(enumerate([unfinished, *CLEAN, *JUNK]))
+    refrain = "\n".join(["So it goes.", prose(201, 90).replace("\n", " "), "So it goes."])
+    rows = list(enumerate([unfinished, refrain, *CLEAN, *JUNK]))
     judged = {row.doc_id: row for row in quality.judge_quality(documents(spark, rows)).collect()}
     assert [judged[doc_id].kept for doc_id, _ in rows] == [text not in JUNK for _, text in rows]
-    assert quality.BAD in judged[0].votes
+    assert quality.BAD in judged[0].votes and quality.BAD not in judged[1].votes
 
 
 def test_filtering_keeps_clean_rows_whole_even_without_junk_to_learn_from(spark):
