@@ -69,7 +69,7 @@ def label_by_markup(
                 is_main.append(is_plain and (node.tag == "article" or is_main[node.parent]))
             yield html, _joined(nodes, is_main)
 
-    pages = pages.select(text_of(html_col).alias("html"))
+    pages = pages.select(F.make_valid_utf8(text_of(html_col)).alias("html"))
     declared = pages.where(F.regexp_count("html", F.lit(_ARTICLE_START)) == 1)
     sample = _training_sample(declared, max_pages)
     return map_rows(sample, labelled, "html STRING, main_text STRING")
@@ -129,5 +129,5 @@ def extract_main_text(
 
     names = [f"kept_{place}" for place in range(len(keep))]
     fields = [f"{name} {type_of(pages, column)}" for name, column in zip(names, keep)]
-    given = pages.select(*keep, text_of(html_col)).toDF(*names, "html")
+    given = pages.select(*keep, F.make_valid_utf8(text_of(html_col))).toDF(*names, "html")
     return map_rows(given, extract, ", ".join([*fields, "text STRING"])).toDF(*keep, "text")

@@ -54,6 +54,8 @@ _HINT_WORDS = {
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _SENTENCE_ENDS = tuple(".!?\"”…。")
 
 
@@ -176,6 +178,7 @@ def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
 def parse_page(html: str) -> list[Node]:
     """The nodes that hold text, in page order and with their features. The root comes first."""
     builder = _TreeBuilder()
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     # What follows the page ends a comment or a tag that it leaves open, and is a comment otherwise.
     builder.feed(html.removeprefix("\ufeff") + "<!--'\"-->")
     builder.close()

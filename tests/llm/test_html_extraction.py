@@ -5,6 +5,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from loadcast.llm import html_extraction
 from loadcast.llm.html_extraction import extract_main_text, main_texts, train_extractor
@@ -43,6 +45,12 @@ LAYOUTS = {
     "flat": f"<nav>{LINKS}</nav>{BODY}<footer>{OTHER}</footer>",
     "bare": BODY,
 }
+TAGS = "p a b h1 h2 li ul td tr table div br svg script button article body".split()
+TAG_SOUP = [
+    *(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} hidden>", "<{}/>")),
+    *["text "] * 20,
+    *"< > </ <! <![ <!-- --> <? & &# ' \" =".split(),
+]
 
 
 @pytest.fixture(scope="module")
@@ -59,14 +67,24 @@ def model():
         ("<div>a<p>b</p>c<hr>d<ul><li>e<li>f</ul></div>", list("abcdef")),
         ("<p hidden>x<p>y<span style='display: none'>z</span><svg><text>w</svg>", ["y"]),
         ("<b><div>one</b> block</div>1 < 2 <![odd[ x ]]>", ["one block", "1 < 2"]),
+        ("<p>&#" + "9" * 5000 + ";&#xD800;", ["\N{REPLACEMENT CHARACTER}" * 2]),
         ("<p>cut off <a href='x", ["cut off"]),
         ("<p>cut off <!-- in a comment", ["cut off"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_pages_part_into_blocks_as_a_reader_sees_them(html, blocks):
     assert [node.text for node in parse_page(html) if node.tag == TEXT] == blocks
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(TAG_SOUP), max_size=25).map("".join))
+def test_any_tag_soup_gives_a_tree(html):
+    nodes = parse_page(html)
+    assert all(0 <= node.parent < place for place, node in enumerate(nodes) if place)
+    assert nodes[0].chars == sum(len(node.text) for node in nodes)
+
+
 def test_message_passing_gives_the_marginals_of_enumeration():
     nodes, random = parse_page("<div><p>a</p>b</div><h1>c</h1>"), np.random.default_rng(0)
     names = sorted({name for node in nodes for name in node.features})
