@@ -66,12 +66,12 @@ class ModelFolder(NamedTuple):
 def check_folders(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFrame:
     """Per folder: model_id, saved_at, metadata_json, mapping_text, and a reason if unsound."""
     listed = [{"model_id": one.model_id, "saved_at": one.saved_at.isoformat()} for one in folders]
-    surveyed = materialize(
+    inspected = materialize(
         small_table(spark, listed, "model_id BIGINT, saved_at TIMESTAMP_NTZ").join(
-            _survey_files(spark, folders), "model_id", "left"
+            _inspect_files(spark, folders), "model_id", "left"
         )
     )
-    legible = _among(folders, surveyed.where("has_parts AND is_readable"))
+    legible = _among(folders, inspected.where("has_parts AND is_readable"))
     weighed = _parts(spark, legible, "treesMetadata", _TREES).groupBy("model_id")
     weighed = weighed.agg(F.expr("sort_array(collect_list(_1)) AS weighed"))
     grown = _parts(spark, legible, "data", SAVED_TREE_NODE).groupBy("model_id")
@@ -93,7 +93,7 @@ def check_folders(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFr
             THEN 'trees are missing or stray'
         WHEN is_categorical THEN 'a split is categorical' END"""
     return materialize(
-        surveyed.join(weighed, "model_id", "left")
+        inspected.join(weighed, "model_id", "left")
         .join(grown, "model_id", "left")
         .withColumns({"feature_count": declared("numFeatures"), "tree_count": declared("numTrees")})
         .selectExpr("model_id", "saved_at", "metadata_json", "mapping_text", f"{reason} AS reason")
@@ -169,7 +169,7 @@ def _parts(
     return _united(spark, parts, f"model_id BIGINT, {schema}")
 
 
-def _survey_files(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFrame:
+def _inspect_files(spark: SparkSession, folders: Sequence[ModelFolder]) -> DataFrame:
     """Per folder with files: its two texts, and whether it has both kinds of parts, all readable.
 
     Spark can skip a damaged Parquet file but not report it, so each is opened with Arrow first.
