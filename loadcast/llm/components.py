@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +35,21 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give each linked ``node`` the smallest node of its component as ``root``.
 
-    ``links`` has two non-null BIGINT columns. Roots themselves get no row. Each pass contracts the
+    ``links`` has two non-null BIGINT columns. Roots themselves get no row. Each pass condenses the
     links that a task holds, and then takes a large-star and a small-star step across tasks
     (Kiveris et al., 2014), so a chain of n nodes needs about log n passes. No step gathers the
     neighbours of a node: it meets them by a partial aggregate and a join that Spark can split.
     """
     ship_package(links.sparkSession)
 
-    def contract(batches):
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_size(batches, len, links_per_task):
             yield as_stars(*(column.to_numpy() for column in pa.Table.from_batches(group).columns))
 
     while True:
         links = materialize(links)
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        links = materialize(links.coalesce(tasks).mapInArrow(contract, LINK_SCHEMA).distinct())
+        links = materialize(links.coalesce(tasks).mapInArrow(condense, LINK_SCHEMA).distinct())
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
