@@ -2,21 +2,21 @@
 
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them, so the
 place between them is a certain cut. The fragments between such cuts are merged independently and
-their ids concatenated, which gives exactly the ids of the whole word. Fragments are shorter than
-words and recur more often, so merging is cheaper and more of it is remembered.
+their ids concatenated, which gives exactly the ids of the whole word. Being independent, thousands
+of fragments are merged side by side in arrays, and being short, they are done after a few steps.
 
-The merges and the decoding are done here. Normalisation and the split into words are the
-vocabulary file's own steps and are run by ``tokenizers``, whose Unicode tables define them.
+The merges and the decoding are done here. Normalising and splitting into words depend on Unicode
+tables, so beyond Latin text, on which all versions agree, they are left to ``tokenizers``.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +30,15 @@ from loadcast.llm.tokenization import (
     BATCH_BYTES,
     ID_FORMAT,
     BulkEncoder,
-    has_safe_boundaries,
     load_tokenizer,
     packed_ids,
+    splitting_steps,
+    word_rule,
 )
 
-_REMEMBERED_FRAGMENTS = 2**15
-_LONGEST_REMEMBERED_FRAGMENT = 8
+_ABSENT = -1
+_LATIN = "\t\n\r" + "".join(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x250)]))
+_is_latin = re.compile(f"[{re.escape(_LATIN)}]*").fullmatch
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -54,7 +56,7 @@ _BYTE_OF_CHAR = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
 
 
 def read_config(path: str) -> dict:
-    """The contents of a BPE vocabulary file. Refuses options that would not be honoured."""
+    """The contents of a byte-level BPE file. Refuses options that would not be honoured."""
     with open(path, encoding="utf-8") as file:
         config = json.load(file)
     model, decoder = config["model"], config["decoder"]
@@ -63,6 +65,8 @@ def read_config(path: str) -> dict:
         unsupported += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if token[name]]
     if model["type"] != "BPE":
         unsupported.append(f"model {model['type']}")
+    if [step["type"] for step in splitting_steps(config)][-1:] != ["ByteLevel"]:
+        unsupported.append("symbols other than bytes")
     if decoder and decoder["type"] != "ByteLevel":
         unsupported.append(f"decoder {decoder['type']}")
     if unsupported:
@@ -70,77 +74,115 @@ def read_config(path: str) -> dict:
     return config
 
 
-class FragmentEncoder:
-    """Encodes a piece of text fragment by fragment. In a word, one character stands for a byte."""
+class MergeTable:
+    """The merges of a vocabulary, applied to many words at once."""
 
-    def __init__(self, path: str):
-        config, tokenizer = read_config(path), load_tokenizer(path)
-        model = config["model"]
-        self.has_safe_boundaries = has_safe_boundaries(config)
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._vocabulary = ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+    def __init__(self, model: dict):
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = {
-            (ids[left], ids[right]): (rank, ids[left + right])
-            for rank, (left, right) in enumerate(merges)
-        }
+        made_by = {left + right: rank for rank, (left, right) in enumerate(merges)}
+        if any(made_by.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
+            raise ValueError("A merge uses a token that only a later merge makes.")
+        chars = sorted(_BYTE_OF_CHAR, key=_BYTE_OF_CHAR.get)
+        self._id_of_byte = np.array(
+            [[ids.get(char + suffix, _ABSENT) for char in chars] for suffix in ("", word_end)],
+            np.int32,
+        )
+        if (self._id_of_byte == _ABSENT).any():
+            raise ValueError("The vocabulary lacks a token for some byte.")
         # Any two neighbours inside a token were the seam of one of the merges that built it.
-        self._joinable = {(left[-1], right[0]) for left, right in merges}
+        self._is_forced = np.ones((256, 256), bool)
+        for left, right in merges:
+            self._is_forced[_BYTE_OF_CHAR[left[-1]], _BYTE_OF_CHAR[right[0]]] = False
+        # One more pair, larger than any, has the rank that stands for no merge.
+        pairs = np.array([*(ids[left] << 31 | ids[right] for left, right in merges), 2**62])
+        self._rank_of_pair = np.argsort(pairs).astype(np.int32)
+        self._pairs, self._no_merge = np.sort(pairs), len(merges)
+        self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+
+    def forced_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """Between each byte and the next, whether no token can span that place."""
+        return self._is_forced[data[:-1], data[1:]]
+
+    def encode(self, data: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
+        """For each byte of some words, the id of the token that starts there, if one does."""
+        ends_fragment = ends_word.copy()
+        ends_fragment[:-1] |= self.forced_boundaries(data)
+        return self._merge(self._id_of_byte[ends_word.view(np.uint8), data], ends_fragment)
+
+    def _merge(self, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        """In each step every fragment applies its best merge, from the left, or is finished."""
+        places, is_stale = np.arange(len(symbols)), np.ones(len(symbols), bool)
+        ranks = np.empty(len(symbols), np.int32)
+        while len(places):
+            stale = np.flatnonzero(is_stale & ~is_last)
+            ranks[stale] = self._ranks(symbols[places[stale]], symbols[places[stale + 1]])
+            lasts = np.flatnonzero(is_last)
+            ranks[lasts], sizes = self._no_merge, np.diff(lasts, prepend=-1)
+            best = np.repeat(np.minimum.reduceat(ranks, lasts - sizes + 1), sizes)
+            stays = best != self._no_merge
+            lefts = np.flatnonzero(stays & (ranks == best))
+            # In a run of equal symbols the pairs overlap, so every second one is taken.
+            run_starts = np.maximum.accumulate(lefts * (np.diff(lefts, prepend=-2) > 1))
+            lefts = lefts[(lefts - run_starts) & 1 == 0]
+
+            symbols[places[lefts]] = self._merged[ranks[lefts]]
+            symbols[places[lefts + 1]] = _ABSENT
+            is_last[lefts], stays[lefts + 1] = is_last[lefts + 1], False
+            is_stale = np.zeros(len(places), bool)
+            is_stale[lefts] = is_stale[lefts - 1] = True
+            kept = np.flatnonzero(stays)
+            places, ranks, is_last, is_stale = (a[kept] for a in (places, ranks, is_last, is_stale))
+        return symbols
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 31 | right
+        found = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[found] == pairs, self._rank_of_pair[found], self._no_merge)
+
+
+class FragmentEncoder:
+    """Parts texts into special tokens and words, and has the words merged fragment by fragment."""
+
+    def __init__(self, path: str):
+        config = read_config(path)
+        self.table, self.rule, self._path = MergeTable(config["model"]), word_rule(config), path
+        self._find_words = self.rule and _for_latin(self.rule.pattern).findall
         self._specials = {token["content"]: token["id"] for token in config["added_tokens"]}
-        longest_first = sorted(map(re.escape, self._specials), key=len, reverse=True)
-        self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._merge_short = lru_cache(_REMEMBERED_FRAGMENTS)(self.merge)
-
-    def encode(self, text: str) -> list[int]:
-        ids = []
-        for part in self._around_specials(text):
-            if part in self._specials:
-                ids.append(self._specials[part])
-                continue
-            for word in self._words(part):
-                for start, end in pairwise([0, *self.forced_boundaries(word), len(word)]):
-                    is_short = end - start <= _LONGEST_REMEMBERED_FRAGMENT
-                    merge = self._merge_short if is_short else self.merge
-                    ids += merge(word[start:end], end == len(word))
-        return ids
-
-    def forced_boundaries(self, word: str) -> list[int]:
-        """The offsets in ``word`` that no token can span."""
-        joinable = self._joinable
-        return [place for place, pair in enumerate(pairwise(word), 1) if pair not in joinable]
-
-    def merge(self, fragment: str, ends_word: bool) -> list[int]:
-        """Apply the merges by rank, leftmost first, in n log n steps however long the fragment."""
-        spelled = [*fragment[:-1], fragment[-1] + self._word_end * ends_word]
-        symbols = [id_ for id_ in map(self._vocabulary.get, spelled) if id_ is not None]
-        merge_of = self._merges.get
-        candidates = enumerate(map(merge_of, pairwise(symbols)))
-        waiting = [(merge, place) for place, merge in candidates if merge]
-        heapify(waiting)
-        # A doubly linked list, closed at both ends by a symbol that merges with nothing.
-        symbols.append(None)
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        while waiting:
-            merge, left = heappop(waiting)
-            right = after[left]
-            if merge_of((symbols[left], symbols[right])) is not merge:
-                continue
-            symbols[left], symbols[right] = merge[1], None
-            after[left] = following = after[right]
-            before[following] = left
-            if earlier := merge_of((symbols[before[left]], merge[1])):
-                heappush(waiting, (earlier, before[left]))
-            if later := merge_of((merge[1], symbols[following])):
-                heappush(waiting, (later, left))
-        return [symbol for symbol in symbols if symbol is not None]
-
-    def _words(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        if self._pre_tokenizer is None:
-            return [text] if text else []
-        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
+        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        if not self._special.search("".join(texts)):
+            return self._encode_ordinary(texts)
+        parted = list(map(self._special.split, texts))
+        ordinary = self._encode_ordinary([part for parts in parted for part in parts[::2]])
+        between, encoded = iter(ordinary.to_pylist()), []
+        for parts in parted:
+            encoded.append(next(between))
+            for special in parts[1::2]:
+                encoded[-1] += [self._specials[special], *next(between)]
+        return pa.array(encoded, ordinary.type)
+
+    def _encode_ordinary(self, texts: list[str]) -> pa.ListArray:
+        words_by_text = list(map(self._words, texts))
+        words = list(chain.from_iterable(words_by_text))
+        edges = np.cumsum([0, *map(len, words)])
+        ends_word = np.zeros(edges[-1], bool)
+        ends_word[edges[1:] - 1] = True
+        ids = self.table.encode(np.frombuffer(b"".join(words), np.uint8), ends_word)
+        starts = np.flatnonzero(ids != _ABSENT)
+        text_edges = edges[np.cumsum([0, *map(len, words_by_text)])]
+        return pa.ListArray.from_arrays(np.searchsorted(starts, text_edges), ids[starts])
+
+    def _words(self, text: str) -> list[bytes]:
+        if self.rule and _is_latin(text):
+            words = self._find_words(text.lower() if self.rule.lower_case else text)
+            return list(map(str.encode, words))
+        library = load_tokenizer(self._path)
+        if library.normalizer is not None:
+            text = library.normalizer.normalize_str(text)
+        return [_bytes_of(word) for word, _ in library.pre_tokenizer.pre_tokenize_str(text)]
 
 
 class _Decoder:
@@ -167,17 +209,25 @@ class _Decoder:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """A word pattern with its classes of letters and numbers spelled out for Latin text."""
+    chars = sorted(set(_LATIN + _LATIN.lower()))
+    for kind in "LN":
+        members = (char for char in chars if unicodedata.category(char).startswith(kind))
+        pattern = pattern.replace(rf"\p{{{kind}}}", "".join(members))
+    return re.compile(pattern)
+
+
 def _bytes_of(token: str) -> bytes:
     is_byte_level = all(char in _BYTE_OF_CHAR for char in token)
     return bytes(map(_BYTE_OF_CHAR.get, token)) if is_byte_level else token.encode()
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> BulkEncoder:
+def worker_encoder(path: str) -> BulkEncoder:
+    """This process's encoder for a vocabulary, which remembers chunks from task to task."""
     fragments = FragmentEncoder(path)
-    return BulkEncoder(
-        lambda chunks: list(map(fragments.encode, chunks)), fragments.has_safe_boundaries
-    )
+    return BulkEncoder(fragments.encode, splittable=fragments.rule is not None)
 
 
 @lru_cache(maxsize=2)
@@ -203,7 +253,7 @@ def encode_texts(
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         for group in by_size(rows, lambda row: len(row[1]) + 1, BATCH_BYTES):
             names, texts = zip(*group)
-            lists = _encoder(tokenizer_file).encode(texts)
+            lists = worker_encoder(tokenizer_file).encode(texts)
             ids = packed_ids(lists.values.to_numpy(), lists.offsets.to_numpy()).to_pylist()
             decoded = [_decoder(tokenizer_file).decode(ids)] if with_decoded else []
             yield from zip(names, ids, *decoded)

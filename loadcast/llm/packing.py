@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.execution import materialize
+from loadcast.llm.bpe import read_config, worker_encoder
 from loadcast.llm.runtime import by_size, rows_of, ship_package
 from loadcast.llm.text import utf8_of
-from loadcast.llm.tokenization import ID_FORMAT, library_encoder, load_tokenizer, packed_ids
+from loadcast.llm.tokenization import ID_FORMAT, load_tokenizer, packed_ids
 
 SHARD_BYTES = 2**22
 # Beyond this many shards they grow instead, which bounds the list of their first documents.
@@ -103,7 +104,7 @@ def _pack_run(
     texts: Sequence[bytes], tokenizer_file: str, window: int, end_id: int, penalties: Penalties
 ) -> dict:
     """The pieces of consecutive documents, with documents and sequences numbered from zero."""
-    encoded = library_encoder(tokenizer_file).encode(texts)
+    encoded = worker_encoder(tokenizer_file).encode(texts)
     ids, text_edges = encoded.values.to_numpy(), encoded.offsets.to_numpy()
     may_end, does_end, is_spaced = _token_roles(tokenizer_file)
     starts_sentence = np.zeros(len(ids), bool)
@@ -163,7 +164,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all documents, in the order of their integer ids, into sequences of ``window`` tokens.
 
-    A document is its ids and then ``end_id``. The result has one row per piece of a document: its
+    A document is its byte-level BPE ids and then ``end_id``. Each piece of it is one row: its
     id, the ``start`` and ``length`` of the piece among its ``doc_tokens``, the ``sequence_id``, the
     ``offset`` in that sequence, and its packed ``ids``. Sequence ids ascend but are not dense.
 
@@ -173,6 +174,7 @@ def pack_documents(
     """
     if window < 1 or min(penalties.between_sentences, penalties.inside_sentence) < 0:
         raise ValueError("The window must hold a token, and no penalty may be negative.")
+    read_config(tokenizer_file)
     ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

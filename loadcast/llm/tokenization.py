@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +33,34 @@ _ID_LISTS = pa.list_(pa.int32())
 _LONGEST_REMEMBERED_CHUNK = 48
 _CHUNKS_PER_CALL = 4096
 _WHITE_SPACE = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
-# The word pattern of tokenizers that drop white space, and the steps that keep boundaries safe.
-_WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SAFE_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"type": "Split", "pattern": {"Regex": _WORDS_ONLY}, "behavior": "Removed", "invert": True},
-)
-_SAFE_STEPS = (
-    *_SAFE_SPLITTERS,
-    {"type": "ByteLevel", "add_prefix_space": False},
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+# The two usual word patterns: one keeps white space, and the other drops it.
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+class WordRule(NamedTuple):
+    """What the ``steps`` of a vocabulary file amount to. Such steps respect safe boundaries."""
+
+    pattern: str
+    lower_case: bool
+    steps: tuple[Mapping, ...]
+
+
+_WORD_RULES = (
+    WordRule(
+        _SPACED_WORDS, False, ({"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},)
+    ),
+    WordRule(
+        _BARE_WORDS,
+        True,
+        (
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+            {"pattern": {"Regex": _BARE_WORDS}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ),
+    ),
 )
 
 
@@ -55,27 +72,29 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def has_safe_boundaries(config: Mapping) -> bool:
-    """Whether the tokenizer that ``config`` describes is known to respect safe boundaries."""
+def splitting_steps(config: Mapping) -> list[Mapping]:
+    """The normalisers and then the pre-tokenizers of a vocabulary file."""
 
-    def steps(step: Mapping | None) -> list[Mapping]:
+    def leaves(step: Mapping | None) -> list[Mapping]:
         if step and step["type"] == "Sequence":
             inner = step.get("normalizers") or step.get("pretokenizers") or []
-            return [leaf for member in inner for leaf in steps(member)]
+            return [leaf for member in inner for leaf in leaves(member)]
         return [step] if step else []
 
-    def is_among(step: Mapping, known: Sequence[Mapping]) -> bool:
-        return any(all(step.get(name) == kind[name] for name in kind) for kind in known)
+    return leaves(config["normalizer"]) + leaves(config["pre_tokenizer"])
+
 
-    pipeline = steps(config["normalizer"]) + steps(config["pre_tokenizer"])
-    return (
-        all(is_among(step, _SAFE_STEPS) for step in pipeline)
-        and any(is_among(step, _SAFE_SPLITTERS) for step in pipeline)
-        and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in config["added_tokens"]
-        )
-    )
+def word_rule(config: Mapping) -> WordRule | None:
+    """The known rule that a vocabulary file follows. Without one, no boundary is taken for safe."""
+    for token in config["added_tokens"]:
+        if token["rstrip"] or any(map(str.isspace, token["content"])):
+            return None
+    steps = splitting_steps(config)
+    for rule in _WORD_RULES:
+        agree = (known.items() <= step.items() for known, step in zip(rule.steps, steps))
+        if len(steps) == len(rule.steps) and all(agree):
+            return rule
+    return None
 
 
 def safe_boundaries(text: bytes) -> np.ndarray:
@@ -122,7 +141,7 @@ class BulkEncoder:
 
     def __init__(
         self,
-        encode_chunks: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode_chunks: Callable[[list[str]], pa.ListArray],
         splittable: bool,
         capacity: int = REMEMBERED_CHUNKS,
     ):
@@ -176,8 +195,7 @@ class BulkEncoder:
         fresh, parts = distinct.take(unknown), [self._ids.take(known)]
         for start in range(0, len(fresh), _CHUNKS_PER_CALL):
             some = fresh.slice(start, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoded = self._encode_chunks([chunk.decode(errors="replace") for chunk in some])
-            parts.append(pa.array(encoded, _ID_LISTS))
+            parts.append(self._encode_chunks([chunk.decode(errors="replace") for chunk in some]))
         ids = pa.concat_arrays(parts)
         self._remember(fresh, ids.slice(len(known)))
         return ids.take(entries)
@@ -205,17 +223,22 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 @lru_cache(maxsize=2)
-def library_encoder(path: str) -> BulkEncoder:
-    """This worker's encoder for a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file."""
+def _library(path: str) -> tuple[Callable[[list[str]], list[list[int]]], bool]:
+    """The batch encoding of a vocabulary's own library, and whether texts may be cut for it."""
     if path.endswith(".model"):
-        processor = SentencePieceProcessor(model_file=path)
-        return BulkEncoder(lambda texts: processor.encode(texts, num_threads=1), splittable=False)
+        return partial(SentencePieceProcessor(model_file=path).encode, num_threads=1), False
     tokenizer = load_tokenizer(path)
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
+    def encode(chunks: list[str]) -> list[list[int]]:
         return [one.ids for one in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    return BulkEncoder(encode_chunks, has_safe_boundaries(json.loads(tokenizer.to_str())))
+    return encode, word_rule(json.loads(tokenizer.to_str())) is not None
+
+
+def library_encoder(path: str) -> BulkEncoder:
+    """A new encoder for a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file."""
+    encode, splittable = _library(path)
+    return BulkEncoder(lambda chunks: pa.array(encode(chunks), _ID_LISTS), splittable)
 
 
 def packed_ids(ids: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:

@@ -3,11 +3,13 @@
 import json
 import struct
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from loadcast.llm import bpe, tokenization
 from loadcast.llm.token_counts import count_tokens
@@ -57,7 +59,7 @@ def test_encoding_and_decoding_equal_the_library(spark, vocabulary, library):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(TEXTS, max_size=6))
 def test_cutting_batching_and_forgetting_change_no_id(library, fragments, texts):
-    encoder = BulkEncoder(lambda chunks: list(map(fragments.encode, chunks)), True, capacity=4)
+    encoder = BulkEncoder(fragments.encode, splittable=True, capacity=4)
     expected, encoded = [ids_of(library, text) for text in texts], list(map(str.encode, texts))
     assert encoder.encode(encoded, batch_bytes=8).to_pylist() == expected
     assert encoder.count(encoded).tolist() == list(map(len, expected))
@@ -66,9 +68,17 @@ def test_cutting_batching_and_forgetting_change_no_id(library, fragments, texts)
 def test_forced_boundaries_are_the_pairs_inside_no_token(library, fragments):
     tokens = [token.removesuffix("</w>") for token in library.get_vocab(with_added_tokens=False)]
     inside = {token[at : at + 2] for token in tokens for at in range(len(token))}
-    word = "".join(piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(prose(1, 40)))
-    cuts = fragments.forced_boundaries(word)
-    assert cuts == [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in inside] != []
+    text = prose(1, 40) + "".join(map(chr, range(0, 0x3000, 7)))
+    ((spelled, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(text)
+    is_cut = fragments.table.forced_boundaries(np.frombuffer(text.encode(), np.uint8)).tolist()
+    assert is_cut == [spelled[at : at + 2] not in inside for at in range(len(spelled) - 1)]
+    assert set(is_cut) == {True, False}
+
+
+def test_every_character_splits_and_merges_as_in_the_library(library, fragments):
+    points = [*range(0x500), *range(0x500, 0xD800, 37), *range(0xE000, 0x20000, 101)]
+    texts = [f"A{char}b {char}{char}1{char}'s.{char} \n{char}" for char in map(chr, points)]
+    assert fragments.encode(texts).to_pylist() == [ids_of(library, text) for text in texts]
 
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark, vocabulary, library):
@@ -111,7 +121,8 @@ def test_a_tokenizer_that_adds_a_prefix_is_not_cut_nor_truncated(tmp_path):
 
 
 def test_options_that_would_not_be_honoured_are_refused(tmp_path):
-    config = {"model": {"type": "BPE", "dropout": 0.1}, "decoder": None, "added_tokens": []}
+    config = {"model": {"type": "BPE", "dropout": 0.1}, "added_tokens": []}
+    config |= dict.fromkeys(("normalizer", "pre_tokenizer", "decoder"))
     (tmp_path / "random.json").write_text(json.dumps(config))
     with pytest.raises(ValueError, match="dropout"):
         bpe.read_config(tmp_path / "random.json")
