@@ -11,6 +11,7 @@ at most one window in a run, about 0.03%, and the runs do not depend on how the
 from __future__ import annotations
 
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -61,25 +62,25 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], window: int) ->
     ``window - (j - i) + penalty(j)``, so the best predecessor of j is the reachable i with the
     least ``cost(i) + i``: the front of a monotone queue. Of equal choices, the later cut wins.
     """
-    previous = {}
-    queue = deque([(0, places[0])])
-    for place, penalty in zip(places[1:], penalties[1:]):
+    previous, queue = array("q", [0]), deque([(0, places[0], 0)])
+    for number, (place, penalty) in enumerate(zip(places[1:], penalties[1:]), start=1):
         while place - queue[0][1] > window:
             queue.popleft()
-        best, previous[place] = queue[0]
+        best, _, predecessor = queue[0]
+        previous.append(predecessor)
         value = best + window + penalty
         while queue[-1][0] >= value:
             queue.pop()
-        queue.append((value, place))
-    cuts = [places[-1]]
-    while cuts[-1] in previous:
-        cuts.append(previous[cuts[-1]])
-    return cuts[::-1]
+        queue.append((value, place, number))
+    chosen = [len(places) - 1]
+    while chosen[-1]:
+        chosen.append(previous[chosen[-1]])
+    return [places[number] for number in reversed(chosen)]
 
 
 def candidate_cuts(
     doc_edges: np.ndarray, sentence_ends: np.ndarray, window: int, penalties: Penalties
-) -> tuple[list[int], list[int]]:
+) -> tuple[Sequence[int], Sequence[int]]:
     """Where a token stream may be cut, and what each cut costs."""
     cost = np.full(doc_edges[-1] + 1, -1, np.int32)
     cost[sentence_ends] = penalties.between_sentences
@@ -88,7 +89,7 @@ def candidate_cuts(
     for gap in np.flatnonzero(np.diff(places) > window):
         cost[places[gap] + 1 : places[gap + 1]] = penalties.inside_sentence
     places = np.flatnonzero(cost >= 0)
-    return places.tolist(), cost[places].tolist()
+    return memoryview(places), memoryview(cost[places])
 
 
 @lru_cache(maxsize=2)
