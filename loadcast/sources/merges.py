@@ -22,6 +22,7 @@ from loadcast.sources.stored import (
     Partitioning,
     Period,
     StoredTable,
+    purge_retired,
     without_retired,
 )
 
@@ -79,6 +80,10 @@ class ScoredHistory:
     def read(self) -> DataFrame:
         return without_retired(self.table.read(), ["reading_id"])
 
+    def compact(self) -> None:
+        """Clear out the retired readings. Run it now and then; no result depends on it."""
+        purge_retired(self.table, ["reading_id"])
+
     def _winners(self, newest: DataFrame) -> DataFrame:
         """Those of ``newest`` that are new or beat a stored reading, which is then ``beaten``."""
         revision = F.struct(*_REVISION_ORDER)

@@ -234,7 +234,10 @@ def test_a_late_revision_writes_two_rows_and_rewrites_none(spark, inputs, tmp_pa
     assert_same_rows(written.collect(), [(old.reading_id, True), (9000, False)])
     (changed,) = history.read().subtract(before).collect()
     assert (changed.reading_id, changed.energy) == (9000, 21.0)
-    assert history.read().count() == before.count()
+    in_force = history.read().collect()
+    history.compact()
+    assert_same_rows(history.read().collect(), in_force)
+    assert history.table.read().count() == len(in_force) == before.count()
 
 
 @pytest.mark.parametrize(("options", "count"), [({}, 2), ({"period": "day"}, 5)])
