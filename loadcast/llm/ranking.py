@@ -9,7 +9,7 @@ data reaches its range once per block, so there are no hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -47,39 +47,32 @@ class Ranker:
     """Ranks the records of all blocks together, ``range_size`` distinct ones to a task.
 
     A table of blocks has a unique ``block`` number and binary columns, from which ``records_of``
-    makes the columns of that block's records. A record with a zero in any column is left out. The
-    ranges are served in so many ``waves``, which divides the disk that the shuffle takes.
+    makes the columns of that block's records. A record with a zero in any column is left out.
     """
 
     scratch: Scratch
     range_size: int
-    waves: int = 2
 
-    def ranks(
-        self, blocks: DataFrame, records_of: Callable[..., Columns], order: Order = LEXICOGRAPHIC
+    def rank(
+        self,
+        blocks: DataFrame,
+        records_of: Callable[..., Columns],
+        order: Order = LEXICOGRAPHIC,
+        ties_only: bool = False,
+        spent: Sequence[DataFrame] = (),
     ) -> DataFrame:
-        """Stores per ``block`` the packed ``values``: dense ranks from one, zero if left out."""
-        return self._rank(blocks, records_of, order, ties_only=False)
+        """Stores per ``block`` the packed ``values``: dense ranks from one, zero if left out.
 
-    def ties(
-        self, blocks: DataFrame, records_of: Callable[..., Columns], order: Order = LEXICOGRAPHIC
-    ) -> DataFrame:
-        """Like ``ranks``, with one for a record that equals a neighbour in the order, else zero."""
-        return self._rank(blocks, records_of, order, ties_only=True)
-
-    def _rank(
-        self, blocks: DataFrame, records_of: Callable[..., Columns], order: Order, ties_only: bool
-    ) -> DataFrame:
+        With ``ties_only``, a value just says whether the record equals a neighbour in the order.
+        The ``spent`` scratch tables are released as soon as ``blocks`` has been read.
+        """
         store, release = self.scratch.store, self.scratch.release
         presorted = store(_presort(blocks, records_of, order, self.range_size))
-        bounds = _range_bounds(presorted, order)
-        waves = min(self.waves, len(bounds[0]) + 1)
-        stored = []
-        for wave in range(waves):
-            requests = _requests(presorted, records_of, order, bounds, slice(wave, None, waves))
-            stored.append(store(_replies(requests, order, ties_only)))
-        result = store(_gather(presorted, reduce(DataFrame.union, stored), ties_only))
-        release(presorted, *stored)
+        release(*spent)
+        requests = _requests(presorted, records_of, order, _range_bounds(presorted, order))
+        replies = store(_replies(requests, order, ties_only))
+        result = store(_gather(presorted, replies, ties_only))
+        release(presorted, replies)
         return result
 
 
@@ -129,33 +122,30 @@ def _range_bounds(presorted: DataFrame, order: Order) -> Columns:
 
 
 def _requests(
-    presorted: DataFrame,
-    records_of: Callable[..., Columns],
-    order: Order,
-    bounds: Columns,
-    wave: slice,
+    presorted: DataFrame, records_of: Callable[..., Columns], order: Order, bounds: Columns
 ) -> DataFrame:
-    """Each block's distinct records in order, cut into one row for each range of the wave."""
+    """Each block's distinct records in order, cut into one row for each range."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block, slots, *sources in rows:
-            records, in_order = records_of(*sources), _representatives(*unpack(slots))
+            in_order = _representatives(*unpack(slots))
+            records = _take(records_of(*sources), in_order)
             # A binary search for all bounds at once: how many records precede each.
             preceding = np.zeros(len(bounds[0]), np.intp)
             for bit in reversed(range(len(in_order).bit_length())):
                 tried = np.minimum(preceding + (1 << bit), len(in_order))
-                is_before = order.precede(_take(records, in_order[tried - 1]), bounds)
+                is_before = order.precede(_take(records, tried - 1), bounds)
                 preceding = np.where(is_before, tried, preceding)
-            spans = list(enumerate(pairwise([0, *preceding.tolist(), len(in_order)])))
-            for range_no, (start, end) in spans[wave]:
+            edges = [0, *preceding.tolist(), len(in_order)]
+            for range_no, (start, end) in enumerate(pairwise(edges)):
                 if start < end:
-                    yield range_no, block, pack(*_take(records, in_order[start:end]))
+                    yield range_no, block, pack(*_take(records, slice(start, end)))
 
     return map_rows(presorted.drop("sample"), cut, "range_no INT, block BIGINT, records BINARY")
 
 
 def _replies(requests: DataFrame, order: Order, ties_only: bool) -> DataFrame:
-    """Sort each range, and tell each block how its records fared. One reply has the range's size."""
+    """Sort each range, and tell each block how its records fared. One reply has its size."""
 
     def reply(rows: list[tuple]) -> Iterator[tuple]:
         parts = [unpack(records) for _, _, records in rows]

@@ -3,8 +3,9 @@
 Suffix sorting costs far more per byte than reading, so text that provably holds no repeat is left
 out of it. Each window of ``min_bytes`` has an *anchor*: the least hash of a shorter string inside
 it. Equal windows have equal anchors, so a window whose anchor occurs nowhere else is unique. The
-other windows form *stretches*, whose suffixes are sorted together by ``suffix_array``. That order
-alone decides what is removed; a hash collision can only add a stretch.
+other windows form *stretches*, whose suffixes are sorted together by ``suffix_array``; equal
+stretches enter once, with their number. What is removed is always decided on the bytes themselves,
+so a hash collision can only add a stretch.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,12 +26,14 @@ from loadcast.llm.runtime import Scratch, by_size, map_rows
 from loadcast.llm.suffix_array import repeated_prefixes
 from loadcast.llm.text import keyed_rows, row_key, utf8_of
 
-# Records that one task sorts at once. Raise it with the corpus: see ``repeated_spans``.
+# Records that one task sorts at once.
 BLOCK_SIZE = 2**20
 
+_BLOCKS_BEFORE_GROWING = 4096
 _HASH_BASE = 0x9E3779B97F4A7C15
 _ANCHOR_BITS = 47
 _WINDOWS_AT_ONCE = 2**16
+_ROOM_FOR_OWNER = 16
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
@@ -37,15 +41,16 @@ def repeated_spans(texts: DataFrame, min_bytes: int, block_size: int = BLOCK_SIZ
     """For rows of ``key`` and binary ``text``: each key that has repeats, with their ``spans``.
 
     Spans are ascending byte ranges that neither overlap nor touch. Every block sends a row to
-    every range of a sort, so beyond ``block_size`` the blocks grow with the square root of the
-    text, and those rows stay worth their overhead.
+    every range of a sort, so past a few thousand blocks they grow with the square root of the
+    text, and those rows stay worth their overhead. The result does not depend on that size.
     """
     if min_bytes < 1:
         raise ValueError("A repeat has at least one byte.")
     scratch = Scratch(texts.sparkSession)
-    stretches = _find_stretches(texts, min_bytes, Ranker(scratch, block_size, waves=1))
-    total = stretches.select(F.inline("stretches")).agg(F.sum("length")).first()[0] or 0
-    block_size = max(block_size, math.isqrt(total * block_size // 2**12))
+    anchor_count = F.octet_length("text") * 2 / _anchor_choices(min_bytes)
+    ranker = Ranker(scratch, _grown(block_size, texts, anchor_count))
+    stretches = _find_stretches(texts, min_bytes, ranker)
+    block_size = _grown(block_size, stretches.select(F.inline("stretches")), F.col("length"))
 
     blocks = scratch.store(_text_blocks(stretches.join(texts, "key"), block_size))
     scratch.release(stretches)
@@ -54,12 +59,16 @@ def repeated_spans(texts: DataFrame, min_bytes: int, block_size: int = BLOCK_SIZ
 
     def spans_of(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, is_repeat, keys, layout in rows:
-            offsets, places = (array.astype(np.int64) for array in unpack(layout))
+            offsets, places, lengths = (array.astype(np.int64) for array in unpack(layout))
             starts, ends = runs_of(*unpack(is_repeat))
-            owners = np.searchsorted(places, starts, "right") - 1
-            shifts = (offsets - places)[owners]
-            ranges = zip((starts + shifts).tolist(), (ends + shifts + min_bytes - 1).tolist())
-            yield from ((keys[owner], *span) for owner, span in zip(owners, ranges))
+            spans = np.stack([starts, ends + min_bytes - 1], axis=1)
+            _, text_no, copies = np.unique(places, return_inverse=True, return_counts=True)
+            firsts, lasts = np.searchsorted(starts, [places, places + lengths])
+            for own, key in enumerate(keys):
+                # Each suffix of a stretch that stands for several ties with its own copies.
+                found = spans[firsts[own] : lasts[own]] - places[own]
+                found = found if copies[text_no[own]] == 1 else np.array([[0, lengths[own]]])
+                yield from ((key, *span) for span in (found + offsets[own]).tolist())
 
     located = repeats.join(blocks.select("block", "keys", "layout"), "block")
     found = map_rows(located, spans_of, "key BINARY, start INT, end INT")
@@ -81,8 +90,8 @@ def remove_repeats(
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else, in the
     same document or another. All occurrences go, overlapping ones too, and no match crosses the
     end of a document. A null text is empty. A repeated row is a copy like any other, and ids may
-    be null or shared. The byte FF, which UTF-8 never holds, matches nothing. Other columns are
-    ignored, and an empty table gives no rows.
+    be null or shared. Texts are taken to be UTF-8: a repeat that holds the byte FF may be missed.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(row_key(id_col, text_col), id_col, utf8_of(text_col))
     texts = texts.toDF("key", "id", "text")
@@ -127,8 +136,8 @@ def anchors(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     An anchor is listed once for each place at which it is the least of some window. Two equal
     windows hold it at two places, even if they overlap, so it is then listed at least twice.
     """
-    data, anchor_bytes = np.frombuffer(text, np.uint8), math.ceil(min_bytes * 2 / 3)
-    choices = min_bytes - anchor_bytes + 1
+    data, choices = np.frombuffer(text, np.uint8), _anchor_choices(min_bytes)
+    anchor_bytes = min_bytes - choices + 1
     rising, falling = _hash_powers(_WINDOWS_AT_ONCE + min_bytes)
     place_mask = 2 ** len(rising).bit_length() - 1
     found, firsts = [], []
@@ -148,6 +157,17 @@ def anchors(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) >> 10) % 2**_ANCHOR_BITS + 1, np.concatenate(firsts)
 
 
+def _anchor_choices(min_bytes: int) -> int:
+    """Among how many strings a window picks its anchor. More make fewer anchors but more text."""
+    return min_bytes // 4 + 1
+
+
+def _grown(block_size: int, rows: DataFrame, records: Column) -> int:
+    """The block size for sorting the sum of ``records``."""
+    total = int(rows.agg(F.sum(records)).first()[0] or 0)
+    return max(block_size, math.isqrt(total * block_size // _BLOCKS_BEFORE_GROWING))
+
+
 @lru_cache(maxsize=1)
 def _hash_powers(count: int) -> tuple[np.ndarray, ...]:
     bases = (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
@@ -190,10 +210,9 @@ def _find_stretches(texts: DataFrame, min_bytes: int, ranker: Ranker) -> DataFra
     scratch = ranker.scratch
     blocks = map_rows(texts, anchor_blocks, "keys ARRAY<BINARY>, hashes BINARY, layout BINARY")
     blocks = scratch.store(_numbered(blocks))
-    shared = ranker.ties(blocks.select("block", "hashes"), unpack)
-    found = map_rows(
-        blocks.join(shared, "block"), stretches_of, "key BINARY, start INT, length INT, label BIGINT"
-    )
+    shared = ranker.rank(blocks.select("block", "hashes"), unpack, ties_only=True)
+    schema = "key BINARY, start INT, length INT, label BIGINT"
+    found = map_rows(blocks.join(shared, "block"), stretches_of, schema)
     listed = F.collect_set(F.struct("start", "length", "label")).alias("stretches")
     stretches = scratch.store(found.groupBy("key").agg(listed))
     scratch.release(blocks, shared)
@@ -203,8 +222,9 @@ def _find_stretches(texts: DataFrame, min_bytes: int, ranker: Ranker) -> DataFra
 def _text_blocks(texts: DataFrame, block_size: int) -> DataFrame:
     """The stretches' bytes as blocks of ``symbols``, with the ``keys`` and ``layout`` of each.
 
-    Stretches are ordered by label, so copies tend to share a block and leave it only once. The
-    order goes on by key, which spreads a passage that very many documents share over many blocks.
+    Stretches are ordered by label, so copies tend to share a block. There equal ones are held once,
+    and what similar ones have in common leaves the block once. The order goes on by key, which
+    spreads a passage that very many documents share over many blocks.
     """
 
     def cut_out(text: Column) -> Column:
@@ -214,17 +234,24 @@ def _text_blocks(texts: DataFrame, block_size: int) -> DataFrame:
         )
 
     def fill(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for group in by_size(rows, lambda row: len(row[3]) + 1, block_size):
-            _, keys, offsets, contents = zip(*group)
+        def room(neighbours: tuple) -> int:
+            before, row = neighbours
+            return _ROOM_FOR_OWNER + (0 if before[-1] == row[-1] else len(row[-1]))
+
+        for group in by_size(pairwise(chain([(None,)], rows)), room, block_size):
+            keys, offsets, contents = zip(*(row for _, row in group))
+            distinct = dict.fromkeys(contents)
+            places = dict(zip(distinct, accumulate((len(one) + 1 for one in distinct), initial=0)))
             # Each symbol is its byte plus one, which turns the byte between stretches into zero.
-            symbols = np.frombuffer(b"\xff".join(contents), np.uint8) + np.uint8(1)
-            places = np.cumsum([0, *(len(content) + 1 for content in contents[:-1])])
-            yield list(keys), pack(offsets, places), pack(symbols)
+            symbols = np.frombuffer(b"\xff".join(distinct), np.uint8) + np.uint8(1)
+            layout = pack(offsets, list(map(places.get, contents)), list(map(len, contents)))
+            yield list(keys), layout, pack(symbols)
 
-    order = ("label", "key", "start")
-    stretches = texts.select("key", F.inline(let(F.col("text"), cut_out))).select(*order, "bytes")
+    order = ("label", F.xxhash64("bytes"), "key", "start")
+    stretches = texts.select("key", F.inline(let(F.col("text"), cut_out)))
     ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _numbered(map_rows(ordered, fill, "keys ARRAY<BINARY>, layout BINARY, symbols BINARY"))
+    schema = "keys ARRAY<BINARY>, layout BINARY, symbols BINARY"
+    return _numbered(map_rows(ordered.select("key", "start", "bytes"), fill, schema))
 
 
 def _numbered(blocks: DataFrame) -> DataFrame:

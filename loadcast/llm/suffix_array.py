@@ -7,9 +7,9 @@
 4. Neighbours in that order are compared, and those with equal prefixes are tied.
 
 Suffixes are sorted by their first ``depth`` symbols, which is all that finding repeats of that
-length takes. Each level divides the depth by three, so the recursion ends after a few levels however
-repetitive the text. The few symbols that the division leaves over join the comparison, so the order
-and the ties are exact: no hash stands in for text.
+length takes. Each level divides the depth by three, so the recursion ends after a few levels
+however repetitive the text. The few symbols that the division leaves over join the comparison, so
+the order and the ties are exact: no hash stands in for text.
 
 The text is a table of ``block`` numbers and packed symbols. All blocks are sorted together. Symbol
 zero parts strings, and a suffix takes part only if ``depth`` symbols of its own string are left.
@@ -17,7 +17,7 @@ zero parts strings, and a suffix takes part only if ``depth`` symbols of its own
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -33,12 +33,12 @@ _BYTE_BITS = 8
 
 def suffix_ranks(text: DataFrame, depth: int, ranker: Ranker) -> DataFrame:
     """The inverse suffix array of a text of bytes: per block, each position's rank from one."""
-    return _sort(text, _stored, depth, ranker, ranker.ranks, of_bytes=True)
+    return _sort(text, _stored, depth, ranker, of_bytes=True)
 
 
 def repeated_prefixes(text: DataFrame, depth: int, ranker: Ranker) -> DataFrame:
     """Per block, one where a suffix shares ``depth`` bytes with a neighbour in the suffix array."""
-    return _sort(text, _stored, depth, ranker, ranker.ties, of_bytes=True)
+    return _sort(text, _stored, depth, ranker, of_bytes=True, ties_only=True)
 
 
 def _sort(
@@ -46,11 +46,12 @@ def _sort(
     symbols_of: Callable[[bytes], np.ndarray],
     depth: int,
     ranker: Ranker,
-    finish: Callable[..., DataFrame],
     of_bytes: bool = False,
+    ties_only: bool = False,
+    spent: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    if depth <= _DIRECT_DEPTH:
-        return finish(text, lambda packed: _shifted(symbols_of(packed), range(depth)))
+    def prefixes_of(packed: bytes) -> Columns:
+        return _shifted(symbols_of(packed), range(depth))
 
     def triples_of(packed: bytes) -> Columns:
         return _sampled_triples(symbols_of(packed))
@@ -61,17 +62,17 @@ def _sort(
     def keys_of(packed: bytes, packed_ranks: bytes) -> Columns:
         return _merge_keys(symbols_of(packed), _stored(packed_ranks), 3 * name_depth, depth)
 
+    if depth <= _DIRECT_DEPTH:
+        return ranker.rank(text, prefixes_of, ties_only=ties_only, spent=spent)
     name_depth = (depth - 2) // 3
     if of_bytes:
         # Three bytes read as one number are already a name in the right order.
-        sample = _sort(text, numbers_of, name_depth, ranker, ranker.ranks)
+        sample = _sort(text, numbers_of, name_depth, ranker)
     else:
-        names = ranker.ranks(text, triples_of)
-        sample = _sort(names, _stored, name_depth, ranker, ranker.ranks)
-        ranker.scratch.release(names)
-    merged = finish(text.join(sample.hint("merge"), "block"), keys_of, _SUFFIX_ORDER)
-    ranker.scratch.release(sample)
-    return merged
+        names = ranker.rank(text, triples_of)
+        sample = _sort(names, _stored, name_depth, ranker, spent=[names])
+    with_sample = text.join(sample.hint("merge"), "block")
+    return ranker.rank(with_sample, keys_of, _SUFFIX_ORDER, ties_only, [*spent, sample])
 
 
 def _stored(packed: bytes) -> np.ndarray:
