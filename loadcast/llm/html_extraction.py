@@ -52,22 +52,29 @@ def _training_sample(pages: DataFrame, max_pages: int) -> DataFrame:
     return sized.orderBy(F.xxhash64(*pages.columns)).limit(max_pages)
 
 
+def declared_text(html: str) -> str | None:
+    """What a page's ``article`` element holds, less the parts marked as something else.
+
+    None if as much unmarked text lies outside it, as the element may then be a mere teaser.
+    """
+    nodes, is_plain, is_main = parse_page(html), [True], [False]
+    for node in nodes[1:]:
+        is_plain.append(is_plain[node.parent] and node.hints <= {"article", "header"})
+        is_main.append(is_plain[-1] and (node.tag == "article" or is_main[node.parent]))
+    text = _joined(nodes, is_main)
+    return text if 2 * len(text) > len(_joined(nodes, is_plain)) else None
+
+
 def label_by_markup(
     pages: DataFrame, max_pages: int = TRAINING_PAGES, html_col: str = "html"
 ) -> DataFrame:
     """A sample of the pages that label themselves, as ``html`` and ``main_text``.
 
-    Such a page has exactly one ``article`` element. Its main text is what that holds, less the
-    parts that are marked as something else.
+    Such a page has exactly one ``article`` element; see ``declared_text``.
     """
 
     def labelled(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (html,) in rows:
-            nodes, is_main = parse_page(html), [False]
-            for node in nodes[1:]:
-                is_plain = node.hints <= {"article", "header"}
-                is_main.append(is_plain and (node.tag == "article" or is_main[node.parent]))
-            yield html, _joined(nodes, is_main)
+        return ((html, text) for (html,) in rows if (text := declared_text(html)))
 
     pages = pages.select(F.make_valid_utf8(text_of(html_col)).alias("html"))
     declared = pages.where(F.regexp_count("html", F.lit(_ARTICLE_START)) == 1)

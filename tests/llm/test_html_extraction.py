@@ -40,6 +40,7 @@ LAYOUTS = {
     "furniture inside": f"""<article>{BODY.replace("<h2>", f'<div class="ad">{OTHER}</div><h2>')}
         <aside>{OTHER}</aside><form><label>{OTHER}</label><input></form><footer>{OTHER}</footer>
         <section class="comments">{REMARKS}</section></article>""",
+    "teaser": f"<div>{BODY}</div><aside><article><h2>Next</h2><p>{LONG}</article></aside>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td colspan=2>{OTHER}</table>",
     "one form": f"<form><ul>{LINKS}</ul><div>{BODY}</div><div class=footer>{OTHER}</div></form>",
     "flat": f"<nav>{LINKS}</nav>{BODY}<footer>{OTHER}</footer>",
