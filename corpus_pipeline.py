@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate twice, and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``,
-whatever those are. Null, empty and repeated rows are treated as each stage's operator states.
+whatever their names. Texts of any length are taken whole, any column may hold nulls, and an empty
+table gives an empty table.
 """
 
 from __future__ import annotations
@@ -14,17 +15,23 @@ from loadcast.llm import quality, queries, repeats, simhash
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it."""
+    """Drop what the quality rules reject, null and empty texts among it. Repeats fare alike."""
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates."""
+    """Keep exactly one row of each group of near duplicates, repeated rows included.
+
+    The smallest id stays, and a null id comes last. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 200-byte string that occurs twice out of the texts. No row is dropped."""
+    """Cut every 200-byte string that occurs twice out of the texts, and update ``n_chars``.
+
+    No row is dropped. A repeated row is a copy like any other, and a null text stays null.
+    """
     stripped = repeats.strip_repeats(docs, min_bytes=200)
     if "n_chars" not in docs.columns:
         return stripped
@@ -32,7 +39,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and pack into sequences of 1,024 tokens: one row per piece of a document."""
+    """Tokenize, and pack into sequences of 1,024 tokens: one row per piece of a document.
+
+    Every row is packed, in the order of the ids. A null or empty text is the end token alone.
+    """
     return queries.packed_pieces(docs)
 
 
