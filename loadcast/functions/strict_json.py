@@ -62,24 +62,14 @@ def mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_MARK}$2")
 
 
-def parse_object(text: Column, members: str = "") -> Column:
+def parse_object(text: Column, members: str) -> Column:
     """Parse the top-level ``members``, given as DDL. Trust the struct only where ``is_sound``.
 
     A member declared as STRING holds a marked value of whichever type was written.
     """
 
-    def seal(unclosed: Column) -> Column:
-        marked = mark_strings(_spoil_lax_numbers(unclosed))
-        return F.when(unclosed.rlike(rf"\A\{{{_SPACE}\z"), "{" + _SEAL).when(
-            unclosed != "", F.concat(marked, F.lit("," + _SEAL))
-        )
-
-    def read(sealed: Column, wanted: str = members) -> Column:
-        schema = ", ".join(filter(None, [wanted, "_seal STRING, _corrupt STRING"]))
-        return F.from_json(sealed, schema, _OPTIONS)
-
     def read_shallow(carried: Column) -> Column:
-        return read(F.when(let(read(carried, ""), is_sound), _without_depths(carried)))
+        return _read(F.when(let(_read(carried), is_sound), _without_depths(carried)), members)
 
     def parse(sealed: Column) -> Column:
         may_exceed_limits = (F.octet_length(sealed) > _DEEP_NESTING) & (
@@ -88,17 +78,22 @@ def parse_object(text: Column, members: str = "") -> Column:
         )
         again = let(_carry_long_names(sealed), read_shallow)
         return let(
-            read(sealed),
+            _read(sealed, members),
             lambda first: F.when(~is_sound(first) & may_exceed_limits, again).otherwise(first),
         )
 
-    return let(let(F.regexp_extract(text, _UP_TO_FINAL_BRACE, 1), seal), parse)
+    return let(_sealed(text), parse)
+
+
+def try_parse_object(text: Column, members: str) -> Column:
+    """A first attempt at ``parse_object``: cheaper to plan, but unsound beyond the limits."""
+    return _read(_sealed(text), members)
 
 
 def parse_members(text: Column) -> Column:
     """``as_members`` of a text that is exactly one flat JSON object; null if it is no object."""
     marked = _carry_long_names(mark_strings(F.btrim(text, F.lit(" \t\r\n"))))
-    return as_members(F.when(let(parse_object(text), is_sound), marked))
+    return as_members(F.when(let(_read(_carry_long_names(_sealed(text))), is_sound), marked))
 
 
 def is_sound(parsed: Column) -> Column:
@@ -161,6 +156,21 @@ def as_members(value: Column) -> Column:
     return let(F.map_entries(let(value, read)), with_long_names)
 
 
+def _sealed(text: Column) -> Column:
+    def seal(unclosed: Column) -> Column:
+        marked = mark_strings(_spoil_lax_numbers(unclosed))
+        return F.when(unclosed.rlike(rf"\A\{{{_SPACE}\z"), "{" + _SEAL).when(
+            unclosed != "", F.concat(marked, F.lit("," + _SEAL))
+        )
+
+    return let(F.regexp_extract(text, _UP_TO_FINAL_BRACE, 1), seal)
+
+
+def _read(sealed: Column, members: str = "") -> Column:
+    schema = ", ".join(filter(None, [members, "_seal STRING, _corrupt STRING"]))
+    return F.from_json(sealed, schema, _OPTIONS)
+
+
 def _carry_long_names(marked: Column) -> Column:
     return F.regexp_replace(marked, _NEXT_LONG_NAME, f'$1"":"{_NAME_MARK}$2,""')
 

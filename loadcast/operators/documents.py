@@ -193,20 +193,21 @@ def _contents(text_col: str) -> Column:
     def with_region_index(document: Column) -> Column:
         return document.withField("region_index", strict_json.as_members(document["region_index"]))
 
-    typed = _parse(text, "MAP<STRING, DOUBLE>", _from_doubles)
-    parsed = F.coalesce(typed, _parse(text, "STRING", _from_marked))
+    members = f"{_MANIFEST_MEMBERS}, predictions"
+    typed = strict_json.try_parse_object(text, f"{members} MAP<STRING, DOUBLE>")
+    untyped = strict_json.parse_object(text, f"{members} STRING")
+    parsed = F.coalesce(_converted(typed, _from_doubles), _converted(untyped, _from_marked))
     return let(let(parsed, with_region_index), contents)
 
 
-def _parse(text: Column, predictions_type: str, convert: Callable[[Column], Column]) -> Column:
-    """The members with converted predictions; null unless the text parses with that type."""
+def _converted(parsed: Column, convert: Callable[[Column], Column]) -> Column:
+    """The members with converted predictions; null unless the parse was sound."""
 
     def converted(members: Column) -> Column:
         document = members.withField("predictions", convert(members["predictions"]))
         return F.when(strict_json.is_sound(members), document)
 
-    members = f"{_MANIFEST_MEMBERS}, predictions {predictions_type}"
-    return let(strict_json.parse_object(text, members), converted)
+    return let(parsed, converted)
 
 
 def _from_doubles(doubles: Column) -> Column:
