@@ -54,16 +54,19 @@ def sort_tuples(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     row_bits = count.bit_length()
     digits = list(_digits(columns, 64 - row_bits)) if count else []
     order = rows = np.arange(count)
+    is_new = rows == 0
     for digit in digits:
         words = (digit if order is rows else digit.take(order)) << row_bits
         words |= rows.view(np.uint64)
         words.sort()
+        if digit is digits[-1]:
+            is_new[1:] = (words[1:] ^ words[:-1]) >= 1 << row_bits
         words &= (1 << row_bits) - 1
         order = words.view(np.int64) if order is rows else order.take(words.view(np.int64))
-    is_new = rows == 0
-    for digit in digits:
-        in_order = digit.take(order)
-        is_new[1:] |= in_order[1:] != in_order[:-1]
+    # Only neighbours that agree so far need their lower digits compared.
+    for digit in reversed(digits[:-1]):
+        tied = np.flatnonzero(~is_new)
+        is_new[tied] = digit.take(order[tied]) != digit.take(order[tied - 1])
     return order, is_new
 
 

@@ -22,6 +22,7 @@ from loadcast.llm.integer_arrays import Columns, pack, sort_tuples, tuples_prece
 from loadcast.llm.runtime import Scratch, map_groups, map_rows
 
 _SAMPLES_PER_RANGE = 32
+_RANGES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -113,12 +114,14 @@ def _presort(
 
 
 def _range_bounds(presorted: DataFrame, order: Order) -> Columns:
-    """The first record of every range but the first."""
+    """The first record of every range but the first. Few records still get ranges for all cores."""
     samples = _concatenate([unpack(row.sample) for row in presorted.select("sample").collect()])
     if not samples:
         return [np.zeros(0, np.uint8)]
     in_order = np.argsort(order.ranks(samples))
-    return _take(samples, in_order[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
+    fewest_ranges = _RANGES_PER_CORE * presorted.sparkSession.sparkContext.defaultParallelism
+    step = min(_SAMPLES_PER_RANGE, len(in_order) // fewest_ranges + 1)
+    return _take(samples, in_order[step::step])
 
 
 def _requests(

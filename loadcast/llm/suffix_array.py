@@ -134,7 +134,9 @@ def _merge_ranks(keys: Columns) -> np.ndarray:
         is_own = order < len(own)
         all_before = np.maximum.accumulate(np.arange(len(both), dtype=np.int32) * is_new)
         own_before = (np.cumsum(is_own, dtype=np.int32) - is_own).take(all_before)
-        preceding[both.take(order)] += np.where(is_own, all_before, own_before)
+        counts = np.empty_like(all_before)
+        counts[order] = np.where(is_own, all_before, own_before)
+        preceding[both] += counts
     is_taken = np.zeros(len(preceding), bool)
     is_taken[preceding] = True
     return np.cumsum(is_taken, dtype=np.int32).take(preceding) - 1
