@@ -9,7 +9,7 @@ posterior probability of being good, so one unreliable rule cannot reject it alo
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ MAX_RULES = 12
 REPEAT_WINDOW = 3
 
 _INF = math.inf
+_START_BITS = 31
 # What is believed before any document is seen, as made-up counts of (right, wrong) outcomes.
 _PRIOR_GOOD_SHARE = (8.0, 2.0)
 _PRIOR_ON_GOOD = (49.0, 1.0)
@@ -121,30 +122,39 @@ def _is_finished(line: Column) -> Column:
     return F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).isin(*".!?\"'”’»…。！？")
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a window of words that the text holds twice or more."""
+def _with_twins(items: Column, likeness: Callable[[Column], Column]) -> Column:
+    """The items whose ``likeness`` another item shares. Items must sort by their likeness."""
 
-    def covered(ordered: Column) -> Column:
+    def kept(ordered: Column) -> Column:
         def has_twin(item: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (item["window"] == before) | (item["window"] == after)
+            before, after = (likeness(F.get(ordered, place + step)) for step in (-1, 1))
+            return (likeness(item) == before) | (likeness(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), kept)
+
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+def _repeated_words(tokens: Column) -> Column:
+    """How many words lie in a window of words that the text holds twice or more.
+
+    Windows are sorted as numbers, a hash above a start. Only those that share a hash are compared.
+    """
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
-        )
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+    def numbered(first: Column, start: Column) -> Column:
+        rest = (tokens[start + step] for step in range(1, REPEAT_WINDOW))
+        return F.shiftleft(F.xxhash64(first, *rest), _START_BITS) + start
 
-    def window_at(first: Column, start: Column) -> Column:
-        return F.concat_ws(" ", first, *(tokens[start + step] for step in range(1, REPEAT_WINDOW)))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        window = F.concat_ws(" ", *(tokens[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - REPEAT_WINDOW + 1, F.lit(0)))
-    return let(F.transform(firsts, window_at), count)
+    suspects = _with_twins(F.transform(firsts, numbered), lambda n: F.shiftright(n, _START_BITS))
+    starts = _with_twins(F.transform(suspects, spelled), lambda item: item["window"])["start"]
+    places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def fit_label_model(voted: DataFrame, rule_count: int, max_iterations: int = 200) -> LabelModel:
