@@ -3,7 +3,8 @@
 A passage and a template are each reduced to the set of their normalised word bigrams, and compared
 by the Dice coefficient 2 |A ∩ B| / (|A| + |B|). A coefficient of t needs t / (2 - t) ≤ |A| / |B| ≤
 (2 - t) / t, so a passage meets only the templates of about its own size. The passages of a
-document are its whole text, its paragraphs and its lines. Texts are never shuffled.
+document are its whole text, its paragraphs, its lines, and its stretches of licence wording, which
+find a licence however it is laid out. Texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from loadcast.llm.text import text_of, words
 MAX_TEMPLATE_CHARS = 2**23
 MIN_THRESHOLD = 0.5
 
+# How many foreign bigrams in a row a stretch of licence wording may hold. None sets a short notice
+# off from the prose around it, and a few bridge a name that was put into a long text.
+STRETCH_GAPS = (0, 8)
+
 _SIZE_BAND_RATIO = 1.5
 # A line that names the holder, up to a reservation of rights or a licence notice that follows it.
 _COPYRIGHT_LINE = (
@@ -42,28 +47,68 @@ def normalized(text: Column) -> Column:
     return text
 
 
-def bigram_set(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes. Punctuation does not count."""
+def _bigrams(tokens: Column) -> Column:
+    """The pairs of neighbouring words in order, as 64-bit hashes."""
+    seconds = F.slice(tokens, 2, F.size(tokens))
+    return F.transform(seconds, lambda second, place: F.xxhash64(tokens[place], second))
+
+
+def bigram_set(tokens: Column) -> Column:
+    return F.array_distinct(let(tokens, _bigrams))
+
+
+def _stretches(tokens: Column, places: Column, gap: int) -> Column:
+    """The words of each run of the bigrams at ``places`` that skips at most ``gap`` at a time."""
+
+    def edges(step: int) -> Column:
+        def is_edge(place: Column, number: Column) -> Column:
+            return F.coalesce(F.abs(F.get(places, number + step) - place) > gap + 1, F.lit(True))
+
+        return F.filter(places, is_edge)
+
+    def spelled(first: Column, last: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(first, last + 1), lambda at: tokens[at]), " ")
+
+    return F.zip_with(edges(-1), edges(1), spelled)
+
 
-    def pairs(tokens: Column) -> Column:
-        seconds = F.slice(tokens, 2, F.size(tokens))
-        return F.transform(seconds, lambda second, place: F.xxhash64(tokens[place], second))
+def _passages(texts: DataFrame, template_sets: DataFrame) -> DataFrame:
+    """The ``id`` of each ``text`` with each distinct ``passage``, as its words and single spaces.
 
-    return F.array_distinct(let(words(passage, _WORD), pairs))
+    A text that shares no bigram with any template cannot match, and is not taken apart.
+    """
+    known = template_sets.agg(F.array_distinct(F.flatten(F.collect_list("bigrams")))).scalar()
+    text, tokens, shared = F.col("text"), F.col("tokens"), F.col("shared")
+    places = F.transform("bigrams", lambda pair, at: F.when(F.array_contains(shared, pair), at))
+    parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
+    by_layout = F.transform(F.array_distinct(parts), lambda at: F.array_join(words(at, _WORD), " "))
+    by_wording = (_stretches(tokens, F.col("places"), gap) for gap in STRETCH_GAPS)
+    return (
+        texts.select("id", computed_once(normalized(text).alias("text")))
+        .select("*", computed_once(words(text, _WORD).alias("tokens")))
+        .select("*", computed_once(_bigrams(tokens).alias("bigrams")))
+        .withColumn("shared", F.array_intersect("bigrams", known))
+        .where(F.size(shared) > 0)
+        .select("*", computed_once(F.array_compact(places).alias("places")))
+        .select("id", F.explode(F.array_distinct(F.concat(by_layout, *by_wording))))
+        .toDF("id", "passage")
+    )
 
 
 def _size_band(size: Column) -> Column:
     return F.floor(F.log(_SIZE_BAND_RATIO, size + 1))
 
 
-def _templates_by_size(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
-) -> DataFrame:
-    """For each band of passage sizes: the ``templates`` within reach, and all their bigrams."""
+def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     rows = [{"license": license_id, "text": text} for license_id, text in templates]
-    sets = small_table(spark, rows, "license STRING, text STRING").select(
-        computed_once("license", bigram_set(normalized(text_of("text"))).alias("bigrams"))
+    bigrams = bigram_set(words(normalized(text_of("text")), _WORD))
+    return small_table(spark, rows, "license STRING, text STRING").select(
+        computed_once("license", bigrams.alias("bigrams"))
     )
+
+
+def _templates_by_size(sets: DataFrame, threshold: float) -> DataFrame:
+    """For each band of passage sizes: the ``templates`` within reach, and all their bigrams."""
     size, reach = F.size("bigrams"), (2 - threshold) / threshold
     bands = F.sequence(_size_band(F.floor(size / reach)), _size_band(F.ceil(size * reach)))
     return (
@@ -86,7 +131,7 @@ def find_licenses(
 
     ``templates`` are pairs of a licence's name and a text. A passage gets the most similar one if
     that reaches ``threshold``; of equally similar ones, the first by name. The passage is returned
-    as normalised. One of fewer than two words matches nothing.
+    as its normalised words. One of fewer than two words matches nothing.
     """
     templates = standard_templates() if templates is None else templates
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
@@ -94,10 +139,6 @@ def find_licenses(
     if not MIN_THRESHOLD <= threshold <= 1:
         raise ValueError(f"The threshold must lie between {MIN_THRESHOLD} and 1.")
 
-    def passages_of(text: Column) -> Column:
-        parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
-        return F.array_distinct(parts)
-
     bigrams, size = F.col("bigrams"), F.size("bigrams")
 
     def dice(shared: Column, other_size: Column) -> Column:
@@ -112,11 +153,11 @@ def find_licenses(
         distance = -dice(shared, F.size(template["bigrams"]))
         return F.struct(distance.alias("distance"), template["license"].alias("license"))
 
-    passages = docs.select(
-        F.col(id_col).alias("id"),
-        F.explode(let(normalized(text_of(text_col)), passages_of)).alias("passage"),
-    ).select("*", computed_once(bigram_set(F.col("passage")).alias("bigrams")))
-    bands = F.broadcast(_templates_by_size(docs.sparkSession, templates, threshold))
+    sets = _template_sets(docs.sparkSession, templates)
+    passages = _passages(docs.select(id_col, text_of(text_col)).toDF("id", "text"), sets).select(
+        "*", computed_once(bigram_set(F.split("passage", " ")).alias("bigrams"))
+    )
+    bands = F.broadcast(_templates_by_size(sets, threshold))
     # No template can do better than one made of just the bigrams that the band's templates have.
     best_possible = let(F.size(F.array_intersect("known", bigrams)), lambda n: dice(n, n))
     best = F.array_min(F.transform(F.filter("templates", is_in_reach), scored))

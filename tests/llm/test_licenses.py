@@ -2,11 +2,12 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
 from loadcast.llm.license_templates import standard_templates
-from loadcast.llm.licenses import find_licenses, scan_licenses
+from loadcast.llm.licenses import STRETCH_GAPS, find_licenses, scan_licenses
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, physical_plan
 
@@ -27,6 +28,32 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+def passages(line, known):
+    """The whole line, and its runs of known bigrams."""
+    words = re.findall(r"[^\W_]+", line.lower())
+    found = {" ".join(words)}
+    for gap in STRETCH_GAPS:
+        runs = []
+        for place in (at for at, pair in enumerate(zip(words, words[1:])) if pair in known):
+            if not runs or place - runs[-1][-1] - 1 > gap:
+                runs.append([])
+            runs[-1].append(place)
+        found.update(" ".join(words[run[0] : run[-1] + 2]) for run in runs)
+    return found
+
+
+def between_paragraphs(text):
+    return f"{prose(1, 300)}\n\n{text}\n\n{prose(2, 300)}"
+
+
+def as_file_header(text):
+    return textwrap.indent(textwrap.fill(text), "# ") + "\n" + prose(3, 300)
+
+
+def within_a_line(text):
+    return " ".join(f"{prose(4, 100)} Some of the time. {text} Back to the {prose(5, 99)}".split())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_no_match(spark, threshold):
     chance = random.Random(4)
@@ -39,15 +66,16 @@ def test_size_bounds_lose_no_match(spark, threshold):
         return " ".join(words + prose(1, chance.randint(0, len(words))).split())
 
     rows = list(enumerate(altered(chance.choice(templates)[1]) for _ in range(400)))
-    expected = []
+    expected, others = [], {name: bigrams(template) for name, template in templates}
     for doc_id, text in rows:
-        own, others = bigrams(text), {name: bigrams(template) for name, template in templates}
-        dice = {name: 2 * len(own & of) / (len(own) + len(of)) for name, of in others.items()}
-        name = max(sorted(dice), key=dice.get)
-        if dice[name] >= threshold:
-            expected.append((doc_id, name, dice[name]))
-
-    found = find_licenses(documents(spark, rows), templates, threshold).drop("passage")
+        for passage in passages(text, set().union(*others.values())):
+            own = bigrams(passage)
+            dice = {name: 2 * len(own & of) / (len(own) + len(of)) for name, of in others.items()}
+            name = max(sorted(dice), key=dice.get)
+            if dice[name] >= threshold:
+                expected.append((doc_id, name, dice[name], passage))
+
+    found = find_licenses(documents(spark, rows), templates, threshold)
     assert expected
     assert_same_rows(found.collect(), expected)
 
@@ -71,6 +99,20 @@ def test_notices_headers_and_full_texts_are_named(spark):
     assert (scanned[4].license, scanned[4].dice) == ("LicenseRef-All-Rights-Reserved", 1.0)
 
 
+@pytest.mark.parametrize("laid_out", [between_paragraphs, as_file_header, within_a_line])
+def test_every_template_is_found_inside_other_text(spark, laid_out):
+    names, texts = zip(*standard_templates())
+    texts = [text.replace("the copyright holder", "Made-up Holder Ltd") for text in texts]
+    scanned = scan_licenses(documents(spark, list(enumerate(map(laid_out, texts)))))
+    assert_same_rows(scanned.select("doc_id", "license").collect(), list(enumerate(names)))
+
+
+def test_two_licences_in_one_paragraph_are_both_named(spark):
+    longest = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
+    text = within_a_line(f"{longest['MIT']} {longest['BSD-2-Clause']}")
+    assert scan_licenses(documents(spark, [(1, text)])).first().licenses == ["BSD-2-Clause", "MIT"]
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["no rows", "odd rows"])
 def test_documents_without_a_licence_get_one_blank_row_per_id(spark, rows):
     scanned = scan_licenses(documents(spark, rows))
