@@ -38,6 +38,9 @@ PIECE_SCHEMA = (
     " offset BIGINT, ids BINARY"
 )
 
+# Equal rows share the first two of these, and a large group of them is dealt into parts.
+_ORDER = ["place", "digest", "part"]
+_GROUP = _ORDER[:2]
 _MARKS_PER_SHARD = 16
 _LAST_ID = 2**63 - 1
 _SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*$")
@@ -130,27 +133,65 @@ def _pack_run(
     }
 
 
-def _shard_number(texts: DataFrame, shard_bytes: int) -> Column:
-    """Part the order of ``place`` and ``digest`` into shards of about equal bytes.
+def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Rows of ``shard``, ``id``, ``text`` and ``copies`` in order, each shard in one partition."""
+    texts = texts.withColumns(
+        {"place": F.coalesce("id", F.lit(_LAST_ID)), "digest": F.xxhash64("text")}
+    )
+    size = F.sum(F.octet_length("text") + 1).alias("size")
+    groups = materialize(texts.groupBy(_GROUP).agg(size, F.count("*").alias("copies")))
+    shard_bytes = max(shard_bytes, (groups.agg(F.sum("size")).first()[0] or 0) // MAX_SHARDS)
+    groups = groups.withColumn("parts", F.least("copies", F.ceil(F.col("size") / shard_bytes)))
+    return (
+        _deal_copies(texts, groups)
+        .withColumn("shard", _shard_number(groups, shard_bytes))
+        .repartition("shard")
+        .sortWithinPartitions("shard", *_ORDER)
+        .select("shard", "id", "text", "copies")
+    )
+
+
+def _each_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+
+def _deal_copies(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace equal rows that overfill a shard by one row per ``part``, with its ``copies``.
+
+    There are no more such groups than shards, which bounds the broadcast.
+    """
+    large = F.broadcast(groups.where(F.col("parts") > 1).select(*_GROUP, "parts"))
+    dealt = (
+        texts.join(large, _GROUP)
+        .groupBy(*texts.columns, "parts")
+        .count()
+        .withColumn("part", _each_part())
+        .select(*texts.columns, "part", F.expr("(count + part) DIV parts").alias("copies"))
+    )
+    single = {"part": F.lit(0), "copies": F.lit(1)}
+    return texts.join(large, _GROUP, "left_anti").withColumns(single).unionByName(dealt)
+
+
+def _shard_number(groups: DataFrame, shard_bytes: int) -> Column:
+    """Part the order of the rows into shards of about equal bytes.
 
     A hash marks documents in proportion to their size, and every sixteenth mark starts a shard.
+    So does every further part of a group of equal rows.
     """
-    size = (F.octet_length("text") + 1).alias("size")
-    sizes = materialize(texts.select("place", "digest", size))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    spacing = max(1, max(shard_bytes, total // MAX_SHARDS) // _MARKS_PER_SHARD)
-    marked = sizes.where(F.pmod(F.xxhash64("place", "digest"), F.lit(spacing)) < F.col("size"))
-    marks = _pairs(*marked.select("place", "digest").distinct().toArrow().columns)
-    firsts = np.sort(marks)[_MARKS_PER_SHARD::_MARKS_PER_SHARD]
+    spacing = max(1, shard_bytes // _MARKS_PER_SHARD)
+    marked = groups.where(F.pmod(F.xxhash64(*_GROUP), F.lit(spacing)) < F.col("size"))
+    marks = np.sort(_positions(*marked.select(*_GROUP, _each_part()).toArrow().columns))
+    firsts = np.union1d(marks[_MARKS_PER_SHARD::_MARKS_PER_SHARD], marks[marks["part"] > 0])
 
-    def shard_of(place: pa.Array, digest: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(firsts, _pairs(place, digest), "right"))
+    def shard_of(place: pa.Array, digest: pa.Array, part: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(firsts, _positions(place, digest, part), "right"))
 
-    return F.arrow_udf(shard_of, "long")("place", "digest")
+    return F.arrow_udf(shard_of, "long")(*_ORDER)
 
 
-def _pairs(place: pa.Array, digest: pa.Array) -> np.ndarray:
-    return np.rec.fromarrays([place.to_numpy(), digest.to_numpy()], formats="i8,i8")
+def _positions(*columns: pa.Array) -> np.ndarray:
+    values = [column.to_numpy() for column in columns]
+    return np.rec.fromarrays(values, dtype=[(name, np.int64) for name in _ORDER])
 
 
 def pack_documents(
@@ -170,8 +211,9 @@ def pack_documents(
     ``offset`` in that sequence, and its packed ``ids``. Sequence ids ascend but are not dense.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
-    Repeated rows are each packed. Rows with one id are ordered by a hash of their text, and null
-    ids come last. Other columns are ignored, and an empty table gives no rows.
+    Repeated rows are each packed, by as many tasks as their size calls for. Rows with one id are
+    ordered by a hash of their text, and null ids come last. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if window < 1 or min(penalties.between_sentences, penalties.inside_sentence) < 0:
         raise ValueError("The window must hold a token, and no penalty may be negative.")
@@ -179,7 +221,8 @@ def pack_documents(
     ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(rows_of(batches), itemgetter(0)):
+        every_copy = (row for *row, copies in rows_of(batches) for _ in range(copies))
+        for shard, rows in groupby(every_copy, itemgetter(0)):
             next_sequence = shard << 32
             for run in by_size(rows, lambda row: len(row[2]) + 1, 2 * shard_bytes):
                 _, names, contents = zip(*run)
@@ -190,17 +233,8 @@ def pack_documents(
                 yield pa.record_batch(pieces)
 
     texts = docs.select(F.col(id_col).cast("long"), utf8_of(text_col)).toDF("id", "text")
-    texts = texts.withColumns(
-        {"place": F.coalesce("id", F.lit(_LAST_ID)), "digest": F.xxhash64("text")}
-    )
-    return (
-        texts.withColumn("shard", _shard_number(texts, shard_bytes))
-        .repartition("shard")
-        .sortWithinPartitions("shard", "place", "digest")
-        .select("shard", "id", "text")
-        .mapInArrow(pack, PIECE_SCHEMA)
-        .withColumnRenamed("id", id_col)
-    )
+    pieces = _in_shards(texts, shard_bytes).mapInArrow(pack, PIECE_SCHEMA)
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

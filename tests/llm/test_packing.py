@@ -1,6 +1,7 @@
 """Cuts against a quadratic search, and pieces against the documents that they must rebuild."""
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 from operator import attrgetter
 
@@ -92,6 +93,20 @@ def test_packing_does_not_depend_on_how_the_rows_are_stored(spark, vocabulary, p
     assert_same_rows(unpacked(pack(spark, vocabulary, ROWS[::-1], partitions=7)), pieces)
 
 
+@pytest.mark.parametrize("hot_id", [1000, None])
+def test_a_row_repeated_for_a_third_of_the_table_is_spread_over_shards(spark, vocabulary, hot_id):
+    rows = [(number, prose(number, 50)) for number in range(2000)]
+    rows += [(hot_id, prose("hot", 50))] * 1003
+    packed = pack(spark, vocabulary, rows).orderBy("sequence_id", "offset").collect()
+    firsts = [piece for piece in packed if piece.start == 0]
+
+    in_order = sorted((doc_id for doc_id, _ in rows), key=lambda id_: (id_ is None, id_))
+    assert [piece.doc_id for piece in firsts] == in_order
+    assert sum(piece.length for piece in packed) == sum(piece.doc_tokens for piece in firsts)
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 200
+    assert_same_rows(pack(spark, vocabulary, rows[::-1], partitions=7).collect(), packed)
+
+
 @pytest.mark.parametrize(("text", "stored"), [("a b", WINDOW), ("a b c", 4)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary, text, stored):
     sequences = assemble_sequences(pack(spark, vocabulary, [(1, text)]), WINDOW, pad_id=7)
