@@ -40,13 +40,25 @@ _WORD = r"[\p{L}\p{N}]+"
 
 
 def normalized(text: Column) -> Column:
-    """Lower case, one spelling, and no copyright holders. Lines stay where they are."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """Lower case and one spelling. No word is dropped, and lines stay where they are."""
+    text = F.lower(text)
     for variant, standard in _VARIANTS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
     return text
 
 
+def _readings(text: Column) -> Column:
+    """The whole text and, if it has copyright lines, also the text without them.
+
+    Holders differ between copies of a licence, but their line can hold licence wording too.
+    """
+    return F.array_distinct(F.array(text, F.regexp_replace(text, _COPYRIGHT_LINE, "")))
+
+
+def _layout_parts(text: Column) -> Column:
+    return F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
+
+
 def _bigrams(tokens: Column) -> Column:
     """The pairs of neighbouring words in order, as 64-bit hashes."""
     seconds = F.slice(tokens, 2, F.size(tokens))
@@ -80,7 +92,7 @@ def _passages(texts: DataFrame, template_sets: DataFrame) -> DataFrame:
     known = template_sets.agg(F.array_distinct(F.flatten(F.collect_list("bigrams")))).scalar()
     text, tokens, shared = F.col("text"), F.col("tokens"), F.col("shared")
     places = F.transform("bigrams", lambda pair, at: F.when(F.array_contains(shared, pair), at))
-    parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
+    parts = F.flatten(F.transform(_readings(text), _layout_parts))
     by_layout = F.transform(F.array_distinct(parts), lambda at: F.array_join(words(at, _WORD), " "))
     by_wording = (_stretches(tokens, F.col("places"), gap) for gap in STRETCH_GAPS)
     return (
@@ -101,9 +113,11 @@ def _size_band(size: Column) -> Column:
 
 def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     rows = [{"license": license_id, "text": text} for license_id, text in templates]
-    bigrams = bigram_set(words(normalized(text_of("text")), _WORD))
-    return small_table(spark, rows, "license STRING, text STRING").select(
-        computed_once("license", bigrams.alias("bigrams"))
+    bigrams = bigram_set(words(F.col("text"), _WORD))
+    return (
+        small_table(spark, rows, "license STRING, text STRING")
+        .select("license", F.explode(_readings(normalized(text_of("text")))).alias("text"))
+        .select(computed_once("license", bigrams.alias("bigrams")))
     )
 
 

@@ -54,6 +54,10 @@ def within_a_line(text):
     return " ".join(f"{prose(4, 100)} Some of the time. {text} Back to the {prose(5, 99)}".split())
 
 
+def after_a_copyright(text):
+    return " ".join(f"Copyright 2020 Holder. {text}".split())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_no_match(spark, threshold):
     chance = random.Random(4)
@@ -99,7 +103,27 @@ def test_notices_headers_and_full_texts_are_named(spark):
     assert (scanned[4].license, scanned[4].dice) == ("LicenseRef-All-Rights-Reserved", 1.0)
 
 
-@pytest.mark.parametrize("laid_out", [between_paragraphs, as_file_header, within_a_line])
+def test_wording_on_a_copyright_line_is_matched(spark):
+    longest = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
+    declared = {
+        "Copyright (c) 2020 Foo " + " ".join(longest["MIT"].split()): ["MIT"],
+        "/* Copyright 2020 Acme. SPDX-License-Identifier: MIT */": ["MIT"],
+        "(c) 2024 Foo. Text is available under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Copyright 2020 Acme and contributors": [],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(declared)))).orderBy("doc_id").collect()
+    assert [row.licenses for row in scanned] == list(declared.values())
+
+
+def test_other_holders_do_not_lower_a_match(spark):
+    templates = [("Own", "Copyright 1999 Made-up Holder\nShare this with your friends.")]
+    text = "Copyright 2020 Acme Sprockets and Sons\nShare this with your friends."
+    assert scan_licenses(documents(spark, [(1, text)]), templates).first().dice == 1.0
+
+
+@pytest.mark.parametrize(
+    "laid_out", [between_paragraphs, as_file_header, within_a_line, after_a_copyright]
+)
 def test_every_template_is_found_inside_other_text(spark, laid_out):
     names, texts = zip(*standard_templates())
     texts = [text.replace("the copyright holder", "Made-up Holder Ltd") for text in texts]
