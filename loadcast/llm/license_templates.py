@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Mapping
+from importlib import resources
+
 # The usual ways of naming a licence in one sentence.
 _PHRASINGS = (
     "Licensed under {}.",
@@ -20,6 +24,7 @@ _NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    "GFDL-1.2": ("the GNU Free Documentation License, version 1.2",),
     "GFDL-1.3": ("the GNU Free Documentation License, version 1.3",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
@@ -39,16 +44,17 @@ _COMMONS_TERMS = {
     "BY-ND": "Attribution-NoDerivatives",
     "BY-SA": "Attribution-ShareAlike",
 }
+_COMMONS_EDITIONS = {"3.0": "Unported", "4.0": "International"}
 _COMMONS_NAMES = {
     f"CC-{terms}-{version}": (
         f"CC {terms} {version}",
         f"a Creative Commons {spelled} {version} {edition} License",
     )
     for terms, spelled in _COMMONS_TERMS.items()
-    for version, edition in (("3.0", "Unported"), ("4.0", "International"))
+    for version, edition in _COMMONS_EDITIONS.items()
 }
 
-# Short licences in full, and of longer ones the paragraph of their standard header that names them.
+# MIT and BSD in full, and the paragraphs that name others. Their texts are in ``license_texts``.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -94,6 +100,13 @@ terms of the GNU {kind} Public License as published by the Free Software Foundat
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
+_AFFERO_CLAUSE = """13. Remote Network Interaction; Use with the GNU General Public License.
+
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software."""
 
 _TEXTS = (
     ("AGPL-3.0", _GNU_HEADER.format(work="program", kind="Affero General", version="3")),
@@ -114,9 +127,37 @@ _TEXTS = (
 )
 
 
+def _full_texts() -> dict[str, str]:
+    """The packaged licence texts, by the SPDX identifiers that name their files."""
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    return {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in sorted(files, key=lambda file: file.name)
+        if file.name.endswith(".txt")
+    }
+
+
+def _stand_ins(texts: Mapping[str, str]) -> Iterator[tuple[str, str]]:
+    """For licences without a packaged text: a near relative's, plus wording that tells them apart.
+
+    These are not the legal texts. Without them, such a licence would be named as its relative.
+    """
+    affero = re.sub(r"(?i)GNU(?=\s+General)", "GNU Affero", texts["GPL-3.0"])
+    yield "AGPL-3.0", f"{affero}\n{_AFFERO_CLAUSE}"
+    for version, edition in _COMMONS_EDITIONS.items():
+        family = {f"CC-{terms}-{version}": spelled for terms, spelled in _COMMONS_TERMS.items()}
+        relatives = [texts[license_id] for license_id in family if license_id in texts]
+        for license_id in sorted(family.keys() - texts.keys()):
+            title = f"{family[license_id]} {version} {edition}"
+            title = title.replace("NoDerivatives 3.0", "NoDerivs 3.0")
+            for text in relatives:
+                yield license_id, re.sub(rf"(?=Attribution\S* {version})", f"{title} ", text)
+
+
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of an SPDX identifier and a text that declares that licence."""
-    templates = list(_TEXTS)
+    texts = _full_texts()
+    templates = [*_TEXTS, *texts.items(), *_stand_ins(texts)]
     for license_id, names in (_NAMES | _COMMONS_NAMES).items():
         templates.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         templates += [(license_id, form.format(name)) for name in names for form in _PHRASINGS]

@@ -27,6 +27,8 @@ MIN_THRESHOLD = 0.5
 STRETCH_GAPS = (0, 8)
 
 _SIZE_BAND_RATIO = 1.5
+# Notices, headers and one-page licences have at most so many bigrams.
+_SHORT_BIGRAMS = 400
 # A line that names the holder, up to a reservation of rights or a licence notice that follows it.
 _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\n(©]*+(?:(?:copyright|\(c\)|©)[ \t]*+){1,3}\d{4}"
@@ -69,8 +71,11 @@ def bigram_set(tokens: Column) -> Column:
     return F.array_distinct(let(tokens, _bigrams))
 
 
-def _stretches(tokens: Column, places: Column, gap: int) -> Column:
-    """The words of each run of the bigrams at ``places`` that skips at most ``gap`` at a time."""
+def _stretches(tokens: Column, places: Column, gap: int, needed: Column) -> Column:
+    """The words of each run of the bigrams at ``places`` that skips at most ``gap`` at a time.
+
+    A run of fewer than ``needed`` bigrams cannot match the wording it follows, and is left out.
+    """
 
     def edges(step: int) -> Column:
         def is_edge(place: Column, number: Column) -> Column:
@@ -79,30 +84,100 @@ def _stretches(tokens: Column, places: Column, gap: int) -> Column:
         return F.filter(places, is_edge)
 
     def spelled(first: Column, last: Column) -> Column:
-        return F.array_join(F.transform(F.sequence(first, last + 1), lambda at: tokens[at]), " ")
+        run = F.transform(F.sequence(first, last + 1), lambda at: tokens[at])
+        return F.when(last - first + 1 >= needed, F.array_join(run, " "))
+
+    return F.array_compact(F.zip_with(edges(-1), edges(1), spelled))
+
+
+def _places(bigrams: Column, wanted: Column) -> Column:
+    """Where the ``wanted`` bigrams stand. Buckets keep each search short in a long licence."""
+    count = F.ceil(F.sqrt(F.size(wanted)))
+    buckets = F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda number: F.filter(wanted, lambda pair: F.pmod(pair, count) == number),
+    )
+
+    def found_in(buckets: Column) -> Column:
+        def place(pair: Column, at: Column) -> Column:
+            return F.when(F.array_contains(buckets[F.pmod(pair, F.size(buckets))], pair), at)
+
+        return F.array_compact(F.transform(bigrams, place))
+
+    return let(buckets, found_in)
+
+
+def _wordings(sets: DataFrame, threshold: float) -> DataFrame:
+    """The bigrams ``known`` to each wording, and how many of them a match has ``needed``.
+
+    Short templates share one wording, and each long licence has its own. A long one knows so many
+    everyday phrases that it would run a notice together with the prose or licence next to it.
+    """
+    size = F.size("bigrams")
+    needed = F.greatest(F.floor(F.min(size) * threshold / (2 - threshold)), F.lit(1))
+    known = F.array_distinct(F.flatten(F.collect_list("bigrams")))
+    owner = F.when(size > _SHORT_BIGRAMS, F.col("license")).alias("owner")
+    return sets.where(size > 0).groupBy(owner).agg(known.alias("known"), needed.alias("needed"))
+
+
+def _wordings_in(bigrams: Column, wordings: Column) -> Column:
+    """The wordings that a text of these bigrams uses, as ``needed`` and the bigrams ``shared``.
+
+    A long licence gives way to a relative, such as its next version, if the text has most of what
+    only the relative says and lacks most of what only that licence says.
+    """
+
+    def with_shared(wording: Column) -> Column:
+        return wording.withField("shared", F.array_intersect(wording["known"], bigrams))
 
-    return F.zip_with(edges(-1), edges(1), spelled)
+    def own_share(one: Column, other: Column) -> Column:
+        sizes = (F.size(F.array_except(one[part], other[part])) for part in ("shared", "known"))
+        return F.try_divide(*sizes)
 
+    def gives_way(one: Column, other: Column) -> Column:
+        is_outweighed = (own_share(one, other) < 0.5) & (own_share(other, one) > 0.5)
+        return F.when(one["owner"] != other["owner"], is_outweighed).eqNullSafe(True)
 
-def _passages(texts: DataFrame, template_sets: DataFrame) -> DataFrame:
+    def prevailing(found: Column) -> Column:
+        kept = F.filter(found, lambda one: ~F.exists(found, lambda other: gives_way(one, other)))
+        return F.transform(kept, lambda wording: wording.dropFields("owner", "known"))
+
+    in_reach = F.filter(wordings, lambda wording: F.size(bigrams) >= wording["needed"])
+    compared = F.transform(in_reach, with_shared)
+    return let(F.filter(compared, lambda one: F.size(one["shared"]) >= one["needed"]), prevailing)
+
+
+def _passages(texts: DataFrame, wordings: DataFrame) -> DataFrame:
     """The ``id`` of each ``text`` with each distinct ``passage``, as its words and single spaces.
 
-    A text that shares no bigram with any template cannot match, and is not taken apart.
+    A text that shares too few bigrams with every wording cannot match, and is not taken apart.
     """
-    known = template_sets.agg(F.array_distinct(F.flatten(F.collect_list("bigrams")))).scalar()
-    text, tokens, shared = F.col("text"), F.col("tokens"), F.col("shared")
-    places = F.transform("bigrams", lambda pair, at: F.when(F.array_contains(shared, pair), at))
+    text, tokens, bigrams = F.col("text"), F.col("tokens"), F.col("bigrams")
+    known = wordings.agg(F.array_distinct(F.flatten(F.collect_list("known")))).scalar()
+    listed = wordings.agg(F.collect_list(F.struct("owner", "known", "needed"))).scalar()
+
+    def stretches(wording: Column) -> Column:
+        def of_all_gaps(places: Column) -> Column:
+            needed = wording["needed"]
+            return F.concat(*(_stretches(tokens, places, gap, needed) for gap in STRETCH_GAPS))
+
+        return let(_places(bigrams, wording["shared"]), of_all_gaps)
+
+    # One pass over all wordings together spares a long text a pass for each.
+    narrowed = F.when(F.size(bigrams) > _SHORT_BIGRAMS, F.array_intersect("known", bigrams))
     parts = F.flatten(F.transform(_readings(text), _layout_parts))
     by_layout = F.transform(F.array_distinct(parts), lambda at: F.array_join(words(at, _WORD), " "))
-    by_wording = (_stretches(tokens, F.col("places"), gap) for gap in STRETCH_GAPS)
+    by_wording = F.flatten(F.transform("used", stretches))
+    used = let(narrowed.otherwise(bigrams), lambda pairs: _wordings_in(pairs, F.col("wordings")))
     return (
         texts.select("id", computed_once(normalized(text).alias("text")))
         .select("*", computed_once(words(text, _WORD).alias("tokens")))
         .select("*", computed_once(_bigrams(tokens).alias("bigrams")))
-        .withColumn("shared", F.array_intersect("bigrams", known))
-        .where(F.size(shared) > 0)
-        .select("*", computed_once(F.array_compact(places).alias("places")))
-        .select("id", F.explode(F.array_distinct(F.concat(by_layout, *by_wording))))
+        .withColumns({"known": known, "wordings": listed})
+        .select("id", text, tokens, bigrams, used.alias("used"))
+        .select("id", text, tokens, bigrams, computed_once("used"))
+        .where(F.size("used") > 0)
+        .select("id", F.explode(F.array_distinct(F.concat(by_layout, by_wording))))
         .toDF("id", "passage")
     )
 
@@ -168,7 +243,8 @@ def find_licenses(
         return F.struct(distance.alias("distance"), template["license"].alias("license"))
 
     sets = _template_sets(docs.sparkSession, templates)
-    passages = _passages(docs.select(id_col, text_of(text_col)).toDF("id", "text"), sets).select(
+    texts = docs.select(id_col, text_of(text_col)).toDF("id", "text")
+    passages = _passages(texts, _wordings(sets, threshold)).select(
         "*", computed_once(bigram_set(F.split("passage", " ")).alias("bigrams"))
     )
     bands = F.broadcast(_templates_by_size(sets, threshold))

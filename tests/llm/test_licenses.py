@@ -3,6 +3,8 @@
 import random
 import re
 import textwrap
+from importlib import metadata
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +24,16 @@ SOURCE_FILE = """/*
 int main(void) { return 0; }
 """
 
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+}
+
+
+def installed_file(package, name):
+    return next(file for file in metadata.files(package) if file.name == name).read_text()
+
 
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower())
@@ -131,6 +143,37 @@ def test_every_template_is_found_inside_other_text(spark, laid_out):
     assert_same_rows(scanned.select("doc_id", "license").collect(), list(enumerate(names)))
 
 
+def test_licence_files_of_installed_packages_are_named(spark):
+    apache, bsd = (installed_file("packaging", f"LICENSE.{kind}") for kind in ("APACHE", "BSD"))
+    mozilla = installed_file("hypothesis", "LICENSE.txt")
+    mozilla = mozilla[mozilla.index("1. Definitions") : mozilla.rindex("Exhibit A")]
+    declared = {
+        apache: ["Apache-2.0"],
+        mozilla: ["MPL-2.0"],
+        within_a_line(f"{apache} {bsd} {mozilla}"): ["Apache-2.0", "BSD-2-Clause", "MPL-2.0"],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(declared)))).orderBy("doc_id").collect()
+    assert "APPENDIX" not in apache and scanned[0].licenses == ["Apache-2.0"]
+    # The Mozilla text spells out the names of other licences, which are listed with it.
+    assert all(set(names) <= set(row.licenses) for row, names in zip(scanned, declared.values()))
+    assert scanned[1].license == "MPL-2.0"
+
+
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="The system has no folder of licences.")
+def test_licence_files_of_the_system_are_named(spark):
+    texts = [(SYSTEM_FOLDER / name).read_text() for name in SYSTEM_FILES]
+    texts += [text.partition("END OF TERMS AND CONDITIONS")[0] for text in texts]
+    scanned = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.license for row in scanned] == 2 * list(SYSTEM_FILES.values())
+    assert not any({"GFDL-1.2", "GFDL-1.3"} <= set(row.licenses) for row in scanned)
+
+
+def test_phrases_of_long_licences_do_not_hide_a_notice(spark):
+    text = "You may copy the work. All rights reserved. If you do not agree, do not use the work."
+    scanned = scan_licenses(documents(spark, [(1, text)]))
+    assert scanned.first().licenses == ["LicenseRef-All-Rights-Reserved"]
+
+
 def test_two_licences_in_one_paragraph_are_both_named(spark):
     longest = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
     text = within_a_line(f"{longest['MIT']} {longest['BSD-2-Clause']}")
