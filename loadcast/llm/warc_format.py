@@ -19,12 +19,11 @@ import zstandard
 DICTIONARY_MAGIC = 0x184D2A5D
 EXTENSION_MAGIC = 0x184D2A50
 MAX_DICTIONARY_BYTES = 112_640
-TRAINING_BYTES = 2**21
 
 _SKIPPABLE_HEADER = struct.Struct("<II")
 _LEAST_DICTIONARY_BYTES = 1024
 _LEAST_SAMPLES = 16
-_SAMPLE_BYTES = 2**15
+_CHUNK_BYTES = 2**15
 _READ_STEP = 2**13
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
@@ -71,9 +70,13 @@ def skippable_frame(magic: int, content: bytes) -> bytes:
 
 
 def train_dictionary(records: Sequence[bytes], level: int) -> zstandard.ZstdCompressionDict:
-    """Train on the starts of evenly spaced records, about ``TRAINING_BYTES`` of them."""
-    total = sum(min(len(record), _SAMPLE_BYTES) for record in records)
-    samples = [record[:_SAMPLE_BYTES] for record in records[:: total // TRAINING_BYTES + 1]]
+    """Train on every byte of every record. Long records are shown to the trainer in chunks."""
+    total = sum(map(len, records))
+    samples = [
+        record[start : start + _CHUNK_BYTES]
+        for record in records
+        for start in range(0, len(record), _CHUNK_BYTES)
+    ]
     # The trainer refuses a handful of samples, so a tiny archive shows it each several times.
     samples *= -(-_LEAST_SAMPLES // len(samples))
     size = min(MAX_DICTIONARY_BYTES, max(_LEAST_DICTIONARY_BYTES, total // 50))

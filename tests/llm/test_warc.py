@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import struct
 from datetime import datetime, timezone
 from pathlib import Path
@@ -86,6 +87,22 @@ def test_any_record_opens_alone_with_the_leading_dictionary(spark, folder):
     assert len(list(folder.glob("*.warc.zst"))) > 2 and not list(folder.glob("*.txt"))
 
 
+def test_the_dictionary_learns_from_every_record_to_its_end(monkeypatch):
+    # Made-up records of noise, which share nothing but a footer far from their start.
+    chance, footer = random.Random(6), prose("footer", 300).encode()
+    records = [chance.randbytes(40_000) + footer for _ in range(80)]
+    shown, train = [], zstandard.train_dictionary
+
+    def watched(size, samples, **options):
+        shown.extend(samples)
+        return train(size, samples, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", watched)
+    compressor = zstandard.ZstdCompressor(3, warc_format.train_dictionary(records, 3))
+    assert len(compressor.compress(footer)) < 0.5 * len(zstandard.compress(footer))
+    assert sum(map(len, shown)) == sum(map(len, records))
+
+
 def test_small_payloads_are_all_responses(spark, tmp_path):
     rows = [(1, "a", "four"), (2, "b", "four"), (3, "c", "five!"), (4, "d", "five!")]
     warc.write_warc(pages(spark, rows), str(tmp_path / "out"), min_revisit_bytes=5)
