@@ -1,5 +1,6 @@
 """The release archive within a small heap, in a session that the library did not set up."""
 
+import json
 import subprocess
 import sys
 from datetime import datetime
@@ -26,6 +27,27 @@ writer.option("checkpointLocation", f"{data_dir}/checkpoint").start().processAll
 totals = [rows.groupBy().sum().first()[0] for rows in (at_rest, spark.table("arrived"))]
 print(*totals, spark.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
 """
+UNPACKING_SCRIPT = """
+import sys
+from pyspark.sql import SparkSession
+from loadcast.plans.releases import load_lookup_documents
+from loadcast.sources.outputs import read_quarantined
+
+folder = sys.argv[1]
+settings = {
+    "spark.driver.memory": "512m",
+    "spark.ui.enabled": "false",
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.dir": f"{folder}/events",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+loaded = load_lookup_documents(spark, folder, folder)
+writers = loaded.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+print(loaded.count(), read_quarantined(spark, f"{folder}/predictions").count(), writers)
+spark.stop()
+"""
 
 
 def test_one_row_group_of_thousands_of_documents_reads_at_rest_and_as_a_stream(tmp_path):
@@ -45,3 +67,21 @@ def test_one_row_group_of_thousands_of_documents_reads_at_rest_and_as_a_stream(t
 
     total = str(RELEASE_COUNT * len(text))
     assert run.stdout.split()[-3:] == [total, total, "4096"], run.stderr[-2000:]
+
+
+def test_unpacked_predictions_are_written_without_being_held_or_spilled(tmp_path):
+    texts = [None, *[awkward.document(["NORTH", "SOUTH"])] * 40]
+    releases = {"release_id": range(len(texts)), "json_text": texts}
+    pq.write_table(pa.table(releases), tmp_path / "lookup_documents.parquet")
+    (tmp_path / "events").mkdir()
+
+    command = [sys.executable, "-c", UNPACKING_SCRIPT, tmp_path]
+    root = Path(__file__).parents[1]
+    run = subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=300)
+
+    assert run.stdout.split()[-3:] == [str(80 * len(awkward.SLOTS)), "1", "0"], run.stderr[-2000:]
+    (log,) = (tmp_path / "events").glob("local-*")
+    events = map(json.loads, log.read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert max(task["Peak Execution Memory"] for task in tasks) < 2**20
+    assert not any(task["Disk Bytes Spilled"] for task in tasks)
