@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import zstandard
@@ -12,19 +14,20 @@ Columns = Sequence[np.ndarray]
 
 # Ahead of each array: its length, the bytes per stored value, and whether those are differences.
 _HEADER = struct.Struct("<QB?")
+# Ahead of a slice: its rows and its columns. A byte for the width of each column follows.
+_SLICE_HEADER = struct.Struct("<QH")
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays byte plane by byte plane, an ascending one as its differences."""
     parts = []
-    for array in arrays:
-        values = np.asarray(array).astype("<u8")
+    for array in map(np.asarray, arrays):
+        values = array.astype(np.min_scalar_type(int(array.max(initial=0))), copy=False)
         ascends = bool((values[1:] >= values[:-1]).all())
         if ascends:
-            values[1:] = values[1:] - values[:-1]
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        parts.append(_HEADER.pack(len(values), width, ascends))
-        parts += [values.view(np.uint8)[plane::8].copy() for plane in range(width)]
+            values = np.concatenate([values[:1], values[1:] - values[:-1]])
+        planes = _planes(values)
+        parts += [_HEADER.pack(len(values), len(planes), ascends), *planes]
     return zstandard.compress(b"".join(parts), 1)
 
 
@@ -35,56 +38,118 @@ def unpack(packed: bytes) -> list[np.ndarray]:
         length, width, ascends = _HEADER.unpack_from(data, place)
         planes = np.frombuffer(data, np.uint8, length * width, place + _HEADER.size)
         place += _HEADER.size + length * width
-        values = np.zeros(length, np.min_scalar_type(256**width - 1).newbyteorder("<"))
-        for plane, content in enumerate(planes.reshape(width, length)):
-            values.view(np.uint8)[plane :: values.itemsize] = content
+        values = _from_planes(planes.reshape(width, length))
         if ascends:
             values = np.cumsum(values, dtype=np.min_scalar_type(values.sum()))
         arrays.append(values)
     return arrays
 
 
+def pack_slices(columns: Columns, edges: Iterable[int]) -> Iterator[tuple[int, bytes]]:
+    """The number and the compressed rows of each slice between ``edges`` that is not empty.
+
+    The columns are split into byte planes once, so that even a short slice costs little.
+    """
+    planes = [_planes(column) for column in columns]
+    widths, compressor = bytes(map(len, planes)), zstandard.ZstdCompressor(1)
+    stacked = np.array([plane for own in planes for plane in own], np.uint8, ndmin=2)
+    for number, (start, end) in enumerate(pairwise(edges)):
+        if start < end:
+            header = _SLICE_HEADER.pack(end - start, len(widths)) + widths
+            yield number, compressor.compress(header + stacked[:, start:end].copy().data)
+
+
+def unpack_slices(slices: Iterable[bytes]) -> tuple[list[np.ndarray], list[int]]:
+    """The columns of slices from ``pack_slices`` laid end to end, and the rows in each slice."""
+
+    def opened(data: bytes) -> tuple[bytes, np.ndarray]:
+        length, count = _SLICE_HEADER.unpack_from(data)
+        widths = data[_SLICE_HEADER.size : _SLICE_HEADER.size + count]
+        planes = np.frombuffer(data, np.uint8, offset=_SLICE_HEADER.size + count)
+        return widths, planes.reshape(sum(widths), length)
+
+    parts, lengths = [], []
+    contents = map(opened, map(zstandard.ZstdDecompressor().decompress, slices))
+    for widths, alike in groupby(contents, lambda content: content[0]):
+        planes = [own for _, own in alike]
+        lengths += [own.shape[1] for own in planes]
+        by_column = np.split(np.hstack(planes), np.cumsum(list(widths))[:-1])
+        parts.append(list(map(_from_planes, by_column)))
+    return [np.concatenate(column) for column in zip(*parts)], lengths
+
+
+def _planes(values: np.ndarray) -> list[np.ndarray]:
+    """The bytes that the values need, the least significant plane first."""
+    bits = int(values.max(initial=0)).bit_length()
+    return [(values >> low if low else values).astype(np.uint8) for low in range(0, bits, 8)]
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    width, length = planes.shape
+    if not width:
+        return np.zeros(length, np.uint8)
+    values = planes[-1].astype(np.min_scalar_type(256**width - 1))
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values
+
+
 def sort_tuples(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the rows, and whether each sorted row differs from the one before.
+    """The stable order that sorts the rows, and whether each sorted row differs from the last.
 
-    A radix sort with digits of some 44 bits: each pass sorts plain 64-bit words that hold a digit
-    and a row number, which is several times faster than NumPy's indirect sorts.
+    A radix sort that starts with the leading 44 bits or so. It sorts plain 64-bit words that hold
+    those bits and a row number, which is several times faster than NumPy's indirect sorts. Only
+    runs of rows that tie in them and differ further on are sorted again.
     """
     count = len(columns[0])
+    is_new = np.ones(count, bool)
+    if count < 2:
+        return np.arange(count), is_new
     row_bits = count.bit_length()
-    digits = list(_digits(columns, 64 - row_bits)) if count else []
-    order = rows = np.arange(count)
-    is_new = rows == 0
-    for digit in digits:
-        words = (digit if order is rows else digit.take(order)) << row_bits
-        words |= rows.view(np.uint64)
-        words.sort()
-        if digit is digits[-1]:
-            is_new[1:] = (words[1:] ^ words[:-1]) >= 1 << row_bits
-        words &= (1 << row_bits) - 1
-        order = words.view(np.int64) if order is rows else order.take(words.view(np.int64))
-    # Only neighbours that agree so far need their lower digits compared.
-    for digit in reversed(digits[:-1]):
-        tied = np.flatnonzero(~is_new)
-        is_new[tied] = digit.take(order[tied]) != digit.take(order[tied - 1])
+    words, rest = _leading_bits(columns, 64 - row_bits)
+    words <<= row_bits
+    words |= np.arange(count, dtype=np.min_scalar_type(count))
+    words.sort()
+    order = (words & (1 << row_bits) - 1).view(np.int64)
+    words >>= row_bits
+    np.not_equal(words[1:], words[:-1], out=is_new[1:])
+    if rest and not is_new.all():
+        _break_ties(order, is_new, rest)
     return order, is_new
 
 
-def _digits(columns: Columns, width: int) -> Iterator[np.ndarray]:
-    """The columns' bits side by side, cut into digits, the least significant first."""
-    digit, used = 0, 0
-    for column in reversed(columns):
-        rest = column - column.min()
-        bits = int(rest.max()).bit_length()
-        while bits:
-            rest, taken = rest.astype(np.uint64, copy=False), min(bits, width - used)
-            digit |= rest << used
-            bits, used = bits - taken, used + taken
-            if used == width:
-                yield digit & (1 << width) - 1
-                digit, used, rest = 0, 0, rest >> taken
-    if used:
-        yield digit
+def _leading_bits(columns: Columns, room: int) -> tuple[np.ndarray, Columns]:
+    """The first ``room`` bits of the columns side by side, and the columns of what is left."""
+    words = np.zeros(len(columns[0]), np.uint64)
+    for place, column in enumerate(columns):
+        least = column.min()
+        spread = int(column.max() - least)
+        values = (column - least).astype(np.min_scalar_type(spread), copy=False)
+        taken = min(spread.bit_length(), room)
+        left, room = spread.bit_length() - taken, room - taken
+        if taken:
+            words <<= taken
+            words |= values >> left if left else values
+        if left:
+            values &= (1 << left) - 1
+            return words, [values, *columns[place + 1 :]]
+    return words, []
+
+
+def _break_ties(order: np.ndarray, is_new: np.ndarray, columns: Columns) -> None:
+    """Sort each run of tied rows by further ``columns``, in place. Runs of equal rows stay."""
+    tied = np.flatnonzero(~(is_new & np.append(is_new[1:], True)))
+    rows, opens_run = order.take(tied), is_new.take(tied)
+    runs = np.cumsum(opens_run, dtype=np.int32)
+    columns = [column.take(rows) for column in columns]
+    differs = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    is_mixed = np.zeros(runs[-1] + 1, bool)
+    is_mixed[runs[1:].compress(differs & ~opens_run[1:])] = True
+    mixed = np.flatnonzero(is_mixed.take(runs))
+    inner_order, inner_is_new = sort_tuples([column.take(mixed) for column in (runs, *columns)])
+    places = tied.take(mixed)
+    order[places], is_new[places] = rows.take(mixed).take(inner_order), inner_is_new
 
 
 def tuples_precede(left: Columns, right: Columns) -> np.ndarray:

@@ -12,13 +12,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.integer_arrays import Columns, pack, sort_tuples, tuples_precede, unpack
+from loadcast.llm.integer_arrays import (
+    Columns,
+    pack,
+    pack_slices,
+    sort_tuples,
+    tuples_precede,
+    unpack,
+    unpack_slices,
+)
 from loadcast.llm.runtime import Scratch, map_groups, map_rows
 
 _SAMPLES_PER_RANGE = 32
@@ -77,8 +84,8 @@ class Ranker:
         return result
 
 
-def _take(records: Columns, rows: np.ndarray | slice) -> Columns:
-    return [column[rows] for column in records]
+def _take(records: Columns, rows: np.ndarray) -> Columns:
+    return [column.take(rows) for column in records]
 
 
 def _concatenate(parts: list[Columns]) -> Columns:
@@ -87,9 +94,17 @@ def _concatenate(parts: list[Columns]) -> Columns:
 
 def _representatives(slots: np.ndarray) -> np.ndarray:
     """For each slot from one upward, a row that has it."""
-    rows = np.empty(int(slots.max(initial=0)) + 1, np.intp)
-    rows[slots] = np.arange(len(slots))
-    return rows[1:]
+    rows = np.empty(int(slots.max(initial=0)) + 1, np.int32)
+    rows[slots.astype(np.intp)] = np.arange(len(slots), dtype=np.int32)
+    return rows[1:].astype(np.intp)
+
+
+def _spaced_representatives(slots: np.ndarray, first: int, spacing: int) -> np.ndarray:
+    """``_representatives(slots)[first::spacing]``, without finding all the others."""
+    is_wanted = np.zeros(int(slots.max(initial=0)) + 1, bool)
+    is_wanted[first + 1 :: spacing] = True
+    rows = np.flatnonzero(is_wanted.take(slots))
+    return rows[np.unique(slots[rows], return_index=True)[1]]
 
 
 def _presort(
@@ -101,11 +116,11 @@ def _presort(
     def presort(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block, *sources in rows:
             records = records_of(*sources)
-            is_whole = reduce(np.logical_and, records, True)
+            is_whole = reduce(np.logical_and, (column != 0 for column in records))
             slots = np.zeros(len(is_whole), np.uint32)
-            slots[is_whole] = order.ranks(_take(records, is_whole)) + 1
+            slots[is_whole] = order.ranks([column[is_whole] for column in records]) + 1
             first = np.random.default_rng(block).integers(spacing)
-            sample = _take(records, _representatives(slots)[first::spacing])
+            sample = _take(records, _spaced_representatives(slots, first, spacing))
             yield block, pack(*sample), pack(slots), *sources
 
     sources = [f"source_{place}" for place in range(len(blocks.columns) - 1)]
@@ -140,9 +155,8 @@ def _requests(
                 is_before = order.precede(_take(records, tried - 1), bounds)
                 preceding = np.where(is_before, tried, preceding)
             edges = [0, *preceding.tolist(), len(in_order)]
-            for range_no, (start, end) in enumerate(pairwise(edges)):
-                if start < end:
-                    yield range_no, block, pack(*_take(records, slice(start, end)))
+            for range_no, packed in pack_slices(records, edges):
+                yield range_no, block, packed
 
     return map_rows(presorted.drop("sample"), cut, "range_no INT, block BIGINT, records BINARY")
 
@@ -151,11 +165,11 @@ def _replies(requests: DataFrame, order: Order, ties_only: bool) -> DataFrame:
     """Sort each range, and tell each block how its records fared. One reply has its size."""
 
     def reply(rows: list[tuple]) -> Iterator[tuple]:
-        parts = [unpack(records) for _, _, records in rows]
-        ranks = order.ranks(_concatenate(parts))
-        answers = (np.bincount(ranks) > 1)[ranks] if ties_only else ranks
+        records, lengths = unpack_slices(packed for _, _, packed in rows)
+        ranks = order.ranks(records)
+        answers = (np.bincount(ranks) > 1).take(ranks) if ties_only else ranks
         size = int(ranks.max()) + 1
-        shares = np.split(answers, np.cumsum([len(part[0]) for part in parts]))
+        shares = np.split(answers, np.cumsum(lengths))
         for (range_no, block, _), share in zip(rows, shares):
             yield block, range_no, pack(share), size
             size = None
@@ -170,15 +184,16 @@ def _gather(presorted: DataFrame, replies: DataFrame, ties_only: bool) -> DataFr
     if not ties_only:
         for range_no, size in sorted(replies.select("range_no", "size").dropna().collect()):
             first_ranks[range_no], next_rank = next_rank, next_rank + size
+    as_rank = np.min_scalar_type(next_rank).type
 
     def gather(rows: list[tuple]) -> Iterator[tuple]:
         (block, _, packed_slots), *answered = sorted(rows)
         (slots,) = unpack(packed_slots)
-        answers = [unpack(part)[0] + np.uint64(first_ranks.get(at, 0)) for _, at, part in answered]
-        values = np.concatenate([np.zeros(1, np.uint64), *answers])
+        answers = [unpack(part)[0] + as_rank(first_ranks.get(at, 0)) for _, at, part in answered]
+        values = np.concatenate([np.zeros(1, as_rank), *answers])
         if ties_only:
             values[1:] |= np.bincount(slots)[1:] > 1
-        yield block, pack(values[slots])
+        yield block, pack(values.take(slots))
 
     slots = presorted.select("block", F.lit(-1), "slots")
     parts = replies.select("block", "range_no", "answers").union(slots)

@@ -120,26 +120,32 @@ def _merge_ranks(keys: Columns) -> np.ndarray:
     """
     first, second, residues, at_one, at_two, *tail = keys
     members = [np.flatnonzero(residues == residue + 1) for residue in range(3)]
-    preceding = np.zeros(len(residues), np.int32)
+    preceding = [np.zeros(len(own), np.int32) for own in members]
     for residue, own in enumerate(members):
-        other, shift = members[(residue + 1) % 3], (1 - residue) % 3
-        both = np.concatenate([own, other])
+        following, shift = (residue + 1) % 3, (1 - residue) % 3
+        other = members[following]
+        # The sort is stable, so no suffix of the next residue comes after an equal one of this.
+        both = np.concatenate([other, own])
         order, is_new = sort_tuples(
             [
                 *(symbol.take(both) for symbol in (first, second)[:shift]),
-                np.concatenate([at_one.take(own), at_two.take(other)]),
+                np.concatenate([at_two.take(other), at_one.take(own)]),
                 *(symbol.take(both) for symbol in tail[shift:]),
             ]
         )
-        is_own = order < len(own)
+        is_own = order >= len(other)
         all_before = np.maximum.accumulate(np.arange(len(both), dtype=np.int32) * is_new)
-        own_before = (np.cumsum(is_own, dtype=np.int32) - is_own).take(all_before)
+        own_before = np.cumsum(is_own, dtype=np.int32)
         counts = np.empty_like(all_before)
-        counts[order] = np.where(is_own, all_before, own_before)
-        preceding[both] += counts
-    is_taken = np.zeros(len(preceding), bool)
-    is_taken[preceding] = True
-    return np.cumsum(is_taken, dtype=np.int32).take(preceding) - 1
+        counts[order] = all_before * is_own + own_before * ~is_own
+        preceding[following] += counts[: len(other)]
+        preceding[residue] += counts[len(other) :]
+    places = np.empty(len(residues), np.intp)
+    for own, counts in zip(members, preceding):
+        places[own] = counts
+    is_taken = np.zeros(len(places), bool)
+    is_taken[places] = True
+    return np.cumsum(is_taken, dtype=np.int32).take(places) - 1
 
 
 def _suffixes_precede(left: Columns, right: Columns) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Suffix order against plain sorting, and removal against counting every window."""
 
 import random
+import tracemalloc
 from collections import Counter
 from functools import partial
 from itertools import groupby
@@ -14,7 +15,7 @@ from pyspark import TaskContext
 
 from loadcast.execution import concurrently
 from loadcast.llm import repeats
-from loadcast.llm.integer_arrays import pack, sort_tuples, unpack
+from loadcast.llm.integer_arrays import pack, pack_slices, sort_tuples, unpack, unpack_slices
 from loadcast.llm.ranking import Ranker
 from loadcast.llm.runtime import Scratch
 from loadcast.llm.suffix_array import suffix_ranks
@@ -55,6 +56,38 @@ def test_columns_sort_as_tuples_and_survive_packing(rows):
     assert unpack(pack(columns[0][order]))[0].tolist() == sorted(columns[0])
 
 
+@QUICKLY
+@given(data=st.data(), values=st.lists(NUMBERS, min_size=1, max_size=3))
+def test_rows_that_tie_far_into_their_columns_sort_stably(data, values):
+    rows = data.draw(st.lists(st.tuples(*[st.sampled_from(values)] * 4), max_size=40))
+    order, is_new = sort_tuples(list(np.array(rows, np.uint64).reshape(-1, 4).T))
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+    assert [rows[place] for place in order[is_new]] == sorted(set(rows))
+
+
+def test_columns_that_break_no_tie_add_nothing_to_a_sort():
+    def bytes_to_sort(columns):
+        tracemalloc.start()
+        try:
+            sort_tuples(columns)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    columns = list(np.random.default_rng(8).integers(2**24, size=(12, 50_000), dtype=np.uint32))
+    assert bytes_to_sort(columns) < 1.1 * bytes_to_sort(columns[:3])
+
+
+@QUICKLY
+@given(blocks=st.lists(st.lists(st.tuples(NUMBERS, NUMBERS), min_size=2), min_size=1))
+def test_slices_of_any_widths_unpack_end_to_end(blocks):
+    slices = [one for rows in blocks for one in pack_slices(np.array(rows).T, [0, 1, 1, len(rows)])]
+    columns, lengths = unpack_slices(packed for _, packed in slices)
+    assert [number for number, _ in slices] == [0, 2] * len(blocks)
+    assert lengths == [length for rows in blocks for length in (1, len(rows) - 1)]
+    assert list(zip(*(column.tolist() for column in columns))) == sum(blocks, [])
+
+
 @QUICKLY
 @given(text=st.text("ab", min_size=12, max_size=60), length=st.integers(1, 12))
 def test_a_repeated_window_always_has_a_repeated_anchor(text, length):
