@@ -98,7 +98,7 @@ def _from_planes(planes: np.ndarray) -> np.ndarray:
 def sort_tuples(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     """The stable order that sorts the rows, and whether each sorted row differs from the last.
 
-    A radix sort that starts with the leading 44 bits or so. It sorts plain 64-bit words that hold
+    A radix sort that starts with the leading 44 bits or so. It sorts signed 64-bit words that hold
     those bits and a row number, which is several times faster than NumPy's indirect sorts. Only
     runs of rows that tie in them and differ further on are sorted again.
     """
@@ -107,10 +107,10 @@ def sort_tuples(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     if count < 2:
         return np.arange(count), is_new
     row_bits = count.bit_length()
-    words, rest = _leading_bits(columns, 64 - row_bits)
+    words, rest = _leading_bits(columns, 63 - row_bits)
     words <<= row_bits
     words |= np.arange(count, dtype=np.min_scalar_type(count))
-    words.sort()
+    words.view(np.int64).sort()
     order = (words & (1 << row_bits) - 1).view(np.int64)
     words >>= row_bits
     np.not_equal(words[1:], words[:-1], out=is_new[1:])

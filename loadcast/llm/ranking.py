@@ -4,14 +4,15 @@ Suffix sorting handles several records per byte of text, far too many to be Spar
 some by a rule that is no sort key. So a row holds a *block* of about a million records, and ranks
 come from two grouped steps: each block sends its distinct records to the ranges that they fall in,
 and each range sends back their ranks. Positions never travel. A record that fills a third of the
-data reaches its range once per block, so there are no hot keys.
+data reaches its range once per lane of a block, so there are no hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,18 +27,27 @@ from loadcast.llm.integer_arrays import (
     unpack,
     unpack_slices,
 )
-from loadcast.llm.runtime import Scratch, map_groups, map_rows
+from loadcast.llm.runtime import Scratch, map_groups, map_rows, settle_worker
 
 _SAMPLES_PER_RANGE = 32
 _RANGES_PER_CORE = 4
+# An answer holds its record's lane above these bits, so the ranks sent to one block still ascend.
+_ANSWER_BITS = 30
 
 
 @dataclass(frozen=True)
 class Order:
-    """How records compare: their dense ``ranks`` from zero, and ``precede`` for pairs of them."""
+    """How records compare: their dense ``ranks`` from zero, and ``precede`` for pairs of them.
+
+    The records of a block take turns among its lanes, and ``lane_of`` tells a record's own. For
+    each lane, ``lane_keys`` has the columns that order it as plain tuples. So a block sorts every
+    record once, and only the ranges compare across lanes.
+    """
 
     ranks: Callable[[Columns], np.ndarray]
     precede: Callable[[Columns, Columns], np.ndarray]
+    lane_keys: Callable[[Columns], list[Columns]]
+    lane_of: Callable[[Columns], np.ndarray | int]
 
 
 def _tuple_ranks(records: Columns) -> np.ndarray:
@@ -47,7 +57,45 @@ def _tuple_ranks(records: Columns) -> np.ndarray:
     return ranks
 
 
-LEXICOGRAPHIC = Order(_tuple_ranks, tuples_precede)
+LEXICOGRAPHIC = Order(_tuple_ranks, tuples_precede, lambda records: [records], lambda records: 0)
+
+
+@dataclass(frozen=True)
+class Ranks:
+    """A finished sort. Its answers stay with the ranges until a task asks for those of a block."""
+
+    presorted: DataFrame
+    replies: DataFrame
+    ties_only: bool
+
+    def map_blocks(
+        self,
+        blocks: DataFrame | None,
+        function: Callable[[Iterator[tuple]], Iterable[tuple]],
+        schema: str,
+    ) -> DataFrame:
+        """Like ``map_rows``, over each block's number, its columns in ``blocks`` and its values."""
+        first_ranks, next_rank, ties_only = {}, 1, self.ties_only
+        if not ties_only:
+            sizes = self.replies.select("range_no", "size").dropna()
+            for range_no, size in sorted(sizes.collect()):
+                first_ranks[range_no], next_rank = next_rank, next_rank + size
+        as_rank = np.min_scalar_type(next_rank).type
+
+        own = [(self.presorted, "slots")]
+        own += [] if blocks is None else [(blocks, name) for name in blocks.columns[1:]]
+        own_count, parts = len(own), self.replies.select("block", "range_no", "answers")
+        for place, (table, name) in enumerate(own, -own_count):
+            parts = parts.union(table.select("block", F.lit(place), name))
+
+        def gather(rows: list[tuple]) -> Iterable[tuple]:
+            rows.sort()
+            slots, *sources = (part for _, _, part in rows[:own_count])
+            answered = [(first_ranks.get(at, 0), part) for _, at, part in rows[own_count:]]
+            values = pack(_spread(unpack(slots)[0], answered, as_rank, ties_only))
+            return function(iter([(rows[0][0], *sources, values)]))
+
+        return map_groups(parts, ["block"], gather, schema)
 
 
 @dataclass(frozen=True)
@@ -63,25 +111,30 @@ class Ranker:
 
     def rank(
         self,
-        blocks: DataFrame,
+        blocks: DataFrame | None,
         records_of: Callable[..., Columns],
         order: Order = LEXICOGRAPHIC,
         ties_only: bool = False,
         spent: Sequence[DataFrame] = (),
-    ) -> DataFrame:
-        """Stores per ``block`` the packed ``values``: dense ranks from one, zero if left out.
+        earlier: Ranks | None = None,
+    ) -> Ranks:
+        """Gives each record a value: its dense rank from one, or zero if it is left out.
 
         With ``ties_only``, a value just says whether the record equals a neighbour in the order.
-        The ``spent`` scratch tables are released as soon as ``blocks`` has been read.
+        The packed values of an ``earlier`` sort of the same blocks are their last or only column.
+        That sort and the ``spent`` scratch tables are released as soon as they have been read.
         """
         store, release = self.scratch.store, self.scratch.release
-        presorted = store(_presort(blocks, records_of, order, self.range_size))
-        release(*spent)
+        presorted = store(_presort(blocks, earlier, records_of, order, self.range_size))
+        release(*spent, *((earlier.presorted, earlier.replies) if earlier else ()))
         requests = _requests(presorted, records_of, order, _range_bounds(presorted, order))
-        replies = store(_replies(requests, order, ties_only))
-        result = store(_gather(presorted, replies, ties_only))
-        release(presorted, replies)
-        return result
+        return Ranks(presorted, store(_replies(requests, order, ties_only)), ties_only)
+
+    def store(self, ranks: Ranks) -> DataFrame:
+        """Stores per ``block`` the packed ``values``, and releases the sort."""
+        values = self.scratch.store(ranks.map_blocks(None, iter, "block BIGINT, values BINARY"))
+        self.scratch.release(ranks.presorted, ranks.replies)
+        return values
 
 
 def _take(records: Columns, rows: np.ndarray) -> Columns:
@@ -92,6 +145,22 @@ def _concatenate(parts: list[Columns]) -> Columns:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
+def lane_slots(records: Columns, order: Order) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sort each lane of a block on its own, and number its distinct records, lane after lane.
+
+    Gives each record's slot from one, zero if it is left out, and per lane a row for each slot.
+    """
+    is_whole = reduce(np.logical_and, (column != 0 for column in records))
+    slots, lanes, distinct = np.zeros(len(is_whole), np.uint32), order.lane_keys(records), []
+    for lane, keys in enumerate(lanes):
+        rows = np.flatnonzero(is_whole[lane :: len(lanes)]) * len(lanes) + lane
+        in_order, is_new = sort_tuples(_take(keys, rows))
+        rows = rows.take(in_order)
+        slots[rows] = np.cumsum(is_new, dtype=np.uint32) + sum(map(len, distinct))
+        distinct.append(rows.compress(is_new))
+    return slots, distinct
+
+
 def _representatives(slots: np.ndarray) -> np.ndarray:
     """For each slot from one upward, a row that has it."""
     rows = np.empty(int(slots.max(initial=0)) + 1, np.int32)
@@ -99,33 +168,29 @@ def _representatives(slots: np.ndarray) -> np.ndarray:
     return rows[1:].astype(np.intp)
 
 
-def _spaced_representatives(slots: np.ndarray, first: int, spacing: int) -> np.ndarray:
-    """``_representatives(slots)[first::spacing]``, without finding all the others."""
-    is_wanted = np.zeros(int(slots.max(initial=0)) + 1, bool)
-    is_wanted[first + 1 :: spacing] = True
-    rows = np.flatnonzero(is_wanted.take(slots))
-    return rows[np.unique(slots[rows], return_index=True)[1]]
-
-
 def _presort(
-    blocks: DataFrame, records_of: Callable[..., Columns], order: Order, range_size: int
+    blocks: DataFrame | None,
+    earlier: Ranks | None,
+    records_of: Callable[..., Columns],
+    order: Order,
+    range_size: int,
 ) -> DataFrame:
-    """Add each record's rank within its block as ``slots``, and an evenly spaced ``sample``."""
+    """Add the records' ``slots`` with the edges of the lanes, and an evenly spaced ``sample``."""
     spacing = max(1, range_size // _SAMPLES_PER_RANGE)
 
     def presort(rows: Iterator[tuple]) -> Iterator[tuple]:
+        settle_worker()
         for block, *sources in rows:
             records = records_of(*sources)
-            is_whole = reduce(np.logical_and, (column != 0 for column in records))
-            slots = np.zeros(len(is_whole), np.uint32)
-            slots[is_whole] = order.ranks([column[is_whole] for column in records]) + 1
+            slots, lanes = lane_slots(records, order)
             first = np.random.default_rng(block).integers(spacing)
-            sample = _take(records, _spaced_representatives(slots, first, spacing))
-            yield block, pack(*sample), pack(slots), *sources
+            sample = _take(records, np.concatenate(lanes)[first::spacing])
+            yield block, pack(*sample), pack(slots, np.cumsum([0, *map(len, lanes)])), *sources
 
-    sources = [f"source_{place}" for place in range(len(blocks.columns) - 1)]
+    source_count = (0 if blocks is None else len(blocks.columns) - 1) + (earlier is not None)
+    sources = [f"source_{place}" for place in range(source_count)]
     schema = ", ".join(f"{name} BINARY" for name in ("sample", "slots", *sources))
-    return map_rows(blocks.toDF("block", *sources), presort, f"block BIGINT, {schema}")
+    return (earlier.map_blocks if earlier else map_rows)(blocks, presort, f"block BIGINT, {schema}")
 
 
 def _range_bounds(presorted: DataFrame, order: Order) -> Columns:
@@ -142,20 +207,25 @@ def _range_bounds(presorted: DataFrame, order: Order) -> Columns:
 def _requests(
     presorted: DataFrame, records_of: Callable[..., Columns], order: Order, bounds: Columns
 ) -> DataFrame:
-    """Each block's distinct records in order, cut into one row for each range."""
+    """The distinct records of each block's lanes, cut into one row for each range."""
+
+    def split(records: Columns, lane: np.ndarray) -> list[np.ndarray]:
+        # A binary search for all bounds at once: how many records precede each.
+        preceding = np.zeros(len(bounds[0]), np.intp)
+        for bit in reversed(range(len(lane).bit_length())):
+            tried = np.minimum(preceding + (1 << bit), len(lane))
+            is_before = order.precede(_take(records, lane.take(tried - 1)), bounds)
+            preceding = np.where(is_before, tried, preceding)
+        return [lane[start:end] for start, end in pairwise([0, *preceding.tolist(), len(lane)])]
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for block, slots, *sources in rows:
-            in_order = _representatives(*unpack(slots))
-            records = _take(records_of(*sources), in_order)
-            # A binary search for all bounds at once: how many records precede each.
-            preceding = np.zeros(len(bounds[0]), np.intp)
-            for bit in reversed(range(len(in_order).bit_length())):
-                tried = np.minimum(preceding + (1 << bit), len(in_order))
-                is_before = order.precede(_take(records, tried - 1), bounds)
-                preceding = np.where(is_before, tried, preceding)
-            edges = [0, *preceding.tolist(), len(in_order)]
-            for range_no, packed in pack_slices(records, edges):
+        for block, packed_slots, *sources in rows:
+            slots, lane_edges = unpack(packed_slots)
+            records, distinct = records_of(*sources), _representatives(slots)
+            lanes = [split(records, distinct[start:end]) for start, end in pairwise(lane_edges)]
+            pieces = [piece for of_range in zip(*lanes) for piece in of_range]
+            edges = np.cumsum([0, *map(len, pieces)])[:: len(lanes)].tolist()
+            for range_no, packed in pack_slices(_take(records, np.concatenate(pieces)), edges):
                 yield range_no, block, packed
 
     return map_rows(presorted.drop("sample"), cut, "range_no INT, block BIGINT, records BINARY")
@@ -169,6 +239,7 @@ def _replies(requests: DataFrame, order: Order, ties_only: bool) -> DataFrame:
         ranks = order.ranks(records)
         answers = (np.bincount(ranks) > 1).take(ranks) if ties_only else ranks
         size = int(ranks.max()) + 1
+        answers = answers.astype(np.uint32) | np.uint32(order.lane_of(records)) << _ANSWER_BITS
         shares = np.split(answers, np.cumsum(lengths))
         for (range_no, block, _), share in zip(rows, shares):
             yield block, range_no, pack(share), size
@@ -178,23 +249,16 @@ def _replies(requests: DataFrame, order: Order, ties_only: bool) -> DataFrame:
     return map_groups(requests, ["range_no"], reply, schema)
 
 
-def _gather(presorted: DataFrame, replies: DataFrame, ties_only: bool) -> DataFrame:
-    """Spread the answers for a block's distinct records over all its records."""
-    first_ranks, next_rank = {}, 1
-    if not ties_only:
-        for range_no, size in sorted(replies.select("range_no", "size").dropna().collect()):
-            first_ranks[range_no], next_rank = next_rank, next_rank + size
-    as_rank = np.min_scalar_type(next_rank).type
-
-    def gather(rows: list[tuple]) -> Iterator[tuple]:
-        (block, _, packed_slots), *answered = sorted(rows)
-        (slots,) = unpack(packed_slots)
-        answers = [unpack(part)[0] + as_rank(first_ranks.get(at, 0)) for _, at, part in answered]
-        values = np.concatenate([np.zeros(1, as_rank), *answers])
-        if ties_only:
-            values[1:] |= np.bincount(slots)[1:] > 1
-        yield block, pack(values.take(slots))
-
-    slots = presorted.select("block", F.lit(-1), "slots")
-    parts = replies.select("block", "range_no", "answers").union(slots)
-    return map_groups(parts, ["block"], gather, "block BIGINT, values BINARY")
+def _spread(
+    slots: np.ndarray, answered: list[tuple[int, bytes]], as_rank: type, ties_only: bool
+) -> np.ndarray:
+    """Spread the answers of the ranges, each with its first rank, over all records of a block."""
+    shares = [unpack(part)[0] for _, part in answered]
+    answers = np.concatenate([np.zeros(0, np.uint32), *shares])
+    ranks = np.repeat(np.array([first for first, _ in answered], as_rank), list(map(len, shares)))
+    ranks += answers & 2**_ANSWER_BITS - 1
+    by_lane = np.argsort((answers >> _ANSWER_BITS).astype(np.uint8), kind="stable")
+    values = np.append(as_rank(0), ranks.take(by_lane))
+    if ties_only:
+        values[1:] |= np.bincount(slots)[1:] > 1
+    return values.take(slots)

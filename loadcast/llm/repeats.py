@@ -11,9 +11,9 @@ so a hash collision can only add a stretch.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from loadcast.functions.expressions import let
 from loadcast.llm.integer_arrays import pack, runs_of, unpack
 from loadcast.llm.ranking import Ranker
-from loadcast.llm.runtime import Scratch, by_size, map_rows
-from loadcast.llm.suffix_array import repeated_prefixes
+from loadcast.llm.runtime import Scratch, by_size, map_rows, settle_worker
+from loadcast.llm.suffix_array import repeated_prefixes, sample_period
 from loadcast.llm.text import keyed_rows, row_key, utf8_of
 
 # Records that one task sorts at once.
@@ -52,7 +52,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int, block_size: int = BLOCK_SIZ
     stretches = _find_stretches(texts, min_bytes, ranker)
     block_size = _grown(block_size, stretches.select(F.inline("stretches")), F.col("length"))
 
-    blocks = scratch.store(_text_blocks(stretches.join(texts, "key"), block_size))
+    period = sample_period(min_bytes)
+    blocks = scratch.store(_text_blocks(stretches.join(texts, "key"), block_size, period))
     scratch.release(stretches)
     ranker = Ranker(scratch, block_size // 2)
     repeats = repeated_prefixes(blocks.select("block", "symbols"), min_bytes, ranker)
@@ -140,21 +141,50 @@ def anchors(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     anchor_bytes = min_bytes - choices + 1
     rising, falling = _hash_powers(_WINDOWS_AT_ONCE + min_bytes)
     place_mask = 2 ** len(rising).bit_length() - 1
-    found, firsts = [], []
+    # The leading bits of the hashes suffice to pick among few choices, and short words are faster.
+    word = np.dtype(np.uint32 if place_mask * choices < 2**24 else np.uint64)
+    countdown = place_mask - np.arange(min(len(data), len(rising)), dtype=word)
+    found, firsts, last_place = [], [], -1
     for start in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
         part = data[start : start + _WINDOWS_AT_ONCE + min_bytes - 1]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * falling[: len(part)], out=sums[1:])
-        hashes = (sums[anchor_bytes:] - sums[:-anchor_bytes]) * rising[anchor_bytes : len(sums)]
+        hashes = sums[anchor_bytes:] - sums[:-anchor_bytes]
+        hashes *= rising[anchor_bytes : len(sums)]
         # With its place in the low bits, the least hash of a window also says where it is.
-        least, width = (hashes | place_mask) - np.arange(len(hashes), dtype=np.uint64), 1
+        least, width = (hashes >> 64 - 8 * word.itemsize).astype(word), 1
+        least &= ~word.type(place_mask)
+        least |= countdown[: len(least)]
         while step := min(width, choices - width):
             least, width = np.minimum(least[:-step], least[step:]), width + step
         windows = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-        found.append(hashes[~least[windows] & place_mask])
-        firsts.append(windows + start)
+        places = (~least.take(windows) & place_mask).astype(np.intp)
+        carried_over = int(places[0] + start == last_place)
+        found.append(hashes.take(places[carried_over:]))
+        firsts.append(windows[carried_over:] + start)
+        last_place = places[-1] + start
     # A least hash has few high bits set, and the low bits of this hash are weak.
-    return (np.concatenate(found) >> 10) % 2**_ANCHOR_BITS + 1, np.concatenate(firsts)
+    return (np.concatenate(found) >> 10 & 2**_ANCHOR_BITS - 1) + 1, np.concatenate(firsts)
+
+
+def anchors_of_many(texts: Sequence[bytes], min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The hashes of the texts' anchors end to end, the windows of each, and how many a text has.
+
+    A hash of zero without windows closes each text. The texts, none shorter than a window, are
+    hashed as one, and the windows that cross from one into the next are then dropped.
+    """
+    hashes, firsts = anchors(b"".join(texts), min_bytes)
+    edges = np.cumsum([0, *map(len, texts)])
+    starts, stops = edges[:-1], edges[1:] - min_bytes + 1
+    opening, closing = np.searchsorted(firsts, starts, "right") - 1, np.searchsorted(firsts, stops)
+    counts = closing - opening + 1
+    ends = np.cumsum(counts)
+    picked = np.arange(ends[-1]) + np.repeat(closing + 1 - ends, counts)
+    hashes, firsts = hashes.take(picked, mode="clip"), firsts.take(picked, mode="clip")
+    firsts[ends - counts], firsts[ends - 1] = starts, stops
+    widths = np.diff(firsts, append=0)
+    hashes[ends - 1] = widths[ends - 1] = 0
+    return hashes, widths.astype(np.min_scalar_type(min_bytes)), counts
 
 
 def _anchor_choices(min_bytes: int) -> int:
@@ -177,22 +207,20 @@ def _hash_powers(count: int) -> tuple[np.ndarray, ...]:
 def _find_stretches(texts: DataFrame, min_bytes: int, ranker: Ranker) -> DataFrame:
     """Stores per ``key`` the ``stretches`` of windows whose anchors occur more than once.
 
-    A long stretch is cut into overlapping ones. Each is labelled with its least anchor.
+    A long stretch is cut into overlapping ones. Each is labelled with its least anchor, whose first
+    window starts at ``pivot`` in the text.
     """
     block_size, longest = ranker.range_size, max(min_bytes, ranker.range_size // 8)
 
     def anchor_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        anchored = (
-            (key, len(text) - min_bytes + 1, *anchors(text, min_bytes))
-            for key, text in rows
-            if len(text) >= min_bytes
-        )
-        for group in by_size(anchored, lambda doc: len(doc[2]), block_size):
-            # An anchor of zero closes each document, at the number of its windows.
-            hashes = [np.append(found, np.uint64(0)) for _, _, found, _ in group]
-            widths = [np.diff(firsts, append=[windows, windows]) for _, windows, _, firsts in group]
-            layout = pack(np.cumsum([0, *map(len, hashes)]), np.concatenate(widths))
-            yield [doc[0] for doc in group], pack(np.concatenate(hashes)), layout
+        settle_worker()
+        long_enough = (row for row in rows if len(row[1]) >= min_bytes)
+        batches = (zip(*docs) for docs in by_size(long_enough, lambda row: len(row[1]), block_size))
+        anchored = ((keys, *anchors_of_many(batch, min_bytes)) for keys, batch in batches)
+        for group in by_size(anchored, lambda batch: len(batch[1]), block_size):
+            keys, *arrays = zip(*group)
+            hashes, widths, counts = map(np.concatenate, arrays)
+            yield list(chain(*keys)), pack(hashes), pack(np.append(0, np.cumsum(counts)), widths)
 
     def stretches_of(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, keys, packed_hashes, layout, is_shared in rows:
@@ -201,30 +229,32 @@ def _find_stretches(texts: DataFrame, min_bytes: int, ranker: Ranker) -> DataFra
             firsts, ends = runs_of(*unpack(is_shared))
             owners = np.searchsorted(doc_starts, firsts, "right") - 1
             for owner, first, end in zip(owners.tolist(), firsts.tolist(), ends.tolist()):
-                origin, start, stop = windows_before[[doc_starts[owner], first, end]].tolist()
-                label = int(hashes[first:end].min())
+                least = first + int(hashes[first:end].argmin())
+                label, marks = int(hashes[least]), [doc_starts[owner], first, least, end]
+                origin, start, pivot, stop = windows_before[marks].tolist()
                 for part_no, cut in enumerate(range(start, stop, longest)):
                     length = min(longest, stop - cut) + min_bytes - 1
-                    yield keys[owner], cut - origin, length, label + part_no
+                    yield keys[owner], cut - origin, length, label + part_no, pivot - origin
 
     scratch = ranker.scratch
     blocks = map_rows(texts, anchor_blocks, "keys ARRAY<BINARY>, hashes BINARY, layout BINARY")
     blocks = scratch.store(_numbered(blocks))
-    shared = ranker.rank(blocks.select("block", "hashes"), unpack, ties_only=True)
-    schema = "key BINARY, start INT, length INT, label BIGINT"
+    shared = ranker.store(ranker.rank(blocks.select("block", "hashes"), unpack, ties_only=True))
+    schema = "key BINARY, start INT, length INT, label BIGINT, pivot INT"
     found = map_rows(blocks.join(shared, "block"), stretches_of, schema)
-    listed = F.collect_set(F.struct("start", "length", "label")).alias("stretches")
+    listed = F.collect_set(F.struct("start", "length", "label", "pivot")).alias("stretches")
     stretches = scratch.store(found.groupBy("key").agg(listed))
     scratch.release(blocks, shared)
     return stretches
 
 
-def _text_blocks(texts: DataFrame, block_size: int) -> DataFrame:
+def _text_blocks(texts: DataFrame, block_size: int, period: int) -> DataFrame:
     """The stretches' bytes as blocks of ``symbols``, with the ``keys`` and ``layout`` of each.
 
     Stretches are ordered by label, so copies tend to share a block. There equal ones are held once,
-    and what similar ones have in common leaves the block once. The order goes on by key, which
-    spreads a passage that very many documents share over many blocks.
+    and similar ones lie with their pivots at multiples of ``period``, so that what they have in
+    common leaves the block once. The order goes on by key, which spreads a passage that very many
+    documents share over many blocks.
     """
 
     def cut_out(text: Column) -> Column:
@@ -239,11 +269,15 @@ def _text_blocks(texts: DataFrame, block_size: int) -> DataFrame:
             return _ROOM_FOR_OWNER + (0 if before[-1] == row[-1] else len(row[-1]))
 
         for group in by_size(pairwise(chain([(None,)], rows)), room, block_size):
-            keys, offsets, contents = zip(*(row for _, row in group))
-            distinct = dict.fromkeys(contents)
-            places = dict(zip(distinct, accumulate((len(one) + 1 for one in distinct), initial=0)))
-            # Each symbol is its byte plus one, which turns the byte between stretches into zero.
-            symbols = np.frombuffer(b"\xff".join(distinct), np.uint8) + np.uint8(1)
+            keys, offsets, pivots, contents = zip(*(row for _, row in group))
+            joined, places = bytearray(), {}
+            for offset, pivot, content in zip(offsets, pivots, contents):
+                if content not in places:
+                    joined += b"\xff" * (period - (len(joined) + pivot - offset) % period)
+                    places[content] = len(joined)
+                    joined += content
+            # Each symbol is its byte plus one, which turns the bytes between stretches into zeros.
+            symbols = np.frombuffer(joined, np.uint8) + np.uint8(1)
             layout = pack(offsets, list(map(places.get, contents)), list(map(len, contents)))
             yield list(keys), layout, pack(symbols)
 
@@ -251,7 +285,7 @@ def _text_blocks(texts: DataFrame, block_size: int) -> DataFrame:
     stretches = texts.select("key", F.inline(let(F.col("text"), cut_out)))
     ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "keys ARRAY<BINARY>, layout BINARY, symbols BINARY"
-    return _numbered(map_rows(ordered.select("key", "start", "bytes"), fill, schema))
+    return _numbered(map_rows(ordered.select("key", "start", "pivot", "bytes"), fill, schema))
 
 
 def _numbered(blocks: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from loadcast.llm.integer_arrays import Columns, sort_tuples, tuples_precede, unpack
-from loadcast.llm.ranking import Order, Ranker
+from loadcast.llm.ranking import Order, Ranker, Ranks
 
 # A prefix this short is no longer than a key of the merge, so it is sorted as it stands.
 _DIRECT_DEPTH = 6
@@ -33,12 +33,21 @@ _BYTE_BITS = 8
 
 def suffix_ranks(text: DataFrame, depth: int, ranker: Ranker) -> DataFrame:
     """The inverse suffix array of a text of bytes: per block, each position's rank from one."""
-    return _sort(text, _stored, depth, ranker, of_bytes=True)
+    return ranker.store(_sort(text, _stored, depth, ranker, of_bytes=True))
 
 
 def repeated_prefixes(text: DataFrame, depth: int, ranker: Ranker) -> DataFrame:
     """Per block, one where a suffix shares ``depth`` bytes with a neighbour in the suffix array."""
-    return _sort(text, _stored, depth, ranker, of_bytes=True, ties_only=True)
+    return ranker.store(_sort(text, _stored, depth, ranker, of_bytes=True, ties_only=True))
+
+
+def sample_period(depth: int) -> int:
+    """The distance at which two copies of a string are sampled alike at every level."""
+    return 1 if depth <= _DIRECT_DEPTH else 3 * sample_period(_name_depth(depth))
+
+
+def _name_depth(depth: int) -> int:
+    return (depth - 2) // 3
 
 
 def _sort(
@@ -49,10 +58,13 @@ def _sort(
     of_bytes: bool = False,
     ties_only: bool = False,
     spent: Sequence[DataFrame] = (),
-) -> DataFrame:
+) -> Ranks:
     def prefixes_of(packed: bytes) -> Columns:
         return _shifted(symbols_of(packed), range(depth))
 
+    def name_prefixes_of(packed: bytes) -> Columns:
+        return _shifted(_stored(packed), range(name_depth))
+
     def triples_of(packed: bytes) -> Columns:
         return _sampled_triples(symbols_of(packed))
 
@@ -64,15 +76,16 @@ def _sort(
 
     if depth <= _DIRECT_DEPTH:
         return ranker.rank(text, prefixes_of, ties_only=ties_only, spent=spent)
-    name_depth = (depth - 2) // 3
+    name_depth = _name_depth(depth)
     if of_bytes:
         # Three bytes read as one number are already a name in the right order.
         sample = _sort(text, numbers_of, name_depth, ranker)
+    elif name_depth <= _DIRECT_DEPTH:
+        sample = ranker.rank(None, name_prefixes_of, earlier=ranker.rank(text, triples_of))
     else:
-        names = ranker.rank(text, triples_of)
+        names = ranker.store(ranker.rank(text, triples_of))
         sample = _sort(names, _stored, name_depth, ranker, spent=[names])
-    with_sample = text.join(sample.hint("merge"), "block")
-    return ranker.rank(with_sample, keys_of, _SUFFIX_ORDER, ties_only, [*spent, sample])
+    return ranker.rank(text, keys_of, _SUFFIX_ORDER, ties_only, spent, earlier=sample)
 
 
 def _stored(packed: bytes) -> np.ndarray:
@@ -106,46 +119,59 @@ def _merge_keys(symbols: np.ndarray, ranks: np.ndarray, ranked: int, depth: int)
     are one and two modulo three, and the last symbols of its prefix, which a rank may not cover.
     """
     count = len(symbols)
-    at_one, at_two = (np.repeat(half, 3) for half in np.split(ranks, 2))
+    at_one, at_two = (np.stack([half] * 3, axis=1).ravel() for half in np.split(ranks, 2))
     residues = np.tile(np.arange(1, 4, dtype=np.uint8), count // 3 + 1)[:count]
     head, tail = _shifted(symbols, range(2)), _shifted(symbols, range(ranked, depth))
     return [*head, residues, at_one[1 : count + 1], at_two[:count], *tail]
 
 
+def _shifted_key(keys: Columns, shift: int, ranks: np.ndarray) -> Columns:
+    """What orders suffixes that reach the sample after ``shift`` symbols, there at ``ranks``."""
+    first, second, _, _, _, *tail = keys
+    return [*(first, second)[:shift], ranks, *tail[shift:]]
+
+
+def _residue_keys(keys: Columns) -> list[Columns]:
+    """For each residue, what orders its suffixes among themselves."""
+    at_one, at_two = keys[3:5]
+    return [_shifted_key(keys, *way) for way in ((1, at_one), (0, at_one), (0, at_two))]
+
+
 def _merge_ranks(keys: Columns) -> np.ndarray:
     """Count the suffixes that precede each one, by sorting each residue with the next.
 
     Residues are stored plus one. The same shift takes one residue to a position that is one modulo
     three, and the next residue to a position that is two.
     """
-    first, second, residues, at_one, at_two, *tail = keys
-    members = [np.flatnonzero(residues == residue + 1) for residue in range(3)]
-    preceding = [np.zeros(len(own), np.int32) for own in members]
-    for residue, own in enumerate(members):
+    members = [np.flatnonzero(keys[2] == residue + 1) for residue in range(3)]
+    by_residue = [[column.take(own) for column in keys] for own in members]
+    # A suffix takes part in two sorts, and both count those of its own residue that precede it.
+    places = [np.arange(0, -len(own), -1) for own in members]
+    leads = [np.ones(len(own), bool) for own in members]
+    for residue in range(3):
         following, shift = (residue + 1) % 3, (1 - residue) % 3
-        other = members[following]
-        # The sort is stable, so no suffix of the next residue comes after an equal one of this.
-        both = np.concatenate([other, own])
-        order, is_new = sort_tuples(
-            [
-                *(symbol.take(both) for symbol in (first, second)[:shift]),
-                np.concatenate([at_two.take(other), at_one.take(own)]),
-                *(symbol.take(both) for symbol in tail[shift:]),
-            ]
-        )
-        is_own = order >= len(other)
-        all_before = np.maximum.accumulate(np.arange(len(both), dtype=np.int32) * is_new)
-        own_before = np.cumsum(is_own, dtype=np.int32)
-        counts = np.empty_like(all_before)
-        counts[order] = all_before * is_own + own_before * ~is_own
-        preceding[following] += counts[: len(other)]
-        preceding[residue] += counts[len(other) :]
-    places = np.empty(len(residues), np.intp)
-    for own, counts in zip(members, preceding):
-        places[own] = counts
-    is_taken = np.zeros(len(places), bool)
-    is_taken[places] = True
-    return np.cumsum(is_taken, dtype=np.int32).take(places) - 1
+        own, other = by_residue[residue], by_residue[following]
+        pair = {
+            residue: _shifted_key(own, shift, own[3]),
+            following: _shifted_key(other, shift, other[4]),
+        }
+        # The sort is stable, so all three sorts put equal suffixes in order of residue and row.
+        low, high = sorted(pair)
+        order, is_new = sort_tuples(list(map(np.concatenate, zip(pair[low], pair[high]))))
+        is_high = order >= len(members[low])
+        for side, is_side, offset in ((low, ~is_high, 0), (high, is_high, len(members[low]))):
+            found = np.flatnonzero(is_side)
+            places[side] += found
+            leads[side] &= is_new.take(found)
+            if side == residue:
+                members[side] = members[side].take(order.take(found) - offset)
+    is_new = np.empty(len(keys[0]), bool)
+    for own_places, own_leads in zip(places, leads):
+        is_new[own_places] = own_leads
+    in_order, ranks = np.cumsum(is_new, dtype=np.int32) - 1, np.empty(len(is_new), np.int32)
+    for own, own_places in zip(members, places):
+        ranks[own] = in_order.take(own_places)
+    return ranks
 
 
 def _suffixes_precede(left: Columns, right: Columns) -> np.ndarray:
@@ -157,4 +183,4 @@ def _suffixes_precede(left: Columns, right: Columns) -> np.ndarray:
     return tuples_precede(key(left, right), key(right, left))
 
 
-_SUFFIX_ORDER = Order(_merge_ranks, _suffixes_precede)
+_SUFFIX_ORDER = Order(_merge_ranks, _suffixes_precede, _residue_keys, lambda keys: keys[2] - 1)

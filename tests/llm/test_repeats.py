@@ -1,6 +1,8 @@
 """Suffix order against plain sorting, and removal against counting every window."""
 
 import random
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
 from functools import partial
@@ -18,7 +20,7 @@ from loadcast.llm import repeats
 from loadcast.llm.integer_arrays import pack, pack_slices, sort_tuples, unpack, unpack_slices
 from loadcast.llm.ranking import Ranker
 from loadcast.llm.runtime import Scratch
-from loadcast.llm.suffix_array import suffix_ranks
+from loadcast.llm.suffix_array import repeated_prefixes, suffix_ranks
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -101,6 +103,53 @@ def test_a_repeated_window_always_has_a_repeated_anchor(text, length):
     )
 
 
+@pytest.mark.parametrize("length", [200, 2000])
+def test_a_long_text_without_repeats_lists_no_anchor_twice(length):
+    hashes, _ = repeats.anchors(random.Random(3).randbytes(300_000), length)
+    assert len(set(hashes.tolist())) == len(hashes)
+
+
+@QUICKLY
+@given(
+    texts=st.lists(st.text("ab", min_size=12, max_size=40).map(str.encode), min_size=1),
+    length=st.integers(1, 12),
+)
+def test_texts_hashed_together_keep_their_own_anchors(texts, length):
+    hashes, widths, counts = [], [], []
+    for text in texts:
+        own, firsts = repeats.anchors(text, length)
+        hashes += [*own.tolist(), 0]
+        widths += [*np.diff(firsts, append=len(text) - length + 1).tolist(), 0]
+        counts.append(len(own) + 1)
+    together = repeats.anchors_of_many(texts, length)
+    assert [array.tolist() for array in together] == [hashes, widths, counts]
+
+
+def test_a_settled_worker_does_not_search_its_modules_for_garbage():
+    program = (
+        "import gc; from loadcast.llm import runtime; runtime.settle_worker();"
+        "runtime.pa.array([b'row']); print(len(gc.get_objects()))"
+    )
+    root = Path(__file__).parents[2]
+    assert int(subprocess.check_output([sys.executable, "-c", program], cwd=root)) < 1000
+
+
+def test_a_suffix_sort_stores_no_ranks_that_only_its_next_step_reads(spark):
+    stored = []
+
+    class WatchedScratch(Scratch):
+        def store(self, rows):
+            stored.append(rows.columns)
+            return super().store(rows)
+
+    symbols = pack(np.frombuffer(b"ab" * 101 + b"c", np.uint8))
+    text = spark.createDataFrame([(0, symbols)], "block BIGINT, symbols BINARY").coalesce(1)
+    ((_, ties),) = repeated_prefixes(text, 200, Ranker(WatchedScratch(spark), 256)).collect()
+    assert np.flatnonzero(unpack(ties)[0]).tolist() == [0, 2]
+    # The result, and the one string of names that is both sampled and merged.
+    assert stored.count(["block", "values"]) == 2
+
+
 def test_suffixes_rank_as_sorting_their_prefixes_does(spark):
     chance = random.Random(5)
     stem = bytes(chance.choices(b"ab", k=700))
