nearest_neighbours: let queries share their wide probes

Symptom: The neighbour search took 1,899 CPU seconds per GB on 51,282 embeddings, 1,631 of them in Python.
Evidence: The search stage took 34 task seconds. In a profile, two thirds of a query's time went into probing, as each query fetched nearly every row several times from the same buckets as the query before it.
Fix: Queries probe in batches that read each table once per wide step, and only candidates that reach the k-th best score are sorted. Probes, candidates and results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 286 -> 213 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 9540 -> 4343 s, shuffle 8.81 -> 8.81 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 152 -> 70 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 214 -> 178 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,13 @@ SHARD_BYTES = 2**25
 
 _TABLE_SIZE = 2**SUBSTRING_BITS
 _FLIPS = [
-    np.flatnonzero(np.bitwise_count(np.arange(_TABLE_SIZE)) == count).astype(np.int32)
+    np.flatnonzero(np.bitwise_count(np.arange(_TABLE_SIZE)) == count)
     for count in range(SUBSTRING_BITS + 1)
 ]
+# Their marks on the buckets of one table take a megabyte, and so stay in the processor's cache.
+_QUERIES_PROBING_TOGETHER = 2**20 // _TABLE_SIZE
+# Fetching one bucket takes as many scattered reads as checking the marks of this many rows.
+_READS_PER_PROBE = 4
 _ROTATION_STEPS = 15
 _LEAST_SLACK = 2.0
 _CALIBRATION_QUANTILE = 0.97
@@ -110,36 +115,68 @@ class SubstringTables:
     """One hash table per substring of the codes, laid out one after another."""
 
     def __init__(self, codes: np.ndarray):
-        self._words = np.ascontiguousarray(codes.T)
-        slots = self._slots(codes)
-        self._rows = (np.argsort(slots.ravel()) // slots.shape[1]).astype(np.int32)
+        self._codes = codes
+        slots, row_type = self._slots(codes), np.min_scalar_type(len(codes))
+        self._rows = (np.argsort(slots.ravel()) // slots.shape[1]).astype(row_type)
         sizes = np.bincount(slots.ravel(), minlength=slots.shape[1] * _TABLE_SIZE)
         self._is_filled = sizes > 0
         self._starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        self._buckets_of_rows = np.ascontiguousarray(codes.view(np.uint16).T)
 
     @staticmethod
     def _slots(codes: np.ndarray) -> np.ndarray:
         substrings = codes.view(np.uint16)
         return substrings + np.arange(substrings.shape[-1], dtype=np.int32) * _TABLE_SIZE
 
-    def widening(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Probe with ever more flipped bits.
+    def probe(self, codes: np.ndarray) -> list[Iterator[np.ndarray]]:
+        """For each code, which rows its probes hit with no flipped bit, with one, and so on.
+
+        In a wide step the codes keep meeting in the same buckets. They then only mark the buckets
+        that they probe, and share one reading of each table when the first of them gets that far.
+        """
+        shared = cache(lambda flipped: self._hits_together(codes, _FLIPS[flipped]))
+
+        def steps(place: int) -> Iterator[np.ndarray]:
+            for flipped, flips in enumerate(_FLIPS):
+                is_wide = len(codes) * len(flips) * _READS_PER_PROBE > len(self._codes)
+                yield shared(flipped)[place] if is_wide else self._hits(codes[place], flips)
+
+        return [steps(place) for place in range(len(codes))]
+
+    def widening(
+        self, code: np.ndarray, hits: Iterator[np.ndarray] | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Probe with ever more flipped bits. ``hits`` is the code's part of a joint ``probe``.
 
         Each step gives the radius within which all codes have now been found, the rows that were
         not found before, and their Hamming distances, which may exceed that radius.
         """
-        slots, is_new = self._slots(code), np.ones(self._words.shape[1], bool)
-        for flipped, flips in enumerate(_FLIPS):
-            probes = (slots[:, None] ^ flips).ravel()
-            probes = probes[self._is_filled.take(probes)]
-            starts, ends = self._starts.take(probes), self._starts.take(probes + 1)
-            places = np.repeat(ends - np.cumsum(ends - starts), ends - starts)
-            is_hit = np.zeros_like(is_new)
-            is_hit[self._rows.take(places + np.arange(len(places)))] = True
+        is_new = np.ones(len(self._codes), bool)
+        for flipped, is_hit in enumerate(hits or self.probe(code[None])[0]):
             rows = np.flatnonzero(is_hit & is_new)
-            is_new[rows] = False
-            distances = np.bitwise_count(self._words.take(rows, axis=1) ^ code[:, None])
-            yield len(slots) * (flipped + 1) - 1, rows, distances.sum(axis=0, dtype=np.int32)
+            is_new &= ~is_hit
+            distances = np.zeros(len(rows), np.int32)
+            for words, word in zip(self._codes.take(rows, axis=0).T, code):
+                distances += np.bitwise_count(words ^ word)
+            yield len(self._buckets_of_rows) * (flipped + 1) - 1, rows, distances
+
+    def _hits(self, code: np.ndarray, flips: np.ndarray) -> np.ndarray:
+        probes = (self._slots(code)[:, None] ^ flips).ravel()
+        probes = probes.compress(self._is_filled.take(probes))
+        starts, ends = self._starts.take(probes), self._starts.take(probes + 1)
+        places = np.repeat(ends - np.cumsum(ends - starts), ends - starts)
+        is_hit = np.zeros(len(self._codes), bool)
+        is_hit[self._rows.take(places + np.arange(len(places)))] = True
+        return is_hit
+
+    def _hits_together(self, codes: np.ndarray, flips: np.ndarray) -> np.ndarray:
+        is_hit = np.zeros((len(self._codes), len(codes)), bool)
+        for buckets, substrings in zip(self._buckets_of_rows, codes.view(np.uint16).T):
+            is_probed = np.zeros((_TABLE_SIZE, len(codes)), bool)
+            for by_code, substring in zip(is_probed.T, substrings):
+                by_code[substring ^ flips] = True
+            is_hit |= is_probed.take(buckets, axis=0)
+        return np.ascontiguousarray(is_hit.T)
 
 
 class _Shard:
@@ -154,26 +191,47 @@ class _Shard:
         codes = rows["code"].combine_chunks().flatten().to_numpy()
         self._tables = SubstringTables(codes.view(np.uint64).reshape(len(self._ids), -1))
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        unit, length = _directions(query[None])
-        ids, scores, radius = self._ids[:0], np.zeros(0), math.inf
-        waiting = distances = np.zeros(0, np.intp)
-        for covered, rows, apart in self._tables.widening(self._hasher.codes(unit)[0]):
-            is_wanted = (apart <= radius) & (self._ids[rows] != query_id)
-            waiting = np.append(waiting, rows[is_wanted])
-            distances = np.append(distances, apart[is_wanted])
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
+        """For each query its id, and the ids and scores of its nearest rows."""
+        for start in range(0, len(queries), _QUERIES_PROBING_TOGETHER):
+            batch = slice(start, start + _QUERIES_PROBING_TOGETHER)
+            units, lengths = zip(*(_directions(query[None]) for query in queries[batch]))
+            codes = np.vstack([self._hasher.codes(unit) for unit in units])
+            searches = map(self._tables.widening, codes, self._tables.probe(codes))
+            for query in zip(query_ids[batch], queries[batch], lengths, searches):
+                yield query[0], *self._rerank(*query, k)
+
+    def _rerank(
+        self, query_id: int, query: np.ndarray, length: np.ndarray, steps: Iterator[tuple], k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        ids, scores, radius, floor = self._ids[:0], np.zeros(0), math.inf, -math.inf
+        waiting = distances = np.zeros(0, np.int32)
+        for covered, rows, apart in steps:
+            wanted = np.flatnonzero(apart <= radius)
+            waiting = np.append(waiting, rows.take(wanted))
+            distances = np.append(distances, apart.take(wanted))
             is_due = distances <= min(covered, radius)
-            due, waiting, distances = waiting[is_due], waiting[~is_due], distances[~is_due]
-            # Row by row, so that equal vectors get equal scores wherever they are stored.
-            exact = (self._vectors[due] * query).sum(axis=1)
-            ids, scores = _best(np.append(ids, self._ids[due]), np.append(scores, exact), k)
-            if len(ids) == k:
-                cosine = np.nan_to_num(scores[-1] / length / self._length_range, nan=-1).min()
-                radius = self._hasher.radius(cosine)
+            if is_due.any():
+                due, waiting, distances = waiting[is_due], waiting[~is_due], distances[~is_due]
+                exact = self._inner_products(due, query)
+                # A row below the k-th best so far cannot get among the best, so it is not sorted.
+                contends = ~(exact < floor) & (self._ids.take(due) != query_id)
+                due, exact = due[contends], exact[contends]
+                ids, scores = _best(np.append(ids, self._ids[due]), np.append(scores, exact), k)
+                if len(ids) == k:
+                    floor = scores[-1]
+                    cosine = np.nan_to_num(floor / length / self._length_range, nan=-1).min()
+                    radius = self._hasher.radius(cosine)
             if radius <= covered:
                 break
         return ids, scores
 
+    def _inner_products(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Row by row, so that equal vectors get equal scores wherever they are stored."""
+        products = self._vectors.take(rows, axis=0)
+        products *= query
+        return products.sum(axis=1)
+
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k distinct ids with the highest scores, ties to the smaller id."""
@@ -269,10 +327,9 @@ def search(
     def search_tile(rows, asked):
         query_ids, ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if rows.num_rows and asked.num_rows:
-            shard = _Shard(rows, hasher)
-            for query in zip(asked["id"].to_numpy(), _matrix(asked["vector"], dimensions)):
-                nearest, products = shard.nearest(*query, k)
-                query_ids.append(np.full(len(nearest), query[0]))
+            shard, vectors = _Shard(rows, hasher), _matrix(asked["vector"], dimensions)
+            for query_id, nearest, products in shard.nearest(asked["id"].to_numpy(), vectors, k):
+                query_ids.append(np.full(len(nearest), query_id))
                 ids.append(nearest)
                 scores.append(products)
         columns = {"query_id": query_ids, "id": ids, "score": scores}

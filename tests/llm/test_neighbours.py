@@ -5,6 +5,7 @@ from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadcast.llm import neighbours
@@ -45,6 +46,43 @@ def test_probing_finds_every_code_within_the_radius():
     assert found == dict(enumerate(distances.tolist()))
 
 
+@pytest.mark.parametrize("row_count", [1, 256, 3000])
+def test_codes_that_probe_together_hit_just_the_rows_in_their_own_buckets(row_count):
+    codes = np.random.default_rng(10).integers(2**64, size=(row_count + 4, 2), dtype=np.uint64)
+    codes[::3] = codes[0]
+    stored, asked = codes[:row_count], codes[-5:]
+    for code, steps in zip(asked, neighbours.SubstringTables(stored).probe(asked), strict=True):
+        apart = np.bitwise_count((stored ^ code).view(np.uint16))
+        expected = [(apart == flipped).any(axis=1) for flipped in range(17)]
+        assert np.array_equal(list(steps), expected)
+
+
+def test_queries_share_their_wide_steps_and_find_what_they_would_alone(monkeypatch):
+    points, readings = cloud("hot"), []
+    ids, hasher = np.arange(len(points)) // 2, neighbours.fit_hasher(points, 256, seed=1)
+    rows = {
+        "id": ids,
+        "vector": list(points),
+        "length": np.linalg.norm(points, axis=1),
+        "code": list(hasher.codes(points).view(np.int64)),
+    }
+    shard = neighbours._Shard(pa.table(rows), hasher)
+    hits_together = neighbours.SubstringTables._hits_together
+
+    def watched(tables, codes, flips):
+        readings.append(len(flips))
+        return hits_together(tables, codes, flips)
+
+    def nearest(start, end):
+        found = shard.nearest(ids[start:end], points[start:end], 20)
+        return [[part.tolist() for part in parts] for parts in found]
+
+    alone = [nearest(place, place + 1)[0] for place in range(35)]
+    monkeypatch.setattr(neighbours.SubstringTables, "_hits_together", watched)
+    assert nearest(0, 35) == alone
+    assert readings.count(math.comb(16, 5)) == 3
+
+
 def test_the_learned_rotation_quantises_better_than_a_random_one():
     points = cloud("clustered")
     learned = neighbours.fit_hasher(points, 64, seed=1).rotation[:, :48]
@@ -78,6 +116,11 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_same_rows(search(spark, rows), [(0, 1, 2, 3.0), (0, 2, 3, 3.0), (0, 3, 1, -12.0)])
 
 
+def test_queries_that_probe_together_may_repeat_share_an_id_or_be_null(spark):
+    rows = [(0, [1, 0]), (0, [0, 2]), (20, [1, 1]), (20, [1, 1]), (40, None), (None, [5, 5])]
+    assert_same_rows(search(spark, [*rows, (1, [1, 1])], k=1), [(0, 1, 1, 2.0), (20, 1, 0, 2.0)])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_queries_or_no_candidates_give_no_rows(spark, rows):
     assert search(spark, rows) == []
