@@ -16,7 +16,7 @@ from loadcast.plans import history_sql, releases_sql, serving, serving_sql, stre
 from loadcast.sources.lookups import adopt_lookup, read_lookup
 from loadcast.sources.merges import AnswerLog, CurrentLookup, ScoredHistory
 from loadcast.sources.outputs import store
-from loadcast.sources.stored import StoredTable
+from loadcast.sources.stored import Partitioning, StoredTable
 from loadcast.sources.tables import LOOKUP_ENTRIES, READINGS, RELEASES, REQUESTS
 from loadcast.sources.versions import Versions
 from loadcast.streaming import answers, deployment, monitors, retraining
@@ -179,6 +179,59 @@ def test_a_stream_survives_disorder_and_crashes(spark, inputs, tmp_path, fail_co
     assert_matches(read(spark, str(folder)), sql, inputs.data_dir)
 
 
+def outcomes_after(spark, inputs, tmp_path, *deliveries):
+    """Run the outcome monitor over some more deliveries, and give its counts."""
+    (tmp_path / "inbox").mkdir(exist_ok=True)
+    requests, folder = REQUESTS.watch(spark, str(tmp_path / "inbox")), str(tmp_path / "job")
+    with running(monitors.count_outcomes(requests, inputs.served_lookup, folder)) as query:
+        query.processAllAvailable()
+        for rows in deliveries:
+            deliver(tmp_path / "inbox", REQUESTS, rows)
+            query.processAllAvailable()
+    return monitors.read_outcome_counts(spark, folder)
+
+
+def test_outcomes_are_counted_without_reading_the_batch_back(spark, inputs, tmp_path, monkeypatch):
+    scan, scanned = StoredTable._scan, []
+
+    def watched_scan(table, paths, schema):
+        scanned.extend(paths)
+        return scan(table, paths, schema)
+
+    monkeypatch.setattr(StoredTable, "_scan", watched_scan)
+    counts = outcomes_after(spark, inputs, tmp_path, awkward.TABLES[REQUESTS.name])
+    assert_matches(counts, streams_sql.HOURLY_OUTCOMES, inputs.data_dir)
+    assert not [path for path in scanned if "/ledger/" in path]
+
+
+def test_outcomes_of_null_and_repeated_requests_count_as_usual(spark, inputs, tmp_path):
+    hour = awkward.START.replace(minute=0, second=0, microsecond=0)
+    unsent, nameless = (1, None, None, hour, None), (None, 1, hour, hour, "")
+    late = (2, 1, hour, hour + timedelta(minutes=61), awkward.body())
+    deliveries = [unsent, unsent, late, nameless, nameless], [], [late, unsent], [late, nameless]
+    counts = outcomes_after(spark, inputs, tmp_path, *deliveries)
+    # Requests without an id are one within a batch, and match nothing in the ledger.
+    assert_same_rows(counts.collect(), [(hour, 1, 3, 0, 1)])
+
+
+@pytest.mark.parametrize("is_in_ledger", [False, True])
+def test_a_batch_that_stopped_before_its_counts_is_counted_once(
+    spark, inputs, tmp_path, fail_commits, is_in_ledger
+):
+    rows = awkward.TABLES[REQUESTS.name]
+    fail_commits(1)
+    with pytest.raises(StreamingQueryException, match="outage"):
+        outcomes_after(spark, inputs, tmp_path, rows)
+    if is_in_ledger:
+        by_month = Partitioning.by_period("received_at", "month")
+        outcomes = predict_lookup(inputs.requests, inputs.served_lookup).distinct()
+        outcomes = outcomes.select("request_id", "sent_at", "received_at", "status")
+        StoredTable(spark, tmp_path / "job" / "ledger", by_month).append(outcomes, batch_id=0)
+
+    counts = outcomes_after(spark, inputs, tmp_path, rows)
+    assert_matches(counts, streams_sql.HOURLY_OUTCOMES, inputs.data_dir)
+
+
 def test_a_table_ahead_of_its_checkpoint_is_an_error_and_not_a_skip(spark, tmp_path):
     table = StoredTable(spark, tmp_path).replace(spark.range(1), batch_id=4)
     assert [is_pending(table, batch_id) for batch_id in (4, 5)] == [False, True]
