@@ -5,6 +5,8 @@ some by a rule that is no sort key. So a row holds a *block* of about a million
 come from two grouped steps: each block sends its distinct records to the ranges that they fall in,
 and each range sends back their ranks. Positions never travel. A record that fills a third of the
 data reaches its range once per lane of a block, so there are no hot keys.
+
+Tables of blocks are bucketed alike, so the ranks come to a block and the block stays where it is.
 """
 
 from __future__ import annotations
@@ -67,6 +69,7 @@ class Ranks:
     presorted: DataFrame
     replies: DataFrame
     ties_only: bool
+    buckets: int | None
 
     def map_blocks(
         self,
@@ -85,6 +88,9 @@ class Ranks:
         own = [(self.presorted, "slots")]
         own += [] if blocks is None else [(blocks, name) for name in blocks.columns[1:]]
         own_count, parts = len(own), self.replies.select("block", "range_no", "answers")
+        if self.buckets:
+            # A union keeps a partitioning that all its parts share, so only the answers move.
+            parts = parts.repartition(self.buckets, "block")
         for place, (table, name) in enumerate(own, -own_count):
             parts = parts.union(table.select("block", F.lit(place), name))
 
@@ -104,10 +110,12 @@ class Ranker:
 
     A table of blocks has a unique ``block`` number and binary columns, from which ``records_of``
     makes the columns of that block's records. A record with a zero in any column is left out.
+    Without a number of ``buckets`` to keep them in, blocks are shuffled to meet their ranks.
     """
 
     scratch: Scratch
     range_size: int
+    buckets: int | None = None
 
     def rank(
         self,
@@ -124,18 +132,24 @@ class Ranker:
         The packed values of an ``earlier`` sort of the same blocks are their last or only column.
         That sort and the ``spent`` scratch tables are released as soon as they have been read.
         """
-        store, release = self.scratch.store, self.scratch.release
-        presorted = store(_presort(blocks, earlier, records_of, order, self.range_size))
-        release(*spent, *((earlier.presorted, earlier.replies) if earlier else ()))
+        presorted = self.store_blocks(_presort(blocks, earlier, records_of, order, self.range_size))
+        self.scratch.release(*spent, *((earlier.presorted, earlier.replies) if earlier else ()))
         requests = _requests(presorted, records_of, order, _range_bounds(presorted, order))
-        return Ranks(presorted, store(_replies(requests, order, ties_only)), ties_only)
+        replies = self.scratch.store(_replies(requests, order, ties_only))
+        return Ranks(presorted, replies, ties_only, self.buckets)
 
     def store(self, ranks: Ranks) -> DataFrame:
         """Stores per ``block`` the packed ``values``, and releases the sort."""
-        values = self.scratch.store(ranks.map_blocks(None, iter, "block BIGINT, values BINARY"))
+        values = self.store_blocks(ranks.map_blocks(None, iter, "block BIGINT, values BINARY"))
         self.scratch.release(ranks.presorted, ranks.replies)
         return values
 
+    def store_blocks(self, blocks: DataFrame) -> DataFrame:
+        """Stores a table of blocks in this ranker's buckets."""
+        if not self.buckets:
+            return self.scratch.store(blocks)
+        return self.scratch.store_bucketed(blocks, "block", self.buckets)
+
 
 def _take(records: Columns, rows: np.ndarray) -> Columns:
     return [column.take(rows) for column in records]

@@ -30,6 +30,8 @@ from loadcast.llm.text import keyed_rows, row_key, utf8_of
 BLOCK_SIZE = 2**20
 
 _BLOCKS_BEFORE_GROWING = 4096
+# A bucket holds about one block of anchors, which have eight bytes each, or as many bytes of text.
+_TEXT_BLOCKS_PER_BUCKET = 8
 _HASH_BASE = 0x9E3779B97F4A7C15
 _ANCHOR_BITS = 47
 _WINDOWS_AT_ONCE = 2**16
@@ -46,16 +48,18 @@ def repeated_spans(texts: DataFrame, min_bytes: int, block_size: int = BLOCK_SIZ
     """
     if min_bytes < 1:
         raise ValueError("A repeat has at least one byte.")
-    scratch = Scratch(texts.sparkSession)
-    anchor_count = F.octet_length("text") * 2 / _anchor_choices(min_bytes)
-    ranker = Ranker(scratch, _grown(block_size, texts, anchor_count))
+    scratch, cores = Scratch(texts.sparkSession), texts.sparkSession.sparkContext.defaultParallelism
+    anchor_count = _total(texts, F.octet_length("text") * 2 / _anchor_choices(min_bytes))
+    anchors_per_block = _grown(block_size, anchor_count)
+    ranker = Ranker(scratch, anchors_per_block, max(cores, anchor_count // anchors_per_block))
     stretches = _find_stretches(texts, min_bytes, ranker)
-    block_size = _grown(block_size, stretches.select(F.inline("stretches")), F.col("length"))
 
-    period = sample_period(min_bytes)
-    blocks = scratch.store(_text_blocks(stretches.join(texts, "key"), block_size, period))
+    symbol_count = _total(stretches.select(F.inline("stretches")), F.col("length"))
+    bucket_size, block_size = _TEXT_BLOCKS_PER_BUCKET * block_size, _grown(block_size, symbol_count)
+    buckets = max(cores, symbol_count // max(bucket_size, block_size))
+    ranker, period = Ranker(scratch, block_size // 2, buckets), sample_period(min_bytes)
+    blocks = ranker.store_blocks(_text_blocks(stretches.join(texts, "key"), block_size, period))
     scratch.release(stretches)
-    ranker = Ranker(scratch, block_size // 2)
     repeats = repeated_prefixes(blocks.select("block", "symbols"), min_bytes, ranker)
 
     def spans_of(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -192,9 +196,12 @@ def _anchor_choices(min_bytes: int) -> int:
     return min_bytes // 4 + 1
 
 
-def _grown(block_size: int, rows: DataFrame, records: Column) -> int:
-    """The block size for sorting the sum of ``records``."""
-    total = int(rows.agg(F.sum(records)).first()[0] or 0)
+def _total(rows: DataFrame, records: Column) -> int:
+    return int(rows.agg(F.sum(records)).first()[0] or 0)
+
+
+def _grown(block_size: int, total: int) -> int:
+    """The block size for sorting ``total`` records."""
     return max(block_size, math.isqrt(total * block_size // _BLOCKS_BEFORE_GROWING))
 
 
@@ -238,7 +245,7 @@ def _find_stretches(texts: DataFrame, min_bytes: int, ranker: Ranker) -> DataFra
 
     scratch = ranker.scratch
     blocks = map_rows(texts, anchor_blocks, "keys ARRAY<BINARY>, hashes BINARY, layout BINARY")
-    blocks = scratch.store(_numbered(blocks))
+    blocks = ranker.store_blocks(_numbered(blocks))
     shared = ranker.store(ranker.rank(blocks.select("block", "hashes"), unpack, ties_only=True))
     schema = "key BINARY, start INT, length INT, label BIGINT, pivot INT"
     found = map_rows(blocks.join(shared, "block"), stretches_of, schema)

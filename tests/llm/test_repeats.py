@@ -1,6 +1,7 @@
 """Suffix order against plain sorting, and removal against counting every window."""
 
 import random
+import re
 import subprocess
 import sys
 import tracemalloc
@@ -22,7 +23,7 @@ from loadcast.llm.ranking import Ranker
 from loadcast.llm.runtime import Scratch
 from loadcast.llm.suffix_array import repeated_prefixes, suffix_ranks
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 QUICKLY = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 NUMBERS = st.integers(0, 3) | st.integers(0, 2**24) | st.integers(0, 2**62)
@@ -150,6 +151,20 @@ def test_a_suffix_sort_stores_no_ranks_that_only_its_next_step_reads(spark):
     assert stored.count(["block", "values"]) == 2
 
 
+def test_ranks_come_to_their_blocks_and_no_block_is_shuffled(spark):
+    ranker, schema = Ranker(Scratch(spark), 256, buckets=5), "block BIGINT, records BINARY"
+    records = [[7, 0, 3], [], [0], [3, 3, 9], [7, 0, 3], [5]]
+    rows = [(number, pack(np.array(own, np.uint8))) for number, own in enumerate(records)]
+    blocks = ranker.store_blocks(spark.createDataFrame(rows, schema).coalesce(2))
+    ranked = ranker.rank(blocks, unpack).map_blocks(blocks, iter, f"{schema}, ranks BINARY")
+
+    (shuffled,) = re.findall(r"Exchange.*\n(.*)", physical_plan(ranked))
+    assert "FileScan" in shuffled and "answers" in shuffled
+    ranks = [unpack(row.ranks)[0].tolist() for row in sorted(ranked.collect())]
+    assert ranks == [[3, 0, 1], [], [0], [1, 1, 4], [3, 0, 1], [2]]
+    assert not spark.catalog.listTables("default", "scratch_*")
+
+
 def test_suffixes_rank_as_sorting_their_prefixes_does(spark):
     chance = random.Random(5)
     stem = bytes(chance.choices(b"ab", k=700))
